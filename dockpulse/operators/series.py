@@ -248,7 +248,8 @@ def _draw_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(F.lit(0), *keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = min(partitions * FENCES_PER_PARTITION, MAX_FENCES) / max(rows.count(), 1)
-    drawn = rows.select(*keys, *order).sample(min(share, 1.0), seed=0).select(key, F.to_json(position)).collect()
+    drawn = rows.select(*keys, *order).sample(fraction=min(share, 1.0), seed=0)
+    drawn = drawn.select(key, F.to_json(position)).collect()
 
     busy_keys = {value for value, hits in Counter(value for value, _ in drawn).items() if hits >= BUSY_KEY_FENCES}
     fences = sorted({fence for value, fence in drawn if value in busy_keys})
@@ -257,10 +258,14 @@ def _draw_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     def count_leading(holds: Callable[[Column], Column]) -> Column:
         """Binary search for the number of fences, from the first on, of which a condition holds."""
+
+        def advance(found: Column, step: Column) -> Column:
+            fence = F.get(sorted_fences, found + step - 1)
+            return F.when(fence.isNotNull() & holds(fence), found + step).otherwise(found)
+
         steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(fences).bit_length() or 1))))
-        return F.aggregate(
-            steps, F.lit(0), lambda n, step: F.when(holds(F.get(sorted_fences, n + step - 1)), n + step).otherwise(n)
-        )
+        # Declared not null, or a join on the slice would repeat the search in a null filter.
+        return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
 
     def key_of(fence: Column) -> Column:
         return F.struct(*(fence[name].alias(name) for name in keys))

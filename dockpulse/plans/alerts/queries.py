@@ -4,40 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.functions import clock
 from dockpulse.plans.alerts import bot, review, tick
-from dockpulse.plans.kpis.current import station_occupancy
-from dockpulse.plans.kpis.trend import hourly_trend
+from dockpulse.plans.kpis import current, trend
+from dockpulse.plans.kpis.queries import station_occupancy
 from dockpulse.session import scratch_folder
-from dockpulse.sources.tables import Tables, status_and_stations
+from dockpulse.sources.tables import Tables, current_status_and_stations, status_and_stations
 
 
 def top_critical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten stations that most need a truck."""
-    return tick.top_critical(station_occupancy(*status_and_stations(spark, data_dir)))
+    return tick.top_critical(station_occupancy(spark, data_dir))
 
 
 def critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one alert tick now, and return its messages."""
-    occupancy = station_occupancy(*status_and_stations(spark, data_dir))
-    return tick.run_tick(occupancy, scratch_folder(spark, "outbox"), clock.utc_now())
+    return tick.run_tick(station_occupancy(spark, data_dir), scratch_folder(spark, "outbox"), clock.utc_now())
 
 
 def bot_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all chat commands, and return the outbox."""
-    tables = Tables(spark, data_dir)
-    occupancy = station_occupancy(tables.station_status, tables.stations)
-    return bot.sent_replies(bot.answer_messages(tables.read("bot_messages"), occupancy, scratch_folder(spark, "outbox")))
+    messages = Tables(spark, data_dir).read("bot_messages")
+    outbox = bot.answer_messages(messages, station_occupancy(spark, data_dir), scratch_folder(spark, "outbox"))
+    return bot.sent_replies(outbox)
 
 
 def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each critical station whether a truck would help."""
-    triaged = review.triaged_stations(*status_and_stations(spark, data_dir))
+    triaged = review.triaged_stations(*current_status_and_stations(spark, data_dir))
     return triaged.select("station_id", "occupancy_pct", "alert_type", "age_seconds", "verdict")
 
 
 def anticipated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of stations that their trend makes critical within the hour."""
-    tables = status_and_stations(spark, data_dir)
-    return review.anticipated_alerts(station_occupancy(*tables), hourly_trend(*tables))
+    tables = Tables(spark, data_dir)
+    occupancy = current.station_occupancy(tables.current_status, tables.stations)
+    return review.anticipated_alerts(occupancy, trend.hourly_trend(tables.station_status, tables.stations))
 
 
 def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from dockpulse.functions import clock
 from dockpulse.functions.occupancy import NEARLY_EMPTY, NEARLY_FULL, alert_type, occupancy_pct, tenths
 from dockpulse.operators.snapshots import horizon, latest_snapshots
-from dockpulse.plans.alerts.tick import ALERT_LIMIT, URGENCY, has_name
+from dockpulse.plans.alerts.tick import ALERT_LIMIT, TICK, URGENCY, has_name
 from dockpulse.plans.kpis.current import critical_stations, occupancy_of
 from dockpulse.schemas import BIKES, FLAGS
 from dockpulse.session import checkpoint
 
-TICK = 5 * clock.MINUTE
 TICKS_PER_BLOCK = 72
 STALE_AFTER = 2 * clock.HOUR
 ACTIONABLE = "actionable"

@@ -1,6 +1,6 @@
 """The recurring alert: which stations need a truck now?"""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from dockpulse.functions.text import percent_figure
 from dockpulse.plans.kpis.current import critical_stations
 from dockpulse.sources.store import Change, Store, Table
 
+TICK = 5 * clock.MINUTE
 ALERT_LIMIT = 10
 URGENCY = ("occupancy_pct", "station_id")
 ALERTS = Table("alerts", ("tick_date",))
@@ -19,6 +20,11 @@ ALERTS = Table("alerts", ("tick_date",))
 MESSAGE_FORMAT = "🚨 Station critique\n%s\nOccupation: %s\nAlerte: %s"
 
 
+def tick_at(moment: datetime) -> datetime:
+    """The last five-minute mark at or before a time."""
+    return moment - (moment - datetime.min) % timedelta(microseconds=TICK)
+
+
 def ranked_critical(
     occupancy: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, limit: int = ALERT_LIMIT
 ) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
 from dockpulse.plans.kpis import current, dashboard, report, trend, views
+from dockpulse.plans.load.trial import trial_warehouse
 from dockpulse.session import scratch_folder
-from dockpulse.sources.tables import status_and_stations
-from dockpulse.sources.warehouse import Warehouse, save_by_snapshot_date
+from dockpulse.sources.tables import current_status_and_stations, status_and_stations
+from dockpulse.sources.warehouse import save_by_snapshot_date
 
 
 def station_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each station's newest counts and how full it is."""
-    return current.station_occupancy(*status_and_stations(spark, data_dir))
+    return current.station_occupancy(*current_status_and_stations(spark, data_dir))
 
 
 def critical_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,7 @@ def hourly_trend_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three tables and six KPI views in this session, and return a control total for each view."""
-    warehouse = Warehouse.create(spark, scratch_folder(spark, "warehouse"), adopt_from=data_dir)
-    views.publish_views(spark, warehouse.url)
+    views.publish_views(spark, trial_warehouse(spark, data_dir).url)
     return views.control_totals(spark)
 
 

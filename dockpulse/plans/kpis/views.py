@@ -13,7 +13,7 @@ from dockpulse.functions.occupancy import DEFAULT_THRESHOLDS, NEARLY_EMPTY, NEAR
 from dockpulse.schemas import COLUMNS, COUNTS
 from dockpulse.sources.filesystem import Folder
 from dockpulse.sources.store import ADOPTED, COMMITS, Table
-from dockpulse.sources.warehouse import STORED_SCHEMAS, Warehouse
+from dockpulse.sources.warehouse import HISTORY, LATEST, STORED_SCHEMAS, Warehouse
 
 _LOW, _HIGH = DEFAULT_THRESHOLDS.low, DEFAULT_THRESHOLDS.high
 
@@ -23,12 +23,13 @@ def _percent(part: str, whole: str, guard: str) -> str:
     return f"if({guard} > 0, CAST(round({exact}, 1) AS DOUBLE), 0)"
 
 
-# In the order of their dependencies. {db} stands for the database that the views are published in.
+# In the order of their dependencies. {db} stands for the database that the views are published in, and
+# {current_status} for the smallest table that has each station's newest snapshot.
 KPI_VIEWS = {
     "v_station_occupancy": f"""
         WITH latest AS (
           SELECT station_id, max_by(struct({", ".join(COUNTS)}, snapshot_ts), struct(snapshot_ts, id)) AS newest
-          FROM {{db}}station_status GROUP BY station_id)
+          FROM {{db}}{{current_status}} GROUP BY station_id)
         SELECT station_id, name, capacity, lat, lon, commune, newest.*,
                {_percent("newest.num_bikes_available", "capacity", guard="capacity")} AS occupancy_pct
         FROM {{db}}stations JOIN latest USING (station_id)""",
@@ -89,8 +90,9 @@ def publish_views(spark: SparkSession, warehouse_root: str, database: str | None
     kind, prefix = ("VIEW", f"`{database}`.") if database else ("TEMPORARY VIEW", "")
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    definitions = {table.name: _committed_rows(warehouse, table) for table in STORED_SCHEMAS}
-    definitions |= {name: text.format(db=prefix) for name, text in KPI_VIEWS.items()}
+    current_status = LATEST if warehouse.has(LATEST) else HISTORY
+    definitions = {table.name: _committed_rows(warehouse, table) for table in {*STORED_SCHEMAS, current_status}}
+    definitions |= {name: text.format(db=prefix, current_status=current_status.name) for name, text in KPI_VIEWS.items()}
     for name, text in definitions.items():
         spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {text}")
 
@@ -114,7 +116,7 @@ def _committed_rows(warehouse: Warehouse, table: Table) -> str:
     The manifest is resolved before the data is listed, so all files of any load that it names are found.
     """
     _ensure_schema_file(warehouse, table)
-    columns = ", ".join(COLUMNS[table.name])
+    columns = ", ".join(COLUMNS[HISTORY.name if table == LATEST else table.name])
     parts = f"SELECT {columns}, part FROM parquet.`{warehouse.url}/{table.name}`"
     if adopted := warehouse.adopted_path(table):
         parts += f" UNION ALL SELECT {columns}, '\"{ADOPTED}\":' FROM parquet.`{adopted}`"

@@ -11,7 +11,7 @@ from dockpulse.plans.ingest.curate import ACCEPTED
 from dockpulse.plans.load import curated, steps
 from dockpulse.session import cached
 from dockpulse.sources.store import Store, partitions_of
-from dockpulse.sources.warehouse import HISTORY, LEDGER, STATIONS, VIOLATIONS, Warehouse
+from dockpulse.sources.warehouse import HISTORY, LATEST, LEDGER, STATIONS, VIOLATIONS, Warehouse, newest_per_station
 
 
 def load_latest(files: DataFrame, warehouse_root: str, load_time: datetime | None = None) -> Warehouse:
@@ -68,12 +68,14 @@ def load(deliveries: DataFrame, warehouse: Warehouse, load_time: datetime | None
         stored = warehouse.read(STATIONS)
         runs = steps.number_runs(loadable, last_run_id, last_id)
         changes = steps.station_changes(loadable)
-        warehouse.commit(
+        snapshots = steps.new_snapshots(loadable, runs, load_time)
+        writes = [
             STATIONS.replace(steps.upsert_stations(stored, changes, load_time)),
-            HISTORY.append(steps.new_snapshots(loadable, runs, load_time)),
+            HISTORY.append(snapshots.withColumn("snapshot_date", clock.date_of("snapshot_ts"))),
             LEDGER.append(steps.ledger_rows(runs, changes, stored, load_time)),
             VIOLATIONS.append(violations),
-            last_run_id=last_run_id + files,
-            last_id=last_id + records,
-        )
+        ]
+        if warehouse.has(LATEST):
+            writes.append(LATEST.replace(newest_per_station(snapshots.unionByName(warehouse.read(LATEST)))))
+        warehouse.commit(*writes, last_run_id=last_run_id + files, last_id=last_id + records)
     return warehouse

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from dockpulse.functions.occupancy import alert_type
 from dockpulse.plans.kpis.current import station_occupancy
 from dockpulse.plans.load import curated, loader, steps
+from dockpulse.plans.load.trial import trial_warehouse, with_snapshot_counts
 from dockpulse.schemas import BIKES, POLL
-from dockpulse.session import cached, checkpoint, scratch_folder
+from dockpulse.session import checkpoint, scratch_folder
 from dockpulse.sources.landed import spread
 from dockpulse.sources.store import save
 from dockpulse.sources.tables import Tables, status_and_stations
-from dockpulse.sources.warehouse import LEDGER, STATIONS, VIOLATIONS, Warehouse
+from dockpulse.sources.warehouse import LEDGER, STATIONS, VIOLATIONS
 
 # A fixed clock makes these trial loads repeatable. The jobs in ``loader`` default to the current time.
 LOAD_TIME = datetime(2025, 4, 11)
@@ -87,21 +88,6 @@ def capacity_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.capacity_change_impact(deliveries, *status_and_stations(spark, data_dir))
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new scratch warehouse that starts with the folder's tables."""
-    return Warehouse.create(spark, scratch_folder(spark, "warehouse"), adopt_from=data_dir)
-
-
-def with_snapshot_counts(stations: DataFrame, before: Warehouse, after: Warehouse) -> DataFrame:
-    """Add how many snapshots each station gained between two states, how many it has, and the time of its last."""
-    counts = after.station_status.groupBy("station_id").agg(
-        F.count_if(F.col("id") > before.notes["last_id"]).alias("snapshots_added"),
-        F.count("*").alias("snapshots_total"),
-        F.max("snapshot_ts").alias("last_snapshot_ts"),
-    )
-    return stations.join(counts, "station_id", "left").fillna(0, ["snapshots_added", "snapshots_total"])
-
-
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Tables(spark, data_dir).read("curated_files"))
 

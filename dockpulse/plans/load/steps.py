@@ -70,7 +70,6 @@ def new_snapshots(deliveries: DataFrame, runs: DataFrame, load_time: datetime) -
         *FLAGS,
         "run_id",
         clock.literal(load_time).alias("ingested_at"),
-        clock.date_of("snapshot_ts").alias("snapshot_date"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.plans.kpis.queries import station_occupancy
 from dockpulse.plans.rebalancing import moves, neighbours, routes
-from dockpulse.sources.tables import status_and_stations
+from dockpulse.sources.tables import current_status_and_stations
 
 
 def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +29,4 @@ def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the tours that relieve the critical stations."""
-    return routes.truck_routes(*status_and_stations(spark, data_dir))
+    return routes.truck_routes(*current_status_and_stations(spark, data_dir))

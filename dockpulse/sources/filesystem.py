@@ -17,10 +17,6 @@ class Folder:
     def _path(self, relative: str):
         return self._path_class(f"{self.url}/{relative}")
 
-    def exists(self, relative: str = "") -> bool:
-        """Whether there is a file or folder at the path."""
-        return self._fs.exists(self._path(relative))
-
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in order."""
         return [self._relative(status) for status in self._fs.globStatus(self._path(pattern)) or ()]
@@ -42,13 +38,23 @@ class Folder:
             stream.close()
 
     def create_text(self, relative: str, text: str) -> None:
-        """Make a new file appear with all of its content at once. Raises ``FileExistsError`` if it is there."""
-        target = self._path(relative)
-        draft = self._path_class(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        """Make a new file appear with all of its content at once."""
+        draft = self.draft_name()
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.publish(draft, relative)
+
+    @staticmethod
+    def draft_name() -> str:
+        """An unused name that Spark's readers skip."""
+        return f"_draft-{uuid.uuid4().hex}"
+
+    def publish(self, draft: str, relative: str) -> None:
+        """Give a finished draft its real name. Raises ``FileExistsError`` if that is taken."""
+        target = self._path(relative)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
             raise FileExistsError(f"{self.url}/{relative}")

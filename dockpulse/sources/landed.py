@@ -2,6 +2,7 @@
 
 Files come either packed in a Parquet table with these columns (a path that ends in ``.parquet``) or loose in folders
 that are laid out as their keys. Prefer the table for large backfills, where listing loose files is the bottleneck.
+Spark does not list a loose file that has no bytes, so such a file counts as not landed yet.
 """
 
 import posixpath
@@ -45,18 +46,22 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "object_key") if files.rdd.getNumPartitions() < cores else files
 
 
-def write_loose_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write each ``body`` as a UTF-8 file under its ``object_key``.
+def write_landed(documents: DataFrame, path: str) -> None:
+    """Write each ``body`` under its ``object_key``: to a new table, or as loose UTF-8 files.
 
-    A file appears whole, and one that exists is left alone, so tasks and runs can be repeated.
+    The executors write loose files. Each appears whole, and one that exists is left alone, so tasks and runs can be
+    repeated.
     """
-    root = Folder(files.sparkSession, folder).url
-    files.select("object_key", "body").foreachPartition(partial(_write_files, root))
+    if _is_table(path):
+        documents.select("object_key", clock.literal(clock.utc_now()).alias("landed_at"), "body").write.parquet(path)
+    else:
+        root = Folder(documents.sparkSession, path).url
+        documents.select("object_key", "body").foreachPartition(partial(_write_files, root))
 
 
 @runs_on_executors
 def _write_files(root: str, rows: Iterator[Row]) -> None:
-    filesystem, base = arrow_fs.FileSystem.from_uri(root.removeprefix("file:"))
+    filesystem, base = arrow_fs.FileSystem.from_uri(root.removeprefix("file:").replace("s3a://", "s3://", 1))
     for key, body in rows:
         if ".." in key.split("/"):
             raise ValueError(f"The key {key!r} points outside {root}")

@@ -54,6 +54,12 @@ class Table:
         """The change that replaces the partitions that ``rows`` fall in, and those in ``also`` even if none do."""
         return Change(self, rows, "replace_partitions", frozenset(map(str, also)))
 
+    def adopt(self, spark: SparkSession, schema: str, path: str | None) -> "Change":
+        """The change that starts the table without writing: empty, or with Parquet files that stay at ``path``."""
+        if not path:
+            return Change(self, no_rows(spark, StructType.fromDDL(schema)), "adopt")
+        return Change(self, spark.read.schema(schema).parquet(path), "adopt", adopted=Folder(spark, path).url)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -61,8 +67,9 @@ class Change:
 
     table: Table
     rows: DataFrame
-    mode: Literal["append", "replace", "replace_partitions"]
+    mode: Literal["append", "replace", "replace_partitions", "adopt"]
     partitions: frozenset[str] = frozenset()
+    adopted: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -102,7 +109,7 @@ class Store:
         return set(map(_partition_of, self._manifest["tables"][table.name]["folders"]))
 
     def adopted_path(self, table: Table) -> str | None:
-        """The outside files that are still part of the table, if any; see ``adopt``."""
+        """The outside files that are still part of the table, if any; see ``Table.adopt``."""
         return self._manifest["tables"][table.name].get(ADOPTED)
 
     def read(self, table: Table | str, partitions: Collection | None = None) -> DataFrame:
@@ -133,14 +140,6 @@ class Store:
         notes |= {key: value for change in changes for key, value in change.notes.items()}
         self._publish({change.table.name: write.result() for change, write in zip(changes, writes)}, notes)
 
-    def adopt(self, tables: dict[Table, tuple[str, str | None]], **notes: Any) -> None:
-        """Declare tables by their schema and, optionally, existing Parquet files that are read where they lie."""
-        entries = {
-            table.name: _entry(table, StructType.fromDDL(schema), [], path and Folder(self.spark, path).url)
-            for table, (schema, path) in tables.items()
-        }
-        self._publish(entries, notes)
-
     def merge(self, table: Table, update: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
         """The change that folds ``update`` into the partitions it touches; the others are not even read.
 
@@ -183,6 +182,8 @@ class Store:
     def _write(self, change: Change, part: str) -> dict:
         """Write a change's rows to a new folder and return the table's next manifest entry."""
         table = change.table
+        if change.mode == "adopt":
+            return _entry(table, change.rows.schema, [], change.adopted)
         writer = change.rows.write.format(table.format).options(**_FORMAT_OPTIONS[table.format])
         writer.partitionBy(*table.partition_by).save(f"{self.url}/{table.name}/{part}")
         written = self._folders_of(table, part)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.schemas import COLUMNS, ddl
-from dockpulse.sources.warehouse import Warehouse
+from dockpulse.sources.warehouse import LATEST, Warehouse
 
 
 class Tables:
@@ -37,6 +37,11 @@ class Tables:
         """One row per loaded snapshot."""
         return self.read("station_status")
 
+    @property
+    def current_status(self) -> DataFrame:
+        """Snapshots among which is each station's newest: just those if the warehouse keeps them, else all."""
+        return self._warehouse.read(LATEST) if self._warehouse.has(LATEST) else self.station_status
+
     @property
     def ingestion_runs(self) -> DataFrame:
         """One row per load."""
@@ -49,6 +54,12 @@ def status_and_stations(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     return tables.station_status, tables.stations
 
 
+def current_status_and_stations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The same for jobs that look at each station's newest snapshot only."""
+    tables = Tables(spark, folder)
+    return tables.current_status, tables.stations
+
+
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet file or folder at ``path``, with the columns of ``table``."""
     return spark.read.schema(ddl(table)).parquet(path).select(*COLUMNS[table])

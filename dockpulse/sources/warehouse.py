@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
+from dockpulse.operators.snapshots import latest_snapshots
 from dockpulse.schemas import COLUMNS, ddl
+from dockpulse.sources.filesystem import Folder
 from dockpulse.sources.store import Store, Table, save
 
 STATIONS = Table("stations")
 HISTORY = Table("station_status", ("snapshot_date",))
 LEDGER = Table("ingestion_runs", ("poll_date",))
 VIOLATIONS = Table("load_violations")
+# Each station's newest snapshot, kept by the loader so that questions about now do not scan the history.
+LATEST = Table("latest_status")
 
 # Besides their public columns, stations remember the poll that set them and runs remember the file that they loaded.
 STORED_SCHEMAS = {
@@ -26,21 +30,24 @@ class Warehouse(Store):
     """One state of the three tables: all of them as of the same load."""
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, adopt_from: str | None = None) -> "Warehouse":
+    def create(
+        cls, spark: SparkSession, root: str, adopt_from: str | None = None, keep_latest: bool = True
+    ) -> "Warehouse":
         """Open the warehouse at ``root``, first creating its tables if they are missing.
 
         A new warehouse starts empty, or with the tables in the folder ``adopt_from``. Those are read where they lie
-        and never changed, so taking over a long history costs one pass over its ids and no copy.
+        and never changed, so taking over a long history copies nothing. ``keep_latest`` costs one more pass over it,
+        which only a short-lived warehouse does not earn back.
         """
         warehouse = cls(spark, root)
         if warehouse.has(STATIONS):
             return warehouse
         paths = {table: adopt_from and f"{adopt_from}/{table.name}.parquet" for table in STORED_SCHEMAS}
-        warehouse.adopt(
-            {table: (schema, paths[table]) for table, schema in STORED_SCHEMAS.items()},
-            last_id=_greatest(spark, paths[HISTORY], "id"),
-            last_run_id=_greatest(spark, paths[LEDGER], "run_id"),
-        )
+        changes = {table: table.adopt(spark, schema, paths[table]) for table, schema in STORED_SCHEMAS.items()}
+        history, ledger = changes[HISTORY].rows, changes[LEDGER].rows
+        if keep_latest:
+            changes[LATEST] = LATEST.replace(newest_per_station(history))
+        warehouse.commit(*changes.values(), last_id=_greatest(history, "id"), last_run_id=_greatest(ledger, "run_id"))
         return warehouse
 
     def public(self, name: str) -> DataFrame:
@@ -62,6 +69,23 @@ class Warehouse(Store):
         """One row per loaded file."""
         return self.public(LEDGER.name)
 
+    def feed_new_snapshots(self, folder: str) -> None:
+        """Add the snapshots that ``folder`` lacks to it, as plain Parquet that a file stream can follow.
+
+        A stream over the history's own folders would also pick up loads that were never committed.
+        """
+        feed = Folder(self.spark, folder)
+        fed = int((feed.last_match("last_id=*") or "=0").rpartition("=")[2])
+        if fed < self.notes["last_id"]:
+            draft = feed.draft_name()
+            self.station_status.where(F.col("id") > fed).write.parquet(f"{feed.url}/{draft}")
+            feed.publish(draft, f"last_id={self.notes['last_id']:019}")
+
+
+def newest_per_station(snapshots: DataFrame) -> DataFrame:
+    """The rows of the ``latest_status`` table."""
+    return latest_snapshots(snapshots, *(name for name in COLUMNS[HISTORY.name] if name != "station_id"))
+
 
 def save_by_snapshot_date(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Write snapshots as a table that is laid out like the history, and return them as read back."""
@@ -69,7 +93,5 @@ def save_by_snapshot_date(rows: DataFrame, root: str, name: str) -> DataFrame:
     return save(dated, root, Table(name, HISTORY.partition_by)).drop("snapshot_date")
 
 
-def _greatest(spark: SparkSession, path: str | None, column: str) -> int:
-    if not path:
-        return 0
-    return spark.read.schema(f"{column} bigint").parquet(path).agg(F.max(column)).first()[0] or 0
+def _greatest(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.max(column)).first()[0] or 0

@@ -1,4 +1,7 @@
-"""The current state of the stations, kept live from the snapshot stream, and what is published from it."""
+"""The current state of the stations, kept live from the snapshot stream, and what is published from it.
+
+Jobs that need the stations table read it from ``tables_dir`` for each batch, so they see new and changed stations.
+"""
 
 from collections.abc import Callable
 
@@ -14,6 +17,7 @@ from dockpulse.plans.alerts import tick
 from dockpulse.plans.kpis.current import global_summary, occupancy_of
 from dockpulse.schemas import BIKES, COUNTS, FLAGS
 from dockpulse.sources.store import Change, Store, Table
+from dockpulse.sources.tables import Tables
 from dockpulse.streaming.runner import POLL_INTERVAL, start_committing
 
 STATION_STATE = Table("station_state")
@@ -24,48 +28,48 @@ ALERT_STATES = Table("alert_states")
 _ARRIVAL = ("ingested_at", "id")
 
 
-def start_station_state(snapshots: DataFrame, root: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+def start_station_state(snapshots: DataFrame, root: str, every: str = POLL_INTERVAL) -> StreamingQuery:
     """Keep a table of each station's newest snapshot. A late snapshot changes nothing, and stations never expire."""
     return _start_on_state(snapshots, root, "station_state", STATION_STATE.replace, every)
 
 
 def start_global_summary(
-    snapshots: DataFrame, stations: DataFrame, root: str, every: str | None = POLL_INTERVAL
+    snapshots: DataFrame, tables_dir: str, root: str, every: str = POLL_INTERVAL
 ) -> StreamingQuery:
     """Publish the headline figures after every batch."""
 
     def publish(state: DataFrame) -> Change:
-        return SUMMARY.replace(global_summary(occupancy_of(state, stations)))
+        return SUMMARY.replace(global_summary(occupancy_of(state, Tables(state.sparkSession, tables_dir).stations)))
 
     return _start_on_state(snapshots, root, "global_summary", publish, every)
 
 
 def start_alerts(
     snapshots: DataFrame,
-    stations: DataFrame,
+    tables_dir: str,
     outbox_root: str,
-    every: str | None = POLL_INTERVAL,
+    every: str = POLL_INTERVAL,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     limit: int = tick.ALERT_LIMIT,
 ) -> StreamingQuery:
     """End every batch with an alert tick over all stations, not just those that the batch changed."""
 
     def alert(state: DataFrame) -> Change:
-        top = tick.top_critical(occupancy_of(state, stations), thresholds, limit)
+        top = tick.top_critical(occupancy_of(state, Tables(state.sparkSession, tables_dir).stations), thresholds, limit)
         return tick.outbox_change(tick.alert_messages(top), clock.utc_now())
 
     return _start_on_state(snapshots, outbox_root, "alerts", alert, every)
 
 
 def _start_on_state(
-    snapshots: DataFrame, root: str, name: str, change_for: Callable[[DataFrame], Change], every: str | None
+    snapshots: DataFrame, root: str, name: str, change_for: Callable[[DataFrame], Change], every: str
 ) -> StreamingQuery:
     state = latest_snapshots(snapshots, "id", "snapshot_ts", *COUNTS, *FLAGS)
     return start_committing(state, root, name, lambda rows, _: [change_for(rows)], every, output_mode="complete")
 
 
 def start_alert_changes(
-    snapshots: DataFrame, stations: DataFrame, outbox_root: str, every: str | None = POLL_INTERVAL
+    snapshots: DataFrame, tables_dir: str, outbox_root: str, every: str = POLL_INTERVAL
 ) -> StreamingQuery:
     """Append to an outbox each snapshot with which a station becomes critical, changes kind or recovers.
 
@@ -73,7 +77,7 @@ def start_alert_changes(
     """
 
     def changes(batch: DataFrame, outbox: Store) -> list[Change]:
-        return _alert_changes(batch, stations, outbox)
+        return _alert_changes(batch, Tables(batch.sparkSession, tables_dir).stations, outbox)
 
     needed = snapshots.select("station_id", "snapshot_ts", BIKES, *_ARRIVAL)
     return start_committing(needed, outbox_root, "alert_changes", changes, every, prepare=lambda batch: batch)

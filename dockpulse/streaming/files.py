@@ -12,38 +12,58 @@ from dockpulse.plans.load import loader
 from dockpulse.schemas import POLL
 from dockpulse.sources.landed import spread
 from dockpulse.sources.store import Change, Store, Table
-from dockpulse.sources.tables import status_and_stations
+from dockpulse.sources.tables import current_status_and_stations
 from dockpulse.streaming.runner import POLL_INTERVAL, start, start_committing
 
 PAIRINGS = Table("feed_pairings", ("poll_date",))
 ON_TIME_WITHIN = 5 * clock.MINUTE
 
 
-def start_ingest(files: DataFrame, zones_root: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+def start_ingest(files: DataFrame, zones_root: str, every: str = POLL_INTERVAL) -> StreamingQuery:
     """Ingest each poll as soon as both of its feed files have landed."""
     return start(files, zones_root, "ingest", lambda batch, _: zones.ingest(batch, zones_root), every)
 
 
-def start_load(files: DataFrame, warehouse_root: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
-    """Load each curated file once, as it lands."""
-    return start(files, warehouse_root, "load", lambda batch, _: loader.load_pending(spread(batch), warehouse_root), every)
+def start_load(
+    files: DataFrame, warehouse_root: str, every: str = POLL_INTERVAL, snapshot_feed: str | None = None
+) -> StreamingQuery:
+    """Load each curated file once, as it lands. The snapshot streams can follow the folder ``snapshot_feed``."""
 
+    def load(batch: DataFrame, _: int) -> None:
+        warehouse = loader.load_pending(spread(batch), warehouse_root)
+        if snapshot_feed:
+            warehouse.feed_new_snapshots(snapshot_feed)
 
-def start_cycle(files: DataFrame, zones_root: str, warehouse_root: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
-    """Take feed files through the zones and into the warehouse as they land."""
-    return start(files, zones_root, "cycle", lambda batch, _: loader.run_cycle(batch, zones_root, warehouse_root), every)
+    return start(files, warehouse_root, "load", load, every)
 
 
-def start_bot(messages: DataFrame, tables_dir: str, outbox_root: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+def start_cycle(
+    files: DataFrame,
+    zones_root: str,
+    warehouse_root: str,
+    every: str = POLL_INTERVAL,
+    snapshot_feed: str | None = None,
+) -> StreamingQuery:
+    """Take feed files through the zones and into the warehouse as they land; see also ``start_load``."""
+
+    def cycle(batch: DataFrame, _: int) -> None:
+        warehouse = loader.run_cycle(batch, zones_root, warehouse_root)
+        if snapshot_feed:
+            warehouse.feed_new_snapshots(snapshot_feed)
+
+    return start(files, zones_root, "cycle", cycle, every)
+
+
+def start_bot(messages: DataFrame, tables_dir: str, outbox_root: str, every: str = POLL_INTERVAL) -> StreamingQuery:
     """Answer each chat command once, from the state that the tables are in when its batch is processed."""
 
     def answer(batch: DataFrame, _: int) -> None:
-        answer_messages(batch, station_occupancy(*status_and_stations(batch.sparkSession, tables_dir)), outbox_root)
+        answer_messages(batch, station_occupancy(*current_status_and_stations(batch.sparkSession, tables_dir)), outbox_root)
 
     return start(messages, outbox_root, "bot", answer, every)
 
 
-def start_feed_pairing(files: DataFrame, root: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+def start_feed_pairing(files: DataFrame, root: str, every: str = POLL_INTERVAL) -> StreamingQuery:
     """Keep a table of when each poll's two files landed, and whether one is late or still missing."""
 
     def arrivals(batch: DataFrame) -> DataFrame:

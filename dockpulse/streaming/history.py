@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.functions import clock
-from dockpulse.functions.occupancy import is_critical, mean_occupancy_pct
+from dockpulse.functions.occupancy import is_critical, percent
 from dockpulse.operators.snapshots import bike_histogram
 from dockpulse.schemas import BIKES
 from dockpulse.sources.store import Change, Store, Table
+from dockpulse.sources.tables import Tables
 from dockpulse.streaming.runner import POLL_INTERVAL, start_committing
 
 HOURLY = Table("hourly_occupancy", ("snapshot_date",))
@@ -17,21 +18,26 @@ SESSION_GAP = clock.HOUR
 
 
 def start_hourly_occupancy(
-    snapshots: DataFrame, stations: DataFrame, root: str, every: str | None = POLL_INTERVAL
+    snapshots: DataFrame, tables_dir: str, root: str, every: str = POLL_INTERVAL
 ) -> StreamingQuery:
-    """Keep figures per station and clock hour. The table also holds the sums from which late rows correct an hour."""
+    """Keep figures per station and clock hour, along with the sums from which late rows correct an hour.
+
+    A snapshot is judged by the capacity that the stations table in ``tables_dir`` has when the snapshot arrives.
+    """
 
     def hours_of(batch: DataFrame) -> DataFrame:
         histogram = bike_histogram(batch, clock.hour_start("snapshot_ts").alias("hour_start"))
-        bikes, weight = F.col(BIKES), F.col("snapshots")
+        capacities = Tables(batch.sparkSession, tables_dir).stations.select("station_id", "capacity")
+        bikes, capacity, weight = F.col(BIKES), F.col("capacity"), F.col("snapshots")
         parts = {
             "min_bikes": bikes,
             "max_bikes": bikes,
-            "total_bikes": bikes * weight,
-            "readings": bikes.isNotNull().cast("int") * weight,
+            # Without a positive capacity a snapshot is 0 % full, like one empty dock.
+            "bike_sum": F.when(capacity > 0, bikes).otherwise(0) * weight,
+            "capacity_sum": F.when(capacity > 0, F.when(bikes.isNotNull(), capacity)).otherwise(1) * weight,
             "critical_snapshots": is_critical().cast("int") * weight,
         }
-        return _add_up_hours(histogram.join(stations.select("station_id", "capacity"), "station_id").withColumns(parts))
+        return _add_up_hours(histogram.join(capacities, "station_id").withColumns(parts))
 
     def changes(hours: DataFrame, store: Store) -> list[Change]:
         return [store.merge(HOURLY, hours, _add_up_hours)]
@@ -42,22 +48,21 @@ def start_hourly_occupancy(
 
 def hourly_occupancy(store: Store) -> DataFrame:
     """The hourly table without its working columns."""
-    return store.read(HOURLY).drop("capacity", "readings", "total_bikes", "snapshot_date")
+    return store.read(HOURLY).drop("bike_sum", "capacity_sum", "snapshot_date")
 
 
 def _add_up_hours(parts: DataFrame) -> DataFrame:
-    hours = parts.groupBy("station_id", "hour_start").agg(
+    return parts.groupBy("station_id", "hour_start").agg(
         F.sum("snapshots").alias("snapshots"),
         F.min("min_bikes").alias("min_bikes"),
         F.max("max_bikes").alias("max_bikes"),
-        F.max("capacity").alias("capacity"),
-        *(F.sum(name).alias(name) for name in ("readings", "total_bikes", "critical_snapshots")),
+        F.when(F.sum("capacity_sum") > 0, percent(F.sum("bike_sum"), F.sum("capacity_sum"))).alias("avg_occupancy_pct"),
+        *(F.sum(name).alias(name) for name in ("critical_snapshots", "bike_sum", "capacity_sum")),
+        clock.date_of("hour_start").alias("snapshot_date"),
     )
-    mean = mean_occupancy_pct("total_bikes", "readings").alias("avg_occupancy_pct")
-    return hours.select(*hours.columns[:-1], mean, "critical_snapshots", clock.date_of("hour_start").alias("snapshot_date"))
 
 
-def start_reporting_sessions(snapshots: DataFrame, root: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+def start_reporting_sessions(snapshots: DataFrame, root: str, every: str = POLL_INTERVAL) -> StreamingQuery:
     """Keep each station's stretches of reporting without a pause of over an hour. A late snapshot can join two.
 
     Sessions are laid out by the date on which they end, so those that ended before a batch's reach are left alone.

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.plans.alerts import bot, tick
 from dockpulse.plans.ingest import zones
-from dockpulse.plans.load.queries import trial_warehouse, with_snapshot_counts
+from dockpulse.plans.load.trial import trial_warehouse, with_snapshot_counts
 from dockpulse.schemas import ATTRIBUTES
 from dockpulse.session import scratch_folder
 from dockpulse.sources.store import Store
@@ -75,12 +75,11 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, partial(history.start_reporting_sessions, snapshots)).read(history.SESSIONS).drop("last_date")
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables = Tables(spark, data_dir)
-    return tables.stream("station_status"), tables.stations
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    return Tables(spark, data_dir).stream("station_status"), data_dir
 
 
-def _drain(spark: SparkSession, start: Callable[[str, None], StreamingQuery]) -> Store:
+def _drain(spark: SparkSession, start: Callable[[str, str], StreamingQuery]) -> Store:
     root = scratch_folder(spark, "stream")
     start(root, DRAIN).awaitTermination()
     return Store(spark, root)

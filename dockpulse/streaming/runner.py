@@ -11,7 +11,7 @@ from dockpulse.sources.store import Change, Store
 
 POLL_INTERVAL = "5 minutes"
 # The interval that takes what has arrived so far and then stops.
-DRAIN = None
+DRAIN = "drain"
 
 
 def start(
@@ -19,14 +19,14 @@ def start(
     root: str,
     name: str,
     process: Callable[[DataFrame, int], object],
-    every: str | None,
+    every: str,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``process`` for every batch. After a stop, the last batch may be given to it a second time.
 
     The checkpoint lies with the output under ``root``, so starting again with the same root resumes.
     """
-    trigger = {"availableNow": True} if every is DRAIN else {"processingTime": every}
+    trigger = {"availableNow": True} if every == DRAIN else {"processingTime": every}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{root}/checkpoints/{name}")
     return writer.trigger(**trigger).foreachBatch(process).start()
 
@@ -36,7 +36,7 @@ def start_committing(
     root: str,
     name: str,
     changes_for: Callable[[DataFrame, Store], Sequence[Change]],
-    every: str | None,
+    every: str,
     output_mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:

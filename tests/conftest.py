@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import made_up
+from tests.support import write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -35,6 +38,18 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def small_sample_dir() -> str:
-    """One network with two weeks of history."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up tables that are full of nulls, ties, extremes and broken files."""
+    return made_up.write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, then the awkward ones."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,16 +1,20 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse import check_sql
-from dockpulse.schemas import COLUMNS
+from dockpulse.schemas import COLUMNS, ddl
+from dockpulse.sources.filesystem import Folder
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -22,11 +26,20 @@ _ARROW_TYPES = {
 }
 
 
-def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Write rows as one Parquet file with the schema of ``table``. Columns that a row lacks are null."""
+def _arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in COLUMNS[table].items()])
+    return pa.Table.from_pylist(list(rows), schema)
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows as a DataFrame with the schema of ``table``. Columns that a row lacks are null."""
+    return spark.createDataFrame(_arrow_table(table, rows), ddl(table))
+
+
+def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
+    """Write rows as one Parquet file with the schema of ``table``."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(_arrow_table(table, rows), path)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -56,6 +69,25 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def pick(row: Mapping, *columns: str) -> dict:
+    """Some columns of a row."""
+    return {name: row[name] for name in columns}
+
+
+@contextmanager
+def stop_before_commit(after: int = 0) -> Iterator[None]:
+    """Expect a job to die, after that many commits, at the worst moment: all data written and nothing published."""
+    create_text, allowed = Folder.create_text, iter(range(after))
+
+    def fail(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise OSError("simulated stop")
+        create_text(*arguments)
+
+    with patch.object(Folder, "create_text", fail), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Assert equal rows in any order. Floats may differ by summation order, and by no more."""
     actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
