@@ -1,6 +1,7 @@
-"""Ingest and load, one file at a time in plain Python. The Spark jobs must give the same rows."""
+"""Brute-force versions, in plain Python, of what SQL cannot state. The Spark jobs must give the same rows."""
 
 import json
+import math
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
@@ -224,3 +225,31 @@ class Database:
                 figures = {name: value for name, value in record.items() if name not in ATTRIBUTES}
                 self.snapshots.append(figures | {"id": self.last_id, "run_id": self.last_run_id, "ingested_at": now})
         return self
+
+
+def metres(first: tuple[float, float], second: tuple[float, float]) -> int:
+    def on_unit_sphere(lat: float, lon: float) -> tuple[float, ...]:
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    chord = math.dist(*(on_unit_sphere(*map(math.radians, place)) for place in (first, second)))
+    return round(2 * 6_371_000 * math.asin(min(chord / 2, 1)))
+
+
+def components(edges: list[tuple[int, int]]) -> set[frozenset[int]]:
+    group_of = {}
+    for edge in edges:
+        small, large = sorted((group_of.setdefault(node, {node}) for node in edge), key=len)
+        if small is not large:
+            large |= small
+            group_of |= dict.fromkeys(small, large)
+    return {frozenset(group) for group in group_of.values()}
+
+
+def greedy_pairs(points: list[tuple[int, tuple[float, float], bool]], radius_m: int) -> list[tuple[int, int, int]]:
+    candidates = [(metres(a[1], b[1]), a[0], b[0]) for a in points if a[2] for b in points if not b[2]]
+    taken, pairs = set(), []
+    for distance, giver, taker in sorted(candidates):
+        if distance <= radius_m and not {giver, taker} & taken:
+            taken |= {giver, taker}
+            pairs.append((giver, taker, distance))
+    return pairs

@@ -56,7 +56,7 @@ def read_rows(folder: str, table: str) -> list[dict]:
 
 def sql_rows(folder: str, name: str) -> list[dict]:
     """What DuckDB makes of the check statement ``name`` over the tables in a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for table in COLUMNS:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         cursor = connection.execute(check_sql.statement(name))
@@ -74,6 +74,19 @@ def pick(row: Mapping, *columns: str) -> dict:
     return {name: row[name] for name in columns}
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def stop_before_commit(after: int = 0) -> Iterator[None]:
     """Expect a job to die, after that many commits, at the worst moment: all data written and nothing published."""
