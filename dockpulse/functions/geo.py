@@ -1,8 +1,8 @@
 """Distances on the globe, and a grid for finding what is near.
 
-A *place* is a struct of ``lat`` and ``lon`` in degrees. The grid is made of cubes in three dimensions, so the poles
-and the date line need no special care. A straight line is never longer than the arc, so a search by cubes misses
-nothing.
+A *place* is a struct of ``x``, ``y`` and ``z`` in metres from the centre of the globe, and the grid is made of cubes.
+So the poles and the date line need no special care, and the trigonometry is done once per station, not once per pair.
+A straight line is never longer than the arc, so a search by cubes misses nothing.
 """
 
 from pyspark.sql import Column
@@ -21,16 +21,16 @@ def has_place() -> Column:
 
 def place() -> Column:
     """A row's ``lat`` and ``lon`` as a place."""
-    return F.struct("lat", "lon").alias("place")
+    lat, lon = F.radians("lat"), F.radians("lon")
+    unit = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return F.struct(*((value * EARTH_RADIUS_M).alias(axis) for axis, value in zip(AXES, unit))).alias("place")
 
 
 def arc_m(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The great-circle distance between two places, in metres."""
-    first, second = as_column(first), as_column(second)
-    along = F.pow(F.sin(F.radians(second.lat - first.lat) / 2), 2)
-    across = F.pow(F.sin(F.radians(second.lon - first.lon) / 2), 2)
-    haversine = along + F.cos(F.radians(first.lat)) * F.cos(F.radians(second.lat)) * across
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    dx, dy, dz = (as_column(first)[axis] - as_column(second)[axis] for axis in AXES)
+    diameter = 2 * EARTH_RADIUS_M
+    return diameter * F.asin(F.least(F.sqrt(dx * dx + dy * dy + dz * dz) / diameter, F.lit(1.0)))
 
 
 def whole_m(metres: ColumnOrName) -> Column:
@@ -38,26 +38,18 @@ def whole_m(metres: ColumnOrName) -> Column:
     return F.floor(as_column(metres) + 0.5).cast("int")
 
 
-def position(point: ColumnOrName) -> dict[str, Column]:
-    """A place's coordinates in metres from the centre of the globe, by axis."""
-    lat, lon = F.radians(as_column(point).lat), F.radians(as_column(point).lon)
-    unit = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return {axis: value * EARTH_RADIUS_M for axis, value in zip(AXES, unit)}
-
-
-def cell(point: ColumnOrName, side_m: Column | float) -> Column:
+def cell(point: ColumnOrName, side_m: float) -> Column:
     """The grid cube with sides of ``side_m`` that holds a place."""
-    return F.struct(*(F.floor(value / side_m).alias(axis) for axis, value in position(point).items()))
+    return F.struct(*(F.floor(as_column(point)[axis] / side_m).alias(axis) for axis in AXES))
 
 
 def cell_span_m(side_m: float) -> float:
-    """An upper bound on the distance between two places in one cube."""
+    """An upper bound on the distance between two places in one cube with sides of up to 50 km."""
     return side_m * 1.7321
 
 
-def z_order(point: ColumnOrName, bits: int = 20) -> Column:
-    """A place's position on a space-filling curve: places that are close on it are close on the globe."""
-    point = as_column(point)
-    row, column = (F.floor((degrees + 180) / 361 * 2**bits) for degrees in (point.lat, point.lon))
+def z_order(bits: int = 20) -> Column:
+    """Where a row's ``lat`` and ``lon`` lie on a space-filling curve, which keeps neighbours mostly together."""
+    row, column = (F.floor((F.col(degrees) + 180) / 361 * 2**bits) for degrees in ("lat", "lon"))
     # Reading binary digits as digits of base 4 leaves room between them for those of the other axis.
     return F.conv(F.bin(row), 4, 10).cast("bigint") * 2 + F.conv(F.bin(column), 4, 10).cast("bigint")

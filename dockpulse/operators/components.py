@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.session import checkpoint, runs_on_executors
+from dockpulse.session import materialize, runs_on_executors
 
 
 def connected_components(edges: DataFrame, locality: str = "node") -> DataFrame:
@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame, locality: str = "node") -> DataFrame:
     nodes on average, and nearly all of them if ordering by ``locality`` keeps neighbours together.
     """
     reverse = edges.withColumns({"node": F.col("other_node"), "other_node": F.col("node")})
-    shares = checkpoint(edges.union(reverse)).repartitionByRange(locality, "node", "other_node")
-    roots = checkpoint(shares.select("node", "other_node").mapInPandas(_contract, "node bigint, root bigint"))
+    shares = materialize(edges.union(reverse)).repartitionByRange(locality, "node", "other_node")
+    roots = materialize(shares.select("node", "other_node").mapInPandas(_contract, "node bigint, root bigint"))
     labels = roots.groupBy("node").agg(F.min("root").alias("component"))
 
     seams = roots.join(labels, "node").where(F.col("root") != F.col("component"))

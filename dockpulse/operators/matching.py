@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions import geo
 from dockpulse.operators.proximity import nearest
 from dockpulse.operators.series import Series, total_before
-from dockpulse.session import checkpoint, runs_on_executors
+from dockpulse.session import materialize, runs_on_executors
 
 PARTNERS_PER_PASS = 32
 
@@ -26,20 +26,20 @@ _PAIR = ("from_id", "to_id", "distance_m")
 def match_nearest_first(points: DataFrame, radius_m: int) -> DataFrame:
     """Match rows of ``id``, ``place`` and the boolean ``gives``. Returns ``from_id``, ``to_id`` and ``distance_m``.
 
-    The points should be checkpointed.
+    The points should be materialized.
     """
     free = points.select("id", "place", "gives")
     matched = []
     while True:
         if not free.groupBy("gives", "place").count().where(F.col("count") > PARTNERS_PER_PASS).isEmpty():
-            matched.append(checkpoint(_match_whole_places(free, radius_m)))
-            free = checkpoint(_without(free, matched[-1]))
+            matched.append(materialize(_match_whole_places(free, radius_m)))
+            free = materialize(_without(free, matched[-1]))
 
-        wishes = checkpoint(_wishes(free, PARTNERS_PER_PASS, radius_m))
+        wishes = materialize(_wishes(free, PARTNERS_PER_PASS, radius_m))
         if matched and wishes.isEmpty():
             return reduce(DataFrame.unionByName, matched)
-        matched.append(checkpoint(_settle(wishes, radius_m)))
-        free = checkpoint(_without(wishes.where(F.col("rank") == 1).select(*free.columns), matched[-1]))
+        matched.append(materialize(_settle(wishes, radius_m)))
+        free = materialize(_without(wishes.where(F.col("rank") == 1).select(*free.columns), matched[-1]))
 
 
 def _wishes(points: DataFrame, k: int, radius_m: int) -> DataFrame:
@@ -93,7 +93,7 @@ def _match_whole_places(points: DataFrame, radius_m: int) -> DataFrame:
     The points of a place take turns by id, so the n-th giver gets the n-th taker, up to the first id of any other place
     at the same distance. A place goes by the id of its first point.
     """
-    places = checkpoint(points.groupBy("gives", "place").agg(F.min("id").alias("id")))
+    places = materialize(points.groupBy("gives", "place").agg(F.min("id").alias("id")))
     tied = F.min("distance_m") == F.max("distance_m")
     choices = (
         _wishes(places, 2, radius_m)
@@ -104,7 +104,7 @@ def _match_whole_places(points: DataFrame, radius_m: int) -> DataFrame:
             F.when(tied, F.max(F.when(F.col("rank") == 2, F.col("neighbour_id")))).alias("rival_id"),
         )
     )
-    members = checkpoint(points.withColumnRenamed("id", "member").join(places, ["gives", "place"]).select("id", "member"))
+    members = materialize(points.withColumnRenamed("id", "member").join(places, ["gives", "place"]).select("id", "member"))
     turns = Series.of(members, ["id"], ["member"]).look_up(turn=total_before(F.lit(1))).join(choices).rows
 
     def side(gives: bool) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions import geo
 from dockpulse.operators.components import connected_components
-from dockpulse.session import checkpoint
+from dockpulse.session import materialize
 
 CROWDED_CELL = 64
 REFINEMENT = 4
@@ -25,34 +25,37 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int, radius_m: int) -> Da
     """For each ``kind`` and ``place`` among the seekers, the ``k`` nearest targets within the radius.
 
     Returns those two columns with ``neighbour_id``, ``distance_m`` and ``rank``; equal distances go by id. The
-    targets are read several times, so they should be checkpointed.
+    targets are read several times, so they should be materialized.
     """
     at_place = F.row_number().over(Window.partitionBy("kind", "place").orderBy("id"))
     targets = targets.select("kind", "id", "place", at_place.alias("nth")).where(F.col("nth") <= k)
     side = 2.0 * (radius_m + 1)
     candidates = _with_cells_in_reach(seekers.select("kind", "place").distinct(), radius_m, side)
 
-    arc = geo.arc_m("place", "point.place")
-    closeness = F.struct(geo.whole_m(arc).alias("distance_m"), F.col("point.id"))
-    closest_first = Window.partitionBy("kind", "place").orderBy(closeness)
+    closest_first = Window.partitionBy("kind", "place").orderBy("distance_m", "neighbour_id")
+
+    def measured(cells: DataFrame) -> DataFrame:
+        pairs = candidates.join(cells, ["kind", "cell"]).withColumn("arc", geo.arc_m("place", "point.place"))
+        return pairs.withColumns({"distance_m": geo.whole_m("arc"), "neighbour_id": F.col("point.id")})
+
     for side, cells in _refinements(targets, side):
-        at_best = F.struct(geo.whole_m(F.greatest(arc - geo.cell_span_m(side), F.lit(0))).alias("distance_m"), "point.id")
-        kth = F.nth_value(closeness, k).over(closest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        in_reach = candidates.join(cells, ["kind", "cell"]).where(at_best.distance_m <= radius_m).withColumn("kth", kth)
-        hopeful = in_reach.where(F.col("kth").isNull() | (at_best <= F.col("kth")))
+        at_best = geo.whole_m(F.greatest(F.col("arc") - geo.cell_span_m(side), F.lit(0)))
+        # Null on the rows before the k-th, which are all kept.
+        kth = F.nth_value(F.struct("distance_m", "neighbour_id"), k).over(closest_first.rowsBetween(Window.unboundedPreceding, 0))
+        bounded = measured(cells).where(at_best <= radius_m).withColumn("kth", kth)
+        hopeful = bounded.where(F.col("kth").isNull() | (F.struct(at_best.alias("distance_m"), "neighbour_id") <= F.col("kth")))
         candidates = hopeful.select("kind", "place", F.col("subcell").alias("cell"))
 
-    points = targets.select("kind", geo.cell("place", side).alias("cell"), F.struct("id", "place").alias("point"))
-    pairs = candidates.join(points, ["kind", "cell"]).where(closeness.distance_m <= radius_m)
-    ranked = pairs.withColumn("rank", F.row_number().over(closest_first)).where(F.col("rank") <= k)
-    return ranked.select("kind", "place", closeness.id.alias("neighbour_id"), closeness.distance_m.alias("distance_m"), "rank")
+    pairs = measured(_by_cell(targets, side)).where(F.col("distance_m") <= radius_m)
+    ranked = pairs.select("kind", "place", "neighbour_id", "distance_m", F.row_number().over(closest_first).alias("rank"))
+    return ranked.where(F.col("rank") <= k)
 
 
 def chained_groups(points: DataFrame, radius_m: int) -> DataFrame:
     """Add a ``group`` label that points share if a chain of hops, each within the radius, leads from one to the other.
 
     Cells are so small that all points in one are in reach of each other. The graph therefore has a node per cell and
-    a bounded number of edges per node, however many points there are. The points should be checkpointed.
+    a bounded number of edges per node, however many points there are. The points should be materialized.
     """
     side = radius_m / geo.cell_span_m(1)
     placed = points.withColumn("cell", geo.cell("place", side))
@@ -78,19 +81,22 @@ def _linked_cells(sites: DataFrame, radius_m: int, side: float) -> DataFrame:
     arc = geo.arc_m("point.place", "other_point.place")
     proven = []
     for side, cells in _refinements(sites, side):
-        possible = checkpoint(between(cells).where(geo.whole_m(arc - 2 * geo.cell_span_m(side)) <= radius_m))
+        possible = materialize(between(cells).where(geo.whole_m(arc - 2 * geo.cell_span_m(side)) <= radius_m))
         proven.append(possible.where(geo.whole_m(arc) <= radius_m).select("link").distinct())
         undecided = possible.join(proven[-1], "link", "left_anti").select(
             "kind", F.col("subcell").alias("cell"), F.col("other_subcell").alias("other_cell"), "link"
         )
 
-    points = sites.select("kind", geo.cell("place", side).alias("cell"), F.struct("id", "place").alias("point"))
-    links = between(points).where(geo.whole_m(arc) <= radius_m).select("link").distinct()
+    links = between(_by_cell(sites, side)).where(geo.whole_m(arc) <= radius_m).select("link").distinct()
     for found in proven:
         links = links.union(found)
     return links.select("link.*")
 
 
+def _by_cell(points: DataFrame, side: float) -> DataFrame:
+    return points.select("kind", geo.cell("place", side).alias("cell"), F.struct("id", "place").alias("point"))
+
+
 def _refinements(points: DataFrame, side: float) -> Iterator[tuple[float, DataFrame]]:
     """While a cell is crowded: the next finer side, and each ``subcell`` with its ``cell`` and its first ``point``."""
     while side > FINEST_SIDE_M:
@@ -105,6 +111,7 @@ def _refinements(points: DataFrame, side: float) -> Iterator[tuple[float, DataFr
 def _with_cells_in_reach(rows: DataFrame, radius_m: int, side: float) -> DataFrame:
     """Repeat each row for every ``cell`` that can hold something within the radius of its place."""
     reach = radius_m + 1
-    for axis, value in geo.position("place").items():
-        rows = rows.withColumn(axis, F.explode(F.sequence(F.floor((value - reach) / side), F.floor((value + reach) / side))))
+    for axis in geo.AXES:
+        first, last = (F.floor((F.col("place")[axis] + offset) / side) for offset in (-reach, reach))
+        rows = rows.withColumn(axis, F.explode(F.sequence(first, last)))
     return rows.withColumn("cell", F.struct(*geo.AXES)).drop(*geo.AXES)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.operators.series import Series, total_before
-from dockpulse.session import checkpoint
+from dockpulse.session import materialize
 
 
 def weighted_quantiles(
@@ -17,7 +17,7 @@ def weighted_quantiles(
     ``percentile_approx`` takes no weights, so it would need every snapshot to pass through the join that finds its
     key. Ranking counted values needs only a histogram, and is exact.
     """
-    histogram = checkpoint(rows.groupBy(*keys, value).agg(F.sum(weight).alias(weight)))
+    histogram = materialize(rows.groupBy(*keys, value).agg(F.sum(weight).alias(weight)))
     totals = histogram.groupBy(*keys).agg(F.sum(weight).alias("_total"))
     ranked = Series.of(histogram, keys, [value]).look_up(_below=total_before(weight)).rows.join(totals, list(keys))
     picks = [

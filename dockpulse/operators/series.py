@@ -100,7 +100,7 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """Slice ``rows``. They are read more than once, so pass a scan, or something cached or checkpointed."""
+        """Slice ``rows``. They are read more than once, so pass a scan, or something cached or materialized."""
         series = cls(rows, tuple(keys), tuple(order), _draw_fences(rows, keys, order))
         return series._holding(rows)
 

@@ -9,7 +9,7 @@ from dockpulse.operators.snapshots import horizon, latest_snapshots
 from dockpulse.plans.alerts.tick import ALERT_LIMIT, TICK, URGENCY, has_name
 from dockpulse.plans.kpis.current import critical_stations, occupancy_of
 from dockpulse.schemas import BIKES, FLAGS
-from dockpulse.session import checkpoint
+from dockpulse.session import materialize
 
 TICKS_PER_BLOCK = 72
 STALE_AFTER = 2 * clock.HOUR
@@ -54,7 +54,7 @@ def anticipated_alerts(occupancy: DataFrame, trend: DataFrame) -> DataFrame:
 
 def alert_replay(status: DataFrame, stations: DataFrame, limit: int = ALERT_LIMIT) -> DataFrame:
     """Run the five-minute alert over the whole history: how often was each station critical, and how often chosen?"""
-    spells = checkpoint(_critical_spells(status, stations))
+    spells = materialize(_critical_spells(status, stations))
 
     def ticks_in(state: str) -> Column:
         return F.sum(F.when(F.col("alert_type") == state, F.col("last_tick") - F.col("first_tick") + 1).otherwise(0))

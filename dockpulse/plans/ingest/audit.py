@@ -7,7 +7,7 @@ from dockpulse.functions import json_fields
 from dockpulse.operators.series import Series
 from dockpulse.plans.ingest import curate, feeds
 from dockpulse.schemas import ATTRIBUTES, POLL
-from dockpulse.session import checkpoint
+from dockpulse.session import materialize
 
 
 def archive_inventory(raw: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def attribute_history(files: DataFrame) -> DataFrame:
         *POLL, json_fields.evaluated_once(feeds.information_entries(F.col("document")).alias("entries"))
     )
     entries = parsed.where(feeds.is_well_formed("entries")).select(*POLL, F.posexplode("entries").alias("pos", "entry"))
-    listed = checkpoint(entries.select(*POLL, "pos", "entry.*").where(F.col("station_id") != 0))
+    listed = materialize(entries.select(*POLL, "pos", "entry.*").where(F.col("station_id") != 0))
 
     versions = Series.of_last_copies(listed, ["network", "station_id"], ["poll_ts"], version="pos").runs(ATTRIBUTES)
     return versions.select(

@@ -13,7 +13,7 @@ from dockpulse.plans.kpis.current import station_occupancy
 from dockpulse.plans.load import curated, loader, steps
 from dockpulse.plans.load.trial import trial_warehouse, with_snapshot_counts
 from dockpulse.schemas import BIKES, POLL
-from dockpulse.session import checkpoint, scratch_folder
+from dockpulse.session import materialize, scratch_folder
 from dockpulse.sources.landed import spread
 from dockpulse.sources.store import save
 from dockpulse.sources.tables import Tables, status_and_stations
@@ -54,7 +54,7 @@ def ingest_load_cycle(spark: SparkSession, data_dir: str, load_time: datetime =
 def curated_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the records of the readable curated files as typed rows, and report the other files."""
     files = Tables(spark, data_dir).read("curated_files")
-    scanned = checkpoint(curated.scan_files(spread(curated.require_files(files))))
+    scanned = materialize(curated.scan_files(spread(curated.require_files(files))))
     unreadable = curated.violations(curated.check(scanned.where(F.col("records").isNull())))
     save(unreadable, scratch_folder(spark, "reports"), VIOLATIONS)
     rows = curated.records(scanned, "object_key", *POLL, "is_latest")

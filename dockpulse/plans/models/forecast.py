@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions import clock
 from dockpulse.functions.occupancy import DEFAULT_THRESHOLDS, alert_type, exact_pct
 from dockpulse.operators.snapshots import horizon, hourly_levels, with_docks
-from dockpulse.session import checkpoint
+from dockpulse.session import materialize
 from dockpulse.sources.store import Table
 
 HELD_OUT_DAYS = 2
@@ -31,7 +31,7 @@ RISKS = Table("next_hour_risk")
 
 def forecast_occupancy(status: DataFrame, stations: DataFrame) -> DataFrame:
     """A ``predicted_pct`` for every station and hour that follows an hour with a level; see ``held_out``, ``coming``."""
-    examples = checkpoint(_examples(status, stations))
+    examples = materialize(_examples(status, stations))
     previous = F.col("previous_pct")
     room = F.when(F.col("usual_change") > 0, 100 - previous).otherwise(previous) / 100
     features = [F.col("usual_change"), F.col("usual_change") * room, F.col("usual_gap"), F.col("last_change"), previous]

@@ -11,7 +11,7 @@ from dockpulse.functions import clock
 from dockpulse.functions.occupancy import exact_pct, mean_occupancy_pct, tenths
 from dockpulse.operators.snapshots import readings, with_docks
 from dockpulse.schemas import BIKES
-from dockpulse.session import checkpoint
+from dockpulse.session import materialize
 from dockpulse.sources.store import Table
 
 CLUSTERS = Table("profile_clusters")
@@ -54,7 +54,7 @@ def weekday_profiles(status: DataFrame, stations: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
     """Add the ``cluster`` that k-means puts each profile in, such as homes, offices or railway stations."""
-    points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
+    points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
     if points.isEmpty():
         return points.select(*profiles.columns, F.lit(0).alias("cluster"))
     model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.05, predictionCol="cluster").fit(points)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.occupancy import surplus
 from dockpulse.operators.series import Series, greatest_before, total_before, upcoming
 from dockpulse.schemas import BIKES
-from dockpulse.session import checkpoint
+from dockpulse.session import materialize
 
 
 def rebalancing_moves(occupancy: DataFrame) -> DataFrame:
@@ -18,14 +18,14 @@ def rebalancing_moves(occupancy: DataFrame) -> DataFrame:
     """
     usable = occupancy.where((F.col("capacity") > 0) & (F.col(BIKES) >= 0) & (F.col("commune") != "") & (surplus() != 0))
     amounts = usable.select("commune", "station_id", (surplus() > 0).alias("gives"), F.abs(surplus()).alias("amount"))
-    amounts = checkpoint(amounts.withColumn("priority", -F.col("amount")))
+    amounts = materialize(amounts.withColumn("priority", -F.col("amount")))
     queued = Series.of(amounts, ["commune", "gives"], ["priority", "station_id"]).look_up(ahead=total_before("amount"))
 
     sides = {"from_station_id": F.col("gives"), "to_station_id": ~F.col("gives")}
     ends = queued.rows.groupBy("commune", (F.col("ahead") + F.col("amount")).alias("done_at")).agg(
         *(F.max(F.when(on_side, F.col("station_id"))).alias(name) for name, on_side in sides.items())
     )
-    stretches = Series.of(checkpoint(ends), ["commune"], ["done_at"]).look_up(
+    stretches = Series.of(materialize(ends), ["commune"], ["done_at"]).look_up(
         start=greatest_before("done_at"), **{f"next_{name}": upcoming(name) for name in sides}
     )
     bikes = (F.col("done_at") - F.coalesce("start", F.lit(0))).alias("bikes")

@@ -8,14 +8,14 @@ from dockpulse.functions.occupancy import NEARLY_EMPTY, NEARLY_FULL, surplus
 from dockpulse.operators.matching import match_nearest_first
 from dockpulse.operators.proximity import chained_groups, nearest
 from dockpulse.plans.kpis.current import critical_stations
-from dockpulse.session import checkpoint
+from dockpulse.session import materialize
 
 HALF_FULL_PCT = 50
 
 
 def as_points(stations: DataFrame, *columns: Column | str) -> DataFrame:
-    """The stations that have a place, as checkpointed rows of ``id``, ``place`` and the given columns."""
-    return checkpoint(stations.where(geo.has_place()).select(F.col("station_id").alias("id"), geo.place(), *columns))
+    """The stations that have a place, as materialized rows of ``id``, ``place`` and the given columns."""
+    return materialize(stations.where(geo.has_place()).select(F.col("station_id").alias("id"), geo.place(), *columns))
 
 
 def nearest_relief(occupancy: DataFrame, helpers: int = 3, radius_m: int = 1000) -> DataFrame:

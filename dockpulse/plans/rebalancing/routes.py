@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions import geo
-from dockpulse.functions.geo import EARTH_RADIUS_M
+from dockpulse.functions.geo import AXES, EARTH_RADIUS_M
 from dockpulse.functions.occupancy import percent, surplus
 from dockpulse.operators.proximity import chained_groups
 from dockpulse.operators.series import Series, total_before
 from dockpulse.plans.alerts.review import ACTIONABLE, triaged_stations
 from dockpulse.plans.rebalancing.neighbours import as_points
 from dockpulse.schemas import BIKES
-from dockpulse.session import checkpoint, runs_on_executors
+from dockpulse.session import materialize, runs_on_executors
 
 AREA_HOP_M = 5000
 DISTRICT_STOPS = 200
@@ -58,11 +58,12 @@ def truck_routes(status: DataFrame, stations: DataFrame, truck: Truck = Truck())
     stops = as_points(
         triaged_stations(status, stations).where((F.col("verdict") == ACTIONABLE) & (loaded != 0)),
         F.lit("stop").alias("kind"),
+        geo.z_order().alias("curve"),
         "alert_type",
         loaded.cast("int").alias("bikes_loaded"),
         percent(F.col(BIKES) - loaded, "capacity").alias("occupancy_after_pct"),
     )
-    areas = checkpoint(chained_groups(stops, AREA_HOP_M).withColumn("curve", geo.z_order("place")))
+    areas = materialize(chained_groups(stops, AREA_HOP_M))
     numbered = Series.of(areas, ["group"], ["curve", "id"]).look_up(nth=total_before(F.lit(1))).rows
     districts = numbered.select("*", "place.*", F.floor(F.col("nth") / DISTRICT_STOPS).alias("district")).drop("place")
     return districts.groupBy("group", "district").applyInPandas(lambda rows: plan_district(rows, truck), _TOUR_SCHEMA)
@@ -78,8 +79,7 @@ def plan_district(stops: pd.DataFrame, truck: Truck) -> pd.DataFrame:
 
 
 def _distances(stops: pd.DataFrame) -> np.ndarray:
-    lat, lon = np.radians(stops["lat"].to_numpy()), np.radians(stops["lon"].to_numpy())
-    points = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    points = stops[list(AXES)].to_numpy() / EARTH_RADIUS_M
     chords = np.linalg.norm(points[:, None] - points[None], axis=2)
     return np.rint(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / 2, 1))).astype(int)
 

@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+from dockpulse.functions import geo
 from dockpulse.operators import matching, proximity
 from dockpulse.operators.components import connected_components
 from dockpulse.operators.substrings import find_terms
-from dockpulse.session import checkpoint
+from dockpulse.session import materialize
 from tests.plain_python import components, greedy_pairs, metres
 from tests.support import settings
 
@@ -34,7 +35,8 @@ def points() -> list[tuple[int, tuple[float, float], bool]]:
 
 
 def as_frame(spark, points, flag: str):
-    return checkpoint(spark.createDataFrame(points, f"id long, place struct<lat:double,lon:double>, {flag} boolean"))
+    table = spark.createDataFrame([(key, *place, side) for key, place, side in points], ["id", "lat", "lon", flag])
+    return materialize(table.select("id", geo.place(), flag))
 
 
 @pytest.fixture
