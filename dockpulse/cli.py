@@ -226,7 +226,8 @@ def _stream_alerts(
     limit=tick.ALERT_LIMIT,
 ) -> None:
     """Run an alert tick after every batch of snapshots."""
-    current.start_alerts(_snapshots(spark, snapshots), tables, to, every, Thresholds(low, high), limit).awaitTermination()
+    stream = _snapshots(spark, snapshots)
+    current.start_alerts(stream, tables, to, every, Thresholds(low, high), limit).awaitTermination()
 
 
 @command("stream-changes")

@@ -104,7 +104,8 @@ def _match_whole_places(points: DataFrame, radius_m: int) -> DataFrame:
             F.when(tied, F.max(F.when(F.col("rank") == 2, F.col("neighbour_id")))).alias("rival_id"),
         )
     )
-    members = materialize(points.withColumnRenamed("id", "member").join(places, ["gives", "place"]).select("id", "member"))
+    members = points.withColumnRenamed("id", "member").join(places, ["gives", "place"])
+    members = materialize(members.select("id", "member"))
     turns = Series.of(members, ["id"], ["member"]).look_up(turn=total_before(F.lit(1))).join(choices).rows
 
     def side(gives: bool) -> Column:
@@ -115,4 +116,5 @@ def _match_whole_places(points: DataFrame, radius_m: int) -> DataFrame:
 
     met = turns.groupBy(*_pair_sides(), "distance_m", "turn").agg(side(True).alias("giver"), side(False).alias("taker"))
     giver, taker = F.col("giver"), F.col("taker")
-    return met.where(accepts(giver, taker) & accepts(taker, giver)).select(giver.member, taker.member, "distance_m").toDF(*_PAIR)
+    agreed = met.where(accepts(giver, taker) & accepts(taker, giver))
+    return agreed.select(giver.member, taker.member, "distance_m").toDF(*_PAIR)

@@ -33,6 +33,7 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int, radius_m: int) -> Da
     candidates = _with_cells_in_reach(seekers.select("kind", "place").distinct(), radius_m, side)
 
     closest_first = Window.partitionBy("kind", "place").orderBy("distance_m", "neighbour_id")
+    up_to_row = closest_first.rowsBetween(Window.unboundedPreceding, 0)
 
     def measured(cells: DataFrame) -> DataFrame:
         pairs = candidates.join(cells, ["kind", "cell"]).withColumn("arc", geo.arc_m("place", "point.place"))
@@ -41,13 +42,15 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int, radius_m: int) -> Da
     for side, cells in _refinements(targets, side):
         at_best = geo.whole_m(F.greatest(F.col("arc") - geo.cell_span_m(side), F.lit(0)))
         # Null on the rows before the k-th, which are all kept.
-        kth = F.nth_value(F.struct("distance_m", "neighbour_id"), k).over(closest_first.rowsBetween(Window.unboundedPreceding, 0))
+        kth = F.nth_value(F.struct("distance_m", "neighbour_id"), k).over(up_to_row)
         bounded = measured(cells).where(at_best <= radius_m).withColumn("kth", kth)
-        hopeful = bounded.where(F.col("kth").isNull() | (F.struct(at_best.alias("distance_m"), "neighbour_id") <= F.col("kth")))
+        could_beat_kth = F.struct(at_best.alias("distance_m"), "neighbour_id") <= F.col("kth")
+        hopeful = bounded.where(F.col("kth").isNull() | could_beat_kth)
         candidates = hopeful.select("kind", "place", F.col("subcell").alias("cell"))
 
     pairs = measured(_by_cell(targets, side)).where(F.col("distance_m") <= radius_m)
-    ranked = pairs.select("kind", "place", "neighbour_id", "distance_m", F.row_number().over(closest_first).alias("rank"))
+    rank = F.row_number().over(closest_first).alias("rank")
+    ranked = pairs.select("kind", "place", "neighbour_id", "distance_m", rank)
     return ranked.where(F.col("rank") <= k)
 
 

@@ -105,4 +105,5 @@ def _station_line() -> list[Column]:
         *map(figure, ("name", BIKES, DOCKS)),
         percent_figure("occupancy_pct"),
     )
-    return [F.col("station_id"), F.col(BIKES).cast("bigint").alias("bikes"), F.col("occupancy_pct"), reply.alias("reply")]
+    bikes = F.col(BIKES).cast("bigint").alias("bikes")
+    return [F.col("station_id"), bikes, F.col("occupancy_pct"), reply.alias("reply")]

@@ -17,7 +17,7 @@ ACTIONABLE = "actionable"
 
 
 def triaged_stations(status: DataFrame, stations: DataFrame) -> DataFrame:
-    """The critical stations with a ``verdict``: worth a truck, or only critical as they are blanked, silent or closed."""
+    """The critical stations with a ``verdict``: worth a truck, or merely blanked, silent or closed."""
     critical = critical_stations(occupancy_of(latest_snapshots(status, BIKES, *FLAGS, "snapshot_ts"), stations))
     aged = critical.withColumn("age", clock.elapsed("snapshot_ts", horizon(status)))
     serves_riders = F.when(F.col("alert_type") == NEARLY_EMPTY, F.col("is_renting")).otherwise(F.col("is_returning"))
@@ -109,4 +109,5 @@ def _selections(spells: DataFrame, limit: int) -> DataFrame:
     # One bar per six hours of history.
     contenders = pieces.join(F.broadcast(bars), "block", "left")
     contenders = contenders.where(F.col("bar").isNull() | (F.struct(*URGENCY) <= F.col("bar")))
-    return most_urgent(contenders.select(*URGENCY, F.explode(F.sequence("first_tick", "last_tick")).alias("tick")), "tick")
+    ticks = contenders.select(*URGENCY, F.explode(F.sequence("first_tick", "last_tick")).alias("tick"))
+    return most_urgent(ticks, "tick")

@@ -77,12 +77,14 @@ def problem_station_ranking(status: DataFrame, stations: DataFrame, per_commune:
         F.sum("critical").alias("critical_snapshots"),
         F.count_if(F.col("critical") > 0).alias("critical_days"),
     )
-    problems = totals.where(F.col("critical_days") > 0).withColumn("critical_pct", percent("critical_snapshots", "snapshots"))
+    problems = totals.where("critical_days > 0").withColumn("critical_pct", percent("critical_snapshots", "snapshots"))
     # Spark applies a limit on a rank before the shuffle too, so a large commune sends only a few rows per task.
-    worst_first = Window.partitionBy("commune").orderBy(F.desc("critical_pct"), F.desc("critical_snapshots"), "station_id")
+    order = (F.desc("critical_pct"), F.desc("critical_snapshots"), "station_id")
+    worst_first = Window.partitionBy("commune").orderBy(*order)
     ranked = problems.withColumn("priority_rank", F.row_number().over(worst_first))
     figures = ("snapshots", "critical_snapshots", "critical_days", "critical_pct")
-    return ranked.where(F.col("priority_rank") <= per_commune).select("commune", "priority_rank", "station_id", "name", *figures)
+    first = ranked.where(F.col("priority_rank") <= per_commune)
+    return first.select("commune", "priority_rank", "station_id", "name", *figures)
 
 
 def week_over_week(status: DataFrame, stations: DataFrame) -> DataFrame:
@@ -129,7 +131,10 @@ def critical_reach(status: DataFrame, stations: DataFrame) -> DataFrame:
         histogram.join(stations.select("station_id", "capacity"), "station_id")
         .where(is_critical())
         .groupBy("service_date")
-        .agg(F.sum("snapshots").alias("critical_snapshots"), F.hll_sketch_agg("station_id", SKETCH_PRECISION).alias("seen"))
+        .agg(
+            F.sum("snapshots").alias("critical_snapshots"),
+            F.hll_sketch_agg("station_id", SKETCH_PRECISION).alias("seen"),
+        )
     )
 
     def stations_since(first_day: int) -> Column:

@@ -62,7 +62,8 @@ def is_large_step() -> Column:
 
 def station_flows(status: DataFrame) -> DataFrame:
     """Bikes that came and went per station and hour, as far as the changes between readings show them."""
-    steps = readings(status).look_up(before=previous("snapshot_ts", BIKES)).rows.where(step_length() <= READING_LIFETIME)
+    steps = readings(status).look_up(before=previous("snapshot_ts", BIKES)).rows
+    steps = steps.where(step_length() <= READING_LIFETIME)
     flows = steps.groupBy("station_id", clock.hour_start("snapshot_ts").alias("hour_start")).agg(
         F.count("*").alias("steps"),
         F.sum(F.greatest(step_change(), F.lit(0))).alias("bikes_in"),

@@ -90,7 +90,8 @@ def occupancy_anomalies(status: DataFrame, max_z: int = 3) -> DataFrame:
     limit is never flagged by a floating-point error.
     """
     group = ["station_id", "weekend", "hour_of_day"]
-    rows = readings(status).rows.withColumns({"weekend": clock.is_weekend("snapshot_ts"), "hour_of_day": F.hour("snapshot_ts")})
+    time_of_week = {"weekend": clock.is_weekend("snapshot_ts"), "hour_of_day": F.hour("snapshot_ts")}
+    rows = readings(status).rows.withColumns(time_of_week)
     bikes, weight, peers = F.col(BIKES).cast("decimal(10,0)"), F.col("snapshots"), Window.partitionBy(*group)
     moments = bike_histogram(rows, "weekend", "hour_of_day").withColumns(
         {
@@ -108,7 +109,8 @@ def occupancy_anomalies(status: DataFrame, max_z: int = 3) -> DataFrame:
         (total.cast("double") / n).alias("usual_bikes"),
         (offset.cast("double") / F.sqrt(spread.cast("double") * n / (n - 1))).alias("z_score"),
     )
-    return rows.join(outliers, [*group, BIKES]).select("station_id", "snapshot_ts", BIKES, "peers", "usual_bikes", "z_score")
+    flagged = rows.join(outliers, [*group, BIKES])
+    return flagged.select("station_id", "snapshot_ts", BIKES, "peers", "usual_bikes", "z_score")
 
 
 def trend_backtest(status: DataFrame) -> DataFrame:

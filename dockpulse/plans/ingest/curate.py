@@ -14,7 +14,9 @@ ACCEPTED = "accepted"
 def files_of(polls: DataFrame) -> DataFrame:
     """The files that make up the polls, each with its ``feed`` and whether it ``is_json``."""
     sides = [
-        F.struct(F.lit(feed).alias("feed"), F.col(f"{feed}_file").alias("file"), F.col(f"{feed}_is_json").alias("is_json"))
+        F.struct(
+            F.lit(feed).alias("feed"), F.col(f"{feed}_file").alias("file"), F.col(f"{feed}_is_json").alias("is_json")
+        )
         for feed in FEEDS
     ]
     files = polls.select(*POLL, "poll_date", F.inline(F.array(*sides))).where(F.col("file").isNotNull())

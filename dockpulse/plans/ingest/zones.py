@@ -59,7 +59,7 @@ def archive_changes(files: DataFrame, polls: DataFrame, zones: Store, dates: lis
     if zones.has(WAITING):
         documents = documents.join(zones.read(WAITING, dates), [*POLL, "feed"], "left_anti")
 
-    stray = feeds.with_poll(files).where(F.col("poll_ts").isNull()).select("object_key", F.lit("stray_key").alias("reason"))
+    stray = feeds.with_poll(files).where("poll_ts IS NULL").select("object_key", F.lit("stray_key").alias("reason"))
     refused = stray.union(documents.where(~F.col("is_json")).select("object_key", F.lit("not_json")))
     if zones.has(REFUSED):
         refused = refused.join(zones.read(REFUSED), "object_key", "left_anti")

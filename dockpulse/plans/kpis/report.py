@@ -29,7 +29,8 @@ def daily_reports(status: DataFrame, stations: DataFrame, hour: int = 8) -> Data
     too_late = F.pmod(clock.micros("snapshot_ts"), F.lit(clock.DAY)) > hour * clock.HOUR
     first_report = (F.col("report") + too_late.cast("int")).alias("first_report")
     dated = status.select("*", day).join(F.broadcast(calendar), "report_date")
-    states = latest_snapshots(dated.where(first_report <= F.col("last_report")), *COUNTS, per=(first_report, "last_report"))
+    in_time = dated.where(first_report <= F.col("last_report"))
+    states = latest_snapshots(in_time, *COUNTS, per=(first_report, "last_report"))
 
     superseded = F.lead("first_report").over(Window.partitionBy("station_id").orderBy("first_report"))
     states = states.withColumn("until", F.coalesce(superseded - 1, "last_report"))

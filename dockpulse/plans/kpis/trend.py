@@ -50,7 +50,8 @@ def update_stored_trend(status: DataFrame, root: str) -> Store:
         loaded_at = F.col("ingested_at")
         status = status.where((loaded_at > seen_at) | ((loaded_at == seen_at) & (F.col("id") > seen["id"])))
 
-    newest = status.orderBy(F.desc("ingested_at"), F.desc("id")).select(F.col("ingested_at").cast("string"), "id").first()
+    last_loaded_first = status.orderBy(F.desc("ingested_at"), F.desc("id"))
+    newest = last_loaded_first.select(F.col("ingested_at").cast("string"), "id").first()
     if newest or not store.has(STORED_TREND):
         with cached(trend_counts(status)) as counts:
             store.commit(store.merge(STORED_TREND, counts, _add_up), last_snapshot=newest and newest.asDict())

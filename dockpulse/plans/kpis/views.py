@@ -92,7 +92,8 @@ def publish_views(spark: SparkSession, warehouse_root: str, database: str | None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     current_status = LATEST if warehouse.has(LATEST) else HISTORY
     definitions = {table.name: _committed_rows(warehouse, table) for table in {*STORED_SCHEMAS, current_status}}
-    definitions |= {name: text.format(db=prefix, current_status=current_status.name) for name, text in KPI_VIEWS.items()}
+    for name, text in KPI_VIEWS.items():
+        definitions[name] = text.format(db=prefix, current_status=current_status.name)
     for name, text in definitions.items():
         spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {text}")
 

@@ -85,7 +85,8 @@ def scan_files(files: DataFrame) -> DataFrame:
 
 def records(deliveries: DataFrame, *columns: str) -> DataFrame:
     """One row per record, with its ``pos`` in the file and the given columns of its delivery."""
-    return deliveries.select(*columns, F.posexplode("records").alias("pos", "record")).select(*columns, "pos", "record.*")
+    numbered = deliveries.select(*columns, F.posexplode("records").alias("pos", "record"))
+    return numbered.select(*columns, "pos", "record.*")
 
 
 def check(deliveries: DataFrame) -> DataFrame:

@@ -6,9 +6,6 @@ forecast too, and the model does not grow with the network. Habits and regressio
 the history, which are held out to show how good the forecasts are.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -30,14 +27,15 @@ RISKS = Table("next_hour_risk")
 
 
 def forecast_occupancy(status: DataFrame, stations: DataFrame) -> DataFrame:
-    """A ``predicted_pct`` for every station and hour that follows an hour with a level; see ``held_out``, ``coming``."""
+    """A ``predicted_pct`` for every station and hour that follows an hour with a level."""
     examples = materialize(_examples(status, stations))
     previous = F.col("previous_pct")
     room = F.when(F.col("usual_change") > 0, 100 - previous).otherwise(previous) / 100
     features = [F.col("usual_change"), F.col("usual_change") * room, F.col("usual_gap"), F.col("last_change"), previous]
     regression = LinearRegression(solver="normal", regParam=1e-4)
     change = _fit(regression, examples.where("is_training"), features, F.col("actual_pct") - previous)
-    return examples.withColumn("predicted_pct", F.greatest(F.least(previous + change, F.greatest(previous, F.lit(100))), F.lit(0)))
+    ceiling = F.greatest(previous, F.lit(100))
+    return examples.withColumn("predicted_pct", F.greatest(F.least(previous + change, ceiling), F.lit(0)))
 
 
 def critical_risk(status: DataFrame, stations: DataFrame) -> DataFrame:
@@ -47,12 +45,14 @@ def critical_risk(status: DataFrame, stations: DataFrame) -> DataFrame:
     """
     error = F.col("actual_pct") - F.col("predicted_pct")
     spread = F.sqrt(_learned_mean(error * error, Window.partitionBy("station_id"), prior=F.lit(PRIOR_SPREAD_PCT**2)))
-    examples = forecast_occupancy(status, stations).withColumn("spread", spread).where(alert_type("previous_pct").isNull())
+    forecasts = forecast_occupancy(status, stations).withColumn("spread", spread)
+    examples = materialize(forecasts.where(alert_type("previous_pct").isNull()))
 
     def margin(pct: str) -> Column:
         return F.least(F.col(pct) - DEFAULT_THRESHOLDS.low, DEFAULT_THRESHOLDS.high - F.col(pct)) / F.col("spread")
 
-    features = [margin("predicted_pct"), F.asinh(margin("predicted_pct")), F.asinh(margin("previous_pct")), F.col("usual_risk")]
+    expected_margin = margin("predicted_pct")
+    features = [expected_margin, F.asinh(expected_margin), F.asinh(margin("previous_pct")), F.col("usual_risk")]
     regression = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4)
     log_odds = _fit(regression, examples.where("is_training"), features, F.col("became_critical"))
     return examples.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
@@ -76,7 +76,8 @@ def _examples(status: DataFrame, stations: DataFrame) -> DataFrame:
     previous, actual = F.col("previous_pct"), F.col("actual_pct")
 
     def level_at(offset: int) -> Column:
-        return F.when(F.lead("hour", offset).over(in_time) == F.col("hour") + offset, F.lead(previous, offset).over(in_time))
+        is_adjacent = F.lead("hour", offset).over(in_time) == F.col("hour") + offset
+        return F.when(is_adjacent, F.lead(previous, offset).over(in_time))
 
     examples = levels.select(
         "station_id",
@@ -87,7 +88,9 @@ def _examples(status: DataFrame, stations: DataFrame) -> DataFrame:
         F.lead("hour").over(in_time).isNull().alias("is_coming"),
     )
     before_test = clock.date_of("hour_start") < F.date_sub(clock.date_of(horizon(status)), HELD_OUT_DAYS)
-    examples = examples.withColumns({"is_training": before_test & actual.isNotNull(), "became_critical": alert_type(actual).isNotNull()})
+    examples = examples.withColumns(
+        {"is_training": before_test & actual.isNotNull(), "became_critical": alert_type(actual).isNotNull()}
+    )
 
     alike = Window.partitionBy("station_id", clock.is_weekend("hour_start"), F.hour("hour_start"))
     return examples.withColumns(
@@ -106,9 +109,13 @@ def _learned_mean(value: Column, peers: WindowSpec, prior: Column) -> Column:
     return (F.sum(known).over(peers) - known + prior) / (F.sum(counted).over(peers) - counted + 1)
 
 
-def _fit(regression: LinearRegression | LogisticRegression, rows: DataFrame, features: list[Column], label: Column) -> Column:
+def _fit(
+    regression: LinearRegression | LogisticRegression, rows: DataFrame, features: list[Column], label: Column
+) -> Column:
     """Fit a regression and return its linear predictor as a plain expression; 0 if there is nothing to learn from."""
     if rows.isEmpty():
         return F.lit(0.0)
-    model = regression.fit(rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")))
-    return reduce(add, (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())), F.lit(model.intercept))
+    vector = array_to_vector(F.array(*features))
+    model = regression.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
+    weights = model.coefficients.toArray().tolist()
+    return sum((feature * weight for feature, weight in zip(features, weights)), F.lit(model.intercept))

@@ -50,7 +50,8 @@ def constraint_summary(tables: dict[str, DataFrame], offenders: DataFrame) -> Da
         scope = {"primary_key": "*", "not_null": "*"} | {f"{column}_length": column for column in TEXT_LIMITS[name]}
         if name == "station_status":
             scope |= {rule: PRIMARY_KEYS[parent] for rule, parent in FOREIGN_KEYS.items()}
-        counts = tables[name].agg(F.lit(name).alias("table_name"), *(F.count(c).alias(rule) for rule, c in scope.items()))
+        in_scope = (F.count(column).alias(rule) for rule, column in scope.items())
+        counts = tables[name].agg(F.lit(name).alias("table_name"), *in_scope)
         checked.append(counts.unpivot("table_name", list(scope), "rule", "rows_checked"))
     violations = offenders.groupBy("table_name", "rule").agg(F.sum("rows").alias("violations"))
     return reduce(DataFrame.union, checked).join(violations, ["table_name", "rule"], "left").fillna(0, "violations")

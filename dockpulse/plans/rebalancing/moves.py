@@ -16,8 +16,9 @@ def rebalancing_moves(occupancy: DataFrame) -> DataFrame:
     done at its running total. Merging both queues by these totals cuts the bikes into stretches that have one giver
     and one taker, so the work is a sort, and givers are never joined with takers.
     """
-    usable = occupancy.where((F.col("capacity") > 0) & (F.col(BIKES) >= 0) & (F.col("commune") != "") & (surplus() != 0))
-    amounts = usable.select("commune", "station_id", (surplus() > 0).alias("gives"), F.abs(surplus()).alias("amount"))
+    usable = occupancy.where((F.col("capacity") > 0) & (F.col(BIKES) >= 0) & (F.col("commune") != ""))
+    uneven = usable.where(surplus() != 0)
+    amounts = uneven.select("commune", "station_id", (surplus() > 0).alias("gives"), F.abs(surplus()).alias("amount"))
     amounts = materialize(amounts.withColumn("priority", -F.col("amount")))
     queued = Series.of(amounts, ["commune", "gives"], ["priority", "station_id"]).look_up(ahead=total_before("amount"))
 
@@ -29,4 +30,5 @@ def rebalancing_moves(occupancy: DataFrame) -> DataFrame:
         start=greatest_before("done_at"), **{f"next_{name}": upcoming(name) for name in sides}
     )
     bikes = (F.col("done_at") - F.coalesce("start", F.lit(0))).alias("bikes")
-    return stretches.rows.select(*(F.coalesce(name, f"next_{name}").alias(name) for name in sides), "commune", bikes).dropna()
+    stations = (F.coalesce(name, f"next_{name}").alias(name) for name in sides)
+    return stretches.rows.select(*stations, "commune", bikes).dropna(subset=list(sides))

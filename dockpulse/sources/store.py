@@ -13,6 +13,7 @@ or deleted, which also keeps running readers safe. A store takes one writer at a
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -159,8 +160,8 @@ class Store:
                 if len(folders) > 1:
                     changes.append(table.replace(self.read(table).hint("rebalance")))
                 continue
-            layouts = sorted(folder.partition("/")[2] for folder in folders)
-            scattered = {_partition_of(layout) for layout, following in zip(layouts, layouts[1:]) if layout == following}
+            layouts = Counter(folder.partition("/")[2] for folder in folders)
+            scattered = {_partition_of(layout) for layout, count in layouts.items() if count > 1}
             if scattered:
                 rows = self.read(table, scattered).hint("rebalance", *table.partition_by)
                 changes.append(table.replace_partitions(rows))
@@ -223,7 +224,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _entry(table: Table, schema: StructType, folders: list[str], adopted: str | None) -> dict:
-    entry = {"format": table.format, "partition_by": table.partition_by, "schema": schema.jsonValue(), "folders": folders}
+    layout = {"format": table.format, "partition_by": table.partition_by}
+    entry = layout | {"schema": schema.jsonValue(), "folders": folders}
     return entry | {ADOPTED: adopted} if adopted else entry
 
 

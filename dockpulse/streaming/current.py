@@ -73,7 +73,7 @@ def start_alert_changes(
 ) -> StreamingQuery:
     """Append to an outbox each snapshot with which a station becomes critical, changes kind or recovers.
 
-    Snapshots must arrive in the order in which they were loaded. One that is older than its station's newest is skipped.
+    Snapshots must arrive in the order in which they were loaded. One older than its station's newest is skipped.
     """
 
     def changes(batch: DataFrame, outbox: Store) -> list[Change]:
@@ -94,7 +94,8 @@ def _alert_changes(batch: DataFrame, stations: DataFrame, outbox: Store) -> list
     capacities = stations.select("station_id", "capacity")
 
     newest = batch.groupBy("station_id").agg(F.max(F.struct("snapshot_ts", *_ARRIVAL, BIKES)).alias("newest"))
-    standings = newest.select("station_id", "newest.*").join(capacities, "station_id").select("station_id", standing.alias("standing"))
+    known = newest.select("station_id", "newest.*").join(capacities, "station_id")
+    standings = known.select("station_id", standing.alias("standing"))
     stored = outbox.read(ALERT_STATES) if outbox.has(ALERT_STATES) else standings.limit(0)
 
     series = Series.of(batch, ["station_id"], _ARRIVAL).join(capacities.join(stored, "station_id", "left"))

@@ -58,7 +58,8 @@ def start_bot(messages: DataFrame, tables_dir: str, outbox_root: str, every: str
     """Answer each chat command once, from the state that the tables are in when its batch is processed."""
 
     def answer(batch: DataFrame, _: int) -> None:
-        answer_messages(batch, station_occupancy(*current_status_and_stations(batch.sparkSession, tables_dir)), outbox_root)
+        occupancy = station_occupancy(*current_status_and_stations(batch.sparkSession, tables_dir))
+        answer_messages(batch, occupancy, outbox_root)
 
     return start(messages, outbox_root, "bot", answer, every)
 
@@ -84,4 +85,5 @@ def _pair_arrivals(rows: DataFrame) -> DataFrame:
         .when(clock.elapsed("poll_ts", F.greatest(*landed)) <= ON_TIME_WITHIN, "on_time")
         .otherwise("late")
     )
-    return rows.groupBy(*POLL, "poll_date").agg(*(F.min(name).alias(name) for name in landed)).withColumn("outcome", outcome)
+    polls = rows.groupBy(*POLL, "poll_date").agg(*(F.min(name).alias(name) for name in landed))
+    return polls.withColumn("outcome", outcome)

@@ -94,6 +94,10 @@ def _join_stretches(stretches: DataFrame) -> DataFrame:
         stretches.withColumn("starts", starts)
         .withColumn("session", F.sum("starts").over(in_time))
         .groupBy("station_id", "session")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("snapshots").alias("snapshots"))
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("snapshots").alias("snapshots"),
+        )
     )
     return sessions.drop("session").withColumn("last_date", clock.date_of("last_ts"))

@@ -39,7 +39,8 @@ def landed(dataset: str, time: datetime, body, network: str = "ville") -> dict:
 
 
 def feed_file(feed: str, time: datetime, entries, network: str = "ville") -> dict:
-    return landed(f"station_{feed}", time, {"data": {"stations": entries}} if isinstance(entries, list) else entries, network)
+    body = {"data": {"stations": entries}} if isinstance(entries, list) else entries
+    return landed(f"station_{feed}", time, body, network)
 
 
 def poll(time: datetime, information, status, network: str = "ville") -> list[dict]:
@@ -132,7 +133,10 @@ def curated_files() -> list[dict]:
     bodies = [
         [record],
         *("", "[", "{}", "null", "[] []", [], [None], [{}], [[]]),
-        *([{"station_id": DEPOT, "capacity": n}, record | {"station_id": n % 9 + 1} | change] for n, change in enumerate(changes)),
+        *(
+            [{"station_id": DEPOT, "capacity": n}, record | {"station_id": n % 9 + 1} | change]
+            for n, change in enumerate(changes)
+        ),
         [record, record | {"name": "n" * 513, "capacity": 5}],
         [{"station_id": 2}, {"station_id": 77, "lon": None}, {"station_id": 77, "name": "second"}],
     ]
@@ -151,7 +155,8 @@ def stations() -> list[dict]:
         lat, lon = places[n % 12] if n % 12 < len(places) else (48.85 + rng.random() / 70, 2.35 + rng.random() / 50)
         commune = rng.choice(("Nord", "Nord", "Nord", "NORD", "Sud", "", None))
         name = names[n % len(names)] if n < 30 else f"Place {n}"
-        rows.append(station(n, capacities[n % len(capacities)], name=name, commune=commune, lat=lat, lon=lon if n != 7 else None))
+        place = {"lat": lat, "lon": lon if n != 7 else None}
+        rows.append(station(n, capacities[n % len(capacities)], name=name, commune=commune, **place))
     return rows
 
 
@@ -172,7 +177,8 @@ def snapshots() -> list[dict]:
                 bikes = rng.choice((0, size, size // 10, size - size // 10, rng.randint(0, size), abs(bikes - 1)))
             if station_id == DEPOT and time.hour == 3:
                 bikes = 40 if rng.random() < 0.03 else 20
-            row = snapshot(0, station_id, time, bikes) | {DOCKS: size - bikes, MECHANICAL: bikes - bikes // 3, EBIKES: bikes // 3}
+            counts = {DOCKS: size - bikes, MECHANICAL: bikes - bikes // 3, EBIKES: bikes // 3}
+            row = snapshot(0, station_id, time, bikes, **counts)
             row |= {name: rng.choice((None, -1, 300, INT_MAX)) for name in COUNTS if rng.random() < 0.01}
             row |= {name: rng.choice((None, False)) for name in FLAGS if rng.random() < 0.1}
             row["ingested_at"] += timedelta(seconds=rng.choice((-1, 0, 2.5, 2.5, 2.5, 300, 301, 200_000)))
@@ -197,9 +203,13 @@ def runs() -> list[dict]:
 
 def messages() -> list[dict]:
     terms = ("", "  ", "gare", "GARE É", "e\u0301", "e", "%_", "(.*)", ".+", "🚲", "ce 3", "ce  3", "n" * 513, "n" * 514)
-    texts = [None, "", "kpi", "/kpis", "/kpi", " /KPI\tnow", "/top_critiques\x0b", "/kpi\u00a0", "/STATION\n\fPlace 41\r"]
+    texts = [None, "", "kpi", "/kpis", "/kpi", " /KPI\tnow", "/top_critiques\x0b", "/kpi "]
+    texts += ["/STATION\n\fPlace 41\r"]
     texts += [f"/station {term}" for term in terms]
-    rows = [{"update_id": n, "chat_id": n % 3, "sent_at": at(n * 200), "message_text": text} for n, text in enumerate(texts * 2)]
+    rows = [
+        {"update_id": n, "chat_id": n % 3, "sent_at": at(n * 200), "message_text": text}
+        for n, text in enumerate(texts * 2)
+    ]
     return rows + rows[::3]
 
 

@@ -189,7 +189,8 @@ def violations(file: dict) -> list[dict]:
             broken = {"no_station_id": station is None, "zero_station_id": station == 0}
             broken["no_snapshot_ts"] = not record.get("snapshot_ts")
             for name, limit in STATION_TEXT_LIMITS.items():
-                broken[f"{name}_too_long"] = station and ids.index(station) == pos and len(record.get(name) or "") > limit
+                too_long = len(record.get(name) or "") > limit
+                broken[f"{name}_too_long"] = station and ids.index(station) == pos and too_long
             found += [(pos, rule, station) for rule, applies in broken.items() if applies]
     return [dict(zip(("object_key", "pos", "rule", "station_id"), (file["object_key"], *row))) for row in found]
 

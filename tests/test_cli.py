@@ -61,4 +61,5 @@ def test_streams_follow_the_warehouse_through_its_snapshot_feed(spark, run, tmp_
         run("stream-cycle --feeds @feeds --lake @lake --warehouse @warehouse --snapshot-feed @new --every drain")
         run("stream-changes --snapshots @new --tables @warehouse --to @outbox --every drain")
     changes = Store(spark, str(tmp_path / "outbox")).read("alert_changes").orderBy("id")
-    assert changes.select("station_id", "new_state").collect() == [(1, "QUASI_VIDE"), (1, "NORMAL"), (2, "QUASI_PLEINE")]
+    expected = [(1, "QUASI_VIDE"), (1, "NORMAL"), (2, "QUASI_PLEINE")]
+    assert changes.select("station_id", "new_state").collect() == expected

@@ -50,7 +50,7 @@ def test_worked_example(spark, tmp_path):
         {"station_id": 1, BIKES: 2, DOCKS: 14},
     ]
     store = zones.ingest(frame(spark, "feed_files", made_up.poll(at(0), information, status)), str(tmp_path))
-    columns = ("station_id", "name", "capacity", "commune", DOCKS, "mechanical_available", "is_renting", "occupancy_pct")
+    columns = ("station_id", "name", "capacity", "commune", DOCKS, MECHANICAL, "is_renting", "occupancy_pct")
     assert zones.curated_rows(store).orderBy("pos").select(*columns).collect() == [
         (1, "Alpha", 16, "Nord", 15, 0, True, 6.2),
         (2, "Écho", 80, None, None, 20, True, 28.7),
@@ -63,7 +63,8 @@ def test_worked_example(spark, tmp_path):
 
 
 def test_curated_zone(spark, data_dir):
-    assert_same_rows(queries.ingest_polls(spark, data_dir), plain_python.curated_rows(read_rows(data_dir, "feed_files")))
+    expected = plain_python.curated_rows(read_rows(data_dir, "feed_files"))
+    assert_same_rows(queries.ingest_polls(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("query, feed", [(queries.stage_stations, "information"), (queries.stage_statuses, "status")])
@@ -78,7 +79,8 @@ def test_poll_outcomes(spark, data_dir):
 
 
 def test_exported_documents(spark, data_dir):
-    expected = {file["object_key"]: file["body"] for file in plain_python.curated_files(read_rows(data_dir, "feed_files"))}
+    files = plain_python.curated_files(read_rows(data_dir, "feed_files"))
+    expected = {file["object_key"]: file["body"] for file in files}
     exported = rows_of(queries.curated_file_export(spark, data_dir))
     assert sorted(row["object_key"] for row in exported) == sorted(expected)
     for row in exported:

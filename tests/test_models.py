@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, frame, pick, sql_rows
 
 def test_the_forecast_beats_assuming_no_change(spark, sample_dir):
     hours = queries.occupancy_forecast(spark, sample_dir).toPandas()
-    model, naive = (np.sqrt(((hours[name] - hours.actual_pct) ** 2).mean()) for name in ("predicted_pct", "previous_pct"))
+    model, naive = (np.linalg.norm(hours[name] - hours.actual_pct) for name in ("predicted_pct", "previous_pct"))
     assert (hours.predicted_pct >= 0).all() and model <= 0.9 * naive
 
 
@@ -46,12 +46,14 @@ def test_predictions_do_not_depend_on_their_own_or_later_hours(spark, sample_dir
         forecast.critical_risk(history, stations).where(F.col("hour_start") <= cut).orderBy("station_id", "hour_start")
         for history in (status, altered)
     )
-    np.testing.assert_allclose(*(rows.select("predicted_pct", "risk").toPandas() for rows in (first, second)), atol=1e-6)
+    predictions = [rows.select("predicted_pct", "risk").toPandas() for rows in (first, second)]
+    np.testing.assert_allclose(*predictions, atol=1e-6)
 
 
 def test_a_station_without_history_is_forecast_to_stay_as_it_is(spark):
     tables = frame(spark, "station_status", [snapshot(1, 1, at(70), 5)]), frame(spark, "stations", [station(1)])
-    assert forecast.coming(forecast.forecast_occupancy(*tables), "predicted_pct").collect() == [(1, at(120), 25.0, 25.0)]
+    coming = forecast.coming(forecast.forecast_occupancy(*tables), "predicted_pct")
+    assert coming.collect() == [(1, at(120), 25.0, 25.0)]
 
 
 def test_profile_clusters_are_tight_and_settled(spark, sample_dir):
@@ -70,9 +72,12 @@ def test_daily_cycle_equals_least_squares(spark, data_dir):
         times, level = rows.snapshot_ts, rows.exact_pct
         if times.dt.hour.nunique() >= 12 and level.nunique() > 1:
             angle = 2 * np.pi * ((times - times.dt.normalize()) / pd.Timedelta(days=1))
-            (mean, *wave), (residual,), *_ = np.linalg.lstsq(np.c_[np.ones(len(rows)), np.cos(angle), np.sin(angle)], level)
-            expected.append((station_id, len(rows), mean, np.hypot(*wave), 1 - residual / len(rows) / level.var(ddof=0)))
-    np.testing.assert_allclose(sorted(queries.daily_cycle_fit(spark, data_dir).collect()), expected, rtol=1e-8, atol=1e-10)
+            terms = np.c_[np.ones(len(rows)), np.cos(angle), np.sin(angle)]
+            (mean, *wave), (residual,), *_ = np.linalg.lstsq(terms, level)
+            r_squared = 1 - residual / len(rows) / level.var(ddof=0)
+            expected.append((station_id, len(rows), mean, np.hypot(*wave), r_squared))
+    fits = sorted(queries.daily_cycle_fit(spark, data_dir).collect())
+    np.testing.assert_allclose(fits, expected, rtol=1e-8, atol=1e-10)
 
 
 def test_unmet_demand_is_near_the_riders_who_were_really_turned_away(spark):

@@ -82,7 +82,8 @@ def test_a_rerun_replaces_only_its_own_reports(spark, tmp_path):
 def test_a_dashboard_refresh_replaces_all_cards_or_none(spark, tmp_path):
     def refresh(count: int) -> None:
         stations = [station(n, lat=1.0, lon=1.0) for n in range(count)]
-        dashboard.refresh_dashboard(*tables(spark, stations, [snapshot(n, n, at(0), 0) for n in range(count)]), str(tmp_path))
+        snapshots = [snapshot(n, n, at(0), 0) for n in range(count)]
+        dashboard.refresh_dashboard(*tables(spark, stations, snapshots), str(tmp_path))
 
     refresh(3)
     refresh(1)
@@ -100,7 +101,8 @@ def test_the_stored_trend_counts_each_snapshot_once_and_follows_new_capacities(s
     assert trend.update_stored_trend(status, str(tmp_path)).version == store.version
 
     resized = stations.withColumn("capacity", F.lit(33))
-    assert_same_rows(trend.trend_from_counts(store.read(trend.STORED_TREND), resized), trend.hourly_trend(status, resized))
+    stored = trend.trend_from_counts(store.read(trend.STORED_TREND), resized)
+    assert_same_rows(stored, trend.hourly_trend(status, resized))
 
 
 def test_offending_rows_are_named(spark):

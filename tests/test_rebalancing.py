@@ -34,7 +34,8 @@ def checked_tours(spark, folder: str, truck: Truck) -> list[list]:
     stations = placed_critical(folder)
     actionable = {row["station_id"] for row in sql_rows(folder, "alert_triage") if row["verdict"] == "actionable"}
     stops = sorted(truck_routes(*status_and_stations(spark, folder), truck).collect())
-    assert sorted(stop.station_id for stop in stops) == sorted(k for k in actionable & set(stations) if stations[k]["surplus"])
+    due = [key for key, row in stations.items() if key in actionable and row["surplus"]]
+    assert sorted(stop.station_id for stop in stops) == sorted(due)
 
     tours = [list(tour) for _, tour in groupby(stops, lambda stop: stop.tour_id)]
     for tour in tours:
@@ -45,7 +46,8 @@ def checked_tours(spark, folder: str, truck: Truck) -> list[list]:
         assert [(stop.stop_no, stop.leg_m) for stop in tour] == list(enumerate(legs, 1))
         assert [after - before for before, after in pairwise(loads)] == wanted
         assert min(loads) == 0 and max(loads) <= truck.capacity
-        assert tour[0].tour_minutes == pytest.approx(truck.yard_minutes + handling + sum(legs) / truck.metres_per_minute)
+        driving = sum(legs) / truck.metres_per_minute
+        assert tour[0].tour_minutes == pytest.approx(truck.yard_minutes + handling + driving)
         assert tour[-1].arrival_minutes < tour[0].tour_minutes <= truck.shift_minutes
     return tours
 

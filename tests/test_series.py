@@ -21,7 +21,8 @@ COLUMNS = ("station_id", "snapshot_ts", BIKES)
 def rows() -> list[dict]:
     rng = random.Random(0)
     keys = rng.choices([-5, 3, 4, 2**40, *range(10, 30)], [30, 9, 9, 9] + [0.3] * 20, k=900)
-    return [snapshot(n, key, at(rng.randrange(0, 3000, 5)), rng.choice([None, 1, 1, 1, 1, 1, 7])) for n, key in enumerate(keys)]
+    counts = [None, 1, 1, 1, 1, 1, 7]
+    return [snapshot(n, key, at(rng.randrange(0, 3000, 5)), rng.choice(counts)) for n, key in enumerate(keys)]
 
 
 @pytest.fixture
@@ -39,7 +40,7 @@ def sliced(spark, rows, request, monkeypatch) -> Series:
 
 
 def test_lookups_after_a_join(spark, sliced, walks):
-    labels = spark.createDataFrame([(walk[0]["station_id"], "kept") for walk in walks[:-1]], "station_id long, label string")
+    labels = spark.createDataFrame([(walk[0]["station_id"], "kept") for walk in walks[:-1]], ["station_id", "label"])
     found = sliced.join(labels).look_up(
         before=previous(BIKES), coming=upcoming(BIKES), total=total_before(BIKES), record=greatest_before(BIKES)
     )
@@ -48,7 +49,8 @@ def test_lookups_after_a_join(spark, sliced, walks):
         for n, row in enumerate(walk):
             earlier, later = ([one[BIKES] for one in part if one[BIKES]] for part in (walk[:n], walk[n + 1 :]))
             neighbours = {"before": pick(walk[n - 1], BIKES) if n else None, "coming": next(iter(later), None)}
-            expected.append(row | neighbours | {"total": sum(earlier), "record": max(earlier, default=None), "label": "kept"})
+            totals = {"total": sum(earlier), "record": max(earlier, default=None)}
+            expected.append(row | neighbours | totals | {"label": "kept"})
     assert_same_rows(found.rows, expected)
 
 

@@ -15,7 +15,8 @@ WHOLE = Table("whole", format="json")
 
 
 def days(spark, first: int, last: int, label: str):
-    return spark.range(first, last + 1).select(F.lit(label).alias("label"), F.make_date(F.lit(2025), F.lit(4), "id").alias("day"))
+    day = F.make_date(F.lit(2025), F.lit(4), "id")
+    return spark.range(first, last + 1).select(F.lit(label).alias("label"), day.alias("day"))
 
 
 def content(rows) -> list[str]:
@@ -27,7 +28,8 @@ def test_append_replace_and_replace_partitions(spark, tmp_path):
     store.commit(DAILY.append(days(spark, 1, 3, "a")), WHOLE.append(days(spark, 1, 1, "a")), step=1)
     earlier = Store(spark, str(tmp_path))
     store.commit(DAILY.append(days(spark, 3, 4, "b")))
-    store.commit(DAILY.replace_partitions(days(spark, 4, 5, "c"), also=[date(2025, 4, 1)]), WHOLE.replace(days(spark, 1, 0, "c")))
+    replacement = DAILY.replace_partitions(days(spark, 4, 5, "c"), also=[date(2025, 4, 1)])
+    store.commit(replacement, WHOLE.replace(days(spark, 1, 0, "c")))
 
     reopened = Store(spark, str(tmp_path))
     assert content(reopened.read(DAILY)) == ["a2", "a3", "b3", "c4", "c5"]
