@@ -3,7 +3,8 @@
 The feeds do not show riders who leave empty-handed. But while a station has both bikes and docks to spare, its count
 shows the demand. If departures and arrivals come at random, the count drifts by their difference and scatters by their
 sum, which gives both rates even when polls are too far apart to see single rides. Those rates, learned per kind of day
-and hour, are then applied to the time that the station spent empty or full.
+and hour, are then applied to the time that the station spent empty or full. With polls half an hour apart, stations
+run out unseen between them and the estimate errs low.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +17,11 @@ from dockpulse.plans.history.movement import is_large_step, step_change, step_le
 from dockpulse.schemas import BIKES, DOCKS, FLAGS
 
 # With fewer bikes or docks than this, a station may run out before the next poll and hide some of its demand.
-SPARE = 2
-# An hour's own rate is blended with this many hours at the station's overall rate.
-PRIOR_HOURS = 0.5
+SPARE = 3
+# An hour that a station mostly spends empty says little about itself. Its rate leans on the hours that led up to it,
+# and theirs on the station's overall rate, each time with the weight of PRIOR_HOURS of observation.
+LEAD_UP_HOURS = 3
+PRIOR_HOURS = 0.2
 
 
 def unmet_demand(status: DataFrame, stations: DataFrame) -> DataFrame:
@@ -28,6 +31,7 @@ def unmet_demand(status: DataFrame, stations: DataFrame) -> DataFrame:
     """
     cells = _hourly_cells(status, stations)
     station = Window.partitionBy("station_id")
+    lead_up = Window.partitionBy("station_id", "weekend").orderBy("hour").rangeBetween(-LEAD_UP_HOURS, 0)
     hours, net = F.col("free_hours"), F.col("net")
     drift = F.coalesce(F.try_divide(net, hours), F.lit(0))
     scatter = F.col("change_squared") - 2 * drift * F.col("change_hours") + drift * drift * F.col("hours_squared")
@@ -35,7 +39,8 @@ def unmet_demand(status: DataFrame, stations: DataFrame) -> DataFrame:
 
     def lost(made: Column, blocked_hours: str) -> Column:
         overall = F.try_divide(F.sum(made).over(station), F.sum(hours).over(station))
-        rate = (made + PRIOR_HOURS * overall) / (hours + PRIOR_HOURS)
+        recent = (F.sum(made).over(lead_up) + PRIOR_HOURS * overall) / (F.sum(hours).over(lead_up) + PRIOR_HOURS)
+        rate = (made + PRIOR_HOURS * recent) / (hours + PRIOR_HOURS)
         return rate * F.col(blocked_hours)
 
     losses = cells.withColumns(
@@ -62,7 +67,8 @@ def _hourly_cells(status: DataFrame, stations: DataFrame) -> DataFrame:
     def while_free(value: Column) -> Column:
         return F.sum(F.when(is_free, value).otherwise(0))
 
-    return steps.groupBy("station_id", clock.is_weekend(before.snapshot_ts), F.hour(before.snapshot_ts)).agg(
+    time_of_week = clock.is_weekend(before.snapshot_ts).alias("weekend"), F.hour(before.snapshot_ts).alias("hour")
+    return steps.groupBy("station_id", *time_of_week).agg(
         F.sum(hours).alias("open_hours"),
         hours_without(BIKES).alias("empty_hours"),
         hours_without("room").alias("full_hours"),

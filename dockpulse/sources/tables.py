@@ -67,7 +67,7 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The same as a stream, which takes all new files at once unless ``files_per_batch`` is given."""
-    reader = spark.readStream.schema(ddl(table))
+    reader = spark.readStream.schema(ddl(table)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path that names a single file, but takes a glob that matches one.

@@ -1,5 +1,6 @@
 """The models on held-out hours, against NumPy, and on made-up stations whose truth is known."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -80,12 +81,21 @@ def test_daily_cycle_equals_least_squares(spark, data_dir):
     np.testing.assert_allclose(fits, expected, rtol=1e-8, atol=1e-10)
 
 
-def test_unmet_demand_is_near_the_riders_who_were_really_turned_away(spark):
+def half_day_demand(hour: float) -> tuple[float, float]:
+    return (9, 3) if hour < 12 else (2, 6)
+
+
+def rush_hour_demand(hour: float) -> tuple[float, float]:
+    return tuple(2 + 20 * math.exp(-((hour - peak) ** 2) / 2) for peak in (8, 18))
+
+
+@pytest.mark.parametrize("hourly_demand", [half_day_demand, rush_hour_demand])
+def test_unmet_demand_is_near_the_riders_who_were_really_turned_away(spark, hourly_demand):
     """Made-up riders use 20 stations for two weeks: most leave in the morning and come back in the evening."""
     rng = random.Random(0)
     snapshots, lost, bikes = [], Counter(), defaultdict(int)
     for minute in range(14 * 1440):
-        leaving, arriving = (9, 3) if minute % 1440 < 720 else (2, 6)
+        leaving, arriving = hourly_demand(minute % 1440 / 60)
         for key in range(20):
             step = rng.choices((-1, 1, 0), (leaving, arriving, 60 - leaving - arriving))[0]
             if 0 <= bikes[key] + step <= 30:
