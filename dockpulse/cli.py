@@ -18,8 +18,9 @@ from dockpulse.plans.kpis.queries import station_lookup, station_occupancy
 from dockpulse.plans.load import loader
 from dockpulse.session import get_session
 from dockpulse.sources.landed import read_landed, spread, stream_landed, write_landed
+from dockpulse.sources.parquet import read_parquet, stream_parquet
 from dockpulse.sources.store import Store
-from dockpulse.sources.tables import Tables, read_parquet, status_and_stations, stream_parquet
+from dockpulse.sources.tables import Tables, status_and_stations
 from dockpulse.sources.warehouse import VIOLATIONS, Warehouse
 from dockpulse.streaming import current, files, history
 from dockpulse.streaming.runner import DRAIN, POLL_INTERVAL

@@ -64,6 +64,9 @@ class Field:
         """The value that the object states; null if it is absent or null."""
         if self.kind == "timestamp_ntz":
             return clock.parse_iso_text(cast(parent[self.name], "string"))
+        if self.kind == "int":
+            # A VARIANT gives up its own integer type without building a cast for each value.
+            return cast(parent[self.name], "bigint").try_cast("int")
         return cast(parent[self.name], self.kind)
 
     def value(self, parent: Column) -> Column:

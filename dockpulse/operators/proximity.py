@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions import geo
 from dockpulse.operators.components import connected_components
+from dockpulse.operators.skew import across_cores
 from dockpulse.session import materialize
 
 CROWDED_CELL = 64
@@ -30,7 +31,8 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int, radius_m: int) -> Da
     at_place = F.row_number().over(Window.partitionBy("kind", "place").orderBy("id"))
     targets = targets.select("kind", "id", "place", at_place.alias("nth")).where(F.col("nth") <= k)
     side = 2.0 * (radius_m + 1)
-    candidates = _with_cells_in_reach(seekers.select("kind", "place").distinct(), radius_m, side)
+    sought = across_cores(seekers.select("kind", "place").distinct(), "kind", "place")
+    candidates = _with_cells_in_reach(sought, radius_m, side)
 
     closest_first = Window.partitionBy("kind", "place").orderBy("distance_m", "neighbour_id")
     up_to_row = closest_first.rowsBetween(Window.unboundedPreceding, 0)
@@ -75,7 +77,7 @@ def _linked_cells(sites: DataFrame, radius_m: int, side: float) -> DataFrame:
     """The pairs of ``cell`` and ``other_cell`` between which some two sites are within the radius."""
     reached = _with_cells_in_reach(sites.withColumn("other_cell", geo.cell("place", side)), radius_m, side)
     pairs = reached.where(F.col("cell") < F.col("other_cell")).select("kind", "cell", "other_cell").distinct()
-    undecided = pairs.withColumn("link", F.struct(*pairs.columns))
+    undecided = across_cores(pairs.withColumn("link", F.struct(*pairs.columns)), "link")
 
     def between(cells: DataFrame) -> DataFrame:
         others = cells.withColumnsRenamed({name: f"other_{name}" for name in ("cell", "subcell", "point")})

@@ -19,7 +19,7 @@ def weighted_quantiles(
     """
     histogram = materialize(rows.groupBy(*keys, value).agg(F.sum(weight).alias(weight)))
     totals = histogram.groupBy(*keys).agg(F.sum(weight).alias("_total"))
-    ranked = Series.of(histogram, keys, [value]).look_up(_below=total_before(weight)).rows.join(totals, list(keys))
+    ranked = Series.of(histogram, keys, [value]).look_up(_below=total_before(weight)).join(totals).rows
     picks = [
         F.max(F.when(F.col("_below") / F.col("_total") < quantile, F.col(value))).alias(name)
         for name, quantile in quantiles.items()

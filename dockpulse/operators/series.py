@@ -4,28 +4,22 @@
 can hold a third of the history. A ``Series`` cuts such keys into consecutive *slices* of similar size. Window
 functions run inside each slice; one summary row per slice then carries the answer across the cuts. Ordinary keys stay
 in one piece and cost what a plain window costs.
-
-The cuts (*fences*) are drawn at random from the rows, as Spark does for a sort. They only decide where work runs:
-every row is processed, and any choice of fences gives the same result.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from dockpulse.functions import ColumnOrName, as_column, clock
+from dockpulse.operators.skew import draw_busy_keys
 
 SLICE = "_slice"
 
-FENCES_PER_PARTITION = 32
-MAX_FENCES = 100_000
-# A key that draws this many fences would fill about a quarter of a shuffle partition by itself.
-BUSY_KEY_FENCES = 8
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -89,7 +83,7 @@ class _Cuts:
 class Series:
     """Rows that are ordered within keys, partitioned by key and slice.
 
-    Keys must not be null, and ``order`` must tell a key's rows apart. Without keys, all rows form one sequence.
+    Keys and order are never null, and together tell the rows apart. Without keys, all rows form one sequence.
     """
 
     sliced: DataFrame
@@ -115,7 +109,11 @@ class Series:
         last_copy = [F.max(version).alias(version), *(F.max_by(name, version).alias(name) for name in values)]
         busy = rows.where(cuts.is_busy).groupBy(*keys, *order).agg(*last_copy).withColumn(SLICE, cuts.slice_of_row)
         sliced = rows.where(~cuts.is_busy).withColumn(SLICE, F.lit(0)).unionByName(busy).repartition(*keys, SLICE)
-        sliced = sliced.groupBy(*keys, SLICE, *order).agg(*last_copy).drop(version)
+
+        # This sort also serves the windows that follow.
+        window = Window.partitionBy(*keys, SLICE).orderBy(*order, version)
+        is_superseded = reduce(and_, (F.lead(name).over(window).eqNullSafe(F.col(name)) for name in order))
+        sliced = sliced.withColumn("_superseded", is_superseded).where("NOT _superseded").drop("_superseded", version)
         return cls(sliced, tuple(keys), tuple(order), cuts)
 
     @property
@@ -149,7 +147,7 @@ class Series:
         )
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         outside = {f"_outside_{name}": lookup.scan(F.col(name), slices) for name, lookup in lookups.items()}
-        # One row per slice of a busy key: fewer than twice MAX_FENCES, whatever the size of the data.
+        # One row per slice of a busy key: about MAX_DRAWS at most, whatever the size of the data.
         carried = F.broadcast(summaries.withColumns(outside).drop(*lookups))
 
         inside = {name: lookup.scan(lookup.value, self._window) for name, lookup in lookups.items()}
@@ -157,15 +155,32 @@ class Series:
         joined = self.sliced.withColumns(inside).join(carried, [*self.keys, SLICE], "left")
         return replace(self, sliced=joined.withColumns(combined).drop(*outside))
 
+    def group_sums(self, per: Sequence[str], **values: Column) -> DataFrame:
+        """Add sums over all rows of the key that are equal in ``per``, which must have few values and no nulls."""
+        group = [*self.keys, *per]
+        whole = {name: f"_whole_{name}" for name in values}
+        of_busy_keys = self.sliced.where(self.cuts.is_busy).groupBy(*group)
+        of_busy_keys = of_busy_keys.agg(*(F.sum(value).alias(whole[name]) for name, value in values.items()))
+        inside = {name: F.sum(value).over(Window.partitionBy(*group, SLICE)) for name, value in values.items()}
+        # At most MAX_DRAWS / BUSY_KEY_DRAWS keys are busy.
+        joined = self.sliced.withColumns(inside).join(F.broadcast(of_busy_keys), group, "left")
+        return joined.withColumns({name: F.coalesce(whole[name], name) for name in values}).drop(SLICE, *whole.values())
+
     def trailing_sums(self, span: int, **values: Column) -> DataFrame:
         """Add sums of integers over the rows from ``span`` microseconds before each row up to the row itself.
 
-        The series must be ordered by one time column. A sliding frame would add up a busy key's crowded window again
-        for every row, so there each row enters a running total at its time and leaves it just after ``span``.
+        The series must be ordered by one time column. A sliding frame would add up a crowded window again for every
+        row, so the sums are differences of running totals. A busy key's window can span many slices; there, each row
+        enters the running total at its time and leaves it just after ``span``.
         """
         (time,) = self.order
-        frame = Window.partitionBy(*self.keys, SLICE).orderBy(clock.micros(time)).rangeBetween(-span, 0)
-        ordinary = self.where(~self.cuts.is_busy).with_columns(**{n: F.sum(v).over(frame) for n, v in values.items()})
+        by_micros = Window.partitionBy(*self.keys, SLICE).orderBy("_micros")
+
+        def total_until(value: Column, offset: int) -> Column:
+            return F.coalesce(F.sum(value).over(by_micros.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+        in_span = {name: total_until(value, 0) - total_until(value, -span - 1) for name, value in values.items()}
+        ordinary = self.where(~self.cuts.is_busy).with_columns(_micros=clock.micros(time)).with_columns(**in_span)
 
         sign = F.col("_sign")
         events = self.rows.where(self.cuts.is_busy).withColumn("_sign", F.explode(F.array(F.lit(1), F.lit(-1))))
@@ -177,7 +192,7 @@ class Series:
             .where(sign > 0)
             .with_columns(**{name: F.col(name) + value for name, value in values.items()})
         )
-        return ordinary.rows.unionByName(busy.rows.drop("_sign"))
+        return ordinary.rows.drop("_micros").unionByName(busy.rows.drop("_sign"))
 
     def runs(self, values: Sequence[str], max_gap: int | None = None, keep: Column | None = None) -> DataFrame:
         """The longest stretches of rows with equal ``values``, each at most ``max_gap`` microseconds after the last.
@@ -239,19 +254,15 @@ class Series:
 
 
 def _draw_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
-    """Find the busy keys, and where to cut them.
+    """Cut each busy key at its drawn rows, the *fences*.
 
     The fences go into the plan as constants, so every branch of it, and every retried task, cuts at the same rows.
     """
     position = F.struct(*keys, *order)
-    key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(F.lit(0), *keys)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(partitions * FENCES_PER_PARTITION, MAX_FENCES) / max(rows.count(), 1)
-    drawn = rows.select(*keys, *order).sample(fraction=min(share, 1.0), seed=0)
-    drawn = drawn.select(key, F.to_json(position)).collect()
-
-    busy_keys = {value for value, hits in Counter(value for value, _ in drawn).items() if hits >= BUSY_KEY_FENCES}
-    fences = sorted({fence for value, fence in drawn if value in busy_keys})
+    is_busy, drawn = draw_busy_keys(rows, keys, *order)
+    fences = sorted({fence for _, fence in drawn})
+    if not fences:
+        return _Cuts(F.lit(False), F.lit(0), F.array(F.lit(0)))
     fence_type = ArrayType(rows.select(*keys, *order).schema)
     sorted_fences = F.sort_array(F.from_json(F.lit(f"[{','.join(fences)}]"), fence_type))
 
@@ -262,14 +273,13 @@ def _draw_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             fence = F.get(sorted_fences, found + step - 1)
             return F.when(fence.isNotNull() & holds(fence), found + step).otherwise(found)
 
-        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(fences).bit_length() or 1))))
+        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(fences).bit_length()))))
         # Declared not null, or a join on the slice would repeat the search in a null filter.
         return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
 
     def key_of(fence: Column) -> Column:
         return F.struct(*(fence[name].alias(name) for name in keys))
 
-    is_busy = key.isin(sorted(busy_keys))
     first_slice = count_leading(lambda fence: key_of(fence) < F.struct(*keys))
     last_slice = count_leading(lambda fence: key_of(fence) <= F.struct(*keys))
     return _Cuts(

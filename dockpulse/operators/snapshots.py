@@ -21,9 +21,9 @@ def latest_snapshots(status: DataFrame, *columns: str, per: tuple[ColumnOrName,
 
     The greater ``id`` wins among snapshots of the same time. This works on streams too.
     """
-    newest = F.max_by(F.struct(*columns), F.struct("snapshot_ts", "id"))
+    newest = F.max(F.struct(*dict.fromkeys(("snapshot_ts", "id", *columns))))
     latest = status.groupBy("station_id", *per).agg(newest.alias("newest"))
-    return latest.select(*latest.columns[:-1], "newest.*")
+    return latest.select(*latest.columns[:-1], *(f"newest.{name}" for name in columns))
 
 
 def bike_histogram(status: DataFrame, *per: ColumnOrName) -> DataFrame:

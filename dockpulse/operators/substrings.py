@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.operators.skew import across_cores
+
 ANCHOR_LENGTH = 4
 
 
@@ -22,7 +24,7 @@ def find_terms(terms: DataFrame, texts: DataFrame) -> DataFrame:
     room = F.length("text") - F.col("start") + 1
     anchor_lengths = F.sequence(F.lit(1), F.least(room, F.lit(ANCHOR_LENGTH)))
     positions = (
-        texts.where(F.col("text") != "")
+        across_cores(texts.where(F.col("text") != ""), "text")
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
         .withColumn("length", F.explode(anchor_lengths))
         .withColumn("anchor", F.substr("text", "start", "length"))

@@ -86,31 +86,22 @@ def service_availability(status: DataFrame) -> DataFrame:
 def occupancy_anomalies(status: DataFrame, max_z: int = 3) -> DataFrame:
     """Readings more than ``max_z`` standard deviations from their peers: same station, hour and kind of day.
 
-    The test runs on each distinct bike count of a peer group, in whole numbers, so a reading that lies exactly on the
-    limit is never flagged by a floating-point error.
+    The test is made in whole numbers, so no floating-point error flags a reading that lies exactly on the limit.
     """
-    group = ["station_id", "weekend", "hour_of_day"]
-    time_of_week = {"weekend": clock.is_weekend("snapshot_ts"), "hour_of_day": F.hour("snapshot_ts")}
-    rows = readings(status).rows.withColumns(time_of_week)
-    bikes, weight, peers = F.col(BIKES).cast("decimal(10,0)"), F.col("snapshots"), Window.partitionBy(*group)
-    moments = bike_histogram(rows, "weekend", "hour_of_day").withColumns(
-        {
-            "peers": F.sum(weight).over(peers),
-            "total": F.sum(weight * bikes).over(peers),
-            "squares": F.sum(weight * bikes * bikes).over(peers),
-        }
-    )
-    n, total = F.col("peers"), F.col("total")
-    offset, spread = n * bikes - total, n * F.col("squares") - total * total
-    outliers = moments.where(offset * offset * (n - 1) > spread * n * max_z**2).select(
-        *group,
+    series = readings(status).with_columns(weekend=clock.is_weekend("snapshot_ts"), hour=F.hour("snapshot_ts"))
+    square = (F.col(BIKES).cast("bigint") * F.col(BIKES)).cast("decimal(20,0)")
+    moments = series.group_sums(["weekend", "hour"], peers=F.lit(1), total=F.col(BIKES), squares=square)
+
+    n, total = F.col("peers").cast("decimal(19,0)"), F.col("total").cast("decimal(19,0)")
+    offset, spread = n * F.col(BIKES) - total, n * F.col("squares") - total * total
+    return moments.where(offset * offset * (n - 1) > spread * n * max_z**2).select(
+        "station_id",
+        "snapshot_ts",
         BIKES,
         "peers",
-        (total.cast("double") / n).alias("usual_bikes"),
+        (F.col("total") / F.col("peers")).alias("usual_bikes"),
         (offset.cast("double") / F.sqrt(spread.cast("double") * n / (n - 1))).alias("z_score"),
     )
-    flagged = rows.join(outliers, [*group, BIKES])
-    return flagged.select("station_id", "snapshot_ts", BIKES, "peers", "usual_bikes", "z_score")
 
 
 def trend_backtest(status: DataFrame) -> DataFrame:

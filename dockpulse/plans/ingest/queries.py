@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.functions import clock
 from dockpulse.plans.ingest import audit, curate, feeds, zones
-from dockpulse.session import cached, scratch_folder
+from dockpulse.session import scratch_folder
 from dockpulse.sources.landed import spread
-from dockpulse.sources.store import Store, Table, save
+from dockpulse.sources.store import Table, save
 from dockpulse.sources.tables import Tables
 
 
@@ -17,10 +17,7 @@ def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_zone_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed documents and list what the archive holds."""
-    files = _files(spark, data_dir)
-    store = Store(spark, scratch_folder(spark, "zones"))
-    with cached(feeds.read_polls(files).drop("information", "status", "fault")) as polls:
-        store.commit(*zones.archive_changes(files, polls, store, []))
+    store = zones.archive(spread(_files(spark, data_dir)), scratch_folder(spark, "zones"))
     return audit.archive_inventory(store.read(zones.RAW))
 
 

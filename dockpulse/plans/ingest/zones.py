@@ -6,6 +6,7 @@ The zones are JSON Lines tables, laid out by date, in one store, so a poll shows
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.functions.json_fields import parse_document
 from dockpulse.plans.ingest import curate, feeds
 from dockpulse.schemas import POLL
 from dockpulse.session import cached
@@ -25,6 +26,8 @@ WAITING = Table("waiting_files", ("poll_date",))
 # Files that are not archived, with the reason.
 REFUSED = Table("refused_files", format="json")
 
+_FILE = [*POLL, "feed"]
+
 
 def ingest(files: DataFrame, zones_root: str) -> Store:
     """Ingest the polls among ``files`` that the zones do not hold yet, and return the zones.
@@ -34,17 +37,17 @@ def ingest(files: DataFrame, zones_root: str) -> Store:
     """
     zones = Store(files.sparkSession, zones_root)
     arrivals = feeds.poll_files(files)
-    dates = []
+    dates, waiting = [], arrivals.limit(0)
     if zones.has(POLLS):
         dates = partitions_of(arrivals, "poll_date")
-        undecided = arrivals.join(zones.read(POLLS, dates), list(POLL), "left_anti")
         waiting = zones.read(WAITING, dates)
-        arrivals = undecided.join(waiting, [*POLL, "feed"], "left_anti").unionByName(waiting)
+        undecided = arrivals.join(zones.read(POLLS, dates), list(POLL), "left_anti")
+        arrivals = undecided.join(waiting, _FILE, "left_anti").unionByName(waiting)
 
     with cached(feeds.parse_polls(feeds.pair_files(arrivals))) as polls:
         incomplete = F.col("fault").eqNullSafe("missing_file")
         zones.commit(
-            *archive_changes(files, polls, zones, dates),
+            *_archive_changes(files, curate.files_of(polls).join(waiting, _FILE, "left_anti"), zones),
             *(table.append(curate.staged(polls, feed)) for feed, table in STAGING.items()),
             CURATED.append(curate.curated(polls)),
             POLLS.append(curate.poll_outcomes(polls.where(~incomplete))),
@@ -53,16 +56,23 @@ def ingest(files: DataFrame, zones_root: str) -> Store:
     return zones
 
 
-def archive_changes(files: DataFrame, polls: DataFrame, zones: Store, dates: list) -> tuple[Change, Change]:
-    """Archive the polls' JSON documents, and report the others together with the stray ones among ``files``."""
-    documents = curate.files_of(polls)
-    if zones.has(WAITING):
-        documents = documents.join(zones.read(WAITING, dates), [*POLL, "feed"], "left_anti")
+def archive(files: DataFrame, archive_root: str) -> Store:
+    """Keep a raw zone by itself, apart from any that ``ingest`` keeps. This needs no pairing of the files."""
+    store = Store(files.sparkSession, archive_root)
+    arrivals = feeds.poll_files(files)
+    if store.has(RAW):
+        arrivals = arrivals.join(store.read(RAW, partitions_of(arrivals, "poll_date")), _FILE, "left_anti")
+    with cached(arrivals.withColumn("is_json", parse_document("body").isNotNull())) as documents:
+        store.commit(*_archive_changes(files, documents, store))
+    return store
+
 
+def _archive_changes(files: DataFrame, documents: DataFrame, store: Store) -> tuple[Change, Change]:
+    """Archive the ``documents`` that are JSON, and report the others together with the strays among ``files``."""
     stray = feeds.with_poll(files).where("poll_ts IS NULL").select("object_key", F.lit("stray_key").alias("reason"))
-    refused = stray.union(documents.where(~F.col("is_json")).select("object_key", F.lit("not_json")))
-    if zones.has(REFUSED):
-        refused = refused.join(zones.read(REFUSED), "object_key", "left_anti")
+    refused = stray.union(documents.where("NOT is_json").select("object_key", F.lit("not_json")))
+    if store.has(REFUSED):
+        refused = refused.join(store.read(REFUSED), "object_key", "left_anti")
     return RAW.append(documents.where("is_json").drop("is_json")), REFUSED.append(refused)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
 from dockpulse.functions.occupancy import NEARLY_EMPTY, NEARLY_FULL, exact_state, mean_occupancy_pct, occupancy_pct
+from dockpulse.operators.skew import salted_join
 from dockpulse.operators.snapshots import bike_histogram, snapshots_where
 from dockpulse.schemas import BIKES, DOCKS
 from dockpulse.session import cached
@@ -85,11 +86,8 @@ def critical_duration(status: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def status_history(status: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every snapshot of a known station, with attributes, calendar fields and occupancy, for analysts.
-
-    Nothing after the join relies on its partitioning, which leaves adaptive execution free to split a busy station.
-    """
-    return status.join(stations, "station_id").select(
+    """Every snapshot of a known station, with attributes, calendar fields and occupancy, for analysts."""
+    return salted_join(status, stations, "station_id", spread_by="id").select(
         "id",
         "station_id",
         "snapshot_ts",

@@ -5,13 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.functions import clock, object_keys
+from dockpulse.functions import clock
 from dockpulse.plans.ingest import zones
-from dockpulse.plans.ingest.curate import ACCEPTED
 from dockpulse.plans.load import curated, steps
 from dockpulse.session import cached
 from dockpulse.sources.store import Store, partitions_of
-from dockpulse.sources.warehouse import HISTORY, LATEST, LEDGER, STATIONS, VIOLATIONS, Warehouse, newest_per_station
+from dockpulse.sources.warehouse import (
+    HISTORY,
+    LATEST,
+    LEDGER,
+    STATIONS,
+    VIOLATIONS,
+    Warehouse,
+    in_history_layout,
+    newest_per_station,
+)
 
 
 def load_latest(files: DataFrame, warehouse_root: str, load_time: datetime | None = None) -> Warehouse:
@@ -27,21 +35,22 @@ def load_latest(files: DataFrame, warehouse_root: str, load_time: datetime | Non
 def load_pending(files: DataFrame, warehouse_root: str, load_time: datetime | None = None) -> Warehouse:
     """Load every curated file that is not in the ledger yet, so that a rerun or a restart loads none twice."""
     warehouse = Warehouse.create(files.sparkSession, warehouse_root)
-    dates = partitions_of(curated.with_poll(files).withColumn("poll_date", clock.date_of("poll_ts")), "poll_date")
-    pending = files.join(warehouse.read(LEDGER, dates), "object_key", "left_anti")
+    pending = _not_in_ledger(files, curated.with_poll(files), warehouse)
     return load(curated.deliveries_from_files(pending), warehouse, load_time)
 
 
 def load_zone(zone_store: Store, warehouse_root: str, load_time: datetime | None = None) -> Warehouse:
-    """Load the polls of the curated zone that the warehouse has neither loaded nor turned down."""
+    """Load the polls of the curated zone that are not in the ledger yet.
+
+    The warehouse remembers how far it has read the zone, so the work depends on what is new, not on what has piled up.
+    """
     warehouse = Warehouse.create(zone_store.spark, warehouse_root)
-    accepted = zone_store.read(zones.POLLS).where(F.col("outcome") == ACCEPTED)
-    pending = accepted.withColumn("object_key", object_keys.object_key(object_keys.CURATED_DATASET))
-    for table in (LEDGER, VIOLATIONS):
-        if warehouse.has(table):
-            pending = pending.join(warehouse.read(table), "object_key", "left_anti")
-    rows = zone_store.read(zones.CURATED, partitions_of(pending, "poll_date"))
-    return load(curated.deliveries_from_zone(pending, rows), warehouse, load_time)
+    read_until = warehouse.notes.get("zone_versions", {})
+    since = read_until.get(zone_store.url, 0)
+    polls = zone_store.read(zones.POLLS, since=since)
+    deliveries = curated.deliveries_from_zone(polls, zone_store.read(zones.CURATED, since=since))
+    pending = _not_in_ledger(deliveries, polls, warehouse)
+    return load(pending, warehouse, load_time, zone_versions=read_until | {zone_store.url: zone_store.version})
 
 
 def run_cycle(files: DataFrame, zones_root: str, warehouse_root: str, load_time: datetime | None = None) -> Warehouse:
@@ -49,8 +58,8 @@ def run_cycle(files: DataFrame, zones_root: str, warehouse_root: str, load_time:
     return load_zone(zones.ingest(files, zones_root), warehouse_root, load_time)
 
 
-def load(deliveries: DataFrame, warehouse: Warehouse, load_time: datetime | None = None) -> Warehouse:
-    """Load the loadable deliveries, and report why the others are not in the ``load_violations`` table."""
+def load(deliveries: DataFrame, warehouse: Warehouse, load_time: datetime | None = None, **notes) -> Warehouse:
+    """Load the loadable deliveries, and list the faults of the others in the ``load_violations`` table."""
     load_time = load_time or clock.utc_now()
     with cached(curated.check(deliveries)) as checked:
         violations = curated.violations(checked)
@@ -61,7 +70,7 @@ def load(deliveries: DataFrame, warehouse: Warehouse, load_time: datetime | None
         files, records = loadable.agg(F.count("*"), F.sum("size")).first()
         if not files:
             if not violations.isEmpty():
-                warehouse.commit(VIOLATIONS.append(violations))
+                warehouse.commit(VIOLATIONS.append(violations), **notes)
             return warehouse
 
         last_run_id, last_id = warehouse.notes["last_run_id"], warehouse.notes["last_id"]
@@ -71,11 +80,19 @@ def load(deliveries: DataFrame, warehouse: Warehouse, load_time: datetime | None
         snapshots = steps.new_snapshots(loadable, runs, load_time)
         writes = [
             STATIONS.replace(steps.upsert_stations(stored, changes, load_time)),
-            HISTORY.append(snapshots.withColumn("snapshot_date", clock.date_of("snapshot_ts"))),
+            HISTORY.append(in_history_layout(snapshots)),
             LEDGER.append(steps.ledger_rows(runs, changes, stored, load_time)),
             VIOLATIONS.append(violations),
         ]
         if warehouse.has(LATEST):
             writes.append(LATEST.replace(newest_per_station(snapshots.unionByName(warehouse.read(LATEST)))))
-        warehouse.commit(*writes, last_run_id=last_run_id + files, last_id=last_id + records)
+        warehouse.commit(*writes, last_run_id=last_run_id + files, last_id=last_id + records, **notes)
     return warehouse
+
+
+def _not_in_ledger(rows: DataFrame, polls: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows whose ``object_key`` has not been loaded. Only the ledger of the dates of ``polls`` is read."""
+    if not warehouse.partitions(LEDGER):
+        return rows
+    dates = partitions_of(polls.withColumn("poll_date", clock.date_of("poll_ts")), "poll_date")
+    return rows.join(warehouse.read(LEDGER, dates), "object_key", "left_anti")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.schemas import RUN_TEXT_LIMITS, STATION_TEXT_LIMITS
+from dockpulse.session import materialize
 from dockpulse.sources.store import Table
 
 OFFENDERS = Table("offending_rows")
@@ -58,5 +59,10 @@ def constraint_summary(tables: dict[str, DataFrame], offenders: DataFrame) -> Da
 
 
 def _orphans(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """The rows that point to a missing parent. Adaptive execution splits this join if one parent has most rows."""
-    return rows.where(F.col(column).isNotNull()).join(parent.select(column), column, "left_anti")
+    """The rows that point to a missing parent.
+
+    Only distinct keys are compared with the parent. The missing ones are written out, which lets the planner see that
+    they are few and find their rows without shuffling the history.
+    """
+    missing = rows.select(column).dropna().distinct().join(parent.select(column), column, "left_anti")
+    return rows.join(materialize(missing), column, "left_semi")

@@ -17,6 +17,7 @@ from dockpulse.functions.geo import AXES, EARTH_RADIUS_M
 from dockpulse.functions.occupancy import percent, surplus
 from dockpulse.operators.proximity import chained_groups
 from dockpulse.operators.series import Series, total_before
+from dockpulse.operators.skew import across_cores
 from dockpulse.plans.alerts.review import ACTIONABLE, triaged_stations
 from dockpulse.plans.rebalancing.neighbours import as_points
 from dockpulse.schemas import BIKES
@@ -66,7 +67,8 @@ def truck_routes(status: DataFrame, stations: DataFrame, truck: Truck = Truck())
     areas = materialize(chained_groups(stops, AREA_HOP_M))
     numbered = Series.of(areas, ["group"], ["curve", "id"]).look_up(nth=total_before(F.lit(1))).rows
     districts = numbered.select("*", "place.*", F.floor(F.col("nth") / DISTRICT_STOPS).alias("district")).drop("place")
-    return districts.groupBy("group", "district").applyInPandas(lambda rows: plan_district(rows, truck), _TOUR_SCHEMA)
+    districts = across_cores(districts, "group", "district").groupBy("group", "district")
+    return districts.applyInPandas(lambda rows: plan_district(rows, truck), _TOUR_SCHEMA)
 
 
 @runs_on_executors

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions import clock
 from dockpulse.session import runs_on_executors
 from dockpulse.sources.filesystem import Folder
-from dockpulse.sources.tables import read_parquet, stream_parquet
+from dockpulse.sources.parquet import read_parquet, stream_parquet
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

@@ -3,8 +3,8 @@
 Plain files have no transactions, yet a load must change three tables or none. So Spark writes each change to a new
 folder, and a small manifest, written last, lists the folders that make up each table::
 
-    ROOT/stations/part=p3f9.../...
-    ROOT/station_status/part=p3f9.../snapshot_date=2025-04-08/...
+    ROOT/stations/part=v0000000007-3f9.../...
+    ROOT/station_status/part=v0000000007-3f9.../snapshot_date=2025-04-08/...
     ROOT/commits/0000000007.json
 
 Readers follow the newest manifest, so they never see the files of a job that stopped half-way. Nothing is overwritten
@@ -113,8 +113,11 @@ class Store:
         """The outside files that are still part of the table, if any; see ``Table.adopt``."""
         return self._manifest["tables"][table.name].get(ADOPTED)
 
-    def read(self, table: Table | str, partitions: Collection | None = None) -> DataFrame:
-        """The rows of a table. With ``partitions``, only the folders of those partitions are listed and read."""
+    def read(self, table: Table | str, partitions: Collection | None = None, since: int = 0) -> DataFrame:
+        """The rows of a table, or only those in some ``partitions`` or in files written after version ``since``.
+
+        Other folders are not even listed. Compaction writes old rows anew, so ``since`` may return more than is new.
+        """
         name = table if isinstance(table, str) else table.name
         if name not in self._manifest["tables"]:
             raise FileNotFoundError(f"No table {name} has been committed under {self.url}")
@@ -122,6 +125,7 @@ class Store:
         schema = StructType.fromJson(entry["schema"])
         wanted = None if partitions is None else set(map(str, partitions))
         folders = [folder for folder in entry["folders"] if wanted is None or _partition_of(folder) in wanted]
+        folders = [folder for folder in folders if folder >= _part_prefix(since + 1)]
 
         if folders:
             base = f"{self.url}/{name}"
@@ -129,13 +133,13 @@ class Store:
             rows = reader.load([f"{base}/{folder}" for folder in folders], entry["format"], schema).select(schema.names)
         else:
             rows = no_rows(self.spark, schema)
-        if ADOPTED in entry and wanted is None:
+        if ADOPTED in entry and wanted is None and not since:
             rows = rows.unionByName(self.spark.read.schema(schema).parquet(entry[ADOPTED]).select(schema.names))
         return rows
 
     def commit(self, *changes: Change, **notes: Any) -> None:
         """Write the changes side by side, then publish all of them, and the notes, in one step."""
-        part = f"part=p{uuid.uuid4().hex}"
+        part = f"{_part_prefix(self.version + 1)}-{uuid.uuid4().hex[:12]}"
         with ThreadPoolExecutor() as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), c, part) for c in changes]
         notes |= {key: value for change in changes for key, value in change.notes.items()}
@@ -173,7 +177,7 @@ class Store:
         paths = [path for path in self._folder.glob(f"{COMMITS}/*.json") if path < _manifest_path(self.version)]
         for name, table in self.tables.items():
             live = set(self._manifest["tables"][name]["folders"])
-            paths += [f"{name}/{folder}" for folder in self._folders_of(table, "part=p*") if folder not in live]
+            paths += [f"{name}/{folder}" for folder in self._folders_of(table, "part=v*") if folder not in live]
         return [f"{self.url}/{path}" for path in paths]
 
     def _folders_of(self, table: Table, part: str) -> list[str]:
@@ -233,5 +237,9 @@ def _manifest_path(version: int) -> str:
     return f"{COMMITS}/{version:010}.json"
 
 
+def _part_prefix(version: int) -> str:
+    return f"part=v{version:010}"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

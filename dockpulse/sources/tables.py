@@ -2,29 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.schemas import COLUMNS, ddl
+from dockpulse.sources.filesystem import Folder
+from dockpulse.sources.landed import read_landed, stream_landed
+from dockpulse.sources.parquet import read_parquet, stream_parquet
 from dockpulse.sources.warehouse import LATEST, Warehouse
 
+_LANDED = ("feed_files", "curated_files")
+
 
 class Tables:
-    """The tables in a folder: a warehouse, or ``NAME.parquet`` files or folders side by side."""
+    """The tables in a folder: a warehouse, or ``NAME.parquet`` files or folders side by side.
+
+    Feed files and curated files may also lie loose in a folder ``NAME``, laid out as their keys.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._warehouse = Warehouse(spark, folder)
 
     def path(self, name: str) -> str:
-        """Where a plain Parquet table of this name lies."""
-        return f"{self._warehouse.url}/{name}.parquet"
+        """Where a table lies that is not in a warehouse."""
+        is_loose = name in _LANDED and Folder(self._spark, self._warehouse.url).glob(name)
+        return f"{self._warehouse.url}/{name}{'' if is_loose else '.parquet'}"
 
     def read(self, name: str) -> DataFrame:
         """A table as a batch."""
         if name in self._warehouse.tables:
             return self._warehouse.public(name)
+        if name in _LANDED:
+            return read_landed(self._spark, self.path(name))
         return read_parquet(self._spark, self.path(name), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A plain Parquet table as a stream of the files that are added to it."""
+        """A table that is not in a warehouse, as a stream of the files that are added to it."""
+        if name in _LANDED:
+            return stream_landed(self._spark, self.path(name), files_per_batch)
         return stream_parquet(self._spark, self.path(name), name, files_per_batch)
 
     @property
@@ -58,18 +70,3 @@ def current_status_and_stations(spark: SparkSession, folder: str) -> tuple[DataF
     """The same for jobs that look at each station's newest snapshot only."""
     tables = Tables(spark, folder)
     return tables.current_status, tables.stations
-
-
-def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, with the columns of ``table``."""
-    return spark.read.schema(ddl(table)).parquet(path).select(*COLUMNS[table])
-
-
-def stream_parquet(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same as a stream, which takes all new files at once unless ``files_per_batch`` is given."""
-    reader = spark.readStream.schema(ddl(table)).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses a path that names a single file, but takes a glob that matches one.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}").select(*COLUMNS[table])

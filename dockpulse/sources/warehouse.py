@@ -75,11 +75,12 @@ class Warehouse(Store):
         A stream over the history's own folders would also pick up loads that were never committed.
         """
         feed = Folder(self.spark, folder)
-        fed = int((feed.last_match("last_id=*") or "=0").rpartition("=")[2])
-        if fed < self.notes["last_id"]:
+        _, fed_version, fed_id = (feed.last_match("until-*") or "until-0-0").split("-")
+        if int(fed_id) < self.notes["last_id"]:
+            new = self.read(HISTORY, since=int(fed_version)).where(F.col("id") > int(fed_id))
             draft = feed.draft_name()
-            self.station_status.where(F.col("id") > fed).write.parquet(f"{feed.url}/{draft}")
-            feed.publish(draft, f"last_id={self.notes['last_id']:019}")
+            new.drop("snapshot_date").write.parquet(f"{feed.url}/{draft}")
+            feed.publish(draft, f"until-{self.version:010}-{self.notes['last_id']}")
 
 
 def newest_per_station(snapshots: DataFrame) -> DataFrame:
@@ -87,10 +88,18 @@ def newest_per_station(snapshots: DataFrame) -> DataFrame:
     return latest_snapshots(snapshots, *(name for name in COLUMNS[HISTORY.name] if name != "station_id"))
 
 
+def in_history_layout(snapshots: DataFrame) -> DataFrame:
+    """Snapshots ready to be appended. Sorted files let a reader skip to one station, as an index would."""
+    return _dated(snapshots).sortWithinPartitions("snapshot_date", "station_id", "snapshot_ts")
+
+
 def save_by_snapshot_date(rows: DataFrame, root: str, name: str) -> DataFrame:
-    """Write snapshots as a table that is laid out like the history, and return them as read back."""
-    dated = rows.withColumn("snapshot_date", clock.date_of("snapshot_ts"))
-    return save(dated, root, Table(name, HISTORY.partition_by)).drop("snapshot_date")
+    """Write snapshots as a table that is laid out by date like the history, and return them as read back."""
+    return save(_dated(rows), root, Table(name, HISTORY.partition_by)).drop("snapshot_date")
+
+
+def _dated(snapshots: DataFrame) -> DataFrame:
+    return snapshots.withColumn("snapshot_date", clock.date_of("snapshot_ts"))
 
 
 def _greatest(rows: DataFrame, column: str) -> int:

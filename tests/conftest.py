@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from dockpulse.operators import skew
 from tests import made_up
 from tests.support import write_tables
 
@@ -31,6 +32,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def small_keys_count_as_busy(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Cut up the largest keys of even tiny tables, so that every test takes the paths that large tables take."""
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_DRAW", 1)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Ten networks with two weeks of history."""

@@ -9,8 +9,9 @@ import pytest
 
 from dockpulse.plans.ingest import queries, zones
 from dockpulse.schemas import ATTRIBUTES, BIKES, DOCKS
-from dockpulse.sources.landed import read_landed, write_landed
+from dockpulse.sources.landed import write_landed
 from dockpulse.sources.store import Store
+from dockpulse.sources.tables import Tables
 from tests import made_up, plain_python
 from tests.made_up import at
 from tests.support import assert_same_rows, frame, read_rows, rows_of, stop_before_commit
@@ -165,6 +166,6 @@ def test_loose_files_come_back_as_written_once_they_have_content(spark, tmp_path
     files = [file for file in made_up.feed_files() if file["object_key"][:1].isalpha()]
     folder = str(tmp_path / "landing zone")
     for _ in range(2):
-        write_landed(frame(spark, "feed_files", files), folder)
+        write_landed(frame(spark, "feed_files", files), f"{folder}/feed_files")
     expected = [{"object_key": file["object_key"], "body": file["body"]} for file in files if file["body"]]
-    assert_same_rows(read_landed(spark, folder).drop("landed_at"), expected)
+    assert_same_rows(Tables(spark, folder).read("feed_files").drop("landed_at"), expected)

@@ -49,11 +49,11 @@ def many_tasks(spark):
 def test_nearest(spark, points):
     table = as_frame(spark, points, "kind")
     expected = set()
-    for _, place, kind in points:
+    for seeker, place, kind in points:
         ranked = sorted((metres(place, other), key) for key, other, other_kind in points[::2] if other_kind == kind)
-        expected |= {(kind, place, key, far, n) for n, (far, key) in enumerate(ranked[:3], 1) if far <= 1000}
+        expected |= {(seeker, key, far, n) for n, (far, key) in enumerate(ranked[:3], 1) if far <= 1000}
     found = proximity.nearest(table, as_frame(spark, points[::2], "kind"), 3, 1000)
-    assert sorted(found.collect()) == sorted(expected)
+    assert sorted(table.join(found, ["kind", "place"]).drop("kind", "place").collect()) == sorted(expected)
 
 
 def test_chained_groups(spark, points, many_tasks):

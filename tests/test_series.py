@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
-from dockpulse.operators import series
+from dockpulse.operators import skew
 from dockpulse.operators.series import SLICE, Series, greatest_before, previous, total_before, upcoming
 from dockpulse.schemas import BIKES
 from tests.made_up import at, snapshot
@@ -34,7 +34,7 @@ def walks(rows) -> list[list[dict]]:
 
 @pytest.fixture(params=[0, 11, 1000], ids=["uncut", "some cuts", "a cut at every row"])
 def sliced(spark, rows, request, monkeypatch) -> Series:
-    monkeypatch.setattr(series, "FENCES_PER_PARTITION", request.param)
+    monkeypatch.setattr(skew, "DRAWS_PER_PARTITION", request.param)
     table = frame(spark, "station_status", rows).select("id", *COLUMNS)
     return Series.of_last_copies(table, ["station_id"], ["snapshot_ts"], version="id")
 

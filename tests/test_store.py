@@ -34,6 +34,7 @@ def test_append_replace_and_replace_partitions(spark, tmp_path):
     reopened = Store(spark, str(tmp_path))
     assert content(reopened.read(DAILY)) == ["a2", "a3", "b3", "c4", "c5"]
     assert content(reopened.read(DAILY, [date(2025, 4, 3), date(2025, 4, 9)])) == ["a3", "b3"]
+    assert content(reopened.read(DAILY, since=1)) == ["b3", "c4", "c5"]
     assert content(reopened.read(WHOLE)) == [] and reopened.notes == {"step": 1}
     assert content(earlier.read(DAILY)) == ["a1", "a2", "a3"]
 

@@ -11,8 +11,8 @@ import pytest
 from dockpulse.plans.alerts import bot, tick
 from dockpulse.plans.ingest import zones
 from dockpulse.schemas import ATTRIBUTES
+from dockpulse.sources.parquet import stream_parquet
 from dockpulse.sources.store import Store
-from dockpulse.sources.tables import stream_parquet
 from dockpulse.sources.warehouse import Warehouse
 from dockpulse.streaming import current, files, history
 from dockpulse.streaming.runner import DRAIN
