@@ -69,6 +69,7 @@ def _init(spark: SparkSession, warehouse, adopt=None, database=None) -> None:
     Warehouse.create(spark, warehouse, adopt)
     if database:
         views.publish_views(spark, warehouse, database)
+        _show(views.control_totals(spark, database))
 
 
 @command("ingest")

@@ -21,9 +21,13 @@ def latest_snapshots(status: DataFrame, *columns: str, per: tuple[ColumnOrName,
 
     The greater ``id`` wins among snapshots of the same time. This works on streams too.
     """
-    newest = F.max(F.struct(*dict.fromkeys(("snapshot_ts", "id", *columns))))
-    latest = status.groupBy("station_id", *per).agg(newest.alias("newest"))
-    return latest.select(*latest.columns[:-1], *(f"newest.{name}" for name in columns))
+    # Columns cannot be pruned out of a struct. With two structs, a job that uses only the bikes reads no other count.
+    core = ("snapshot_ts", "id", BIKES)
+    rest = ("snapshot_ts", "id", *(name for name in columns if name not in core))
+    latest = status.groupBy("station_id", *per).agg(
+        F.max(F.struct(*core)).alias("core"), F.max(F.struct(*rest)).alias("rest")
+    )
+    return latest.select(*latest.columns[:-2], *(f"{'core' if name in core else 'rest'}.{name}" for name in columns))
 
 
 def bike_histogram(status: DataFrame, *per: ColumnOrName) -> DataFrame:

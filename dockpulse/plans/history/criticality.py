@@ -18,6 +18,7 @@ from dockpulse.functions.occupancy import (
     tenths,
 )
 from dockpulse.functions.text import commune_label
+from dockpulse.operators.quantiles import weighted_quantiles
 from dockpulse.operators.series import upcoming
 from dockpulse.operators.snapshots import (
     READING_LIFETIME,
@@ -31,6 +32,7 @@ from dockpulse.schemas import BIKES
 
 # 2**14 registers estimate a count to within about 0.8 %.
 SKETCH_PRECISION = 14
+RECOVERY_QUANTILES = {"median_minutes": 0.5, "p90_minutes": 0.9}
 
 
 def critical_episodes(status: DataFrame, stations: DataFrame) -> DataFrame:
@@ -41,6 +43,19 @@ def critical_episodes(status: DataFrame, stations: DataFrame) -> DataFrame:
     return episodes.select("station_id", "start_ts", "end_ts", "alert_type", F.col("length").alias("readings"), left_ts)
 
 
+def recovery_times(status: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per commune and alert type, how many minutes a critical spell typically lasts, and at worst.
+
+    Only spells whose end was seen count. Where most pass by themselves within minutes, a truck would come too late.
+    """
+    ended = critical_episodes(status, stations).dropna(subset="left_ts")
+    minutes = F.ceil(clock.elapsed("start_ts", "left_ts") / clock.MINUTE).alias("minutes")
+    counted = ended.groupBy("station_id", "alert_type", minutes).agg(F.count("*").alias("episodes"))
+    placed = counted.join(stations.select("station_id", commune_label()), "station_id")
+    longest = F.max("minutes").alias("longest_minutes")
+    return weighted_quantiles(placed, ["commune", "alert_type"], "minutes", "episodes", RECOVERY_QUANTILES, longest)
+
+
 def critical_time_daily(status: DataFrame, stations: DataFrame) -> DataFrame:
     """The seconds per day that each station was observed, nearly empty and nearly full.
 
@@ -87,6 +102,38 @@ def problem_station_ranking(status: DataFrame, stations: DataFrame, per_commune:
     return first.select("commune", "priority_rank", "station_id", "name", *figures)
 
 
+def station_remedies(status: DataFrame, stations: DataFrame) -> DataFrame:
+    """What would help each station, going by what happens to it on more than half of its days.
+
+    A station that runs both empty and full within a day is too small, and moving bikes only trades one trouble for
+    the other. One that only runs empty, or only full, needs regular deliveries or pickups.
+    """
+    extremes = (
+        status.where(F.col(BIKES) >= 0)
+        .groupBy("station_id", clock.date_of("snapshot_ts"))
+        .agg(F.min(BIKES).alias("fewest"), F.max(BIKES).alias("most"))
+    )
+    ran_empty, ran_full = exact_state("fewest") == NEARLY_EMPTY, exact_state("most") == NEARLY_FULL
+    days = (
+        with_docks(extremes, stations)
+        .groupBy("station_id", "capacity")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(ran_empty).alias("days_empty"),
+            F.count_if(ran_full).alias("days_full"),
+            F.count_if(ran_empty & ran_full).alias("days_both"),
+        )
+    )
+    half = F.col("days") / 2
+    remedy = (
+        F.when(F.col("days_both") > half, "more_docks")
+        .when(F.greatest("days_empty", "days_full") <= half, "none")
+        .when(F.col("days_empty") >= F.col("days_full"), "deliveries")
+        .otherwise("pickups")
+    )
+    return days.withColumn("remedy", remedy)
+
+
 def week_over_week(status: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's share of critical snapshots per week, and how it changed from the week before."""
     histogram = bike_histogram(status.dropna(subset=BIKES), clock.week_start("snapshot_ts").alias("week_start"))

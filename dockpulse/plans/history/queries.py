@@ -11,6 +11,11 @@ def critical_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return criticality.critical_episodes(*status_and_stations(spark, data_dir))
 
 
+def recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long critical spells last in each commune."""
+    return criticality.recovery_times(*status_and_stations(spark, data_dir))
+
+
 def critical_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the time that each station spent critical per day."""
     return criticality.critical_time_daily(*status_and_stations(spark, data_dir))
@@ -21,6 +26,11 @@ def problem_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return criticality.problem_station_ranking(*status_and_stations(spark, data_dir))
 
 
+def station_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each station whether it needs deliveries, pickups or more docks."""
+    return criticality.station_remedies(*status_and_stations(spark, data_dir))
+
+
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how often each station is critical with the week before."""
     return criticality.week_over_week(*status_and_stations(spark, data_dir))

@@ -43,9 +43,16 @@ def with_poll(files: DataFrame) -> DataFrame:
 
 
 def newest_keys(files: DataFrame) -> DataFrame:
-    """The greatest valid ``object_key`` of each network, whatever its file holds."""
+    """The greatest valid ``object_key`` of each network, whatever its file holds, with its ``landed_at``."""
     valid = with_poll(files).where(F.col("poll_ts").isNotNull())
-    return valid.groupBy("network").agg(F.max("object_key").alias("object_key")).select("object_key")
+    return valid.groupBy("network").agg(F.max(F.struct("object_key", "landed_at")).alias("file")).select("file.*")
+
+
+def newest_files(files: DataFrame) -> DataFrame:
+    """The files of ``newest_keys``. The bound on their landing time lets a table scan skip the bodies of old ones."""
+    newest = newest_keys(files)
+    recent = files.where(F.col("landed_at") >= newest.agg(F.min("landed_at")).scalar())
+    return recent.join(newest, "object_key", "left_semi")
 
 
 def deliveries_from_files(files: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def scan_files(files: DataFrame) -> DataFrame:
         *values, snapshot_ts = (field.stated(record).alias(field.name) for field in RECORD_FIELDS)
         return [*values, has_info.alias("has_info"), snapshot_ts]
 
-    newest = newest_keys(files).withColumn("is_latest", F.lit(True))
+    newest = newest_keys(files).select("object_key", F.lit(True).alias("is_latest"))
     return _parse(files, stated).join(newest, "object_key", "left").fillna(False, "is_latest")
 
 

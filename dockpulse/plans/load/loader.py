@@ -1,5 +1,6 @@
 """The load jobs. Each changes the stations, the history and the ledger in one commit, or changes nothing."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from dockpulse.functions import clock
 from dockpulse.plans.ingest import zones
 from dockpulse.plans.load import curated, steps
 from dockpulse.session import cached
-from dockpulse.sources.store import Store, partitions_of
+from dockpulse.sources.store import Change, Store, partitions_of
 from dockpulse.sources.warehouse import (
     HISTORY,
     LATEST,
@@ -28,7 +29,7 @@ def load_latest(files: DataFrame, warehouse_root: str, load_time: datetime | Non
     If that file is not loadable, its network is left as it is; no older file stands in. Raises ``FileNotFoundError``
     if there are no files at all.
     """
-    newest = files.join(curated.newest_keys(curated.require_files(files)), "object_key", "left_semi")
+    newest = curated.newest_files(curated.require_files(files))
     return load(curated.deliveries_from_files(newest), Warehouse.create(files.sparkSession, warehouse_root), load_time)
 
 
@@ -68,28 +69,32 @@ def load(deliveries: DataFrame, warehouse: Warehouse, load_time: datetime | None
 
         loadable = curated.loadable(checked)
         files, records = loadable.agg(F.count("*"), F.sum("size")).first()
-        if not files:
-            if not violations.isEmpty():
-                warehouse.commit(VIOLATIONS.append(violations), **notes)
-            return warehouse
-
-        last_run_id, last_id = warehouse.notes["last_run_id"], warehouse.notes["last_id"]
-        stored = warehouse.read(STATIONS)
-        runs = steps.number_runs(loadable, last_run_id, last_id)
-        changes = steps.station_changes(loadable)
-        snapshots = steps.new_snapshots(loadable, runs, load_time)
-        writes = [
-            STATIONS.replace(steps.upsert_stations(stored, changes, load_time)),
-            HISTORY.append(in_history_layout(snapshots)),
-            LEDGER.append(steps.ledger_rows(runs, changes, stored, load_time)),
-            VIOLATIONS.append(violations),
-        ]
-        if warehouse.has(LATEST):
-            writes.append(LATEST.replace(newest_per_station(snapshots.unionByName(warehouse.read(LATEST)))))
-        warehouse.commit(*writes, last_run_id=last_run_id + files, last_id=last_id + records, **notes)
+        if files:
+            last_run_id, last_id = warehouse.notes["last_run_id"], warehouse.notes["last_id"]
+            notes |= {"last_run_id": last_run_id + files, "last_id": last_id + records}
+            with (
+                cached(steps.number_runs(loadable, last_run_id, last_id)) as runs,
+                cached(steps.station_changes(loadable)) as station_changes,
+            ):
+                changes = _table_changes(warehouse, loadable, runs, station_changes, load_time)
+                warehouse.commit(*changes, VIOLATIONS.append(violations), **notes)
+        elif not violations.isEmpty():
+            warehouse.commit(VIOLATIONS.append(violations), **notes)
     return warehouse
 
 
+def _table_changes(
+    warehouse: Warehouse, deliveries: DataFrame, runs: DataFrame, station_changes: DataFrame, load_time: datetime
+) -> Iterator[Change]:
+    stored = warehouse.read(STATIONS)
+    snapshots = steps.new_snapshots(deliveries, runs, load_time)
+    yield STATIONS.replace(steps.upsert_stations(stored, station_changes, load_time))
+    yield HISTORY.append(in_history_layout(snapshots))
+    yield LEDGER.append(steps.ledger_rows(runs, station_changes, stored, load_time))
+    if warehouse.has(LATEST):
+        yield LATEST.replace(newest_per_station(snapshots.unionByName(warehouse.read(LATEST))))
+
+
 def _not_in_ledger(rows: DataFrame, polls: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The rows whose ``object_key`` has not been loaded. Only the ledger of the dates of ``polls`` is read."""
     if not warehouse.partitions(LEDGER):

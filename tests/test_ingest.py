@@ -162,6 +162,14 @@ def test_overlapping_runs_and_a_stop_leave_every_file_accounted_for_once(spark,
     assert store.read(zones.STAGING["status"]).count() == staged
 
 
+def test_the_archive_takes_each_file_once(spark, tmp_path):
+    files = made_up.feed_files()
+    for delivered in (files[::2], files):
+        store = zones.archive(frame(spark, "feed_files", delivered), str(tmp_path))
+    kept = rows_of(store.read(zones.RAW)) + rows_of(store.read(zones.REFUSED))
+    assert sorted(row["object_key"] for row in kept) == sorted(file["object_key"] for file in files)
+
+
 def test_loose_files_come_back_as_written_once_they_have_content(spark, tmp_path: Path):
     files = [file for file in made_up.feed_files() if file["object_key"][:1].isalpha()]
     folder = str(tmp_path / "landing zone")
