@@ -78,7 +78,8 @@ def _critical_spells(status: DataFrame, stations: DataFrame) -> DataFrame:
     # At most one row per station and tick reaches the window, however busy the station is.
     per_tick = latest_snapshots(status, BIKES, per=(clock.next_mark("snapshot_ts", TICK).alias("first_tick"),))
     in_time = Window.partitionBy("station_id").orderBy("first_tick")
-    changes = per_tick.withColumn("same", F.lag(BIKES).over(in_time).eqNullSafe(F.col(BIKES))).where(~F.col("same"))
+    is_change = ~F.lag(F.struct(BIKES)).over(in_time).eqNullSafe(F.struct(BIKES))
+    changes = per_tick.withColumn("is_change", is_change).where("is_change")
     last_tick = F.coalesce(F.lead("first_tick").over(in_time) - 1, clock.period_of(horizon(status), TICK))
     spells = changes.withColumn("last_tick", last_tick).where(F.col("first_tick") <= F.col("last_tick"))
     critical = critical_stations(spells.join(stations, "station_id").withColumn("occupancy_pct", occupancy_pct()))

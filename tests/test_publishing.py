@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockpulse import catalog
 from dockpulse.functions.occupancy import Thresholds
-from dockpulse.plans.alerts import tick
+from dockpulse.plans.alerts import review, tick
 from dockpulse.plans.kpis import current, dashboard, report, trend, views
 from dockpulse.plans.load import loader
 from dockpulse.plans.quality import constraints
@@ -69,6 +69,12 @@ def test_a_nameless_station_uses_up_its_rank_and_a_repeated_tick_adds_nothing(sp
     assert tick.tick_at(datetime(2025, 4, 1, 8, 9, 59, 1)) == datetime(2025, 4, 1, 8, 5)
 
 
+def test_a_station_without_capacity_is_replayed_as_critical_even_while_its_bikes_are_unknown(spark):
+    snapshots = [snapshot(1, 1, at(0), None), snapshot(2, 1, at(10), 3)]
+    replay = review.alert_replay(*tables(spark, [station(1, 0)], snapshots))
+    assert replay.collect() == [(1, 3, 0, 3, at(0), 3)]
+
+
 def test_a_rerun_replaces_only_its_own_reports(spark, tmp_path):
     snapshots = [snapshot(1, 1, at(480), 3), snapshot(2, 1, at(1440 + 481), 9)]
     report.publish_reports(*tables(spark, [station(1)], snapshots), str(tmp_path))
