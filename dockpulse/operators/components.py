@@ -16,9 +16,10 @@ def connected_components(edges: DataFrame, locality: str = "node") -> DataFrame:
     contracted pieces, and that smaller graph is solved in the same way. Each pass removes a constant share of the
     nodes on average, and nearly all of them if ordering by ``locality`` keeps neighbours together.
     """
-    reverse = edges.withColumns({"node": F.col("other_node"), "other_node": F.col("node")})
-    shares = materialize(edges.union(reverse)).repartitionByRange(locality, "node", "other_node")
-    roots = materialize(shares.select("node", "other_node").mapInPandas(_contract, "node bigint, root bigint"))
+    both_ways = F.array(F.array("node", "other_node"), F.array("other_node", "node"))
+    arrows = materialize(edges.select(F.col(locality).alias("locality"), F.explode(both_ways).alias("ends")))
+    shares = arrows.repartitionByRange("locality", "ends").selectExpr("ends[0] AS node", "ends[1] AS other_node")
+    roots = materialize(shares.mapInPandas(_contract, "node bigint, root bigint"))
     labels = roots.groupBy("node").agg(F.min("root").alias("component"))
 
     seams = roots.join(labels, "node").where(F.col("root") != F.col("component"))

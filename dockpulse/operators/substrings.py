@@ -9,7 +9,7 @@ ANCHOR_LENGTH = 4
 
 
 def find_terms(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``texts`` with each ``term`` that their ``text`` contains, once per occurrence.
+    """The rows of ``texts``, keyed by ``id``, with each ``term`` that their ``text`` contains, once per occurrence.
 
     A term's first few characters are its anchor. Every position of every text is looked up among the anchors; where
     one fits, the pieces that start there and are as long as a term with that anchor are looked up among the terms.
@@ -22,15 +22,16 @@ def find_terms(terms: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
     room = F.length("text") - F.col("start") + 1
-    anchor_lengths = F.sequence(F.lit(1), F.least(room, F.lit(ANCHOR_LENGTH)))
+    # The texts stay behind, or a long one would be copied for each of its positions.
     positions = (
-        across_cores(texts.where(F.col("text") != ""), "text")
+        across_cores(texts.where(F.col("text") != ""), "id")
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
-        .withColumn("length", F.explode(anchor_lengths))
-        .withColumn("anchor", F.substr("text", "start", "length"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(room, F.lit(ANCHOR_LENGTH)))))
+        .select("id", "start", F.substr("text", "start", "length").alias("anchor"))
     )
     pieces = (
         positions.join(anchors, "anchor")
+        .join(texts, "id")
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= room)
         .select(*texts.columns, F.substr("text", "start", "length").alias("term"))

@@ -92,9 +92,9 @@ def _top_answer(occupancy: DataFrame) -> DataFrame:
 def _search_answers(searches: DataFrame, occupancy: DataFrame) -> DataFrame:
     """For each term, the station with the shortest name that contains it, which is the closest fit."""
     names = occupancy.groupBy(F.lower("name").alias("text"), F.length("name").alias("name_length")).agg(
-        F.min("station_id").alias("station_id")
+        F.min("station_id").alias("id")
     )
-    closest = F.min_by("station_id", F.struct("name_length", "station_id")).alias("station_id")
+    closest = F.min_by("id", F.struct("name_length", "id")).alias("station_id")
     best = find_terms(searches, names).groupBy("term").agg(closest)
     return best.join(occupancy, "station_id").select("term", F.lit(1).alias("line"), *_station_line())
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.functions import clock
 from dockpulse.plans.ingest import audit, curate, feeds, zones
 from dockpulse.session import scratch_folder
-from dockpulse.sources.landed import spread
+from dockpulse.sources.landed import spread, write_landed
 from dockpulse.sources.store import Table, save
 from dockpulse.sources.tables import Tables
 
@@ -40,8 +39,9 @@ def poll_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one curated JSON document per accepted poll, as a table of files that the loader reads."""
     documents = curate.curated_documents(feeds.read_polls(_files(spark, data_dir)))
-    files = documents.withColumn("landed_at", clock.literal(clock.utc_now()))
-    return save(files, scratch_folder(spark, "export"), Table("curated_files")).drop("landed_at")
+    path = f"{scratch_folder(spark, 'export')}/curated_files.parquet"
+    write_landed(documents, path)
+    return spark.read.schema(documents.schema).parquet(path)
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,14 +118,15 @@ def _committed_rows(warehouse: Warehouse, table: Table) -> str:
     """
     _ensure_schema_file(warehouse, table)
     columns = ", ".join(COLUMNS[HISTORY.name if table == LATEST else table.name])
-    parts = f"SELECT {columns}, part FROM parquet.`{warehouse.url}/{table.name}`"
+    folder = " || ".join(["part", *(f"'/{column}=' || {column}" for column in table.partition_by)])
+    rows = f"SELECT {columns}, {folder} AS folder FROM parquet.`{warehouse.url}/{table.name}`"
     if adopted := warehouse.adopted_path(table):
-        parts += f" UNION ALL SELECT {columns}, '\"{ADOPTED}\":' FROM parquet.`{adopted}`"
+        rows += f" UNION ALL SELECT {columns}, '\"{ADOPTED}\":' FROM parquet.`{adopted}`"
     return f"""
         WITH manifest AS (
           SELECT get_json_object(max_by(value, _metadata.file_name), '$.tables.{table.name}') AS entry
           FROM text.`{warehouse.url}/{COMMITS}`)
-        SELECT {columns} FROM ({parts}) WHERE contains((SELECT entry FROM manifest), part)"""
+        SELECT {columns} FROM ({rows}) WHERE contains((SELECT entry FROM manifest), folder)"""
 
 
 def _ensure_schema_file(warehouse: Warehouse, table: Table) -> None:

@@ -53,7 +53,7 @@ def write_landed(documents: DataFrame, path: str) -> None:
     repeated.
     """
     if _is_table(path):
-        documents.select("object_key", clock.literal(clock.utc_now()).alias("landed_at"), "body").write.parquet(path)
+        documents.withColumn("landed_at", clock.literal(clock.utc_now())).write.parquet(path)
     else:
         root = Folder(documents.sparkSession, path).url
         documents.select("object_key", "body").foreachPartition(partial(_write_files, root))

@@ -56,6 +56,15 @@ def test_views_in_another_session_show_finished_loads_only(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files and analyst.table("bikes.ingestion_runs").count() == 3
 
 
+def test_views_count_each_snapshot_once_after_part_of_a_load_is_compacted(spark, tmp_path):
+    for minutes in ((0, 1440), (1445,)):
+        files = [curated_file(at(minute), [{"station_id": 1}]) for minute in minutes]
+        warehouse = loader.load_pending(frame(spark, "curated_files", files), str(tmp_path))
+    views.publish_views(spark, str(tmp_path))
+    warehouse.compact()
+    assert sorted(spark.sql("SELECT id, run_id FROM station_status").collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_a_nameless_station_uses_up_its_rank_and_a_repeated_tick_adds_nothing(spark, tmp_path):
     stations = [station(1, 0, name=""), station(2, 16, name="Bravo"), station(3), station(4)]
     snapshots = [snapshot(n, n, at(0), bikes) for n, bikes in enumerate((5, 1, 3, 19), 1)]
