@@ -119,14 +119,18 @@ def _committed_rows(warehouse: Warehouse, table: Table) -> str:
     _ensure_schema_file(warehouse, table)
     columns = ", ".join(COLUMNS[HISTORY.name if table == LATEST else table.name])
     folder = " || ".join(["part", *(f"'/{column}=' || {column}" for column in table.partition_by)])
-    rows = f"SELECT {columns}, {folder} AS folder FROM parquet.`{warehouse.url}/{table.name}`"
-    if adopted := warehouse.adopted_path(table):
-        rows += f" UNION ALL SELECT {columns}, '\"{ADOPTED}\":' FROM parquet.`{adopted}`"
-    return f"""
+    text = f"""
         WITH manifest AS (
           SELECT get_json_object(max_by(value, _metadata.file_name), '$.tables.{table.name}') AS entry
           FROM text.`{warehouse.url}/{COMMITS}`)
-        SELECT {columns} FROM ({rows}) WHERE contains((SELECT entry FROM manifest), folder)"""
+        SELECT {columns} FROM parquet.`{warehouse.url}/{table.name}`
+        WHERE contains((SELECT entry FROM manifest), {folder})"""
+    if adopted := warehouse.adopted_path(table):
+        text += f"""
+        UNION ALL
+        SELECT {columns} FROM parquet.`{adopted}`
+        WHERE (SELECT get_json_object(entry, '$.{ADOPTED}') IS NOT NULL FROM manifest)"""
+    return text
 
 
 def _ensure_schema_file(warehouse: Warehouse, table: Table) -> None:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from dockpulse.plans.ingest import queries, zones
-from dockpulse.schemas import ATTRIBUTES, BIKES, DOCKS
+from dockpulse.schemas import ATTRIBUTES, BIKES, DOCKS, MECHANICAL
 from dockpulse.sources.landed import write_landed
 from dockpulse.sources.store import Store
 from dockpulse.sources.tables import Tables

@@ -79,6 +79,6 @@ def test_find_terms(spark):
     rng = random.Random(0)
     texts, terms = (["".join(rng.choices("ab é🚲%", k=rng.randrange(most))) for _ in range(300)] for most in (40, 8))
     term_rows = spark.createDataFrame(zip([*terms, None]), "term string")
-    found = find_terms(term_rows, spark.createDataFrame(zip([*texts, None]), "text string"))
+    found = find_terms(term_rows, spark.createDataFrame(enumerate([*texts, None]), "id long, text string"))
     expected = {(term, text) for term in terms for text in texts if term and term in text}
     assert set(found.select("term", "text").collect()) == expected

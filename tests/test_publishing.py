@@ -16,7 +16,7 @@ from dockpulse.sources.store import Store
 from dockpulse.sources.tables import status_and_stations
 from dockpulse.sources.warehouse import Warehouse
 from tests.made_up import at, curated_file, snapshot, station
-from tests.support import assert_same_rows, frame, sql_rows, stop_before_commit
+from tests.support import assert_same_rows, frame, sql_rows, stop_before_commit, write_tables
 
 
 def tables(spark, stations: list[dict], snapshots: list[dict]):
@@ -56,13 +56,15 @@ def test_views_in_another_session_show_finished_loads_only(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files and analyst.table("bikes.ingestion_runs").count() == 3
 
 
-def test_views_count_each_snapshot_once_after_part_of_a_load_is_compacted(spark, tmp_path):
+def test_views_count_each_row_once_after_adopted_tables_are_loaded_into_and_compacted(spark, tmp_path):
+    old = write_tables(tmp_path / "old", stations=[station(1)], station_status=[snapshot(7, 1, at(0), 0)])
+    views.publish_views(spark, Warehouse.create(spark, str(tmp_path), adopt_from=old).url)
     for minutes in ((0, 1440), (1445,)):
         files = [curated_file(at(minute), [{"station_id": 1}]) for minute in minutes]
         warehouse = loader.load_pending(frame(spark, "curated_files", files), str(tmp_path))
-    views.publish_views(spark, str(tmp_path))
     warehouse.compact()
-    assert sorted(spark.sql("SELECT id, run_id FROM station_status").collect()) == [(1, 1), (2, 2), (3, 3)]
+    assert sorted(row.id for row in spark.table("station_status").collect()) == [7, 8, 9, 10]
+    assert spark.sql("SELECT station_id, name FROM stations").collect() == [(1, "")]
 
 
 def test_a_nameless_station_uses_up_its_rank_and_a_repeated_tick_adds_nothing(spark, tmp_path):
