@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def get_session(app_name: str = "dockpulse") -> SparkSession:
@@ -55,9 +56,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block of several actions. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    """Cache ``rows`` for a block of several actions. Lost blocks are recomputed from lineage.
+
+    By default a cached plan keeps all of its shuffle partitions, and a small batch would be written as that many tiny
+    files. So adaptive execution is allowed to merge them for this plan.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_MERGE_CACHED_PARTITIONS)
+    settings.set(_MERGE_CACHED_PARTITIONS, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_MERGE_CACHED_PARTITIONS, before)
     try:
+        # Fill the cache now, or jobs that start side by side would each compute it.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

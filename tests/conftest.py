@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         # Clocks in this zone change within the sample history, which shows up any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "Europe/Paris")
