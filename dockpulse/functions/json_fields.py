@@ -86,7 +86,9 @@ class Field:
         else:
             fits = F.substring(found, 1, 6).isin("BIGINT", "DECIMA", "DOUBLE")
             if self.kind != "double":
-                fits &= self.stated(parent).cast("double").eqNullSafe(cast(member, "double"))
+                whole = self.stated(parent)
+                is_integral = fits & whole.cast("double").eqNullSafe(cast(member, "double"))
+                fits = F.when(found == "BIGINT", whole.isNotNull()).otherwise(is_integral)
         valid = member.isNull() | fits
         return valid | F.is_variant_null(member) if self.nullable else valid
 

@@ -24,16 +24,15 @@ def daily_reports(status: DataFrame, stations: DataFrame, hour: int = 8) -> Data
     day = clock.date_of("snapshot_ts").alias("report_date")
     # One row per date, which is small enough to number in one task and to broadcast.
     calendar = status.select(day).distinct().withColumn("report", F.row_number().over(Window.orderBy("report_date")))
-    calendar = calendar.withColumn("last_report", F.max("report").over(Window.partitionBy()))
+    last_report = calendar.agg(F.max("report")).scalar()
 
     too_late = F.pmod(clock.micros("snapshot_ts"), F.lit(clock.DAY)) > hour * clock.HOUR
     first_report = (F.col("report") + too_late.cast("int")).alias("first_report")
     dated = status.select("*", day).join(F.broadcast(calendar), "report_date")
-    in_time = dated.where(first_report <= F.col("last_report"))
-    states = latest_snapshots(in_time, *COUNTS, per=(first_report, "last_report"))
+    states = latest_snapshots(dated, *COUNTS, per=(first_report,))
 
     superseded = F.lead("first_report").over(Window.partitionBy("station_id").orderBy("first_report"))
-    states = states.withColumn("until", F.coalesce(superseded - 1, "last_report"))
+    states = states.withColumn("until", F.coalesce(superseded - 1, last_report)).where("first_report <= until")
     served = occupancy_of(states, stations).withColumn("report", F.explode(F.sequence("first_report", "until")))
     summaries = calendar.join(served.groupBy("report").agg(*summary_figures()), "report", "left")
     summaries = summaries.fillna(0, ["total_stations", "stations_quasi_vides", "stations_quasi_pleines"])
