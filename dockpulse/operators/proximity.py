@@ -8,6 +8,7 @@ Points are rows of ``kind``, ``id`` and ``place``. Only points of the same kind
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,7 +75,11 @@ def chained_groups(points: DataFrame, radius_m: int) -> DataFrame:
 
 
 def _linked_cells(sites: DataFrame, radius_m: int, side: float) -> DataFrame:
-    """The pairs of ``cell`` and ``other_cell`` between which some two sites are within the radius."""
+    """The pairs of ``cell`` and ``other_cell`` between which some two sites are within the radius.
+
+    In crowded cells, a pair of subcells proves the link if their stand-ins are in reach, and is dropped if no two of
+    their sites can be. Only what is left undecided is refined further, and in the end compared site by site.
+    """
     reached = _with_cells_in_reach(sites.withColumn("other_cell", geo.cell("place", side)), radius_m, side)
     pairs = reached.where(F.col("cell") < F.col("other_cell")).select("kind", "cell", "other_cell").distinct()
     undecided = across_cores(pairs.withColumn("link", F.struct(*pairs.columns)), "link")
@@ -93,9 +98,7 @@ def _linked_cells(sites: DataFrame, radius_m: int, side: float) -> DataFrame:
         )
 
     links = between(_by_cell(sites, side)).where(geo.whole_m(arc) <= radius_m).select("link").distinct()
-    for found in proven:
-        links = links.union(found)
-    return links.select("link.*")
+    return reduce(DataFrame.union, proven, links).select("link.*")
 
 
 def _by_cell(points: DataFrame, side: float) -> DataFrame:

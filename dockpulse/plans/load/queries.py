@@ -8,11 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.functions.occupancy import alert_type
-from dockpulse.plans.kpis.current import station_occupancy
 from dockpulse.plans.load import curated, loader, steps
-from dockpulse.plans.load.trial import trial_warehouse, with_snapshot_counts
-from dockpulse.schemas import BIKES, POLL
+from dockpulse.plans.load.trial import fresh_alerts, trial_warehouse, with_snapshot_counts
+from dockpulse.schemas import POLL
 from dockpulse.session import materialize, scratch_folder
 from dockpulse.sources.landed import spread
 from dockpulse.sources.store import save
@@ -45,10 +43,7 @@ def ingest_load_cycle(spark: SparkSession, data_dir: str, load_time: datetime =
     before = trial_warehouse(spark, data_dir)
     files = Tables(spark, data_dir).read("feed_files")
     after = loader.run_cycle(files, scratch_folder(spark, "zones"), before.url, load_time)
-    current = station_occupancy(after.station_status, after.stations)
-    current = current.select("station_id", "name", "commune", "capacity", "snapshot_ts", BIKES, "occupancy_pct")
-    alerts = current.withColumn("alert_type", alert_type("occupancy_pct"))
-    return with_snapshot_counts(alerts, before, after).drop("snapshots_total", "last_snapshot_ts")
+    return fresh_alerts(before, after)
 
 
 def curated_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse.functions.occupancy import alert_type
+from dockpulse.plans.kpis.current import station_occupancy
+from dockpulse.schemas import BIKES
 from dockpulse.session import scratch_folder
 from dockpulse.sources.warehouse import Warehouse
 
@@ -20,3 +23,13 @@ def with_snapshot_counts(stations: DataFrame, before: Warehouse, after: Warehous
         F.max("snapshot_ts").alias("last_snapshot_ts"),
     )
     return stations.join(counts, "station_id", "left").fillna(0, ["snapshots_added", "snapshots_total"])
+
+
+def fresh_alerts(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Each station's occupancy and alert after a load, and how many snapshots the load gave it."""
+    current = station_occupancy(after.station_status, after.stations)
+    current = current.select("station_id", "name", "commune", "capacity", "snapshot_ts", BIKES, "occupancy_pct")
+    alerts = current.withColumn("alert_type", alert_type("occupancy_pct"))
+    added = after.station_status.where(F.col("id") > before.notes["last_id"])
+    counts = added.groupBy("station_id").agg(F.count("*").alias("snapshots_added"))
+    return alerts.join(counts, "station_id", "left").fillna(0, "snapshots_added")

@@ -29,7 +29,8 @@ from dockpulse.sources.filesystem import Folder
 COMMITS = "commits"
 ADOPTED = "adopted"
 
-_FORMAT_OPTIONS = {
+# By default, JSON is written without null fields and with times cut to milliseconds.
+_WRITE_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
@@ -129,7 +130,7 @@ class Store:
 
         if folders:
             base = f"{self.url}/{name}"
-            reader = self.spark.read.options(basePath=base, **_FORMAT_OPTIONS[entry["format"]])
+            reader = self.spark.read.option("basePath", base)
             rows = reader.load([f"{base}/{folder}" for folder in folders], entry["format"], schema).select(schema.names)
         else:
             rows = no_rows(self.spark, schema)
@@ -189,7 +190,7 @@ class Store:
         table = change.table
         if change.mode == "adopt":
             return _entry(table, change.rows.schema, [], change.adopted)
-        writer = change.rows.write.format(table.format).options(**_FORMAT_OPTIONS[table.format])
+        writer = change.rows.write.format(table.format).options(**_WRITE_OPTIONS[table.format])
         writer.partitionBy(*table.partition_by).save(f"{self.url}/{table.name}/{part}")
         written = self._folders_of(table, part)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.plans.alerts import bot, tick
 from dockpulse.plans.ingest import zones
-from dockpulse.plans.load.trial import trial_warehouse, with_snapshot_counts
+from dockpulse.plans.load.trial import fresh_alerts, trial_warehouse, with_snapshot_counts
 from dockpulse.schemas import ATTRIBUTES
 from dockpulse.session import scratch_folder
 from dockpulse.sources.store import Store
@@ -31,6 +31,14 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_snapshot_counts(after.stations.select("station_id", *ATTRIBUTES), before, after).drop("snapshots_added")
 
 
+def stream_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and load the feed files as a stream, and return each station's fresh occupancy and alert."""
+    before = trial_warehouse(spark, data_dir)
+    landing = Tables(spark, data_dir).stream("feed_files")
+    files.start_cycle(landing, scratch_folder(spark, "zones"), before.url, DRAIN).awaitTermination()
+    return fresh_alerts(before, Warehouse(spark, before.url))
+
+
 def stream_feed_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each poll whether both of its files landed in time."""
     store = _drain(spark, partial(files.start_feed_pairing, Tables(spark, data_dir).stream("feed_files")))

@@ -12,6 +12,7 @@ from dockpulse.schemas import ATTRIBUTES, BIKES, DOCKS, MECHANICAL
 from dockpulse.sources.landed import write_landed
 from dockpulse.sources.store import Store
 from dockpulse.sources.tables import Tables
+from dockpulse.streaming.queries import stream_ingest
 from tests import made_up, plain_python
 from tests.made_up import at
 from tests.support import assert_same_rows, frame, read_rows, rows_of, stop_before_commit
@@ -63,9 +64,10 @@ def test_worked_example(spark, tmp_path):
     assert '"name":"Écho"' in written and '"commune":null' in written
 
 
-def test_curated_zone(spark, data_dir):
+@pytest.mark.parametrize("query", [queries.ingest_polls, stream_ingest])
+def test_curated_zone(spark, data_dir, query):
     expected = plain_python.curated_rows(read_rows(data_dir, "feed_files"))
-    assert_same_rows(queries.ingest_polls(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("query, feed", [(queries.stage_stations, "information"), (queries.stage_statuses, "status")])

@@ -92,7 +92,8 @@ def test_streamed_load(spark, data_dir):
     assert_same_rows(streaming.stream_load(spark, data_dir), expected)
 
 
-def test_whole_cycle(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("cycle", [queries.ingest_load_cycle, streaming.stream_cycle])
+def test_whole_cycle(spark, data_dir, tmp_path, cycle):
     database = loaded(data_dir, plain_python.curated_files(read_rows(data_dir, "feed_files")))
     history = read_rows(data_dir, "station_status") + database.snapshots
     after = write_tables(tmp_path, stations=database.stations.values(), station_status=history)
@@ -103,7 +104,7 @@ def test_whole_cycle(spark, data_dir, tmp_path):
         | {"alert_type": alerts.get(row["station_id"]), "snapshots_added": added[row["station_id"]]}
         for row in sql_rows(after, "station_occupancy")
     ]
-    assert_same_rows(queries.ingest_load_cycle(spark, data_dir), expected)
+    assert_same_rows(cycle(spark, data_dir), expected)
 
 
 def test_capacity_change_impact(spark, data_dir):
