@@ -51,7 +51,7 @@ def start_cycle(
         if snapshot_feed:
             warehouse.feed_new_snapshots(snapshot_feed)
 
-    return start(files, zones_root, "cycle", cycle, every)
+    return start(files, zones_root, "cycle", cycle, every, other_roots=[warehouse_root])
 
 
 def start_bot(messages: DataFrame, tables_dir: str, outbox_root: str, every: str = POLL_INTERVAL) -> StreamingQuery:

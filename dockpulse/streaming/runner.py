@@ -12,6 +12,8 @@ from dockpulse.sources.store import Change, Store
 POLL_INTERVAL = "5 minutes"
 # The interval that takes what has arrived so far and then stops.
 DRAIN = "drain"
+# About once a day at the usual interval.
+COMPACT_EVERY_BATCHES = 288
 
 
 def start(
@@ -21,14 +23,23 @@ def start(
     process: Callable[[DataFrame, int], object],
     every: str,
     output_mode: str = "append",
+    other_roots: Sequence[str] = (),
 ) -> StreamingQuery:
     """Call ``process`` for every batch. After a stop, the last batch may be given to it a second time.
 
-    The checkpoint lies with the output under ``root``, so starting again with the same root resumes.
+    The checkpoint lies with the output under ``root``, so starting again with the same root resumes. As the only
+    writer of that store and of those in ``other_roots``, the stream also compacts them from time to time.
     """
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        process(batch, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
+            for written in (root, *other_roots):
+                Store(batch.sparkSession, written).compact()
+
     trigger = {"availableNow": True} if every == DRAIN else {"processingTime": every}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{root}/checkpoints/{name}")
-    return writer.trigger(**trigger).foreachBatch(process).start()
+    return writer.trigger(**trigger).foreachBatch(process_and_tidy).start()
 
 
 def start_committing(

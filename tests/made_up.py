@@ -203,7 +203,7 @@ def runs() -> list[dict]:
 
 def messages() -> list[dict]:
     terms = ("", "  ", "gare", "GARE É", "e\u0301", "e", "%_", "(.*)", ".+", "🚲", "ce 3", "ce  3", "n" * 513, "n" * 514)
-    texts = [None, "", "kpi", "/kpis", "/kpi", " /KPI\tnow", "/top_critiques\x0b", "/kpi "]
+    texts = [None, "", "kpi", "/kpis", "/kpi", " /KPI\tnow", "/top_critiques\x0b", "/kpi\u00a0"]
     texts += ["/STATION\n\fPlace 41\r"]
     texts += [f"/station {term}" for term in terms]
     rows = [

@@ -7,6 +7,7 @@ import pytest
 from dockpulse import cli
 from dockpulse.schemas import BIKES
 from dockpulse.sources.store import Store
+from dockpulse.streaming import runner
 from tests.made_up import at, poll
 from tests.support import write_rows
 
@@ -55,11 +56,13 @@ def test_batch_commands(spark, run, tmp_path):
     assert {"daily_reports", "map", "hourly_trend_counts"} <= set(run("show --store @outbox").split())
 
 
-def test_streams_follow_the_warehouse_through_its_snapshot_feed(spark, run, tmp_path):
-    for minute, bikes in ((0, {1: 0}), (5, {1: 10, 2: 20})):
+def test_streams_follow_the_warehouse_through_its_snapshot_feed(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY_BATCHES", 2)
+    for minute, bikes in ((0, {1: 0}), (5, {1: 10, 2: 20}), (10, {1: 10, 2: 0})):
         land(tmp_path, minute, bikes)
         run("stream-cycle --feeds @feeds --lake @lake --warehouse @warehouse --snapshot-feed @new --every drain")
         run("stream-changes --snapshots @new --tables @warehouse --to @outbox --every drain")
     changes = Store(spark, str(tmp_path / "outbox")).read("alert_changes").orderBy("id")
-    expected = [(1, "QUASI_VIDE"), (1, "NORMAL"), (2, "QUASI_PLEINE")]
+    expected = [(1, "QUASI_VIDE"), (1, "NORMAL"), (2, "QUASI_PLEINE"), (2, "QUASI_VIDE")]
+    assert Store(spark, str(tmp_path / "warehouse")).read("station_status").count() == 5
     assert changes.select("station_id", "new_state").collect() == expected

@@ -14,10 +14,10 @@ from dockpulse.schemas import ATTRIBUTES
 from dockpulse.sources.parquet import stream_parquet
 from dockpulse.sources.store import Store
 from dockpulse.sources.warehouse import Warehouse
-from dockpulse.streaming import current, files, history
+from dockpulse.streaming import current, files, history, runner
 from dockpulse.streaming.runner import DRAIN
 from tests import plain_python
-from tests.made_up import START
+from tests.made_up import START, at, snapshot
 from tests.support import assert_same_rows, pick, read_rows, sql_rows, write_rows
 
 
@@ -35,8 +35,12 @@ def stop_after_commit():
 
 
 @pytest.fixture
-def streamed(spark, awkward_dir, tmp_path: Path) -> Callable[..., Store]:
-    """Feed a table to a job in three batches, in random order unless told otherwise. The second is run twice."""
+def streamed(spark, awkward_dir, tmp_path: Path, monkeypatch) -> Callable[..., Store]:
+    """Feed a table to a job in three batches, in random order unless told otherwise.
+
+    The second batch is run twice, and is followed by a compaction.
+    """
+    monkeypatch.setattr(runner, "COMPACT_EVERY_BATCHES", 2)
 
     def run(start: Callable, table: str, *arguments, order: Callable | None = None) -> Store:
         rng = random.Random(0)
@@ -90,6 +94,21 @@ def test_station_state(streamed, awkward_dir):
     assert_same_rows(state, sql_rows(awkward_dir, "stream_station_state"))
 
 
+def test_a_timed_stream_keeps_running_and_takes_files_as_they_come(spark, tmp_path):
+    write_rows(tmp_path / "input" / "0.parquet", "station_status", [snapshot(1, 1, at(5), 3)])
+    snapshots = stream_parquet(spark, str(tmp_path / "input"), "station_status", files_per_batch=1)
+    query = current.start_station_state(snapshots, str(tmp_path / "output"), every="1 second")
+    try:
+        query.processAllAvailable()
+        write_rows(tmp_path / "next.parquet", "station_status", [snapshot(2, 1, at(10), 4)])
+        (tmp_path / "input" / "1.parquet").hardlink_to(tmp_path / "next.parquet")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert Store(spark, str(tmp_path / "output")).read(current.STATION_STATE).first().id == 2
+
+
 def test_global_summary(streamed, awkward_dir):
     summary = streamed(current.start_global_summary, "station_status", awkward_dir).read(current.SUMMARY)
     assert_same_rows(summary, sql_rows(awkward_dir, "global_summary"))
