@@ -258,7 +258,6 @@ def _draw_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     The fences go into the plan as constants, so every branch of it, and every retried task, cuts at the same rows.
     """
-    position = F.struct(*keys, *order)
     is_busy, drawn = draw_busy_keys(rows, keys, *order)
     fences = sorted({fence for _, fence in drawn})
     if not fences:
@@ -266,24 +265,32 @@ def _draw_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     fence_type = ArrayType(rows.select(*keys, *order).schema)
     sorted_fences = F.sort_array(F.from_json(F.lit(f"[{','.join(fences)}]"), fence_type))
 
-    def count_leading(holds: Callable[[Column], Column]) -> Column:
-        """Binary search for the number of fences, from the first on, of which a condition holds."""
-
-        def advance(found: Column, step: Column) -> Column:
-            fence = F.get(sorted_fences, found + step - 1)
-            return F.when(fence.isNotNull() & holds(fence), found + step).otherwise(found)
-
-        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(fences).bit_length()))))
-        # Declared not null, or a join on the slice would repeat the search in a null filter.
-        return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
+    def count_fences(target: Column, precedes: Callable[[Column, Column], Column]) -> Column:
+        return _binary_search(sorted_fences, len(fences), target, precedes)
 
     def key_of(fence: Column) -> Column:
         return F.struct(*(fence[name].alias(name) for name in keys))
 
-    first_slice = count_leading(lambda fence: key_of(fence) < F.struct(*keys))
-    last_slice = count_leading(lambda fence: key_of(fence) <= F.struct(*keys))
+    first_slice = count_fences(F.struct(*keys), lambda fence, key: key_of(fence) < key)
+    last_slice = count_fences(F.struct(*keys), lambda fence, key: key_of(fence) <= key)
     return _Cuts(
         is_busy,
-        slice_of_row=count_leading(lambda fence: fence <= position),
+        slice_of_row=count_fences(F.struct(*keys, *order), lambda fence, row: fence <= row),
         slices_of_key=F.when(is_busy, F.sequence(first_slice, last_slice)).otherwise(F.array(F.lit(0))),
     )
+
+
+def _binary_search(items: Column, size: int, target: Column, precedes: Callable[[Column, Column], Column]) -> Column:
+    """How many of the ``size`` sorted ``items`` precede the target."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
+
+    def search(value: Column) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            tried = found + step
+            return F.when((tried <= size) & precedes(F.get(items, tried - 1), value), tried).otherwise(found)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # The array of one has the target built once, not at every step. The result is declared not null, or a join on it
+    # would repeat the search in a null filter.
+    return F.coalesce(F.transform(F.array(target), search)[0], F.lit(0))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DRAWS_PER_PARTITION = 32
-MAX_DRAWS = 100_000
+# Drawn rows end up in plans as constants, which every task has to unpack.
+MAX_DRAWS = 20_000
 MIN_ROWS_PER_DRAW = 500
 # A key that is drawn this often would fill about a quarter of a shuffle partition by itself.
 BUSY_KEY_DRAWS = 8
