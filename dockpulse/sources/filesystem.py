@@ -2,8 +2,19 @@
 
 import uuid
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from dockpulse.session import runs_on_executors
+
+
+@runs_on_executors
+def arrow_filesystem(url: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and path by which Python tasks reach the ``url`` of a ``Folder``."""
+    if url.startswith(("file:", "/")):
+        return arrow_fs.LocalFileSystem(), "/" + url.removeprefix("file:").lstrip("/")
+    return arrow_fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""

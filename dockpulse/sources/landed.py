@@ -10,13 +10,12 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
 from dockpulse.session import runs_on_executors
-from dockpulse.sources.filesystem import Folder
+from dockpulse.sources.filesystem import Folder, arrow_filesystem
 from dockpulse.sources.parquet import read_parquet, stream_parquet
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -61,7 +60,7 @@ def write_landed(documents: DataFrame, path: str) -> None:
 
 @runs_on_executors
 def _write_files(root: str, rows: Iterator[Row]) -> None:
-    filesystem, base = arrow_fs.FileSystem.from_uri(root.removeprefix("file:").replace("s3a://", "s3://", 1))
+    filesystem, base = arrow_filesystem(root)
     for key, body in rows:
         if ".." in key.split("/"):
             raise ValueError(f"The key {key!r} points outside {root}")
