@@ -2,12 +2,18 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.operators.skew import salted_join
 from dockpulse.session import materialize, runs_on_executors
 
+# A task contracts about this many edges at a time, which bounds its memory.
+EDGES_AT_ONCE = 1 << 21
+
 
 def connected_components(edges: DataFrame, locality: str = "node") -> DataFrame:
     """Label each ``node`` of the edges (``node``, ``other_node``) with one node of its ``component``.
@@ -17,32 +23,45 @@ def connected_components(edges: DataFrame, locality: str = "node") -> DataFrame:
     nodes on average, and nearly all of them if ordering by ``locality`` keeps neighbours together.
     """
     both_ways = F.array(F.array("node", "other_node"), F.array("other_node", "node"))
-    arrows = materialize(edges.select(F.col(locality).alias("locality"), F.explode(both_ways).alias("ends")))
-    shares = arrows.repartitionByRange("locality", "ends").selectExpr("ends[0] AS node", "ends[1] AS other_node")
-    roots = materialize(shares.mapInPandas(_contract, "node bigint, root bigint"))
-    labels = roots.groupBy("node").agg(F.min("root").alias("component"))
+    arrows = edges.select(F.col(locality).alias("locality"), F.explode(both_ways).alias("ends"))
+    arrows = materialize(arrows.selectExpr("locality", "ends[0] AS node", "ends[1] AS other_node").distinct())
+    order = ["node", "other_node"] if locality == "node" else ["locality", "node", "other_node"]
+    roots = materialize(arrows.repartitionByRange(*order).mapInArrow(_contract_share, "node bigint, root bigint"))
+    labels = roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
 
-    seams = roots.join(labels, "node").where(F.col("root") != F.col("component"))
+    seams = labels.select(F.explode(F.array_remove("roots", F.col("component"))), "component")
     if seams.isEmpty():
-        return labels
-    merged = connected_components(seams.select("root", "component").distinct().toDF("node", "other_node"))
-    relabelled = labels.join(merged.toDF("component", "merged"), "component", "left")
-    return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
+        return labels.drop("roots")
+    merged = connected_components(seams.toDF("node", "other_node")).toDF("component", "merged")
+    relabelled = salted_join(roots.toDF("node", "component"), merged, "component", spread_by="node", how="left")
+    return relabelled.select("node", F.coalesce("merged", "component").alias("component")).distinct()
 
 
 @runs_on_executors
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over one partition. Roots are chosen in a scrambled order, so no numbering of nodes is a bad case."""
-    parent: dict[int, int] = {}
+def contract(root: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """Add edges between positions to a union-find, given and returned as the least position of each one's set."""
+    while (apart := root[ends] != root[other_ends]).any():
+        ends, other_ends, root = root[ends[apart]], root[other_ends[apart]], root.copy()
+        np.minimum.at(root, np.maximum(ends, other_ends), np.minimum(ends, other_ends))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root
 
-    def root_of(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
+def _contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[np.ndarray] = []
     for batch in batches:
-        for edge in zip(batch["node"].tolist(), batch["other_node"].tolist()):
-            winner, loser = sorted(map(root_of, edge), key=lambda node: hash((node,)))
-            parent[loser] = winner
-    yield pd.DataFrame({"node": list(parent), "root": [root_of(node) for node in parent]}, dtype="int64")
+        held.append(np.stack([batch["node"].to_numpy(), batch["other_node"].to_numpy()], axis=1))
+        if sum(map(len, held)) >= EDGES_AT_ONCE:
+            yield _roots(np.concatenate(held))
+            held = []
+    if held:
+        yield _roots(np.concatenate(held))
+
+
+def _roots(edges: np.ndarray) -> pa.RecordBatch:
+    """Roots are chosen in a scrambled order, so no numbering of the nodes is a bad case."""
+    nodes = pd.unique(edges.ravel())
+    nodes = pd.Index(nodes[np.argsort(pd.util.hash_array(nodes))])
+    root = contract(np.arange(len(nodes)), *map(nodes.get_indexer, edges.T))
+    return pa.record_batch({"node": nodes.to_numpy(), "root": nodes.to_numpy()[root]})

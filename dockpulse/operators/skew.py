@@ -35,8 +35,8 @@ def draw_busy_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> tuple
     return key.isin(sorted(busy)), [(value, row) for value, row in drawn if value in busy]
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner-join ``rows`` to a table with one row per key, dealing each busy key out over many tasks.
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of ``rows`` to a table with few rows per key, dealing each busy key out over many tasks.
 
     Only the rows of busy keys are copied in ``per_key``. The salt is a hash of ``spread_by``, so a retried task deals
     its rows out as before.
@@ -45,7 +45,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -
     salts = F.when(is_busy, max(Counter(value for value, _ in drawn).values(), default=1)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"]).drop("_salt")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def across_cores(rows: DataFrame, *columns: str) -> DataFrame:
