@@ -133,3 +133,10 @@ class Words:
             second = name_at[starts + step]
             extends = (second >= 0) & self.window_fits(starts, reached)
             starts, keys = starts[extends], names[extends] * size + second[extends]
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values scrambled one to one, by the finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31

@@ -8,6 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockpulse.llm import corpus
@@ -77,6 +78,12 @@ def pack_balanced(
     return corpus.in_stable_order(corpus.texts(documents)).mapInArrow(pack, from_arrow_schema(PIECES))
 
 
+def with_checksum(pieces: DataFrame) -> DataFrame:
+    """Pieces with ``ids_crc32``, the CRC-32 of their ids, by which a reader can check them."""
+    before = ["doc_id", "start", "length"]
+    return pieces.select(*before, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*before).columns)
+
+
 def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> list[Piece]:
     """Deal documents out over the fewest sequences that can hold them. Returns the pieces by sequence and offset.
 

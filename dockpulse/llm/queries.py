@@ -3,7 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import packing, pii, quality, token_shards
+from dockpulse.llm import (
+    corpus,
+    decontamination,
+    language_model,
+    licenses,
+    packing,
+    pii,
+    quality,
+    repeats,
+    simhash,
+    token_shards,
+    toxicity,
+)
+from dockpulse.llm.license_templates import NOTICES, PHRASES
 from dockpulse.session import scratch_folder
 
 
@@ -19,15 +32,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *statistics, "base_failed", "kept", "score")
 
 
-def balanced_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in cost-balanced sequences of 2048 tokens, with a checksum of its ids."""
-    return piece_checksums(packing.pack_balanced(read_table(spark, folder, "documents")))
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict. A third of the documents is held out of the learning."""
+    documents, held_out = read_table(spark, folder, "documents"), corpus.in_fold(1, 3)
+    model = toxicity.train_toxicity(documents.where(~held_out), read_table(spark, folder, "labels").where(~held_out))
+    scored = documents.select(corpus.doc_id(), held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+def balanced_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in cost-balanced sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.with_checksum(packing.pack_balanced(read_table(spark, folder, "documents")))
+    return pieces.drop("ids")
 
 
 def token_shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +52,31 @@ def token_shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return token_shards.write_token_shards(read_table(spark, folder, "documents"), path).withColumn("path", F.lit(path))
 
 
+def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates and itself."""
+    classes = simhash.near_duplicate_classes(read_table(spark, folder, "documents"))
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has the plain license phrases, the labels of all its verified spans, and their best score."""
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(spans).label)), ",")
+
+    scanned = licenses.scan_licenses(read_table(spark, folder, "documents"), PHRASES + NOTICES)
+    return scanned.withColumn("phrases", F.filter("spans", lambda span: span.template < len(PHRASES))).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        labels("phrases").alias("base_labels"),
+        labels("spans").alias("labels"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts of the strict kinds of personal data, a digest of their spans, and all spans as text."""
 
@@ -51,3 +92,20 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*pii.STRICT_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words repeat a 13-word passage of an earlier one, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, even with a few words replaced."""
+    documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontamination.flag_contaminated(documents, benchmark)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability by words and by bytes. A seventh of the documents is held out of the learning."""
+    return language_model.score_documents(read_table(spark, folder, "documents"), held_out=corpus.in_fold(2, 7))
