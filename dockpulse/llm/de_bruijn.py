@@ -53,7 +53,7 @@ def _edges(k: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         # Rows come by id, so the first use of an edge in the block has its smallest coordinate.
         first = _first_equal(hashes ^ bucket << 40)
         is_first = first == np.arange(len(first))
-        later = np.flatnonzero(owner != owner[first])
+        later = np.flatnonzero((owner != owner[first]) & ((doc != doc[first]) | (place != place[first])))
         later = later[~pd.Index(owner[later] * len(first) + first[later]).duplicated()]
         zeros, first = np.zeros(is_first.sum(), np.int64), first[later]
         yield bucket[is_first], [hashes[is_first], doc[is_first], place[is_first], zeros, zeros]
