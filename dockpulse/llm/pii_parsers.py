@@ -112,16 +112,18 @@ def _passes_luhn(digits: str) -> bool:
 
 
 def _phone(text: str, start: int, end: int, floor: int) -> Parsed:
-    """A whole international number. If it runs on into other numbers, as many of its groups as a number can have."""
+    """A whole international number. If it runs on into other numbers, it ends at the first blank after ten digits."""
     number = _PHONE.match(text, start)
     if not number:
         return floor, []
+    if 8 <= len(_digits(text, *number.span())) <= 15:
+        return number.end(), [("phone", *number.span())]
     digits, last = 0, start
-    for group in _GROUP.finditer(text, start, number.end()):
-        if digits + len(group[0]) > 15:
+    for group in _GROUP.finditer(text, *number.span()):
+        if digits + len(group[0]) > 15 or (digits > 10 and text[last] == " "):
             break
         digits, last = digits + len(group[0]), group.end()
-    return number.end(), [("phone" if last == number.end() else "other_phone", start, last)] if digits >= 8 else []
+    return number.end(), [("other_phone", start, last)] if digits >= 8 else []
 
 
 def _national_phone(text: str, start: int, end: int, floor: int) -> Parsed:
