@@ -29,3 +29,15 @@ def object_key(dataset: str) -> Column:
     pattern = r"(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)"
     dated_name = F.regexp_replace(F.col("poll_ts").cast("string"), pattern, f"/$1/$2/$3/{dataset}_$1$2$3T$4$5$6.json")
     return F.concat("network", dated_name)
+
+
+def from_lake_key(network: Column, curated_name: str) -> Column:
+    """The usual key for an ``object_key`` that lacks the network and calls the curated dataset ``curated_name``.
+
+    A file that has the usual name instead is stray in that lake. A ``./`` in its key keeps it so.
+    """
+    key = F.col("object_key")
+    folders, name, stamp = (F.regexp_extract(key, r"\A(.*/)([^/]+)(_[^/_]*)\z", part) for part in (1, 2, 3))
+    renamed = F.when(name == curated_name, F.concat(folders, F.lit(CURATED_DATASET), stamp))
+    usual = renamed.when(name == CURATED_DATASET, F.concat(F.lit("./"), key)).otherwise(key)
+    return F.concat(network, F.lit("/"), usual)

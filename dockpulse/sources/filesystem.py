@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from dockpulse.session import runs_on_executors
 
+DRAFT_PREFIX = "_draft-"
+
 
 @runs_on_executors
 def arrow_filesystem(url: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -28,6 +30,10 @@ class Folder:
     def _path(self, relative: str):
         return self._path_class(f"{self.url}/{relative}")
 
+    def exists(self) -> bool:
+        """Whether the folder itself is there."""
+        return self._fs.exists(self._path_class(self.url))
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in order."""
         return [self._relative(status) for status in self._fs.globStatus(self._path(pattern)) or ()]
@@ -61,7 +67,7 @@ class Folder:
     @staticmethod
     def draft_name() -> str:
         """An unused name that Spark's readers skip."""
-        return f"_draft-{uuid.uuid4().hex}"
+        return f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
 
     def publish(self, draft: str, relative: str) -> None:
         """Give a finished draft its real name. Raises ``FileExistsError`` if that is taken."""

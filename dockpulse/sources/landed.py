@@ -2,7 +2,7 @@
 
 Files come either packed in a Parquet table with these columns (a path that ends in ``.parquet``) or loose in folders
 that are laid out as their keys. Prefer the table for large backfills, where listing loose files is the bottleneck.
-Spark does not list a loose file that has no bytes, so such a file counts as not landed yet.
+Both forms give the same rows; a loose file without bytes has an empty body.
 """
 
 import posixpath
@@ -10,33 +10,64 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.functions import clock
-from dockpulse.session import runs_on_executors
-from dockpulse.sources.filesystem import Folder, arrow_filesystem
+from dockpulse.functions import clock, object_keys
+from dockpulse.session import materialize, runs_on_executors
+from dockpulse.sources.filesystem import DRAFT_PREFIX, Folder, arrow_filesystem
+from dockpulse.sources.loose_files import list_files, with_bodies
 from dockpulse.sources.parquet import read_parquet, stream_parquet
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_TASK = 2000
+MAX_BROADCAST_KEYS = 100_000
+_LISTED = "listed"
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """All files at ``path``."""
+    """All files at ``path``. A folder is listed once, now; its files are read when their bodies are needed."""
     if _is_table(path):
         return read_parquet(spark, path, "feed_files")
-    files = spark.read.load(path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    return _keyed_by_path(files, path)
+    root = _existing_folder(spark, path)
+    files = materialize(list_files(spark.range(0, 1, numPartitions=1), root))
+    tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    return with_bodies(files.repartition(tasks, "object_key"), root)
 
 
 def stream_landed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files at ``path`` as they land."""
+    """The files at ``path`` as they land, however old. ``files_per_batch`` counts the Parquet files of a table.
+
+    A folder is listed for every batch, and Spark's state store keeps out the files that earlier batches had. Pass each
+    batch through ``settled``.
+    """
     if _is_table(path):
         return stream_parquet(spark, path, "feed_files", files_per_batch)
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _keyed_by_path(reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA), path)
+    root = _existing_folder(spark, path)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    new = list_files(ticks, root).dropDuplicates()
+    return with_bodies(new, root).withMetadata("landed_at", {_LISTED: True})
+
+
+def settled(batch: DataFrame) -> DataFrame:
+    """A batch of ``stream_landed`` that can be used more than once. A folder could have more files the second time."""
+    return materialize(batch) if batch.schema["landed_at"].metadata.get(_LISTED) else batch
+
+
+def in_network(files: DataFrame, network: str | Column, curated_name: str = object_keys.CURATED_DATASET) -> DataFrame:
+    """Give the usual keys to the files of one network's own lake: ``YYYY/MM/DD/DATASET_YYYYMMDDTHHMMSS.json``."""
+    return files.withColumn("object_key", object_keys.from_lake_key(F.lit(network), curated_name))
+
+
+def files_among(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``files`` that ``wanted`` lists by ``object_key`` and ``landed_at``, chosen without moving other bodies.
+
+    The bound on the landing time lets a table scan skip old files, and few keys are broadcast.
+    """
+    wanted = materialize(wanted.select("object_key", "landed_at"))
+    count, earliest = wanted.agg(F.count("*"), F.min("landed_at").cast("string")).first()
+    keys = wanted.select("object_key")
+    recent = files.where(F.col("landed_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    return recent.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, "object_key", "left_semi")
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -67,7 +98,7 @@ def _write_files(root: str, rows: Iterator[Row]) -> None:
         target = f"{base}/{key}"
         if filesystem.get_file_info(target).is_file:
             continue
-        draft = f"{posixpath.dirname(target)}/_draft-{uuid.uuid4().hex}"
+        draft = f"{posixpath.dirname(target)}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
         filesystem.create_dir(posixpath.dirname(target))
         with filesystem.open_output_stream(draft) as stream:
             stream.write(body.encode())
@@ -78,10 +109,8 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _keyed_by_path(files: DataFrame, folder: str) -> DataFrame:
-    root = Folder(files.sparkSession, folder).url
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        clock.period_start(F.unix_micros("modificationTime"), 1).alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+def _existing_folder(spark: SparkSession, path: str) -> str:
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(folder.url)
+    return folder.url

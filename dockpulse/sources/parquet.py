@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.schemas import COLUMNS, ddl
 
+# By default a file stream ignores files that are a week older than its newest, such as a backfill that keeps its times.
+_ANY_AGE = "1000000d"
+
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet file or folder at ``path``, with the columns of ``table``."""
@@ -12,7 +15,7 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The same as a stream, which takes all new files at once unless ``files_per_batch`` is given."""
-    reader = spark.readStream.schema(ddl(table)).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(ddl(table)).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path that names a single file, but takes a glob that matches one.

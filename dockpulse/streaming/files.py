@@ -1,5 +1,7 @@
 """Streams of landed files and chat messages. The batch jobs skip what they have seen, so they are run as they are."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +12,11 @@ from dockpulse.plans.ingest import feeds, zones
 from dockpulse.plans.kpis.current import station_occupancy
 from dockpulse.plans.load import loader
 from dockpulse.schemas import POLL
-from dockpulse.sources.landed import spread
-from dockpulse.sources.store import Change, Store, Table
+from dockpulse.session import cached
+from dockpulse.sources.landed import settled
+from dockpulse.sources.store import Store, Table
 from dockpulse.sources.tables import current_status_and_stations
-from dockpulse.streaming.runner import POLL_INTERVAL, start, start_committing
+from dockpulse.streaming.runner import POLL_INTERVAL, start
 
 PAIRINGS = Table("feed_pairings", ("poll_date",))
 ON_TIME_WITHIN = 5 * clock.MINUTE
@@ -21,7 +24,7 @@ ON_TIME_WITHIN = 5 * clock.MINUTE
 
 def start_ingest(files: DataFrame, zones_root: str, every: str = POLL_INTERVAL) -> StreamingQuery:
     """Ingest each poll as soon as both of its feed files have landed."""
-    return start(files, zones_root, "ingest", lambda batch, _: zones.ingest(batch, zones_root), every)
+    return start(files, zones_root, "ingest", _on_new_files(lambda batch: zones.ingest(batch, zones_root)), every)
 
 
 def start_load(
@@ -29,12 +32,12 @@ def start_load(
 ) -> StreamingQuery:
     """Load each curated file once, as it lands. The snapshot streams can follow the folder ``snapshot_feed``."""
 
-    def load(batch: DataFrame, _: int) -> None:
-        warehouse = loader.load_pending(spread(batch), warehouse_root)
+    def load(batch: DataFrame) -> None:
+        warehouse = loader.load_pending(batch, warehouse_root)
         if snapshot_feed:
             warehouse.feed_new_snapshots(snapshot_feed)
 
-    return start(files, warehouse_root, "load", load, every)
+    return start(files, warehouse_root, "load", _on_new_files(load), every)
 
 
 def start_cycle(
@@ -46,12 +49,12 @@ def start_cycle(
 ) -> StreamingQuery:
     """Take feed files through the zones and into the warehouse as they land; see also ``start_load``."""
 
-    def cycle(batch: DataFrame, _: int) -> None:
+    def cycle(batch: DataFrame) -> None:
         warehouse = loader.run_cycle(batch, zones_root, warehouse_root)
         if snapshot_feed:
             warehouse.feed_new_snapshots(snapshot_feed)
 
-    return start(files, zones_root, "cycle", cycle, every, other_roots=[warehouse_root])
+    return start(files, zones_root, "cycle", _on_new_files(cycle), every, other_roots=[warehouse_root])
 
 
 def start_bot(messages: DataFrame, tables_dir: str, outbox_root: str, every: str = POLL_INTERVAL) -> StreamingQuery:
@@ -67,14 +70,24 @@ def start_bot(messages: DataFrame, tables_dir: str, outbox_root: str, every: str
 def start_feed_pairing(files: DataFrame, root: str, every: str = POLL_INTERVAL) -> StreamingQuery:
     """Keep a table of when each poll's two files landed, and whether one is late or still missing."""
 
-    def arrivals(batch: DataFrame) -> DataFrame:
+    def record(batch: DataFrame) -> None:
         times = {f"{feed}_landed_at": F.when(F.col("feed") == feed, F.col("landed_at")) for feed in feeds.FEEDS}
-        return _pair_arrivals(feeds.poll_files(batch).withColumns(times))
+        store = Store(batch.sparkSession, root)
+        with cached(_pair_arrivals(feeds.poll_files(batch).withColumns(times))) as polls:
+            store.commit(store.merge(PAIRINGS, polls, _pair_arrivals))
+
+    return start(files.drop("body"), root, "feed_pairing", _on_new_files(record), every)
+
+
+def _on_new_files(job: Callable[[DataFrame], object]) -> Callable[[DataFrame, int], None]:
+    """Run a job for the first batch, which creates its tables, and for every later one that has files."""
 
-    def changes(polls: DataFrame, store: Store) -> list[Change]:
-        return [store.merge(PAIRINGS, polls, _pair_arrivals)]
+    def process(batch: DataFrame, batch_id: int) -> None:
+        files = settled(batch)
+        if batch_id == 0 or not files.isEmpty():
+            job(files)
 
-    return start_committing(files.drop("body"), root, "feed_pairing", changes, every, prepare=arrivals)
+    return process
 
 
 def _pair_arrivals(rows: DataFrame) -> DataFrame:

@@ -172,10 +172,11 @@ def test_the_archive_takes_each_file_once(spark, tmp_path):
     assert sorted(row["object_key"] for row in kept) == sorted(file["object_key"] for file in files)
 
 
-def test_loose_files_come_back_as_written_once_they_have_content(spark, tmp_path: Path):
-    files = [file for file in made_up.feed_files() if file["object_key"][:1].isalpha()]
+def test_loose_files_come_back_as_written(spark, tmp_path: Path):
+    files = [file for file in made_up.feed_files() if all(file["object_key"].split("/"))]
+    files += made_up.poll(at(0), "", "{}", "_nord") + made_up.poll(at(0), "{}", "", ".sud")
     folder = str(tmp_path / "landing zone")
     for _ in range(2):
         write_landed(frame(spark, "feed_files", files), f"{folder}/feed_files")
-    expected = [{"object_key": file["object_key"], "body": file["body"]} for file in files if file["body"]]
+    expected = [{"object_key": file["object_key"], "body": file["body"]} for file in files]
     assert_same_rows(Tables(spark, folder).read("feed_files").drop("landed_at"), expected)
