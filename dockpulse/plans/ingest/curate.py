@@ -47,23 +47,23 @@ def both_feeds(polls: DataFrame) -> DataFrame:
     return polls.select(*POLL, "poll_date", "fault", F.inline_outer(entries))
 
 
-def poll_outcomes(polls: DataFrame) -> DataFrame:
-    """Whether each poll is accepted, or else the first reason why not, and how many curated rows it gives.
+def poll_outcomes(entries: DataFrame) -> DataFrame:
+    """Whether each poll of ``judged_entries`` is accepted, or else the first reason why not, and its curated rows.
 
     Besides a faulty file, a poll is rejected if the occupancy of one of its stations cannot be worked out: the
     capacity is null, or the bikes are null while the capacity is positive.
     """
     curated_rows = F.count_if(F.col("is_status") & (F.col("outcome") == ACCEPTED))
-    return _judged_entries(polls).groupBy(*POLL, "poll_date", "outcome").agg(curated_rows.alias("curated_rows"))
+    return entries.groupBy(*POLL, "poll_date", "outcome").agg(curated_rows.alias("curated_rows"))
 
 
-def curated(polls: DataFrame) -> DataFrame:
-    """One flat row per status entry of each accepted poll.
+def curated(entries: DataFrame) -> DataFrame:
+    """One flat row per status entry of each accepted poll among ``judged_entries``.
 
     The attributes come from the poll's last information entry with the same id, where a null id matches a null id.
     Without one they are null and ``has_info`` is false.
     """
-    entries = _judged_entries(polls).where(F.col("is_status") & (F.col("outcome") == ACCEPTED))
+    entries = entries.where(F.col("is_status") & (F.col("outcome") == ACCEPTED))
     values = ("station_id", *ATTRIBUTES, *COUNTS, *FLAGS, "occupancy_pct", "has_info")
     return entries.select("network", F.col("poll_ts").alias("snapshot_ts"), "pos", *values, "poll_date")
 
@@ -80,7 +80,7 @@ def curated_documents(polls: DataFrame) -> DataFrame:
         return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
     record = F.struct("pos", F.when(F.col("has_info"), as_json(*ATTRIBUTES)).otherwise(as_json()).alias("json"))
-    entries = _judged_entries(polls).where(F.col("outcome") == ACCEPTED)
+    entries = judged_entries(polls).where(F.col("outcome") == ACCEPTED)
     documents = entries.groupBy(*POLL).agg(
         F.sort_array(F.collect_list(F.when(F.col("is_status"), record))).alias("in_order"),
         F.count_if(F.col("is_status") & ~F.col("has_info")).alias("unmatched_records"),
@@ -94,7 +94,7 @@ def curated_documents(polls: DataFrame) -> DataFrame:
     )
 
 
-def _judged_entries(polls: DataFrame) -> DataFrame:
+def judged_entries(polls: DataFrame) -> DataFrame:
     """``both_feeds`` flattened, with the attributes that match each entry and the ``outcome`` of its poll."""
     last_information = F.max_by("information", F.when(F.col("information").isNotNull(), F.col("pos")))
     matched = both_feeds(polls).withColumn("match", last_information.over(Window.partitionBy(*POLL, "station_id")))

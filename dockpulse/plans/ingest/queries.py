@@ -32,7 +32,7 @@ def stage_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the outcome of every poll."""
-    outcomes = curate.poll_outcomes(feeds.read_polls(_files(spark, data_dir)))
+    outcomes = curate.poll_outcomes(curate.judged_entries(feeds.read_polls(_files(spark, data_dir))))
     return save(outcomes, scratch_folder(spark, "reports"), zones.POLLS).drop("poll_date")
 
 

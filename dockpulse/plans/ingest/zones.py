@@ -10,7 +10,8 @@ from dockpulse.functions.json_fields import parse_document
 from dockpulse.plans.ingest import curate, feeds
 from dockpulse.schemas import POLL
 from dockpulse.session import cached
-from dockpulse.sources.store import Change, Store, Table, partitions_of
+from dockpulse.sources.landed import files_among
+from dockpulse.sources.store import Change, Store, Table, gathered_by_date, partitions_of
 
 # Every document that is JSON, byte for byte. It has the columns of landed files, so it can be ingested again.
 RAW = Table("raw", ("feed", "poll_date"), "json")
@@ -37,20 +38,20 @@ def ingest(files: DataFrame, zones_root: str) -> Store:
     """
     zones = Store(files.sparkSession, zones_root)
     arrivals = feeds.poll_files(files)
-    dates, waiting = [], arrivals.limit(0)
+    dates, waiting = partitions_of(arrivals, "poll_date"), arrivals.limit(0)
     if zones.has(POLLS):
-        dates = partitions_of(arrivals, "poll_date")
         waiting = zones.read(WAITING, dates)
-        undecided = arrivals.join(zones.read(POLLS, dates), list(POLL), "left_anti")
-        arrivals = undecided.join(waiting, _FILE, "left_anti").unionByName(waiting)
+        new = arrivals.join(zones.read(POLLS, dates), list(POLL), "left_anti").join(waiting, _FILE, "left_anti")
+        arrivals = files_among(arrivals, new).unionByName(waiting)
 
-    with cached(feeds.parse_polls(feeds.pair_files(arrivals))) as polls:
+    polls = feeds.parse_polls(feeds.pair_files(arrivals))
+    with cached(polls), cached(curate.judged_entries(polls)) as entries:
         incomplete = F.col("fault").eqNullSafe("missing_file")
+        added = {table: curate.staged(polls, feed) for feed, table in STAGING.items()}
+        added |= {CURATED: curate.curated(entries), POLLS: curate.poll_outcomes(entries.where(~incomplete))}
         zones.commit(
-            *_archive_changes(files, curate.files_of(polls).join(waiting, _FILE, "left_anti"), zones),
-            *(table.append(curate.staged(polls, feed)) for feed, table in STAGING.items()),
-            CURATED.append(curate.curated(polls)),
-            POLLS.append(curate.poll_outcomes(polls.where(~incomplete))),
+            *_archive_changes(files, curate.files_of(polls).join(waiting, _FILE, "left_anti"), zones, dates),
+            *(table.append(gathered_by_date(rows, "poll_date", len(dates))) for table, rows in added.items()),
             WAITING.replace_partitions(curate.files_of(polls.where(incomplete)).drop("is_json"), also=dates),
         )
     return zones
@@ -60,20 +61,22 @@ def archive(files: DataFrame, archive_root: str) -> Store:
     """Keep a raw zone by itself, apart from any that ``ingest`` keeps. This needs no pairing of the files."""
     store = Store(files.sparkSession, archive_root)
     arrivals = feeds.poll_files(files)
+    dates = partitions_of(arrivals, "poll_date")
     if store.has(RAW):
-        arrivals = arrivals.join(store.read(RAW, partitions_of(arrivals, "poll_date")), _FILE, "left_anti")
+        arrivals = files_among(arrivals, arrivals.join(store.read(RAW, dates), _FILE, "left_anti"))
     with cached(arrivals.withColumn("is_json", parse_document("body").isNotNull())) as documents:
-        store.commit(*_archive_changes(files, documents, store))
+        store.commit(*_archive_changes(files, documents, store, dates))
     return store
 
 
-def _archive_changes(files: DataFrame, documents: DataFrame, store: Store) -> tuple[Change, Change]:
+def _archive_changes(files: DataFrame, documents: DataFrame, store: Store, dates: list) -> tuple[Change, Change]:
     """Archive the ``documents`` that are JSON, and report the others together with the strays among ``files``."""
     stray = feeds.with_poll(files).where("poll_ts IS NULL").select("object_key", F.lit("stray_key").alias("reason"))
     refused = stray.union(documents.where("NOT is_json").select("object_key", F.lit("not_json")))
     if store.has(REFUSED):
         refused = refused.join(store.read(REFUSED), "object_key", "left_anti")
-    return RAW.append(documents.where("is_json").drop("is_json")), REFUSED.append(refused)
+    archived = gathered_by_date(documents.where("is_json").drop("is_json"), "poll_date", len(dates))
+    return RAW.append(archived), REFUSED.append(refused)
 
 
 def curated_rows(zones: Store) -> DataFrame:

@@ -2,9 +2,13 @@
 
 The views are defined in SQL text over the warehouse's folders. Spark resolves such a view again for every query, so
 it shows later loads, by whichever process, without a refresh. A view of a DataFrame would keep its first file listing.
+
+A view lists only the folders that were live when it was published, and later ones. Each load publishes it again where
+it can, so that a query reads one manifest and lists no obsolete version.
 """
 
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +16,17 @@ from pyspark.sql import functions as F
 from dockpulse.functions.occupancy import DEFAULT_THRESHOLDS, NEARLY_EMPTY, NEARLY_FULL, tenths
 from dockpulse.schemas import COLUMNS, COUNTS
 from dockpulse.sources.filesystem import Folder
-from dockpulse.sources.store import ADOPTED, COMMITS, Table
+from dockpulse.sources.store import ADOPTED, Table
 from dockpulse.sources.warehouse import HISTORY, LATEST, STORED_SCHEMAS, Warehouse
 
 _LOW, _HIGH = DEFAULT_THRESHOLDS.low, DEFAULT_THRESHOLDS.high
+# The history with its ``snapshot_date``, on which a filter skips the files of other dates.
+DATED_HISTORY = "station_status_by_date"
+# A warehouse's folder with one empty file for each database that has its views.
+_DATABASES = "published_in"
+# The session setting that names the warehouse of the temporary views.
+_TEMPORARY_OF = "dockpulse.views.warehouse"
+_NO_ROWS = "part=no-rows"
 
 
 def _percent(part: str, whole: str, guard: str) -> str:
@@ -87,22 +98,34 @@ def publish_views(spark: SparkSession, warehouse_root: str, database: str | None
     With a ``database`` the views are permanent, for every session that shares the catalog; otherwise temporary.
     """
     warehouse = Warehouse.create(spark, warehouse_root)
-    kind, prefix = ("VIEW", f"`{database}`.") if database else ("TEMPORARY VIEW", "")
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        if database not in _databases(warehouse):
+            Folder(spark, warehouse.url).create_text(f"{_DATABASES}/{database}", "")
+    else:
+        spark.conf.set(_TEMPORARY_OF, warehouse.url)
+    _define_tables(warehouse, database)
     current_status = LATEST if warehouse.has(LATEST) else HISTORY
-    definitions = {table.name: _committed_rows(warehouse, table) for table in {*STORED_SCHEMAS, current_status}}
     for name, text in KPI_VIEWS.items():
-        definitions[name] = text.format(db=prefix, current_status=current_status.name)
-    for name, text in definitions.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {text}")
+        _define(warehouse, database, name, text.format(db=_prefix(database), current_status=current_status.name))
+
+
+def narrow_views(warehouse: Warehouse) -> None:
+    """Spare the warehouse's views in this session and its catalog the versions before the present one."""
+    catalog = warehouse.spark.catalog
+    if warehouse.spark.conf.get(_TEMPORARY_OF, None) == warehouse.url:
+        _define_tables(warehouse, None)
+    for database in _databases(warehouse):
+        name = _prefix(database) + DATED_HISTORY
+        if catalog.tableExists(name) and catalog.getTable(name).description == _comment(warehouse):
+            _define_tables(warehouse, database)
 
 
 def control_totals(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Each published KPI view's row count and the sum of its main measure, for checking a deployment."""
 
     def total(view: str, measure: str) -> DataFrame:
-        return spark.table(f"`{database}`.{view}" if database else view).agg(
+        return spark.table(_prefix(database) + view).agg(
             F.lit(view).alias("view_name"),
             F.count("*").alias("row_count"),
             (F.coalesce(F.sum(tenths(F.expr(measure))), F.lit(0)) / 10).alias("control_total"),
@@ -111,31 +134,56 @@ def control_totals(spark: SparkSession, database: str | None = None) -> DataFram
     return reduce(DataFrame.unionByName, (total(view, measure) for view, measure in _CONTROL_MEASURES.items()))
 
 
-def _committed_rows(warehouse: Warehouse, table: Table) -> str:
+def _prefix(database: str | None) -> str:
+    return f"`{database}`." if database else ""
+
+
+def _comment(warehouse: Warehouse) -> str:
+    return f"From the warehouse at {quote(warehouse.url, safe='/:')}"
+
+
+def _databases(warehouse: Warehouse) -> list[str]:
+    return [path.partition("/")[2] for path in Folder(warehouse.spark, warehouse.url).glob(f"{_DATABASES}/*")]
+
+
+def _define(warehouse: Warehouse, database: str | None, name: str, text: str) -> None:
+    kind = "VIEW" if database else "TEMPORARY VIEW"
+    warehouse.spark.sql(f"CREATE OR REPLACE {kind} {_prefix(database)}{name} COMMENT '{_comment(warehouse)}' AS {text}")
+
+
+def _define_tables(warehouse: Warehouse, database: str | None) -> None:
+    for table in filter(warehouse.has, [*STORED_SCHEMAS, LATEST]):
+        _ensure_schema_file(warehouse, table)
+        _define(warehouse, database, table.name, _committed_rows(warehouse, table))
+    _define(warehouse, database, DATED_HISTORY, _committed_rows(warehouse, HISTORY, dated=True))
+
+
+def _committed_rows(warehouse: Warehouse, table: Table, dated: bool = False) -> str:
     """SQL for the rows of a table that the newest manifest lists.
 
     The manifest is resolved before the data is listed, so all files of any load that it names are found.
     """
-    _ensure_schema_file(warehouse, table)
     columns = ", ".join(COLUMNS[HISTORY.name if table == LATEST else table.name])
     folder = " || ".join(["part", *(f"'/{column}=' || {column}" for column in table.partition_by)])
+    base, parts = f"{warehouse.url}/{table.name}", ",".join([_NO_ROWS, *warehouse.present_and_later_parts(table)])
     text = f"""
         WITH manifest AS (
           SELECT get_json_object(max_by(value, _metadata.file_name), '$.tables.{table.name}') AS entry
-          FROM text.`{warehouse.url}/{COMMITS}`)
-        SELECT {columns} FROM parquet.`{warehouse.url}/{table.name}`
+          FROM text.`{warehouse.present_and_later_manifests()}`)
+        SELECT {columns}{", snapshot_date" if dated else ""}
+        FROM parquet.`{base}/{{{parts}}}` WITH (basePath = r"{base}")
         WHERE contains((SELECT entry FROM manifest), {folder})"""
     if adopted := warehouse.adopted_path(table):
         text += f"""
         UNION ALL
-        SELECT {columns} FROM parquet.`{adopted}`
+        SELECT {columns}{", date(snapshot_ts)" if dated else ""} FROM parquet.`{adopted}`
         WHERE (SELECT get_json_object(entry, '$.{ADOPTED}') IS NOT NULL FROM manifest)"""
     return text
 
 
 def _ensure_schema_file(warehouse: Warehouse, table: Table) -> None:
     """SQL takes a folder's schema from its files, so give the table an empty one that no manifest lists."""
-    folder = "/".join([table.name, "part=no-rows", *(f"{column}=1970-01-01" for column in table.partition_by)])
+    folder = "/".join([table.name, _NO_ROWS, *(f"{column}=1970-01-01" for column in table.partition_by)])
     if not Folder(warehouse.spark, warehouse.url).glob(f"{folder}/*.parquet"):
-        no_rows = warehouse.read(table, partitions=()).drop(*table.partition_by)
+        no_rows = warehouse.read(table, partitions=()).limit(0).drop(*table.partition_by)
         no_rows.write.mode("append").parquet(f"{warehouse.url}/{folder}")

@@ -61,7 +61,10 @@ def deliveries_from_files(files: DataFrame) -> DataFrame:
 
 
 def deliveries_from_zone(polls: DataFrame, rows: DataFrame) -> DataFrame:
-    """Gather the curated zone's ``rows`` for the accepted ``polls``. Rows without information take the defaults."""
+    """Gather the curated zone's ``rows`` for the accepted ``polls``. Rows without information take the defaults.
+
+    The job fails if a poll lacks some of its rows, since it would otherwise pass for a shorter or an empty file.
+    """
     defaults = {
         field.name: F.when(F.col("has_info"), F.col(field.name)).otherwise(field.default)
         for field in RECORD_FIELDS
@@ -75,7 +78,10 @@ def deliveries_from_zone(polls: DataFrame, rows: DataFrame) -> DataFrame:
     )
     accepted = polls.where(F.col("outcome") == ACCEPTED).join(gathered, list(POLL), "left")
     key = object_keys.object_key(object_keys.CURATED_DATASET)
-    return accepted.select(key.alias("object_key"), *POLL, F.coalesce("records", F.array()).alias("records"))
+    found = F.coalesce("records", F.array())
+    missing = F.raise_error(F.concat(F.lit("The curated zone lacks rows of "), key))
+    complete = F.when(F.size(found) == F.col("curated_rows"), found).otherwise(missing)
+    return accepted.select(key.alias("object_key"), *POLL, complete.alias("records"))
 
 
 def scan_files(files: DataFrame) -> DataFrame:

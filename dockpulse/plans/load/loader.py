@@ -6,15 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.functions import clock
+from dockpulse.functions import clock, object_keys
 from dockpulse.plans.ingest import zones
+from dockpulse.plans.kpis.views import narrow_views
 from dockpulse.plans.load import curated, steps
 from dockpulse.session import cached
+from dockpulse.sources.landed import files_among, spread
 from dockpulse.sources.store import Change, Store, partitions_of
 from dockpulse.sources.warehouse import (
     HISTORY,
     LATEST,
     LEDGER,
+    REFUSALS,
     STATIONS,
     VIOLATIONS,
     Warehouse,
@@ -36,8 +39,18 @@ def load_latest(files: DataFrame, warehouse_root: str, load_time: datetime | Non
 def load_pending(files: DataFrame, warehouse_root: str, load_time: datetime | None = None) -> Warehouse:
     """Load every curated file that is not in the ledger yet, so that a rerun or a restart loads none twice."""
     warehouse = Warehouse.create(files.sparkSession, warehouse_root)
-    pending = _not_in_ledger(files, curated.with_poll(files), warehouse)
-    return load(curated.deliveries_from_files(pending), warehouse, load_time)
+    pending = pending_files(files, warehouse)
+    return load(curated.deliveries_from_files(spread(pending)), warehouse, load_time, landed=pending)
+
+
+def pending_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The curated files that the warehouse has neither loaded nor refused. They are chosen by their keys alone."""
+    if not warehouse.has(VIOLATIONS):
+        return files
+    new = _not_in_ledger(curated.with_poll(files), warehouse)
+    if warehouse.has(REFUSALS):
+        new = new.join(warehouse.read(REFUSALS), ["object_key", "landed_at"], "left_anti")
+    return files_among(files, new)
 
 
 def load_zone(zone_store: Store, warehouse_root: str, load_time: datetime | None = None) -> Warehouse:
@@ -46,12 +59,23 @@ def load_zone(zone_store: Store, warehouse_root: str, load_time: datetime | None
     The warehouse remembers how far it has read the zone, so the work depends on what is new, not on what has piled up.
     """
     warehouse = Warehouse.create(zone_store.spark, warehouse_root)
+    deliveries, notes = pending_polls(zone_store, warehouse)
+    return load(deliveries, warehouse, load_time, **notes)
+
+
+def pending_polls(zone_store: Store, warehouse: Warehouse) -> tuple[DataFrame, dict]:
+    """The deliveries of the zone's polls that were neither loaded nor refused, and the notes to commit with them.
+
+    Compaction can make old polls look new without their rows, so what was refused before must not be judged again.
+    """
     read_until = warehouse.notes.get("zone_versions", {})
     since = read_until.get(zone_store.url, 0)
-    polls = zone_store.read(zones.POLLS, since=since)
+    key = object_keys.object_key(object_keys.CURATED_DATASET)
+    polls = _not_in_ledger(zone_store.read(zones.POLLS, since=since).withColumn("object_key", key), warehouse)
+    if warehouse.has(VIOLATIONS):
+        polls = polls.join(warehouse.read(VIOLATIONS), "object_key", "left_anti")
     deliveries = curated.deliveries_from_zone(polls, zone_store.read(zones.CURATED, since=since))
-    pending = _not_in_ledger(deliveries, polls, warehouse)
-    return load(pending, warehouse, load_time, zone_versions=read_until | {zone_store.url: zone_store.version})
+    return deliveries, {"zone_versions": read_until | {zone_store.url: zone_store.version}}
 
 
 def run_cycle(files: DataFrame, zones_root: str, warehouse_root: str, load_time: datetime | None = None) -> Warehouse:
@@ -59,16 +83,30 @@ def run_cycle(files: DataFrame, zones_root: str, warehouse_root: str, load_time:
     return load_zone(zones.ingest(files, zones_root), warehouse_root, load_time)
 
 
-def load(deliveries: DataFrame, warehouse: Warehouse, load_time: datetime | None = None, **notes) -> Warehouse:
-    """Load the loadable deliveries, and list the faults of the others in the ``load_violations`` table."""
+def load(
+    deliveries: DataFrame,
+    warehouse: Warehouse,
+    load_time: datetime | None = None,
+    landed: DataFrame | None = None,
+    **notes,
+) -> Warehouse:
+    """Load the loadable deliveries, and list the faults of the others in the ``load_violations`` table.
+
+    Of the ``landed`` files that the deliveries come from, the refused ones are remembered.
+    """
     load_time = load_time or clock.utc_now()
     with cached(curated.check(deliveries)) as checked:
-        violations = curated.violations(checked)
+        violations, reports = curated.violations(checked), []
+        if landed is not None:
+            refused = landed.select("object_key", "landed_at").join(violations, "object_key", "left_semi")
+            reports.append(REFUSALS.append(refused))
         if warehouse.has(VIOLATIONS):
             violations = violations.join(warehouse.read(VIOLATIONS), ["object_key", "pos", "rule"], "left_anti")
+        reports.append(VIOLATIONS.append(violations))
 
         loadable = curated.loadable(checked)
-        files, records = loadable.agg(F.count("*"), F.sum("size")).first()
+        totals = F.count("*"), F.sum("size"), F.size(F.collect_set(clock.date_of("poll_ts")))
+        files, records, dates = loadable.agg(*totals).first()
         if files:
             last_run_id, last_id = warehouse.notes["last_run_id"], warehouse.notes["last_id"]
             notes |= {"last_run_id": last_run_id + files, "last_id": last_id + records}
@@ -76,28 +114,29 @@ def load(deliveries: DataFrame, warehouse: Warehouse, load_time: datetime | None
                 cached(steps.number_runs(loadable, last_run_id, last_id)) as runs,
                 cached(steps.station_changes(loadable)) as station_changes,
             ):
-                changes = _table_changes(warehouse, loadable, runs, station_changes, load_time)
-                warehouse.commit(*changes, VIOLATIONS.append(violations), **notes)
-        elif not violations.isEmpty():
-            warehouse.commit(VIOLATIONS.append(violations), **notes)
+                snapshots = steps.new_snapshots(loadable, runs, load_time)
+                changes = _table_changes(warehouse, snapshots, runs, station_changes, load_time)
+                warehouse.commit(HISTORY.append(in_history_layout(snapshots, dates)), *changes, *reports, **notes)
+            narrow_views(warehouse)
+        elif not all(report.rows.isEmpty() for report in reports):
+            warehouse.commit(*reports, **notes)
     return warehouse
 
 
 def _table_changes(
-    warehouse: Warehouse, deliveries: DataFrame, runs: DataFrame, station_changes: DataFrame, load_time: datetime
+    warehouse: Warehouse, snapshots: DataFrame, runs: DataFrame, station_changes: DataFrame, load_time: datetime
 ) -> Iterator[Change]:
     stored = warehouse.read(STATIONS)
-    snapshots = steps.new_snapshots(deliveries, runs, load_time)
     yield STATIONS.replace(steps.upsert_stations(stored, station_changes, load_time))
-    yield HISTORY.append(in_history_layout(snapshots))
     yield LEDGER.append(steps.ledger_rows(runs, station_changes, stored, load_time))
     if warehouse.has(LATEST):
         yield LATEST.replace(newest_per_station(snapshots.unionByName(warehouse.read(LATEST))))
 
 
-def _not_in_ledger(rows: DataFrame, polls: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The rows whose ``object_key`` has not been loaded. Only the ledger of the dates of ``polls`` is read."""
+def _not_in_ledger(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows whose ``object_key`` has not been loaded. Only the ledger of the dates of their polls is read."""
     if not warehouse.partitions(LEDGER):
-        return rows
+        return polls
     dates = partitions_of(polls.withColumn("poll_date", clock.date_of("poll_ts")), "poll_date")
-    return rows.join(warehouse.read(LEDGER, dates), "object_key", "left_anti")
+    # The first version only creates the tables, and runs that it adopted name no file.
+    return polls.join(warehouse.read(LEDGER, dates, since=1), "object_key", "left_anti")

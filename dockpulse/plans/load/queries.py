@@ -32,7 +32,7 @@ def load_latest_curated(spark: SparkSession, data_dir: str, load_time: datetime
 def load_pending_curated(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Load every curated file once, and return the new ledger rows."""
     before = trial_warehouse(spark, data_dir)
-    after = loader.load_pending(_files(spark, data_dir), before.url, load_time)
+    after = loader.load_pending(Tables(spark, data_dir).read("curated_files"), before.url, load_time)
     added = after.read(LEDGER).where(F.col("run_id") > before.notes["last_run_id"])
     counters = ("records_received", "records_inserted", "stations_inserted", "stations_updated")
     return added.select("object_key", "run_id", "source", "status", "started_at", "finished_at", *counters)
@@ -73,7 +73,7 @@ def station_upsert(spark: SparkSession, data_dir: str, load_time: datetime = LOA
 def status_append(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Load all loadable files, and return the snapshots that this appends to the history."""
     before = trial_warehouse(spark, data_dir)
-    after = loader.load_pending(_files(spark, data_dir), before.url, load_time)
+    after = loader.load_pending(Tables(spark, data_dir).read("curated_files"), before.url, load_time)
     return after.station_status.where(F.col("id") > before.notes["last_id"])
 
 
@@ -83,9 +83,5 @@ def capacity_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.capacity_change_impact(deliveries, *status_and_stations(spark, data_dir))
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Tables(spark, data_dir).read("curated_files"))
-
-
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated.check(curated.deliveries_from_files(_files(spark, data_dir)))
+    return curated.check(curated.deliveries_from_files(spread(Tables(spark, data_dir).read("curated_files"))))

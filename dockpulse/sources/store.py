@@ -28,6 +28,8 @@ from dockpulse.sources.filesystem import Folder
 
 COMMITS = "commits"
 ADOPTED = "adopted"
+# Up to this many dates, a file per task and date is cheaper than a shuffle.
+FEW_DATES = 3
 
 # By default, JSON is written without null fields and with times cut to milliseconds.
 _WRITE_OPTIONS = {
@@ -114,29 +116,40 @@ class Store:
         """The outside files that are still part of the table, if any; see ``Table.adopt``."""
         return self._manifest["tables"][table.name].get(ADOPTED)
 
+    def present_and_later_manifests(self) -> str:
+        """A glob pattern for this version's manifest and all later ones."""
+        return f"{self.url}/{COMMITS}/{_versions_after(self.version - 1)}.json"
+
+    def present_and_later_parts(self, table: Table) -> list[str]:
+        """Glob patterns, under a table's folder, for the folders that this version uses and all that later ones add."""
+        return [*self._manifest["tables"][table.name]["folders"], f"part=v{_versions_after(self.version)}-*"]
+
     def read(self, table: Table | str, partitions: Collection | None = None, since: int = 0) -> DataFrame:
         """The rows of a table, or only those in some ``partitions`` or in files written after version ``since``.
 
-        Other folders are not even listed. Compaction writes old rows anew, so ``since`` may return more than is new.
+        Other folders are not even listed. Either choice may return more than was asked for: compaction writes old rows
+        anew, and adopted files have no partitions, so all their rows come along unless ``since`` rules them out.
         """
         name = table if isinstance(table, str) else table.name
         if name not in self._manifest["tables"]:
             raise FileNotFoundError(f"No table {name} has been committed under {self.url}")
+        rows, adopted = self._written_rows(name, partitions, since), self._manifest["tables"][name].get(ADOPTED)
+        if adopted and not since:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(adopted).select(rows.columns))
+        return rows
+
+    def _written_rows(self, name: str, partitions: Collection | None, since: int = 0) -> DataFrame:
         entry = self._manifest["tables"][name]
         schema = StructType.fromJson(entry["schema"])
         wanted = None if partitions is None else set(map(str, partitions))
         folders = [folder for folder in entry["folders"] if wanted is None or _partition_of(folder) in wanted]
         folders = [folder for folder in folders if folder >= _part_prefix(since + 1)]
 
-        if folders:
-            base = f"{self.url}/{name}"
-            reader = self.spark.read.option("basePath", base)
-            rows = reader.load([f"{base}/{folder}" for folder in folders], entry["format"], schema).select(schema.names)
-        else:
-            rows = no_rows(self.spark, schema)
-        if ADOPTED in entry and wanted is None and not since:
-            rows = rows.unionByName(self.spark.read.schema(schema).parquet(entry[ADOPTED]).select(schema.names))
-        return rows
+        if not folders:
+            return no_rows(self.spark, schema)
+        base = f"{self.url}/{name}"
+        reader = self.spark.read.option("basePath", base)
+        return reader.load([f"{base}/{folder}" for folder in folders], entry["format"], schema).select(schema.names)
 
     def commit(self, *changes: Change, **notes: Any) -> None:
         """Write the changes side by side, then publish all of them, and the notes, in one step."""
@@ -153,7 +166,7 @@ class Store:
         """
         if not self.has(table):
             return table.replace(update)
-        stored = self.read(table, partitions_of(update, table.partition_by[-1]))
+        stored = self._written_rows(table.name, partitions_of(update, table.partition_by[-1]))
         return table.replace_partitions(combine(stored.unionByName(update)))
 
     def compact(self) -> None:
@@ -168,7 +181,7 @@ class Store:
             layouts = Counter(folder.partition("/")[2] for folder in folders)
             scattered = {_partition_of(layout) for layout, count in layouts.items() if count > 1}
             if scattered:
-                rows = self.read(table, scattered).hint("rebalance", *table.partition_by)
+                rows = self._written_rows(name, scattered).hint("rebalance", *table.partition_by)
                 changes.append(table.replace_partitions(rows))
         if changes:
             self.commit(*changes)
@@ -223,6 +236,11 @@ def partitions_of(rows: DataFrame, column: str) -> list:
     return [value for (value,) in rows.select(column).dropna().distinct().collect()]
 
 
+def gathered_by_date(rows: DataFrame, column: str, dates: int) -> DataFrame:
+    """Rows of so many ``dates``, ready to be written by date. A backfill would else leave a file per task and date."""
+    return rows.hint("rebalance", column) if dates > FEW_DATES else rows
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
@@ -242,5 +260,12 @@ def _part_prefix(version: int) -> str:
     return f"part=v{version:010}"
 
 
+def _versions_after(version: int) -> str:
+    """A glob pattern for the greater version numbers: those that share some leading digits and then have a greater."""
+    digits = f"{version:010}"
+    greater = (f"{digits[:at]}[{int(digit) + 1}-9]{'?' * (9 - at)}" for at, digit in enumerate(digits) if digit < "9")
+    return f"{{{','.join(greater)}}}"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

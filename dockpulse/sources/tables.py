@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockpulse.sources.filesystem import Folder
 from dockpulse.sources.landed import read_landed, stream_landed
 from dockpulse.sources.parquet import read_parquet, stream_parquet
-from dockpulse.sources.warehouse import LATEST, Warehouse
+from dockpulse.sources.warehouse import HISTORY, LATEST, Warehouse
 
 _LANDED = ("feed_files", "curated_files")
 
@@ -49,6 +49,16 @@ class Tables:
         """One row per loaded snapshot."""
         return self.read("station_status")
 
+    @property
+    def dated_status(self) -> DataFrame:
+        """The same with the ``snapshot_date`` by which a warehouse lays them out, so that a filter can skip dates."""
+        return self._warehouse.read(HISTORY) if self._warehouse.has(HISTORY) else self.station_status
+
+    @property
+    def latest_status(self) -> DataFrame | None:
+        """Each station's newest snapshot, if the folder is a warehouse that keeps them."""
+        return self._warehouse.read(LATEST) if self._warehouse.has(LATEST) else None
+
     @property
     def current_status(self) -> DataFrame:
         """Snapshots among which is each station's newest: just those if the warehouse keeps them, else all."""

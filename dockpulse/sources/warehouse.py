@@ -7,12 +7,14 @@ from dockpulse.functions import clock
 from dockpulse.operators.snapshots import latest_snapshots
 from dockpulse.schemas import COLUMNS, ddl
 from dockpulse.sources.filesystem import Folder
-from dockpulse.sources.store import Store, Table, save
+from dockpulse.sources.store import Store, Table, gathered_by_date, save
 
 STATIONS = Table("stations")
 HISTORY = Table("station_status", ("snapshot_date",))
 LEDGER = Table("ingestion_runs", ("poll_date",))
 VIOLATIONS = Table("load_violations")
+# The landed files that were refused. They are not read again unless they land anew.
+REFUSALS = Table("refused_loads")
 # Each station's newest snapshot, kept by the loader so that questions about now do not scan the history.
 LATEST = Table("latest_status")
 
@@ -88,14 +90,16 @@ def newest_per_station(snapshots: DataFrame) -> DataFrame:
     return latest_snapshots(snapshots, *(name for name in COLUMNS[HISTORY.name] if name != "station_id"))
 
 
-def in_history_layout(snapshots: DataFrame) -> DataFrame:
+def in_history_layout(snapshots: DataFrame, dates: int = 1) -> DataFrame:
     """Snapshots ready to be appended. Sorted files let a reader skip to one station, as an index would."""
-    return _dated(snapshots).sortWithinPartitions("snapshot_date", "station_id", "snapshot_ts")
+    gathered = gathered_by_date(_dated(snapshots), "snapshot_date", dates)
+    return gathered.sortWithinPartitions("snapshot_date", "station_id", "snapshot_ts")
 
 
 def save_by_snapshot_date(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Write snapshots as a table that is laid out by date like the history, and return them as read back."""
-    return save(_dated(rows), root, Table(name, HISTORY.partition_by)).drop("snapshot_date")
+    gathered = _dated(rows).hint("rebalance", "snapshot_date")
+    return save(gathered, root, Table(name, HISTORY.partition_by)).drop("snapshot_date")
 
 
 def _dated(snapshots: DataFrame) -> DataFrame:
