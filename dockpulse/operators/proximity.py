@@ -10,12 +10,12 @@ Points are rows of ``kind``, ``id`` and ``place``. Only points of the same kind
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions import geo
 from dockpulse.operators.components import connected_components
-from dockpulse.operators.skew import across_cores
+from dockpulse.operators.skew import across_cores, salted_join
 from dockpulse.session import materialize
 
 CROWDED_CELL = 64
@@ -33,7 +33,7 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int, radius_m: int) -> Da
     targets = targets.select("kind", "id", "place", at_place.alias("nth")).where(F.col("nth") <= k)
     side = 2.0 * (radius_m + 1)
     sought = across_cores(seekers.select("kind", "place").distinct(), "kind", "place")
-    candidates = _with_cells_in_reach(sought, radius_m, side)
+    candidates = with_cells_in_reach(sought, radius_m, side)
 
     closest_first = Window.partitionBy("kind", "place").orderBy("distance_m", "neighbour_id")
     up_to_row = closest_first.rowsBetween(Window.unboundedPreceding, 0)
@@ -71,7 +71,7 @@ def chained_groups(points: DataFrame, radius_m: int) -> DataFrame:
     edges = links.join(nodes, ["kind", "cell"]).join(other_nodes, ["kind", "other_cell"])
     labels = nodes.join(connected_components(edges, locality="cell"), "node", "left")
     labels = labels.select("kind", "cell", F.coalesce("component", "node").alias("group"))
-    return placed.join(labels, ["kind", "cell"]).drop("cell")
+    return salted_join(placed, labels, ["kind", "cell"], spread_by="id").drop("cell")
 
 
 def _linked_cells(sites: DataFrame, radius_m: int, side: float) -> DataFrame:
@@ -80,7 +80,7 @@ def _linked_cells(sites: DataFrame, radius_m: int, side: float) -> DataFrame:
     In crowded cells, a pair of subcells proves the link if their stand-ins are in reach, and is dropped if no two of
     their sites can be. Only what is left undecided is refined further, and in the end compared site by site.
     """
-    reached = _with_cells_in_reach(sites.withColumn("other_cell", geo.cell("place", side)), radius_m, side)
+    reached = with_cells_in_reach(sites.withColumn("other_cell", geo.cell("place", side)), radius_m, side)
     pairs = reached.where(F.col("cell") < F.col("other_cell")).select("kind", "cell", "other_cell").distinct()
     undecided = across_cores(pairs.withColumn("link", F.struct(*pairs.columns)), "link")
 
@@ -116,7 +116,7 @@ def _refinements(points: DataFrame, side: float) -> Iterator[tuple[float, DataFr
         yield side, subcells.agg(F.min(F.struct("id", "place")).alias("point"))
 
 
-def _with_cells_in_reach(rows: DataFrame, radius_m: int, side: float) -> DataFrame:
+def with_cells_in_reach(rows: DataFrame, radius_m: int | Column, side: float) -> DataFrame:
     """Repeat each row for every ``cell`` that can hold something within the radius of its place."""
     reach = radius_m + 1
     for axis in geo.AXES:

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from dockpulse.functions import ColumnOrName, as_column, clock
 from dockpulse.operators.skew import draw_busy_keys
+from dockpulse.session import materialize
 
 SLICE = "_slice"
 
@@ -77,6 +78,7 @@ class _Cuts:
     is_busy: Column
     slice_of_row: Column
     slices_of_key: Column
+    any_busy: bool = True
 
 
 @dataclass(frozen=True)
@@ -90,31 +92,39 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: _Cuts
+    is_cut: Column
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Slice ``rows``. They are read more than once, so pass a scan, or something cached or materialized."""
-        series = cls(rows, tuple(keys), tuple(order), _draw_fences(rows, keys, order))
-        return series._holding(rows)
+        cuts = _draw_fences(rows, keys, order)
+        return cls(rows, tuple(keys), tuple(order), cuts, is_cut=cuts.is_busy)._holding(rows)
 
     @classmethod
-    def of_last_copies(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: str) -> "Series":
-        """Slice ``rows``, keeping only the greatest ``version`` of those that are equal in keys and order.
-
-        Busy keys lose their copies before the shuffle, as one heap of copies could swamp a slice. The others lose
-        them after it, so they cross the network once.
+    def of_last_copies(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: str, size: int | None = None
+    ) -> "Series":
+        """Slice about ``size`` rows, keeping only the greatest ``version`` of those that are equal in keys and order.
+
+        Busy keys lose their copies before the shuffle, as one heap of copies could swamp a slice, and are set aside
+        for all steps that need them alone. The others lose their copies after it, so they cross the network once. In
+        all, ``rows`` are read three times: for the draw, for the busy keys and for the rest.
         """
-        cuts = _draw_fences(rows, keys, order)
-        values = [name for name in rows.columns if name not in (*keys, *order, version)]
-        last_copy = [F.max(version).alias(version), *(F.max_by(name, version).alias(name) for name in values)]
-        busy = rows.where(cuts.is_busy).groupBy(*keys, *order).agg(*last_copy).withColumn(SLICE, cuts.slice_of_row)
-        sliced = rows.where(~cuts.is_busy).withColumn(SLICE, F.lit(0)).unionByName(busy).repartition(*keys, SLICE)
+        cuts = _draw_fences(rows, keys, order, size)
+        sliced = rows.where(~cuts.is_busy).withColumn(SLICE, F.lit(0))
+        if cuts.any_busy:
+            values = [name for name in rows.columns if name not in (*keys, *order, version)]
+            last_copy = [F.max(version).alias(version), *(F.max_by(name, version).alias(name) for name in values)]
+            busy = rows.where(cuts.is_busy).groupBy(*keys, *order).agg(*last_copy).withColumn(SLICE, cuts.slice_of_row)
+            sliced = sliced.unionByName(materialize(busy))
+        sliced = sliced.repartition(*keys, SLICE)
 
         # This sort also serves the windows that follow.
         window = Window.partitionBy(*keys, SLICE).orderBy(*order, version)
         is_superseded = reduce(and_, (F.lead(name).over(window).eqNullSafe(F.col(name)) for name in order))
         sliced = sliced.withColumn("_superseded", is_superseded).where("NOT _superseded").drop("_superseded", version)
-        return cls(sliced, tuple(keys), tuple(order), cuts)
+        # This test is constantly false on the union's first side, so a plan that wants busy keys alone leaves that out.
+        return cls(sliced, tuple(keys), tuple(order), cuts, is_cut=F.col(SLICE) > 0)
 
     @property
     def rows(self) -> DataFrame:
@@ -141,7 +151,7 @@ class Series:
         """Add a column for each of ``previous``, ``upcoming``, ``total_before`` or ``greatest_before``."""
         order = F.struct(*self.order)
         summaries = (
-            self.sliced.where(self.cuts.is_busy)
+            self.sliced.where(self.is_cut)
             .groupBy(*self.keys, SLICE)
             .agg(*(lookup.summarise(lookup.value, order).alias(name) for name, lookup in lookups.items()))
         )
@@ -159,7 +169,7 @@ class Series:
         """Add sums over all rows of the key that are equal in ``per``, which must have few values and no nulls."""
         group = [*self.keys, *per]
         whole = {name: f"_whole_{name}" for name in values}
-        of_busy_keys = self.sliced.where(self.cuts.is_busy).groupBy(*group)
+        of_busy_keys = self.sliced.where(self.is_cut).groupBy(*group)
         of_busy_keys = of_busy_keys.agg(*(F.sum(value).alias(whole[name]) for name, value in values.items()))
         inside = {name: F.sum(value).over(Window.partitionBy(*group, SLICE)) for name, value in values.items()}
         # At most MAX_DRAWS / BUSY_KEY_DRAWS keys are busy.
@@ -180,10 +190,10 @@ class Series:
             return F.coalesce(F.sum(value).over(by_micros.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
         in_span = {name: total_until(value, 0) - total_until(value, -span - 1) for name, value in values.items()}
-        ordinary = self.where(~self.cuts.is_busy).with_columns(_micros=clock.micros(time)).with_columns(**in_span)
+        ordinary = self.where(~self.is_cut).with_columns(_micros=clock.micros(time)).with_columns(**in_span)
 
         sign = F.col("_sign")
-        events = self.rows.where(self.cuts.is_busy).withColumn("_sign", F.explode(F.array(F.lit(1), F.lit(-1))))
+        events = self.where(self.is_cut).rows.withColumn("_sign", F.explode(F.array(F.lit(1), F.lit(-1))))
         events = events.withColumn(time, F.when(sign > 0, F.col(time)).otherwise(clock.shifted(time, span + 1)))
         busy = (
             replace(self, order=(time, "_sign"))
@@ -253,29 +263,29 @@ class Series:
         return replace(self, sliced=numbered.repartition(*self.keys, SLICE))
 
 
-def _draw_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
+def _draw_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> _Cuts:
     """Cut each busy key at its drawn rows, the *fences*.
 
     The fences go into the plan as constants, so every branch of it, and every retried task, cuts at the same rows.
     """
-    is_busy, drawn = draw_busy_keys(rows, keys, *order)
+    is_busy, drawn = draw_busy_keys(rows, keys, *order, size=size)
     fences = sorted({fence for _, fence in drawn})
     if not fences:
-        return _Cuts(F.lit(False), F.lit(0), F.array(F.lit(0)))
+        return _Cuts(F.lit(False), F.lit(0), F.array(F.lit(0)), any_busy=False)
     fence_type = ArrayType(rows.select(*keys, *order).schema)
     sorted_fences = F.sort_array(F.from_json(F.lit(f"[{','.join(fences)}]"), fence_type))
 
-    def count_fences(target: Column, precedes: Callable[[Column, Column], Column]) -> Column:
-        return _binary_search(sorted_fences, len(fences), target, precedes)
+    def slice_after_fences(target: Column, precedes: Callable[[Column, Column], Column]) -> Column:
+        return 1 + _binary_search(sorted_fences, len(fences), target, precedes)
 
     def key_of(fence: Column) -> Column:
         return F.struct(*(fence[name].alias(name) for name in keys))
 
-    first_slice = count_fences(F.struct(*keys), lambda fence, key: key_of(fence) < key)
-    last_slice = count_fences(F.struct(*keys), lambda fence, key: key_of(fence) <= key)
+    first_slice = slice_after_fences(F.struct(*keys), lambda fence, key: key_of(fence) < key)
+    last_slice = slice_after_fences(F.struct(*keys), lambda fence, key: key_of(fence) <= key)
     return _Cuts(
         is_busy,
-        slice_of_row=count_fences(F.struct(*keys, *order), lambda fence, row: fence <= row),
+        slice_of_row=slice_after_fences(F.struct(*keys, *order), lambda fence, row: fence <= row),
         slices_of_key=F.when(is_busy, F.sequence(first_slice, last_slice)).otherwise(F.array(F.lit(0))),
     )
 

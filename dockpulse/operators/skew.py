@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 DRAWS_PER_PARTITION = 32
 # Drawn rows end up in plans as constants, which every task has to unpack.
@@ -18,14 +19,18 @@ MIN_ROWS_PER_DRAW = 500
 BUSY_KEY_DRAWS = 8
 
 
-def draw_busy_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> tuple[Column, list[tuple]]:
+def draw_busy_keys(
+    rows: DataFrame, keys: Sequence[str], *columns: str, size: int | None = None
+) -> tuple[Column, list[tuple]]:
     """Return a test for whether a row's key is busy, and the drawn rows of those keys as pairs of key and JSON.
 
-    About ``MAX_DRAWS`` rows are drawn at most, whatever the size of the data. Several keys are stood for by their hash.
+    About ``MAX_DRAWS`` rows are drawn at most, whatever the size of the data. Any key but a single integer is stood
+    for by its hash. A rough ``size`` spares the pass that counts the rows.
     """
-    key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(F.lit(0), *keys)
+    is_plain = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    key = F.col(keys[0]) if is_plain else F.xxhash64(F.lit(0), *keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = rows.count()
+    size = rows.count() if size is None else size
     draws = min(partitions * DRAWS_PER_PARTITION, MAX_DRAWS, size / MIN_ROWS_PER_DRAW)
     if draws < BUSY_KEY_DRAWS:
         return F.lit(False), []
@@ -35,17 +40,20 @@ def draw_busy_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> tuple
     return key.isin(sorted(busy)), [(value, row) for value, row in drawn if value in busy]
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """An inner or left join of ``rows`` to a table with few rows per key, dealing each busy key out over many tasks.
 
     Only the rows of busy keys are copied in ``per_key``. The salt is a hash of ``spread_by``, so a retried task deals
     its rows out as before.
     """
-    is_busy, drawn = draw_busy_keys(rows, [key])
+    keys = [key] if isinstance(key, str) else list(key)
+    is_busy, drawn = draw_busy_keys(rows, keys)
     salts = F.when(is_busy, max(Counter(value for value, _ in drawn).values(), default=1)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def across_cores(rows: DataFrame, *columns: str) -> DataFrame:

@@ -5,6 +5,8 @@ any other. What is left per station is bounded by the calendar or by its distinc
 window or to join on ``station_id``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,14 @@ def latest_snapshots(status: DataFrame, *columns: str, per: tuple[ColumnOrName,
     return latest.select(*latest.columns[:-2], *(f"{'core' if name in core else 'rest'}.{name}" for name in columns))
 
 
+def taken_between(status: DataFrame, after: datetime, until: datetime) -> DataFrame:
+    """The snapshots later than ``after`` and up to ``until``. Those with a ``snapshot_date`` are filtered on it too."""
+    time, day = F.col("snapshot_ts"), F.col("snapshot_date")
+    if "snapshot_date" in status.columns:
+        status = status.where(day.isNull() | day.between(after.date().isoformat(), until.date().isoformat()))
+    return status.where((time > clock.literal(after)) & (time <= clock.literal(until))).drop("snapshot_date")
+
+
 def bike_histogram(status: DataFrame, *per: ColumnOrName) -> DataFrame:
     """How many ``snapshots`` of each station, and group of ``per``, show each number of bikes."""
     return status.groupBy("station_id", *per, BIKES).agg(F.count("*").alias("snapshots"))
@@ -47,7 +57,8 @@ def readings(status: DataFrame, *columns: str) -> Series:
     loading a poll twice changes nothing that is computed from readings.
     """
     believable = status.where(F.col(BIKES) >= 0).select("station_id", "snapshot_ts", "id", BIKES, *columns)
-    return Series.of_last_copies(believable, ["station_id"], ["snapshot_ts"], version="id")
+    # Without the filter, Parquet footers give the count and no column is read.
+    return Series.of_last_copies(believable, ["station_id"], ["snapshot_ts"], version="id", size=status.count())
 
 
 def station_readings(status: DataFrame, stations: DataFrame, *columns: str) -> Series:

@@ -1,39 +1,43 @@
-"""Find which of many terms occur in which of many texts, without comparing each term with each text."""
+"""Find which of many texts contain which of many terms, without comparing each term with each text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.operators.skew import across_cores
+from dockpulse.operators.skew import across_cores, salted_join
 
 ANCHOR_LENGTH = 4
 
 
-def find_terms(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``texts``, keyed by ``id``, with each ``term`` that their ``text`` contains, once per occurrence.
+def best_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each ``term`` that some ``text`` contains, the least ``rank`` of those texts. Empty terms match nothing.
 
-    A term's first few characters are its anchor. Every position of every text is looked up among the anchors; where
-    one fits, the pieces that start there and are as long as a term with that anchor are looked up among the terms.
-    Both lookups are equi-joins, and the work for a text does not grow with the number of terms. Empty terms match
-    nothing.
+    Short terms are looked up among all pieces of their length. A longer term's first few characters are its anchor:
+    each text's distinct anchors are looked up first, and only where one fits are pieces of those terms' lengths cut.
+    The work for a text does not grow with the number of terms. Pieces are reduced to their best text before they are
+    shuffled and the join on anchors is salted, so a piece that most texts have does not gather them in one task.
     """
     terms = terms.select("term").where(F.col("term") != "").distinct()
-    anchors = terms.groupBy(F.substring("term", 1, ANCHOR_LENGTH).alias("anchor")).agg(
-        F.collect_set(F.length("term")).alias("lengths")
-    )
+    texts = across_cores(texts.where(F.col("text") != "").groupBy("text").agg(F.min("rank").alias("rank")), "rank")
+    long_terms = terms.where(F.length("term") > ANCHOR_LENGTH)
+    anchors = long_terms.groupBy(F.substring("term", 1, ANCHOR_LENGTH).alias("anchor"))
+    anchors = anchors.agg(F.collect_set(F.length("term")).alias("lengths"))
 
-    room = F.length("text") - F.col("start") + 1
-    # The texts stay behind, or a long one would be copied for each of its positions.
-    positions = (
-        across_cores(texts.where(F.col("text") != ""), "id")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(room, F.lit(ANCHOR_LENGTH)))))
-        .select("id", "start", F.substr("text", "start", "length").alias("anchor"))
-    )
+    # The texts stay behind, or a long one would be copied for each of its anchors.
+    offered = texts.select("rank", F.explode(_pieces(F.lit(ANCHOR_LENGTH))).alias("anchor"))
+    fitting = salted_join(offered, anchors, "anchor", spread_by="rank").withColumn("size", F.explode("lengths"))
+    sizes = fitting.groupBy("rank").agg(F.collect_set("size").alias("sizes"))
+
+    short_sizes = F.sequence(F.lit(1), F.lit(ANCHOR_LENGTH))
     pieces = (
-        positions.join(anchors, "anchor")
-        .join(texts, "id")
-        .withColumn("length", F.explode("lengths"))
-        .where(F.col("length") <= room)
-        .select(*texts.columns, F.substr("text", "start", "length").alias("term"))
+        texts.join(sizes, "rank", "left")
+        .withColumn("size", F.explode(F.concat(short_sizes, F.coalesce("sizes", F.array()))))
+        .select("rank", F.explode(_pieces(F.col("size"))).alias("term"))
     )
-    return pieces.join(terms, "term", "left_semi")
+    return pieces.groupBy("term").agg(F.min("rank").alias("rank")).join(terms, "term", "left_semi")
+
+
+def _pieces(size: Column) -> Column:
+    """The distinct substrings of ``text`` of one size."""
+    last_start = F.length("text") - size + 1
+    starts = F.when(last_start > 0, F.sequence(F.lit(1), last_start))
+    return F.array_distinct(F.transform(starts, lambda start: F.substr("text", start, size)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
 from dockpulse.functions.text import ASCII_SPACE, figure, percent_figure, strip
-from dockpulse.operators.substrings import find_terms
+from dockpulse.operators.skew import salted_join
+from dockpulse.operators.substrings import best_matches
 from dockpulse.plans.alerts.tick import ranked_critical
 from dockpulse.plans.kpis.current import global_summary
 from dockpulse.plans.kpis.report import summary_text
@@ -38,7 +39,7 @@ def replies(asked: DataFrame, occupancy: DataFrame) -> DataFrame:
     answered = (
         asked.where(F.col("command") != STATION)
         .join(fixed_answers, "command", "left")
-        .unionByName(searches.join(_search_answers(searches, occupancy), "term", "left"))
+        .unionByName(salted_join(searches, _search_answers(searches, occupancy), "term", "update_id", how="left"))
     )
     nothing_found = F.when(F.col("command") == TOP, "Aucune station critique.").otherwise("Aucune station trouvée.")
     return answered.select(
@@ -63,7 +64,7 @@ def answer_messages(messages: DataFrame, occupancy: DataFrame, outbox_root: str)
     asked = commands(messages)
     if outbox.has(REPLIES):
         asked = asked.join(outbox.read(REPLIES, partitions_of(asked, "sent_date")), "update_id", "left_anti")
-    with cached(occupancy):
+    with cached(occupancy), cached(asked):
         outbox.commit(REPLIES.append(replies(asked, occupancy)))
     return outbox
 
@@ -91,11 +92,9 @@ def _top_answer(occupancy: DataFrame) -> DataFrame:
 
 def _search_answers(searches: DataFrame, occupancy: DataFrame) -> DataFrame:
     """For each term, the station with the shortest name that contains it, which is the closest fit."""
-    names = occupancy.groupBy(F.lower("name").alias("text"), F.length("name").alias("name_length")).agg(
-        F.min("station_id").alias("id")
-    )
-    closest = F.min_by("id", F.struct("name_length", "id")).alias("station_id")
-    best = find_terms(searches, names).groupBy("term").agg(closest)
+    rank = F.struct(F.length("name").alias("name_length"), "station_id").alias("rank")
+    names = occupancy.select(F.lower("name").alias("text"), rank)
+    best = best_matches(searches, names).select("term", "rank.station_id")
     return best.join(occupancy, "station_id").select("term", F.lit(1).alias("line"), *_station_line())
 
 

@@ -7,6 +7,7 @@ from dockpulse.functions import geo
 from dockpulse.functions.occupancy import NEARLY_EMPTY, NEARLY_FULL, surplus
 from dockpulse.operators.matching import match_nearest_first
 from dockpulse.operators.proximity import chained_groups, nearest
+from dockpulse.operators.skew import salted_join
 from dockpulse.plans.kpis.current import critical_stations
 from dockpulse.session import materialize
 
@@ -29,7 +30,7 @@ def nearest_relief(occupancy: DataFrame, helpers: int = 3, radius_m: int = 1000)
     seekers = critical_stations(points).select("id", "place", F.col("alert_type").alias("kind"))
     found = nearest(seekers, points.withColumn("kind", can_relieve).dropna(subset="kind"), helpers, radius_m)
     described = found.join(points.select(F.col("id").alias("neighbour_id"), pct), "neighbour_id")
-    return seekers.join(described, ["kind", "place"], "left").select(
+    return salted_join(seekers, described, ["kind", "place"], spread_by="id", how="left").select(
         F.col("id").alias("station_id"),
         F.coalesce("rank", F.lit(0)).alias("helper_rank"),
         F.col("kind").alias("alert_type"),
@@ -41,9 +42,10 @@ def nearest_relief(occupancy: DataFrame, helpers: int = 3, radius_m: int = 1000)
 
 def critical_clusters(occupancy: DataFrame, radius_m: int = 500) -> DataFrame:
     """Zones of stations that are critical in the same way and chained by short walks, named by their least id."""
-    grouped = chained_groups(as_points(critical_stations(occupancy), F.col("alert_type").alias("kind")), radius_m)
+    points = as_points(critical_stations(occupancy), F.col("alert_type").alias("kind"))
+    grouped = materialize(chained_groups(points, radius_m))
     clusters = grouped.groupBy("group").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_stations"))
-    return grouped.join(clusters, "group").select(
+    return salted_join(grouped, clusters, "group", spread_by="id").select(
         F.col("id").alias("station_id"), F.col("kind").alias("alert_type"), "cluster_id", "cluster_stations"
     )
 

@@ -7,7 +7,7 @@ import pytest
 from dockpulse.functions import geo
 from dockpulse.operators import matching, proximity
 from dockpulse.operators.components import connected_components
-from dockpulse.operators.substrings import find_terms
+from dockpulse.operators.substrings import best_matches
 from dockpulse.session import materialize
 from tests.plain_python import components, greedy_pairs, metres
 from tests.support import settings
@@ -63,7 +63,8 @@ def test_chained_groups(spark, points, many_tasks):
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_components_of_long_paths_and_a_hub(spark, many_tasks, shuffled):
+def test_components_of_long_paths_and_a_hub(spark, many_tasks, monkeypatch, shuffled):
+    monkeypatch.setattr("dockpulse.operators.components.EDGES_AT_ONCE", 20)
     nodes = random.Random(0).sample(range(3000), 3000) if shuffled else range(3000)
     edges = [(nodes[n], nodes[n + 1]) for n in range(2000) if n % 700] + [(nodes[2001], node) for node in nodes[2002:]]
     found = connected_components(spark.createDataFrame(edges, "node long, other_node long")).collect()
@@ -75,10 +76,11 @@ def test_matching(spark, points, many_tasks):
     assert sorted(found.collect()) == sorted(greedy_pairs(points, 2000))
 
 
-def test_find_terms(spark):
+def test_best_matches(spark):
     rng = random.Random(0)
     texts, terms = (["".join(rng.choices("ab é🚲%", k=rng.randrange(most))) for _ in range(300)] for most in (40, 8))
     term_rows = spark.createDataFrame(zip([*terms, None]), "term string")
-    found = find_terms(term_rows, spark.createDataFrame(enumerate([*texts, None]), "id long, text string"))
-    expected = {(term, text) for term in terms for text in texts if term and term in text}
-    assert set(found.select("term", "text").collect()) == expected
+    found = best_matches(term_rows, spark.createDataFrame(enumerate([*texts, None]), "rank long, text string"))
+    worst_first = reversed(list(enumerate(texts)))
+    expected = {term: rank for rank, text in worst_first for term in terms if term and term in text}
+    assert sorted(found.collect()) == sorted(expected.items())

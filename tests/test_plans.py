@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from dockpulse.catalog import QUERIES
 from dockpulse.operators.skew import salted_join
+from dockpulse.plans.alerts import bot
 from dockpulse.plans.ingest import curate, feeds
 from dockpulse.plans.load import curated
 from dockpulse.sources.tables import Tables
 from dockpulse.sources.warehouse import Warehouse
-from tests.support import settings
+from tests.made_up import at, snapshot, station
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -34,7 +36,8 @@ def plan_of(capsys):
 
 
 def test_curating_shuffles_once_and_parses_each_feed_once(spark, sample_dir, plan_of):
-    plan = plan_of(curate.curated(feeds.read_polls(Tables(spark, sample_dir).read("feed_files"))))
+    polls = feeds.read_polls(Tables(spark, sample_dir).read("feed_files"))
+    plan = plan_of(curate.curated(curate.judged_entries(polls)))
     assert plan.count("Exchange") == 1 and plan.count("parseJson") == 2
 
 
@@ -77,3 +80,34 @@ def test_a_salted_join_spreads_a_key_that_has_half_of_the_rows(spark):
     joined = salted_join(rows, spark.range(1000).select(F.col("id").alias("key")), "key", spread_by="id")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 80_000 and max(sizes) < 20_000
+
+
+def worst_shuffle_share(rows: DataFrame) -> float:
+    """Run a plan, and give the largest share that one task reads of any of its shuffles that are not tiny."""
+    rows.collect()
+    pending, shares = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        if name == "ShuffleQueryStage" and node.mapStats().isDefined():
+            sizes = list(node.mapStats().get().bytesByPartitionId())
+            shares += [max(sizes) / sum(sizes)] if sum(sizes) > 10_000 else []
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            pending.append(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        pending += [node.children().apply(child) for child in range(node.children().size())]
+    return max(shares)
+
+
+def test_a_popular_search_and_a_giant_cluster_keep_tasks_even(spark, tmp_path):
+    keys, searches = range(1, 6001), ("/station e", "/station gare", "/station gare de")
+    folder = write_tables(
+        tmp_path,
+        stations=[station(key, name=f"Gare de {key}", lat=48 + key % 40 / 400, lon=2.0) for key in keys],
+        station_status=[snapshot(key, key, at(0), 0) for key in keys],
+        bot_messages=[
+            {"update_id": key, "chat_id": key, "sent_at": at(0), "message_text": searches[key % 3]} for key in keys
+        ],
+    )
+    asked = bot.commands(Tables(spark, folder).read("bot_messages"))
+    assert worst_shuffle_share(bot.replies(asked, QUERIES["station_occupancy"](spark, folder))) < 0.22
+    assert worst_shuffle_share(QUERIES["critical_clusters"](spark, folder)) < 0.22
