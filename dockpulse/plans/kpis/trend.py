@@ -13,10 +13,13 @@ from dockpulse.operators.skew import salted_join
 from dockpulse.operators.snapshots import bike_histogram, snapshots_where
 from dockpulse.schemas import BIKES, DOCKS
 from dockpulse.session import cached
-from dockpulse.sources.store import Store, Table
+from dockpulse.sources.store import Store, Table, partitions_of
+from dockpulse.sources.warehouse import HISTORY, Warehouse
 
 CELL = ("station_id", "day_of_week", "hour_of_day")
 STORED_TREND = Table("hourly_trend_counts", ("day_of_week",))
+# The ids that the counts include, as one bit per id in words of 64.
+MERGED_IDS = Table("merged_snapshots", ("load_date",))
 
 _TREND_SUMS = ("nb_snapshots", "readings", "total_bikes")
 
@@ -33,32 +36,50 @@ def trend_counts(status: DataFrame) -> DataFrame:
     )
 
 
+def trend_counts_of(histogram: DataFrame) -> DataFrame:
+    """The same sums from a ``bike_histogram`` per weekday and hour."""
+    return histogram.groupBy(*CELL).agg(
+        F.sum("snapshots").alias("nb_snapshots"),
+        snapshots_where(F.col(BIKES).isNotNull()).alias("readings"),
+        F.sum(F.col(BIKES) * F.col("snapshots")).alias("total_bikes"),
+    )
+
+
 def trend_from_counts(counts: DataFrame, stations: DataFrame) -> DataFrame:
     """The hourly trend that ``trend_counts`` mean under today's capacities."""
     known = counts.join(stations.select("station_id", "capacity"), "station_id")
     return known.select(*CELL, mean_occupancy_pct("total_bikes", "readings").alias("avg_occupancy_pct"), "nb_snapshots")
 
 
-def update_stored_trend(status: DataFrame, root: str) -> Store:
-    """Add to the trend counts stored at ``root`` the snapshots that were loaded since their last update.
+def update_stored_trend(status: DataFrame, root: str, **notes) -> Store:
+    """Add to the trend counts stored at ``root`` those snapshots of ``status`` that they do not include yet.
 
-    The store remembers the last (``ingested_at``, ``id``) that it has seen, so ``status`` may be the whole history or
-    only its newest loads, and a repeated call changes nothing. Late snapshots count in their own weekday and hour.
+    The store remembers the ids that it has merged, by the date of their load. So increments may come in any order,
+    overlap or repeat, and only the ids of their own dates are read. Late snapshots count in their own weekday and hour.
     """
     store = Store(status.sparkSession, root)
-    if seen := store.notes.get("last_snapshot"):
-        seen_at = F.lit(seen["ingested_at"]).cast("timestamp_ntz")
-        loaded_at = F.col("ingested_at")
-        status = status.where((loaded_at > seen_at) | ((loaded_at == seen_at) & (F.col("id") > seen["id"])))
-
-    last_loaded_first = status.orderBy(F.desc("ingested_at"), F.desc("id"))
-    newest = last_loaded_first.select(F.col("ingested_at").cast("string"), "id").first()
-    if newest or not store.has(STORED_TREND):
-        with cached(trend_counts(status)) as counts:
-            store.commit(store.merge(STORED_TREND, counts, _add_up), last_snapshot=newest and newest.asDict())
+    word = ["load_date", "id_word"]
+    bit = F.expr("shiftleft(1L, int(id & 63))")
+    new = status.withColumns({"load_date": clock.date_of("ingested_at"), "id_word": F.shiftright("id", 6)})
+    if store.has(MERGED_IDS):
+        merged = store.read(MERGED_IDS, partitions_of(new, "load_date"))
+        merged = merged.groupBy(word).agg(F.bit_or("bits").alias("bits"))
+        new = new.join(merged, word, "left").where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0)
+
+    with cached(new.select(*word, bit.alias("bit"), "station_id", "snapshot_ts", BIKES)) as new:
+        if not (store.has(STORED_TREND) and new.isEmpty()):
+            ids = new.groupBy(word).agg(F.bit_or("bit").alias("bits")).hint("rebalance", "load_date")
+            store.commit(store.merge(STORED_TREND, trend_counts(new), _add_up), MERGED_IDS.append(ids), **notes)
     return store
 
 
+def follow_warehouse(warehouse: Warehouse, root: str) -> Store:
+    """Update the stored trend from only the files that the warehouse has written since the last update."""
+    read_until = Store(warehouse.spark, root).notes.get("warehouse_versions", {})
+    status = warehouse.read(HISTORY, since=read_until.get(warehouse.url, 0))
+    return update_stored_trend(status, root, warehouse_versions=read_until | {warehouse.url: warehouse.version})
+
+
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in _TREND_SUMS))
 
@@ -73,11 +94,13 @@ def trend_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def critical_duration(status: DataFrame, stations: DataFrame) -> DataFrame:
     """How many of each station's snapshots were nearly empty or nearly full, to find the problem stations."""
-    counts = (
-        bike_histogram(status)
-        .join(stations.select("station_id", "name", "commune", "capacity"), "station_id")
-        .groupBy("station_id", "name", "commune")
-    )
+    return critical_counts(bike_histogram(status), stations)
+
+
+def critical_counts(histogram: DataFrame, stations: DataFrame) -> DataFrame:
+    """The same from any ``bike_histogram``."""
+    known = histogram.join(stations.select("station_id", "name", "commune", "capacity"), "station_id")
+    counts = known.groupBy("station_id", "name", "commune")
     return counts.agg(
         snapshots_where(exact_state() == NEARLY_EMPTY).alias("snapshots_quasi_vide"),
         snapshots_where(exact_state() == NEARLY_FULL).alias("snapshots_quasi_pleine"),

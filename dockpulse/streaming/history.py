@@ -5,61 +5,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.functions import clock
-from dockpulse.functions.occupancy import is_critical, percent
-from dockpulse.operators.snapshots import bike_histogram
+from dockpulse.functions.occupancy import is_critical, mean_occupancy_pct
+from dockpulse.operators.snapshots import bike_histogram, snapshots_where
 from dockpulse.schemas import BIKES
 from dockpulse.sources.store import Change, Store, Table
-from dockpulse.sources.tables import Tables
 from dockpulse.streaming.runner import POLL_INTERVAL, start_committing
 
-HOURLY = Table("hourly_occupancy", ("snapshot_date",))
+HOURLY = Table("hourly_bikes", ("snapshot_date",))
 SESSIONS = Table("reporting_sessions", ("last_date",))
 SESSION_GAP = clock.HOUR
 
 
-def start_hourly_occupancy(
-    snapshots: DataFrame, tables_dir: str, root: str, every: str = POLL_INTERVAL
-) -> StreamingQuery:
-    """Keep figures per station and clock hour, along with the sums from which late rows correct an hour.
+def start_hourly_occupancy(snapshots: DataFrame, root: str, every: str = POLL_INTERVAL) -> StreamingQuery:
+    """Keep, per station and clock hour, how many snapshots showed each number of bikes. Late rows add to their hour.
 
-    A snapshot is judged by the capacity that the stations table in ``tables_dir`` has when the snapshot arrives.
+    Nothing that is stored depends on a capacity, so ``hourly_occupancy`` can judge every hour by today's.
     """
 
     def hours_of(batch: DataFrame) -> DataFrame:
-        histogram = bike_histogram(batch, clock.hour_start("snapshot_ts").alias("hour_start"))
-        capacities = Tables(batch.sparkSession, tables_dir).stations.select("station_id", "capacity")
-        bikes, capacity, weight = F.col(BIKES), F.col("capacity"), F.col("snapshots")
-        parts = {
-            "min_bikes": bikes,
-            "max_bikes": bikes,
-            # Without a positive capacity a snapshot is 0 % full, like one empty dock.
-            "bike_sum": F.when(capacity > 0, bikes).otherwise(0) * weight,
-            "capacity_sum": F.when(capacity > 0, F.when(bikes.isNotNull(), capacity)).otherwise(1) * weight,
-            "critical_snapshots": is_critical().cast("int") * weight,
-        }
-        return _add_up_hours(histogram.join(capacities, "station_id").withColumns(parts))
+        hour, day = clock.hour_start("snapshot_ts"), clock.date_of("snapshot_ts")
+        return bike_histogram(batch, hour.alias("hour_start"), day.alias("snapshot_date"))
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(parts.drop("snapshots").columns).agg(F.sum("snapshots").alias("snapshots"))
 
     def changes(hours: DataFrame, store: Store) -> list[Change]:
-        return [store.merge(HOURLY, hours, _add_up_hours)]
+        return [store.merge(HOURLY, hours, add_up)]
 
     needed = snapshots.select("station_id", "snapshot_ts", BIKES)
     return start_committing(needed, root, "hourly_occupancy", changes, every, prepare=hours_of)
 
 
-def hourly_occupancy(store: Store) -> DataFrame:
-    """The hourly table without its working columns."""
-    return store.read(HOURLY).drop("bike_sum", "capacity_sum", "snapshot_date")
-
-
-def _add_up_hours(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("station_id", "hour_start").agg(
+def hourly_occupancy(store: Store, stations: DataFrame) -> DataFrame:
+    """The figures per known station and clock hour, under the capacities of ``stations``."""
+    known = store.read(HOURLY).join(stations.select("station_id", "capacity"), "station_id")
+    bikes, readings = F.sum(F.col(BIKES) * F.col("snapshots")), snapshots_where(F.col(BIKES).isNotNull())
+    hours = known.groupBy("station_id", "hour_start", "capacity").agg(
         F.sum("snapshots").alias("snapshots"),
-        F.min("min_bikes").alias("min_bikes"),
-        F.max("max_bikes").alias("max_bikes"),
-        F.when(F.sum("capacity_sum") > 0, percent(F.sum("bike_sum"), F.sum("capacity_sum"))).alias("avg_occupancy_pct"),
-        *(F.sum(name).alias(name) for name in ("critical_snapshots", "bike_sum", "capacity_sum")),
-        clock.date_of("hour_start").alias("snapshot_date"),
+        F.min(BIKES).alias("min_bikes"),
+        F.max(BIKES).alias("max_bikes"),
+        mean_occupancy_pct(bikes, readings).alias("avg_occupancy_pct"),
+        snapshots_where(is_critical()).alias("critical_snapshots"),
     )
+    return hours.drop("capacity")
 
 
 def start_reporting_sessions(snapshots: DataFrame, root: str, every: str = POLL_INTERVAL) -> StreamingQuery:

@@ -74,7 +74,9 @@ def stream_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the figures per station and clock hour."""
-    return history.hourly_occupancy(_drain(spark, partial(history.start_hourly_occupancy, *_inputs(spark, data_dir))))
+    tables = Tables(spark, data_dir)
+    store = _drain(spark, partial(history.start_hourly_occupancy, tables.stream("station_status")))
+    return history.hourly_occupancy(store, tables.stations)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

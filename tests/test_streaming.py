@@ -13,6 +13,7 @@ from dockpulse.plans.ingest import zones
 from dockpulse.schemas import ATTRIBUTES
 from dockpulse.sources.parquet import stream_parquet
 from dockpulse.sources.store import Store
+from dockpulse.sources.tables import Tables
 from dockpulse.sources.warehouse import Warehouse
 from dockpulse.streaming import current, files, history, runner
 from dockpulse.streaming.runner import DRAIN
@@ -126,9 +127,10 @@ def test_alert_changes(streamed, awkward_dir):
 
 
 @pytest.mark.parametrize("order", [None, arrival], ids=["any order", "mostly in time"])
-def test_hourly_occupancy(streamed, awkward_dir, order):
-    store = streamed(history.start_hourly_occupancy, "station_status", awkward_dir, order=order)
-    assert_same_rows(history.hourly_occupancy(store), sql_rows(awkward_dir, "stream_hourly_occupancy"))
+def test_hourly_occupancy(spark, streamed, awkward_dir, order):
+    store = streamed(history.start_hourly_occupancy, "station_status", order=order)
+    hours = history.hourly_occupancy(store, Tables(spark, awkward_dir).stations)
+    assert_same_rows(hours, sql_rows(awkward_dir, "stream_hourly_occupancy"))
 
 
 @pytest.mark.parametrize("order", [None, arrival], ids=["any order", "mostly in time"])
