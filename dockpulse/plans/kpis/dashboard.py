@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
+from dockpulse.operators.snapshots import bike_histogram
 from dockpulse.plans.kpis import current, trend
+from dockpulse.schemas import BIKES, COUNTS
 from dockpulse.session import cached
 from dockpulse.sources.store import Store, Table
 
@@ -18,16 +20,24 @@ MAP = Table("map")
 OCCUPANCY = Table("occupancy")
 
 
-def refresh_dashboard(status: DataFrame, stations: DataFrame, root: str) -> Store:
-    """Replace all datasets in one commit, so that the cards never show different states of the warehouse."""
-    cards = Store(status.sparkSession, root)
-    with cached(current.station_occupancy(status, stations)) as occupancy:
+def refresh_dashboard(status: DataFrame, stations: DataFrame, root: str, latest: DataFrame | None = None) -> Store:
+    """Replace all datasets in one commit, so that the cards never show different states of the warehouse.
+
+    All cards come from one reduction of the history. It is cheaper if the ``latest`` snapshots are at hand.
+    """
+    cards, cell = Store(status.sparkSession, root), clock.week_cell("snapshot_ts")
+    histogram = bike_histogram(status, *cell)
+    if latest is None:
+        newest = F.max(F.struct("snapshot_ts", "id", *COUNTS)).alias("newest")
+        histogram = status.groupBy("station_id", *cell, BIKES).agg(F.count("*").alias("snapshots"), newest)
+        latest = histogram.select("station_id", "newest.*")
+    with cached(histogram), cached(current.station_occupancy(latest, stations)) as occupancy:
         cards.commit(
             SUMMARY.replace(current.global_summary(occupancy)),
             CRITICAL_STATIONS.replace(current.critical_stations(occupancy)),
-            HOURLY_TREND.replace(trend.hourly_trend(status, stations)),
+            HOURLY_TREND.replace(trend.trend_from_counts(trend.trend_counts_of(histogram), stations)),
             BIKE_TYPES.replace(current.bike_type_ratio(occupancy)),
-            CRITICAL_COUNTS.replace(trend.critical_duration(status, stations)),
+            CRITICAL_COUNTS.replace(trend.critical_counts(histogram, stations)),
             MAP.replace(current.station_map(occupancy)),
             OCCUPANCY.replace(occupancy),
         )

@@ -7,7 +7,7 @@ from dockpulse.functions import clock
 from dockpulse.plans.kpis import current, dashboard, report, trend, views
 from dockpulse.plans.load.trial import trial_warehouse
 from dockpulse.session import scratch_folder
-from dockpulse.sources.tables import current_status_and_stations, status_and_stations
+from dockpulse.sources.tables import Tables, current_status_and_stations, status_and_stations
 from dockpulse.sources.warehouse import save_by_snapshot_date
 
 
@@ -81,7 +81,8 @@ def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's datasets, and return them joined per station."""
-    cards = dashboard.refresh_dashboard(*status_and_stations(spark, data_dir), scratch_folder(spark, "dashboard"))
+    tables, root = Tables(spark, data_dir), scratch_folder(spark, "dashboard")
+    cards = dashboard.refresh_dashboard(tables.station_status, tables.stations, root, tables.latest_status)
     return dashboard.station_overview(cards)
 
 

@@ -1,15 +1,16 @@
 """The morning report."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
 from dockpulse.functions.text import figure, percent_figure
-from dockpulse.operators.snapshots import latest_snapshots
+from dockpulse.operators.snapshots import latest_snapshots, taken_between
 from dockpulse.plans.kpis.current import occupancy_of, summary_figures
 from dockpulse.schemas import COUNTS
+from dockpulse.session import materialize
 from dockpulse.sources.store import Store, Table
 
 REPORTS = Table("daily_reports", ("report_date",))
@@ -19,36 +20,70 @@ def daily_reports(status: DataFrame, stations: DataFrame, hour: int = 8) -> Data
     """The network summary as it stood at ``hour`` UTC, for every date that has snapshots.
 
     A station keeps its last snapshot until it reports again, so one snapshot may serve several reports. Reports are
-    numbered so that it is repeated for those only, and not for every day of a gap in the history.
+    numbered so that it is repeated for those only, and not for every day of a gap in the history. The history is read
+    once, and reduced to each station's last snapshots before and after that hour of each date.
     """
     day = clock.date_of("snapshot_ts").alias("report_date")
+    too_late = (F.pmod(clock.micros("snapshot_ts"), F.lit(clock.DAY)) > hour * clock.HOUR).cast("int").alias("too_late")
+    daily = materialize(latest_snapshots(status, "snapshot_ts", "id", *COUNTS, per=(day, too_late)))
     # One row per date, which is small enough to number in one task and to broadcast.
-    calendar = status.select(day).distinct().withColumn("report", F.row_number().over(Window.orderBy("report_date")))
+    calendar = daily.select("report_date").distinct()
+    calendar = calendar.withColumn("report", F.row_number().over(Window.orderBy("report_date")))
     last_report = calendar.agg(F.max("report")).scalar()
 
-    too_late = F.pmod(clock.micros("snapshot_ts"), F.lit(clock.DAY)) > hour * clock.HOUR
-    first_report = (F.col("report") + too_late.cast("int")).alias("first_report")
-    dated = status.select("*", day).join(F.broadcast(calendar), "report_date")
-    states = latest_snapshots(dated, *COUNTS, per=(first_report,))
+    first_report = (F.col("report") + F.col("too_late")).alias("first_report")
+    states = latest_snapshots(daily.join(F.broadcast(calendar), "report_date"), *COUNTS, per=(first_report,))
 
     superseded = F.lead("first_report").over(Window.partitionBy("station_id").orderBy("first_report"))
     states = states.withColumn("until", F.coalesce(superseded - 1, last_report)).where("first_report <= until")
     served = occupancy_of(states, stations).withColumn("report", F.explode(F.sequence("first_report", "until")))
     summaries = calendar.join(served.groupBy("report").agg(*summary_figures()), "report", "left")
     summaries = summaries.fillna(0, ["total_stations", "stations_quasi_vides", "stations_quasi_pleines"])
+    return _with_message(summaries.drop("report"), hour)
 
-    heading = F.format_string(f"📅 Rapport du %s à {hour:02}:00 UTC\n", F.col("report_date").cast("string"))
-    return summaries.drop("report", "last_report").withColumn("message", F.concat(heading, summary_text()))
+
+def morning_report(
+    status: DataFrame, stations: DataFrame, day: date, hour: int = 8, latest: DataFrame | None = None
+) -> DataFrame:
+    """The report of one ``day``, from the snapshots of the 24 hours before it and, if at hand, the ``latest`` ones.
+
+    Older history is read only if that leaves a station in doubt: one that was silent in those hours and that
+    ``latest`` does not show to have stayed silent.
+    """
+    morning = datetime.combine(day, time(hour))
+    day_before = morning - timedelta(days=1)
+    recent, reporting = taken_between(status, day_before, morning), stations.select("station_id")
+    if latest is not None:
+        recent = recent.unionByName(taken_between(latest, datetime.min, morning))
+        reporting = reporting.join(latest, "station_id", "left_semi")
+    states = materialize(latest_snapshots(recent, *COUNTS))
+    in_doubt = reporting.join(states, "station_id", "left_anti")
+    if not in_doubt.isEmpty():
+        older = latest_snapshots(taken_between(status, datetime.min, day_before), *COUNTS)
+        states = states.unionByName(older.join(in_doubt, "station_id", "left_semi"))
+    return _with_message(occupancy_of(states, stations).agg(F.lit(day).alias("report_date"), *summary_figures()), hour)
 
 
-def publish_reports(status: DataFrame, stations: DataFrame, root: str, hour: int = 8, day: date | None = None) -> Store:
-    """Write the reports by date, or only that of ``day``. A date's new report replaces its earlier one."""
-    reports = daily_reports(status, stations, hour)
+def publish_reports(
+    status: DataFrame,
+    stations: DataFrame,
+    root: str,
+    hour: int = 8,
+    day: date | None = None,
+    latest: DataFrame | None = None,
+) -> Store:
+    """Write the reports by date, or only the ``morning_report`` of ``day``. A date's new report replaces its last."""
+    reports = morning_report(status, stations, day, hour, latest) if day else daily_reports(status, stations, hour)
     outbox = Store(status.sparkSession, root)
-    outbox.commit(REPORTS.replace_partitions(reports.where(F.col("report_date") == day) if day else reports))
+    outbox.commit(REPORTS.replace_partitions(reports))
     return outbox
 
 
+def _with_message(summaries: DataFrame, hour: int) -> DataFrame:
+    heading = F.format_string(f"📅 Rapport du %s à {hour:02}:00 UTC\n", F.col("report_date").cast("string"))
+    return summaries.withColumn("message", F.concat(heading, summary_text()))
+
+
 def summary_text() -> Column:
     """The figures of a summary row in words."""
     return F.format_string(
