@@ -19,7 +19,7 @@ from dockpulse.functions.occupancy import (
 )
 from dockpulse.functions.text import commune_label
 from dockpulse.operators.quantiles import weighted_quantiles
-from dockpulse.operators.series import upcoming
+from dockpulse.operators.series import Series, upcoming
 from dockpulse.operators.snapshots import (
     READING_LIFETIME,
     bike_histogram,
@@ -29,10 +29,12 @@ from dockpulse.operators.snapshots import (
     with_docks,
 )
 from dockpulse.schemas import BIKES
+from dockpulse.session import materialize
 
 # 2**14 registers estimate a count to within about 0.8 %.
 SKETCH_PRECISION = 14
 RECOVERY_QUANTILES = {"median_minutes": 0.5, "p90_minutes": 0.9}
+SPELL_ENDINGS = ("recovered", "flipped", "unfinished")
 
 
 def critical_episodes(status: DataFrame, stations: DataFrame) -> DataFrame:
@@ -46,14 +48,28 @@ def critical_episodes(status: DataFrame, stations: DataFrame) -> DataFrame:
 def recovery_times(status: DataFrame, stations: DataFrame) -> DataFrame:
     """Per commune and alert type, how many minutes a critical spell typically lasts, and at worst.
 
-    Only spells whose end was seen count. Where most pass by themselves within minutes, a truck would come too late.
+    A spell has ``recovered`` if the station was next seen neither empty nor full, and the quantiles are of those
+    spells. Where most pass by themselves within minutes, a truck would come too late. A spell is ``flipped`` if it gave
+    way to the opposite alert, and ``unfinished`` if a silence or the end of the history hid its end. An unfinished one
+    lasted at least until its last reading. ``longest_minutes`` is over all three kinds.
     """
-    ended = critical_episodes(status, stations).dropna(subset="left_ts")
-    minutes = F.ceil(clock.elapsed("start_ts", "left_ts") / clock.MINUTE).alias("minutes")
-    counted = ended.groupBy("station_id", "alert_type", minutes).agg(F.count("*").alias("episodes"))
-    placed = counted.join(stations.select("station_id", commune_label()), "station_id")
-    longest = F.max("minutes").alias("longest_minutes")
-    return weighted_quantiles(placed, ["commune", "alert_type"], "minutes", "episodes", RECOVERY_QUANTILES, longest)
+    episodes = materialize(critical_episodes(status, stations))
+    episodes = Series.of(episodes, ["station_id"], ["start_ts"]).look_up(next_start=upcoming("start_ts")).rows
+    ending = (
+        F.when(F.col("left_ts").isNull(), "unfinished")
+        .when(F.col("left_ts") == F.col("next_start"), "flipped")
+        .otherwise("recovered")
+    )
+    minutes = F.ceil(clock.elapsed("start_ts", F.coalesce("left_ts", "end_ts")) / clock.MINUTE).alias("minutes")
+    counted = episodes.groupBy("station_id", "alert_type", ending.alias("ending"), minutes).count()
+    placed, keys = counted.join(stations.select("station_id", commune_label()), "station_id"), ["commune", "alert_type"]
+    totals = placed.groupBy(keys).agg(
+        F.sum("count").alias("episodes"),
+        *(F.sum(F.when(F.col("ending") == kind, F.col("count")).otherwise(0)).alias(kind) for kind in SPELL_ENDINGS),
+        F.max("minutes").alias("longest_minutes"),
+    )
+    typical = weighted_quantiles(placed.where("ending = 'recovered'"), keys, "minutes", "count", RECOVERY_QUANTILES)
+    return totals.join(typical.drop("count"), keys, "left")
 
 
 def critical_time_daily(status: DataFrame, stations: DataFrame) -> DataFrame:
