@@ -1,81 +1,147 @@
 """Rides and returns that stations lose while they are empty or full.
 
-The feeds do not show riders who leave empty-handed. But while a station has both bikes and docks to spare, its count
-shows the demand. If departures and arrivals come at random, the count drifts by their difference and scatters by their
-sum, which gives both rates even when polls are too far apart to see single rides. Those rates, learned per kind of day
-and hour, are then applied to the time that the station spent empty or full. With polls half an hour apart, stations
-run out unseen between them and the estimate errs low.
+The feeds do not show riders who leave empty-handed, and between two polls a station can run out and recover unseen. So
+its count is modelled as a queue: bikes leave and arrive at random, at rates that depend on the kind of day and the
+hour, and the count stops at empty and at full. The queue says how likely each step between two readings is under any
+pair of rates, for its own length of gap, and for how much of the step the station was then empty or full. The losses
+are those times, multiplied by the rates that the steps make likely.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import cached_property
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
 from dockpulse.operators.series import previous
+from dockpulse.operators.skew import across_cores
 from dockpulse.operators.snapshots import READING_LIFETIME, station_readings
-from dockpulse.plans.history.movement import is_large_step, step_change, step_length
+from dockpulse.plans.history.movement import step_change, step_length
 from dockpulse.schemas import BIKES, DOCKS, FLAGS
+from dockpulse.session import runs_on_executors
+
+# The candidate rates, in riders per hour.
+RATES = 0.2 * 1.55 ** np.arange(13)
+# Gaps are matched to these lengths in hours, and to their halves, quarters and so on.
+LONGEST_GAPS, GAP_HALVINGS = (1, 5 / 6, 2 / 3), 6
+# A station that is further than this from empty or full counts as this far.
+REACH = 27
+# How far the logarithm of a rate usually moves from one hour to the next, and how often it jumps instead.
+HOURLY_DRIFT, JUMP_CHANCE = 0.45, 0.003
+# The chance of a step that riders do not explain, such as a truck's.
+UNEXPLAINED = 2e-4
 
-# With fewer bikes or docks than this, a station may run out before the next poll and hide some of its demand.
-SPARE = 3
-# An hour that a station mostly spends empty says little about itself. Its rate leans on the hours that led up to it,
-# and theirs on the station's overall rate, each time with the weight of PRIOR_HOURS of observation.
-LEAD_UP_HOURS = 3
-PRIOR_HOURS = 0.2
+_RESULT = ("open_hours", "unobserved_hours", "empty_hours", "full_hours", "lost_rides", "lost_returns")
 
 
 def unmet_demand(status: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station: the hours that it was open, empty and full, and the estimated rides and returns lost in them.
+    """Per station: the hours that it was seen open, the estimated hours empty and full, and the riders lost in them.
 
-    Closed spells and long silences do not count. An estimate is null if the station never had bikes and docks to spare.
+    Closed spells do not count, and a station that was never open has no row. Silences of over an hour are left out of
+    the estimate and reported as ``unobserved_hours``.
     """
-    cells = _hourly_cells(status, stations)
-    station = Window.partitionBy("station_id")
-    lead_up = Window.partitionBy("station_id", "weekend").orderBy("hour").rangeBetween(-LEAD_UP_HOURS, 0)
-    hours, net = F.col("free_hours"), F.col("net")
-    drift = F.coalesce(F.try_divide(net, hours), F.lit(0))
-    scatter = F.col("change_squared") - 2 * drift * F.col("change_hours") + drift * drift * F.col("hours_squared")
-    trips = F.greatest(scatter, F.col("seen_trips"))
-
-    def lost(made: Column, blocked_hours: str) -> Column:
-        overall = F.try_divide(F.sum(made).over(station), F.sum(hours).over(station))
-        recent = (F.sum(made).over(lead_up) + PRIOR_HOURS * overall) / (F.sum(hours).over(lead_up) + PRIOR_HOURS)
-        rate = (made + PRIOR_HOURS * recent) / (hours + PRIOR_HOURS)
-        return rate * F.col(blocked_hours)
-
-    losses = cells.withColumns(
-        {"lost_rides": lost((trips - net) / 2, "empty_hours"), "lost_returns": lost((trips + net) / 2, "full_hours")}
-    )
-    totals = ("open_hours", "empty_hours", "full_hours", "lost_rides", "lost_returns")
-    return losses.groupBy("station_id").agg(*(F.sum(name).alias(name) for name in totals))
+    queue = _Queue()
+    schema = ", ".join(["station_id bigint", *(f"{name} double" for name in _RESULT)])
+    steps = across_cores(_counted_steps(status, stations), "station_id")
+    return steps.groupBy("station_id").applyInPandas(lambda rows: _estimate(rows, queue), schema)
 
 
-def _hourly_cells(status: DataFrame, stations: DataFrame) -> DataFrame:
-    """Sums over the steps between consecutive readings, per station, kind of day and hour."""
+def _counted_steps(status: DataFrame, stations: DataFrame) -> DataFrame:
+    """How many ``steps`` between readings are alike. All their features are bounded, so a station's rows are too."""
     flagged = status.withColumn("is_open", F.least(*FLAGS, F.lit(True)))
     series = station_readings(flagged, stations, DOCKS, "is_open")
     series = series.with_columns(room=F.coalesce(DOCKS, F.col("capacity") - F.col(BIKES)))
     steps = series.look_up(before=previous("snapshot_ts", BIKES, "room", "is_open")).rows
-    steps = steps.where((step_length() <= READING_LIFETIME) & F.col("is_open") & F.col("before.is_open"))
-
-    before, hours, change = F.col("before"), step_length() / clock.HOUR, step_change().cast("double")
-    is_free = (F.least(before[BIKES], before.room) >= SPARE) & ~is_large_step()
-
-    def hours_without(column: str) -> Column:
-        return F.sum(hours * ((before[column] <= 0).cast("int") + (F.col(column) <= 0).cast("int")) / 2)
-
-    def while_free(value: Column) -> Column:
-        return F.sum(F.when(is_free, value).otherwise(0))
-
-    time_of_week = clock.is_weekend(before.snapshot_ts).alias("weekend"), F.hour(before.snapshot_ts).alias("hour")
-    return steps.groupBy("station_id", *time_of_week).agg(
-        F.sum(hours).alias("open_hours"),
-        hours_without(BIKES).alias("empty_hours"),
-        hours_without("room").alias("full_hours"),
-        while_free(hours).alias("free_hours"),
-        while_free(change).alias("net"),
-        while_free(F.abs(change)).alias("seen_trips"),
-        while_free(change * change).alias("change_squared"),
-        while_free(change * hours).alias("change_hours"),
-        while_free(hours * hours).alias("hours_squared"),
+    steps, before = steps.where(F.col("is_open") & F.col("before.is_open")), F.col("before")
+
+    def within_reach(value: Column, least: int = 0) -> Column:
+        return F.greatest(F.least(value, F.lit(REACH)), F.lit(least))
+
+    alike = steps.groupBy(
+        "station_id",
+        (step_length() <= READING_LIFETIME).alias("observed"),
+        (24 * clock.is_weekend(before.snapshot_ts).cast("int") + F.hour(before.snapshot_ts)).alias("cell"),
+        F.least(F.rint(step_length() / clock.MINUTE), F.lit(60)).alias("minutes"),
+        within_reach(before[BIKES]).alias("bikes"),
+        within_reach(before.room).alias("room"),
+        within_reach(step_change(), -REACH).alias("change"),
+    )
+    return alike.agg(F.count("*").alias("steps"), (F.sum(step_length()) / clock.HOUR).alias("hours"))
+
+
+class _Queue:
+    """A count that stops at zero, under every pair of rates down and up, over every length of gap."""
+
+    gaps = np.outer(2.0 ** np.arange(-GAP_HALVINGS, 1), LONGEST_GAPS).ravel()
+
+    @cached_property
+    def tables(self) -> np.ndarray:
+        """By gap, start and end: the chance of that step, and the share of it spent at zero, for each pair of rates."""
+        stay, down, up = np.eye(REACH + 1), np.eye(REACH + 1, k=-1), np.eye(REACH + 1, k=1)
+        moves = RATES[:, None, None, None] * down + RATES[:, None, None] * up
+        instant = np.reshape(LONGEST_GAPS, (-1, 1, 1, 1, 1)) / 2**12
+        chance = stay + instant * (moves - stay * moves.sum(axis=-1, keepdims=True))
+        at_zero, tables = chance * (stay[0] + stay[:, :1]) / 2, []
+        for halvings in reversed(range(12)):
+            chance, at_zero = chance @ chance, (chance @ at_zero + at_zero @ chance) / 2
+            if halvings <= GAP_HALVINGS:
+                tables.append(np.stack([chance, at_zero / np.maximum(chance, 1e-300)], axis=1, dtype=np.float32))
+        return np.ascontiguousarray(np.concatenate(tables).transpose(0, 4, 5, 1, 2, 3))
+
+    def judge(self, minutes: np.ndarray, start: np.ndarray, change: np.ndarray) -> np.ndarray:
+        """The two tables' entries for some steps. One that ends beyond the reach is moved down."""
+        gap = np.abs(60 * self.gaps - minutes[:, None]).argmin(axis=1)
+        start = np.minimum(start, REACH - change)
+        return self.tables[gap, start, np.maximum(start + change, 0)].swapaxes(0, 1)
+
+
+@runs_on_executors
+def _estimate(rows: pd.DataFrame, queue: _Queue) -> pd.DataFrame:
+    seen = rows[rows["observed"]]
+    cell, minutes, bikes, room, change, steps, hours = (
+        seen[name].to_numpy() for name in ("cell", "minutes", "bikes", "room", "change", "steps", "hours")
     )
+    # The last two axes are the rates of leaving and of arriving. Half the reach keeps steps clear of its upper end.
+    near_empty = queue.judge(minutes, np.minimum(bikes, REACH // 2 - np.minimum(change, 0) // 2), change)
+    near_full = queue.judge(minutes, np.minimum(room, REACH // 2 + np.maximum(change, 0) // 2), -change).swapaxes(2, 3)
+    chance = np.where((bikes <= room - change)[:, None, None], near_empty[0], near_full[0])
+
+    in_cell = cell == np.arange(48)[:, None]
+    belief = _smooth_over_hours(np.tensordot(in_cell * steps, np.log(chance + UNEXPLAINED), 1))
+    empty, full = (belief * np.tensordot(in_cell * hours, side[1], 1) for side in (near_empty, near_full))
+    lost = _turned_away(empty.sum(axis=2)), _turned_away(full.sum(axis=1))
+    totals = (hours, rows["hours"][~rows["observed"]], empty, full, *lost)
+    return rows[["station_id"]][:1].assign(**{name: total.sum() for name, total in zip(_RESULT, totals)})
+
+
+def _turned_away(blocked_hours: np.ndarray) -> np.ndarray:
+    """The riders lost in each hour of the day, from its blocked hours as they are spread over the candidate rates.
+
+    A station that stays empty sets no upper bound on its demand, so the geometric mean of the rates is used.
+    """
+    hours = blocked_hours.sum(axis=1)
+    return hours * np.exp(blocked_hours @ np.log(RATES) / np.maximum(hours, 1e-300))
+
+
+def _smooth_over_hours(log_likelihood: np.ndarray) -> np.ndarray:
+    """The probability of each pair of rates in each hour, given that rates drift from hour to hour around the clock.
+
+    An hour that a station spends empty says little about itself, and so leans on the hours before and after it.
+    """
+    likelihood = np.exp(log_likelihood - log_likelihood.max(axis=(1, 2), keepdims=True))
+    likelihood = likelihood.reshape(2, 24, len(RATES), len(RATES))
+    drift = np.exp(-0.5 * (np.log(RATES[:, None] / RATES) / HOURLY_DRIFT) ** 2) + JUMP_CHANCE
+    drift /= drift.sum(axis=1, keepdims=True)
+    belief = likelihood.copy()
+    for direction in (1, -1):
+        expected = np.ones_like(likelihood[:, 0])
+        # The first lap only finds what the hours before midnight expect of those after it.
+        for step in range(48):
+            hour = direction * step % 24
+            if step >= 24:
+                belief[:, hour] *= expected
+            expected = drift.T @ (expected * likelihood[:, hour]) @ drift
+            expected /= expected.sum(axis=(1, 2), keepdims=True)
+    return (belief / belief.sum(axis=(2, 3), keepdims=True)).reshape(log_likelihood.shape)

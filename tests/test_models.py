@@ -89,11 +89,16 @@ def rush_hour_demand(hour: float) -> tuple[float, float]:
     return tuple(2 + 20 * math.exp(-((hour - peak) ** 2) / 2) for peak in (8, 18))
 
 
+def usual_poll_gap(hour: int) -> int:
+    return 5 if hour in (7, 8, 17, 18) else 30 if 5 <= hour < 22 else 60
+
+
+@pytest.mark.parametrize("poll_gap", [lambda _: 10, usual_poll_gap, lambda _: 60], ids=["dense", "usual", "hourly"])
 @pytest.mark.parametrize("hourly_demand", [half_day_demand, rush_hour_demand])
-def test_unmet_demand_is_near_the_riders_who_were_really_turned_away(spark, hourly_demand):
+def test_unmet_demand_is_near_the_riders_who_were_really_turned_away(spark, hourly_demand, poll_gap):
     """Made-up riders use 20 stations for two weeks: most leave in the morning and come back in the evening."""
     rng = random.Random(0)
-    snapshots, lost, bikes = [], Counter(), defaultdict(int)
+    snapshots, lost, bikes = [], defaultdict(Counter), defaultdict(int)
     for minute in range(14 * 1440):
         leaving, arriving = hourly_demand(minute % 1440 / 60)
         for key in range(20):
@@ -101,14 +106,19 @@ def test_unmet_demand_is_near_the_riders_who_were_really_turned_away(spark, hour
             if 0 <= bikes[key] + step <= 30:
                 bikes[key] += step
             else:
-                lost[step] += 1
-            if minute % 10 == 0:
+                lost[step][key] += 1
+            if minute % poll_gap(minute % 1440 // 60) == 0:
                 snapshots.append(snapshot(len(snapshots), key, at(minute), bikes[key], **{DOCKS: 30 - bikes[key]}))
     closed = [snapshot(-n, 20, at(5 * n), 0, is_renting=False) for n in range(1, 50)]
-    never_critical = [snapshot(-100 - n, 21, at(5 * n), 10 + n % 3) for n in range(50)]
+    never_critical = [snapshot(-100 - n, 21, at(5 * n + 175 * (n > 9)), 10 + n % 3) for n in range(50)]
 
     status = frame(spark, "station_status", snapshots + closed + never_critical)
     found = demand.unmet_demand(status, frame(spark, "stations", [station(key, 30) for key in range(22)]))
     found = found.toPandas().set_index("station_id")
-    assert (found.lost_rides.sum(), found.lost_returns.sum()) == pytest.approx((lost[-1], lost[1]), rel=0.25)
-    assert 20 not in found.index and found.loc[21, ["lost_rides", "lost_returns"]].tolist() == [0, 0]
+    totals = found.lost_rides.sum(), found.lost_returns.sum()
+    assert totals == pytest.approx((lost[-1].total(), lost[1].total()), rel=0.25)
+    ratios = [(found.lost_rides[key] + found.lost_returns[key]) / (lost[-1][key] + lost[1][key]) for key in range(20)]
+    assert sum(abs(ratio - 1) <= 0.25 for ratio in ratios) >= 15 and all(0.5 < ratio < 1.6 for ratio in ratios)
+    assert 20 not in found.index
+    quiet = found.loc[21, ["open_hours", "unobserved_hours", "lost_rides", "lost_returns"]]
+    assert quiet.tolist() == pytest.approx([4, 3, 0, 0], abs=1e-3)
