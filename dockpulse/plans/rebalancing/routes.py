@@ -1,7 +1,8 @@
 """Truck tours that relieve the critical stations.
 
-Spark picks the stops, groups them into service areas by distance, and cuts large areas into compact districts of
-bounded size. Each district's tours are then worked out in one task, by a heuristic.
+Tours grow by being joined end to end, shortest hop first. Spark cuts the stops into compact districts of bounded size,
+and one task joins what it can within each. Then the ends of all tours are matched across districts, in rounds, until no
+two tours can be joined within the truck's limits. So districts decide only where work runs, not what can be joined.
 """
 
 from dataclasses import dataclass
@@ -15,21 +16,29 @@ from pyspark.sql import functions as F
 from dockpulse.functions import geo
 from dockpulse.functions.geo import AXES, EARTH_RADIUS_M
 from dockpulse.functions.occupancy import percent, surplus
-from dockpulse.operators.proximity import chained_groups
+from dockpulse.operators.proximity import with_cells_in_reach
 from dockpulse.operators.series import Series, total_before
-from dockpulse.operators.skew import across_cores
+from dockpulse.operators.skew import across_cores, salted_join
 from dockpulse.plans.alerts.review import ACTIONABLE, triaged_stations
-from dockpulse.plans.rebalancing.neighbours import as_points
 from dockpulse.schemas import BIKES
 from dockpulse.session import materialize, runs_on_executors
 
-AREA_HOP_M = 5000
-DISTRICT_STOPS = 200
+ROUTED = "routed"
 
-_TOUR_SCHEMA = (
-    "tour_id bigint, stop_no int, station_id bigint, alert_type string, bikes_loaded int, load_after int, "
-    "occupancy_after_pct double, leg_m int, arrival_minutes double, tour_m int, tour_minutes double"
-)
+_PLAN = {
+    "tour_id": "bigint",
+    "stop_no": "int",
+    "station_id": "bigint",
+    "alert_type": "string",
+    "bikes_loaded": "int",
+    "load_after": "int",
+    "occupancy_after_pct": "double",
+    "leg_m": "int",
+    "arrival_minutes": "double",
+    "tour_m": "int",
+    "tour_minutes": "double",
+}
+_PLAN_WITH_PLACES = ", ".join(f"{name} {kind}" for name, kind in (_PLAN | dict.fromkeys(AXES, "double")).items())
 
 
 @dataclass(frozen=True)
@@ -48,35 +57,101 @@ class Truck:
             raise ValueError("The shift is too short for a single stop")
 
 
-def truck_routes(status: DataFrame, stations: DataFrame, truck: Truck = Truck()) -> DataFrame:
-    """One row per stop of the tours that serve every actionable critical station once.
+def truck_routes(
+    status: DataFrame, stations: DataFrame, truck: Truck = Truck(), district_stops: int = 200
+) -> DataFrame:
+    """One row for every actionable critical station: its stop on a tour, or an ``outcome`` that says why it has none.
 
     A stop brings its station to half full, or as near as one truckload gets; ``bikes_loaded`` is negative for a
     delivery. A truck leaves the yard with the fewest bikes that its tour needs, never carries more than its capacity,
     and is back within the shift. A tour is named by its first station, and distances are as the crow flies.
     """
     loaded = F.greatest(F.least(surplus(), F.lit(truck.capacity)), F.lit(-truck.capacity))
-    stops = as_points(
-        triaged_stations(status, stations).where((F.col("verdict") == ACTIONABLE) & (loaded != 0)),
-        F.lit("stop").alias("kind"),
-        geo.z_order().alias("curve"),
-        "alert_type",
-        loaded.cast("int").alias("bikes_loaded"),
-        percent(F.col(BIKES) - loaded, "capacity").alias("occupancy_after_pct"),
+    outcome = F.when(loaded == 0, "nothing_to_move").when(geo.has_place(), ROUTED).otherwise("no_coordinates")
+    due = triaged_stations(status, stations).where(F.col("verdict") == ACTIONABLE)
+    due = materialize(
+        due.select(
+            "station_id",
+            "alert_type",
+            loaded.cast("int").alias("bikes_loaded"),
+            percent(F.col(BIKES) - loaded, "capacity").alias("occupancy_after_pct"),
+            outcome.alias("outcome"),
+            F.when(geo.has_place(), geo.z_order()).alias("curve"),
+            *(geo.place()[axis].alias(axis) for axis in AXES),
+        )
     )
-    areas = materialize(chained_groups(stops, AREA_HOP_M))
-    numbered = Series.of(areas, ["group"], ["curve", "id"]).look_up(nth=total_before(F.lit(1))).rows
-    districts = numbered.select("*", "place.*", F.floor(F.col("nth") / DISTRICT_STOPS).alias("district")).drop("place")
-    districts = across_cores(districts, "group", "district").groupBy("group", "district")
-    return districts.applyInPandas(lambda rows: plan_district(rows, truck), _TOUR_SCHEMA)
+    stops = due.where(F.col("outcome") == ROUTED).drop("outcome")
+    numbered = Series.of(stops, [], ["curve", "station_id"]).look_up(nth=total_before(F.lit(1))).rows
+    alone = {"tour_id": F.col("station_id"), "stop_no": F.lit(1), "group": F.floor(F.col("nth") / district_stops)}
+    tours = _join_across_districts(_join_in_groups(numbered.withColumns(alone).drop("curve", "nth"), truck), truck)
+
+    left_out = due.where(F.col("outcome") != ROUTED).select("station_id", "alert_type", "outcome")
+    return tours.select(*_PLAN, F.lit(ROUTED).alias("outcome")).unionByName(left_out, allowMissingColumns=True)
+
+
+def _join_in_groups(stops: DataFrame, truck: Truck) -> DataFrame:
+    groups = across_cores(stops, "group").groupBy("group")
+    return groups.applyInPandas(lambda rows: join_tours(rows.drop(columns="group"), truck), _PLAN_WITH_PLACES)
+
+
+def _join_across_districts(stops: DataFrame, truck: Truck) -> DataFrame:
+    """Join the tours that are each other's nearest feasible partner, again and again. The nearest pair always is."""
+    tours_before = None
+    while True:
+        stops = materialize(stops)
+        ends = materialize(_tour_ends(stops))
+        pairs, tours = materialize(_mutual_partners(ends, truck)), ends.count()
+        if pairs.isEmpty() or tours == tours_before:
+            return stops
+        joined = _join_in_groups(stops.join(pairs, "tour_id"), truck)
+        stops, tours_before = joined.unionByName(stops.join(pairs, "tour_id", "left_anti")), tours
+
+
+def _tour_ends(stops: DataFrame) -> DataFrame:
+    """Each tour's two ends, with the ``load`` on arriving there and the ``peak`` load on the way."""
+    load_before, place = F.col("load_after") - F.col("bikes_loaded"), F.struct(*AXES)
+    peak = F.max(F.greatest("load_after", load_before))
+    forwards = F.struct(F.max_by(place, "stop_no").alias("place"), F.max_by("load_after", "stop_no").alias("load"))
+    room_at_start = peak - F.min_by(load_before, "stop_no")
+    backwards = F.struct(F.min_by(place, "stop_no").alias("place"), room_at_start.alias("load"))
+    tours = stops.groupBy("tour_id", "tour_minutes").agg(peak.alias("peak"), F.array(forwards, backwards).alias("ends"))
+    return tours.select("tour_id", "tour_minutes", "peak", F.inline("ends"))
+
+
+def _mutual_partners(ends: DataFrame, truck: Truck) -> DataFrame:
+    """A common ``group`` for each two tours whose shortest feasible hop leads to each other.
+
+    Of two tours that fit in one shift, one takes half of it at most, so only such tours look for a partner. They look
+    in the cells that the truck can reach in the time that they have left.
+    """
+    working_minutes = truck.shift_minutes - truck.yard_minutes
+    side = working_minutes * truck.metres_per_minute
+    reach = (truck.shift_minutes - F.col("tour_minutes")) * truck.metres_per_minute
+    short = ends.where(F.col("tour_minutes") <= truck.yard_minutes + working_minutes / 2)
+    seekers = with_cells_in_reach(short, reach, side).select("cell", F.struct(*ends.columns).alias("seeker"))
+    near = salted_join(ends.withColumn("cell", geo.cell("place", side)), seekers, "cell", spread_by="tour_id")
+
+    seeker, load = F.col("seeker"), F.col("load")
+    hop = geo.whole_m(geo.arc_m("place", seeker.place))
+    minutes = F.col("tour_minutes") + seeker.tour_minutes - truck.yard_minutes + hop / truck.metres_per_minute
+    peak = F.greatest(load, seeker.peak - seeker.load) + F.greatest(F.col("peak") - load, seeker.load)
+    feasible = (F.col("tour_id") != seeker.tour_id) & (minutes <= truck.shift_minutes) & (peak <= truck.capacity)
+    pair = F.sort_array(F.array("tour_id", seeker.tour_id))
+    # Equal hops go by a hash, or all tours of a heap would choose the same partner.
+    offer = F.struct(hop.alias("hop"), F.hash(pair).alias("lot"), pair.alias("pair"))
+    offers = near.where(feasible).groupBy(seeker.tour_id).agg(F.min(offer).alias("offer"))
+    choices = offers.select(F.explode("offer.pair").alias("tour_id"), "offer").groupBy("tour_id")
+    mutual = choices.agg(F.min("offer").pair.alias("pair")).groupBy("pair").count().where("count = 2")
+    return mutual.select(F.explode("pair").alias("tour_id"), F.col("pair")[0].alias("group"))
 
 
 @runs_on_executors
-def plan_district(stops: pd.DataFrame, truck: Truck) -> pd.DataFrame:
-    """Chain a district's stops into tours along the shortest hops that keep them feasible, then untangle each."""
-    stops = stops.sort_values("id", ignore_index=True)
+def join_tours(stops: pd.DataFrame, truck: Truck) -> pd.DataFrame:
+    """Join the tours of some stops along the shortest hops that keep them feasible, then untangle each."""
+    stops = stops.sort_values(["tour_id", "stop_no"], ignore_index=True)
     district = _District(_distances(stops), stops["bikes_loaded"].to_numpy(), truck)
-    tours = [district.untangled(tour) for tour in district.chained_tours()]
+    given = [tour.tolist() for tour in stops.groupby("tour_id").indices.values()]
+    tours = [district.untangled(tour) for tour in district.chained(given)]
     return pd.concat([district.timetable(tour, stops.iloc[tour]) for tour in tours])
 
 
@@ -109,9 +184,9 @@ class _District:
         swing = change.max(initial=0) - change.min(initial=0)
         return swing <= self.truck.capacity and self.minutes(tour) <= self.truck.shift_minutes
 
-    def chained_tours(self) -> list[list[int]]:
-        """Start with a tour per stop, and join two tours end to end wherever that is feasible, shortest hop first."""
-        tour_at_end = {stop: [stop] for stop in range(len(self.loaded))}
+    def chained(self, tours: list[list[int]]) -> list[list[int]]:
+        """Join two tours end to end wherever that is feasible, shortest hop first."""
+        tour_at_end = {end: tour for tour in tours for end in (tour[0], tour[-1])}
         for first, second in sorted(combinations(tour_at_end, 2), key=lambda hop: self.metres[hop]):
             head, tail = tour_at_end.get(first), tour_at_end.get(second)
             if head is None or tail is None or head is tail:
@@ -136,10 +211,9 @@ class _District:
     def timetable(self, tour: list[int], stops: pd.DataFrame) -> pd.DataFrame:
         change, legs, handling = self.loaded[tour].cumsum(), self.legs(tour), self.handling_minutes(tour)
         departures = self.truck.yard_minutes / 2 + (legs / self.truck.metres_per_minute + handling).cumsum()
-        return stops[["alert_type", "bikes_loaded", "occupancy_after_pct"]].assign(
-            tour_id=stops["id"].iloc[0],
+        return stops.assign(
+            tour_id=stops["station_id"].iloc[0],
             stop_no=np.arange(1, len(tour) + 1),
-            station_id=stops["id"],
             load_after=change - change.min(initial=0),
             leg_m=legs,
             arrival_minutes=departures - handling,
