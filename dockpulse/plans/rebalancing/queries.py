@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.plans.kpis.queries import station_occupancy
-from dockpulse.plans.rebalancing import moves, neighbours, routes
-from dockpulse.sources.tables import current_status_and_stations
+from dockpulse.plans.rebalancing import moves, neighbours, routes, stock
+from dockpulse.sources.tables import current_status_and_stations, status_and_stations
 
 
 def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +30,8 @@ def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def truck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the tours that relieve the critical stations."""
     return routes.truck_routes(*current_status_and_stations(spark, data_dir))
+
+
+def overnight_stock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the number of bikes with which each station should start a weekday and a day of the weekend."""
+    return stock.overnight_stock_targets(*status_and_stations(spark, data_dir))

@@ -1,7 +1,8 @@
 """Hauls against brute force, and tours against their limits."""
 
 import random
-from itertools import groupby, pairwise, permutations
+from collections import defaultdict
+from itertools import accumulate, combinations, groupby, pairwise, permutations, product
 
 import pytest
 
@@ -30,10 +31,12 @@ def town(folder, count: int, capacity: int) -> str:
     return write_tables(folder, stations=stations, station_status=snapshots)
 
 
-def checked_tours(spark, folder: str, truck: Truck) -> list[list]:
+def checked_tours(spark, folder: str, truck: Truck, **options) -> list[list]:
     stations = placed_critical(folder)
     actionable = {row["station_id"] for row in sql_rows(folder, "alert_triage") if row["verdict"] == "actionable"}
-    stops = sorted(truck_routes(*status_and_stations(spark, folder), truck).collect())
+    planned = truck_routes(*status_and_stations(spark, folder), truck, **options).collect()
+    assert sorted(row.station_id for row in planned) == sorted(actionable)
+    stops = sorted(row for row in planned if row.outcome == "routed")
     due = [key for key, row in stations.items() if key in actionable and row["surplus"]]
     assert sorted(stop.station_id for stop in stops) == sorted(due)
 
@@ -49,6 +52,13 @@ def checked_tours(spark, folder: str, truck: Truck) -> list[list]:
         driving = sum(legs) / truck.metres_per_minute
         assert tour[0].tour_minutes == pytest.approx(truck.yard_minutes + handling + driving)
         assert tour[-1].arrival_minutes < tour[0].tour_minutes <= truck.shift_minutes
+
+    for first, second in combinations(tours, 2):
+        for head, tail in product((first, first[::-1]), (second, second[::-1])):
+            hop = metres(stations[head[-1].station_id]["place"], stations[tail[0].station_id]["place"])
+            minutes = head[0].tour_minutes + tail[0].tour_minutes - truck.yard_minutes + hop / truck.metres_per_minute
+            loads = list(accumulate((stop.bikes_loaded for stop in head + tail), initial=0))
+            assert minutes > truck.shift_minutes or max(loads) - min(loads) > truck.capacity
     return tours
 
 
@@ -76,3 +86,39 @@ def test_a_small_tour_is_close_to_the_shortest(spark, tmp_path):
     places = [row["place"] for row in placed_critical(folder).values()]
     shortest = min(sum(metres(*hop) for hop in pairwise(order)) for order in permutations(places))
     assert tour[0].tour_m <= 1.05 * shortest
+
+
+def test_one_more_stop_than_a_district_holds_needs_no_truck_of_its_own(spark, tmp_path):
+    stations = [station(n, 2, lat=48 + n / 111_000, lon=2.0) for n in range(201)] + [station(201, 2)]
+    snapshots = [snapshot(n, n, at(0), n % 2 * 2) for n in range(202)]
+    assert len(checked_tours(spark, write_tables(tmp_path, stations=stations, station_status=snapshots), Truck())) == 3
+
+
+def test_tours_cross_districts_and_hop_as_far_as_the_shift_allows(spark, tmp_path):
+    rng = random.Random(1)
+    stations = [station(n, 30, lat=48 + n % 3 / 5 + rng.random() / 99, lon=2 + rng.random() / 99) for n in range(24)]
+    snapshots = [snapshot(n, n, at(0), rng.choice((0, 0, 30))) for n in range(24)]
+    folder = write_tables(tmp_path, stations=stations, station_status=snapshots)
+    assert max(stop.leg_m for tour in checked_tours(spark, folder, Truck(), district_stops=4) for stop in tour) > 20_000
+
+
+def test_stock_targets_equal_a_replay_from_every_stock(spark, sample_dir):
+    days = defaultdict(list)
+    for row in sql_rows(sample_dir, "daily_flows"):
+        days[row["station_id"], row["day_type"], row["capacity"]].append(row["flows"])
+
+    def replay(start: int, capacity: int, flows: list[list[int]]) -> tuple[int, int]:
+        missed = critical = 0
+        for day in flows:
+            stock = start
+            for flow in day:
+                wanted, stock = stock + flow, min(max(stock + flow, 0), capacity)
+                missed += abs(wanted - stock)
+                critical += not capacity <= 10 * stock <= 9 * capacity
+        return missed, critical
+
+    expected = []
+    for (key, day_type, size), flows in days.items():
+        *totals, _, best = min((*replay(n, size, flows), abs(n - size // 2), n) for n in range(size + 1))
+        expected.append((key, day_type, len(flows), best, *totals, *replay(size // 2, size, flows)))
+    assert expected and sorted(queries.overnight_stock_targets(spark, sample_dir).collect()) == sorted(expected)
