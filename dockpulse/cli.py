@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse import catalog
 from dockpulse.functions import clock
+from dockpulse.functions.object_keys import CURATED_DATASET
 from dockpulse.functions.occupancy import DEFAULT_THRESHOLDS, Thresholds
 from dockpulse.plans.alerts import bot, tick
 from dockpulse.plans.ingest import curate, zones
 from dockpulse.plans.ingest.feeds import read_polls
 from dockpulse.plans.kpis import dashboard, report, trend, views
 from dockpulse.plans.kpis.queries import station_lookup, station_occupancy
-from dockpulse.plans.load import loader
+from dockpulse.plans.load import loader, migration
 from dockpulse.session import get_session
-from dockpulse.sources.landed import read_landed, spread, stream_landed, write_landed
+from dockpulse.sources.landed import in_network, read_landed, stream_landed, write_landed
 from dockpulse.sources.parquet import read_parquet, stream_parquet
 from dockpulse.sources.store import Store
-from dockpulse.sources.tables import Tables, status_and_stations
-from dockpulse.sources.warehouse import VIOLATIONS, Warehouse
+from dockpulse.sources.tables import Tables
+from dockpulse.sources.warehouse import HISTORY, VIOLATIONS, Warehouse
 from dockpulse.streaming import current, files, history
 from dockpulse.streaming.runner import DRAIN, POLL_INTERVAL
 
@@ -30,6 +31,9 @@ SHOWN_ROWS = 50
 OPTIONS = {
     "feeds": {"help": "landed feed files: a .parquet table, or folders laid out as the keys"},
     "curated": {"help": "landed curated files: a .parquet table, or folders laid out as the keys"},
+    "network": {"help": "the network of files that lie in YYYY/MM/DD folders without a network's folder above them"},
+    "curated_name": {"help": "what the names of that network's curated files start with, before _STAMP.json"},
+    "folders": {"nargs": "+", "help": "the folders of a network's raw and curated files, laid out as YYYY/MM/DD"},
     "snapshots": {"help": "a folder to which snapshots are added as Parquet files"},
     "snapshot_feed": {"help": "a folder to add the loaded snapshots to, for the snapshot streams to follow"},
     "messages": {"help": "chat messages as a Parquet file or folder"},
@@ -73,31 +77,41 @@ def _init(spark: SparkSession, warehouse, adopt=None, database=None) -> None:
 
 
 @command("ingest")
-def _ingest(spark: SparkSession, feeds, lake) -> None:
+def _ingest(spark: SparkSession, feeds, lake, network=None) -> None:
     """Take new polls through the raw, staging and curated zones."""
-    _show(zones.poll_report(zones.ingest(read_landed(spark, feeds), lake)).groupBy("outcome").count())
+    ingested = zones.ingest(_keyed(read_landed(spark, feeds), network), lake)
+    _show(zones.poll_report(ingested).groupBy("outcome").count())
 
 
 @command("export")
-def _export(spark: SparkSession, feeds, curated) -> None:
+def _export(spark: SparkSession, feeds, curated, network=None) -> None:
     """Write each accepted poll as a curated file."""
-    write_landed(curate.curated_documents(read_polls(read_landed(spark, feeds))), curated)
+    write_landed(curate.curated_documents(read_polls(_keyed(read_landed(spark, feeds), network))), curated)
 
 
 @command("load")
-def _load(spark: SparkSession, curated, warehouse, mode="pending", load_time=None) -> None:
+def _load(
+    spark: SparkSession, curated, warehouse, mode="pending", load_time=None, network=None, curated_name=CURATED_DATASET
+) -> None:
     """Load curated files into the warehouse."""
     job = loader.load_latest if mode == "latest" else loader.load_pending
-    _show_load(job(spread(read_landed(spark, curated)), warehouse, load_time))
+    _show_load(job(_keyed(read_landed(spark, curated), network, curated_name), warehouse, load_time))
 
 
 @command("cycle")
-def _cycle(spark: SparkSession, feeds, lake, warehouse, load_time=None) -> None:
+def _cycle(spark: SparkSession, feeds, lake, warehouse, load_time=None, network=None) -> None:
     """Ingest new polls, then load them."""
-    _show_load(loader.run_cycle(read_landed(spark, feeds), lake, warehouse, load_time))
+    _show_load(loader.run_cycle(_keyed(read_landed(spark, feeds), network), lake, warehouse, load_time))
     _show(zones.poll_report(Store(spark, lake)).groupBy("outcome").count())
 
 
+@command("migrate")
+def _migrate(spark: SparkSession, folders, network, lake, warehouse, curated_name=CURATED_DATASET, to=None) -> None:
+    """Take over one network's own lake: load its curated files, and ingest and load the polls that have none."""
+    old_files = migration.read_lakes(spark, [migration.Lake(network, folders, curated_name)])
+    _show(migration.migrate(*old_files, lake, warehouse), to)
+
+
 @command("alert")
 def _alert(
     spark: SparkSession,
@@ -122,19 +136,31 @@ def _bot(spark: SparkSession, messages, tables, to) -> None:
 @command("report")
 def _report(spark: SparkSession, tables, to, hour=8, day=None) -> None:
     """Write the morning reports."""
-    report.publish_reports(*status_and_stations(spark, tables), to, hour, day)
+    opened = Tables(spark, tables)
+    report.publish_reports(opened.dated_status, opened.stations, to, hour, day, opened.latest_status)
 
 
 @command("dashboard")
 def _dashboard(spark: SparkSession, tables, to) -> None:
     """Refresh the dashboard's datasets."""
-    dashboard.refresh_dashboard(*status_and_stations(spark, tables), to)
+    opened = Tables(spark, tables)
+    dashboard.refresh_dashboard(opened.station_status, opened.stations, to, opened.latest_status)
 
 
 @command("trend")
 def _trend(spark: SparkSession, tables, to) -> None:
     """Bring the stored hourly trend up to date."""
-    trend.update_stored_trend(Tables(spark, tables).station_status, to)
+    warehouse = Warehouse(spark, tables)
+    if warehouse.has(HISTORY):
+        trend.follow_warehouse(warehouse, to)
+    else:
+        trend.update_stored_trend(Tables(spark, tables).station_status, to)
+
+
+@command("hourly")
+def _hourly(spark: SparkSession, store, tables, to=None) -> None:
+    """Show or write the hourly figures that stream-hourly keeps, under today's capacities."""
+    _show(history.hourly_occupancy(Store(spark, store), Tables(spark, tables).stations), to)
 
 
 @command("find")
@@ -175,27 +201,39 @@ def _compact(spark: SparkSession, store) -> None:
 
 
 @command("stream-ingest")
-def _stream_ingest(spark: SparkSession, feeds, lake, every=POLL_INTERVAL) -> None:
+def _stream_ingest(spark: SparkSession, feeds, lake, every=POLL_INTERVAL, network=None) -> None:
     """Ingest polls as they land."""
-    files.start_ingest(stream_landed(spark, feeds), lake, every).awaitTermination()
+    files.start_ingest(_keyed(stream_landed(spark, feeds), network), lake, every).awaitTermination()
 
 
 @command("stream-load")
-def _stream_load(spark: SparkSession, curated, warehouse, snapshot_feed=None, every=POLL_INTERVAL) -> None:
+def _stream_load(
+    spark: SparkSession,
+    curated,
+    warehouse,
+    snapshot_feed=None,
+    every=POLL_INTERVAL,
+    network=None,
+    curated_name=CURATED_DATASET,
+) -> None:
     """Load curated files as they land."""
-    files.start_load(stream_landed(spark, curated), warehouse, every, snapshot_feed).awaitTermination()
+    landing = _keyed(stream_landed(spark, curated), network, curated_name)
+    files.start_load(landing, warehouse, every, snapshot_feed).awaitTermination()
 
 
 @command("stream-cycle")
-def _stream_cycle(spark: SparkSession, feeds, lake, warehouse, snapshot_feed=None, every=POLL_INTERVAL) -> None:
+def _stream_cycle(
+    spark: SparkSession, feeds, lake, warehouse, snapshot_feed=None, every=POLL_INTERVAL, network=None
+) -> None:
     """Ingest and load polls as they land."""
-    files.start_cycle(stream_landed(spark, feeds), lake, warehouse, every, snapshot_feed).awaitTermination()
+    landing = _keyed(stream_landed(spark, feeds), network)
+    files.start_cycle(landing, lake, warehouse, every, snapshot_feed).awaitTermination()
 
 
 @command("stream-pairing")
-def _stream_pairing(spark: SparkSession, feeds, to, every=POLL_INTERVAL) -> None:
+def _stream_pairing(spark: SparkSession, feeds, to, every=POLL_INTERVAL, network=None) -> None:
     """Watch for polls whose second file is late or missing."""
-    files.start_feed_pairing(stream_landed(spark, feeds), to, every).awaitTermination()
+    files.start_feed_pairing(_keyed(stream_landed(spark, feeds), network), to, every).awaitTermination()
 
 
 @command("stream-bot")
@@ -239,9 +277,9 @@ def _stream_changes(spark: SparkSession, snapshots, tables, to, every=POLL_INTER
 
 
 @command("stream-hourly")
-def _stream_hourly(spark: SparkSession, snapshots, tables, to, every=POLL_INTERVAL) -> None:
+def _stream_hourly(spark: SparkSession, snapshots, to, every=POLL_INTERVAL) -> None:
     """Keep figures per station and clock hour."""
-    history.start_hourly_occupancy(_snapshots(spark, snapshots), tables, to, every).awaitTermination()
+    history.start_hourly_occupancy(_snapshots(spark, snapshots), to, every).awaitTermination()
 
 
 @command("stream-sessions")
@@ -250,6 +288,10 @@ def _stream_sessions(spark: SparkSession, snapshots, to, every=POLL_INTERVAL) ->
     history.start_reporting_sessions(_snapshots(spark, snapshots), to, every).awaitTermination()
 
 
+def _keyed(landed: DataFrame, network: str | None, curated_name: str = CURATED_DATASET) -> DataFrame:
+    return in_network(landed, network, curated_name) if network else landed
+
+
 def _snapshots(spark: SparkSession, path: str) -> DataFrame:
     return stream_parquet(spark, path, "station_status")
 
