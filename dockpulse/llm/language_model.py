@@ -1,8 +1,8 @@
 """Language-model scores: context-tree weighting over bytes, and a unigram model over words as a baseline.
 
 Both models grow with the corpus, so neither is broadcast. They form one table of *keys*, words and byte grams, that is
-hashed into buckets. Each shard of documents asks the buckets for its distinct keys once, and is scored with the answers.
-A key that every document has therefore costs one record per shard.
+hashed into buckets. Each shard of documents asks the buckets for its distinct keys once, and is scored with the
+answers. A key that every document has therefore costs one record per shard.
 """
 
 import math

@@ -58,10 +58,8 @@ def test_probabilities_add_up_to_one_in_known_and_unknown_contexts(spark):
 
 def test_the_baseline_matches_brute_force_on_odd_rows(spark, folder_of):
     rows = odd_rows() + [(number, prose(number, 50)) for number in range(100, 130)]
-    texts = [
-        (doc_id, doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2, (text or "").encode().lower().split())
-        for doc_id, text in rows
-    ]
+    held_out_ids = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2} - {None}
+    texts = [(doc_id, doc_id in held_out_ids, (text or "").encode().lower().split()) for doc_id, text in rows]
     counts = Counter(token for _, held_out, words in texts if not held_out for token in [*words, "end"])
     expected = Counter()
     for doc_id, held_out, words in texts:

@@ -36,7 +36,8 @@ def test_the_prior_keeps_hidden_positives_from_counting_as_negatives():
 def test_a_feature_that_only_memorises_the_positives_is_not_followed_below_zero_risk(tolerance):
     positives = Examples(20, np.arange(20), np.zeros(20, int), np.ones(20))
     unlabelled = Examples(1000, np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-    assert sigmoid(fit_weights(positives, unlabelled, 1, 0.3, bias=-4.0, tolerance=tolerance)[0] - 4.0) < tolerance + 0.1
+    (weight,) = fit_weights(positives, unlabelled, 1, 0.3, bias=-4.0, tolerance=tolerance)
+    assert sigmoid(weight - 4.0) < tolerance + 0.1
 
 
 def test_a_few_confirmed_examples_find_the_rest(spark):
