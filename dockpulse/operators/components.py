@@ -12,7 +12,7 @@ from dockpulse.operators.skew import salted_join
 from dockpulse.session import materialize, runs_on_executors
 
 # A task contracts about this many edges at a time, which bounds its memory.
-EDGES_AT_ONCE = 1 << 21
+EDGES_AT_ONCE = 1 << 20
 
 
 def connected_components(edges: DataFrame, locality: str = "node") -> DataFrame:
@@ -20,19 +20,22 @@ def connected_components(edges: DataFrame, locality: str = "node") -> DataFrame:
 
     Every task contracts what its own share of the edges connects. Nodes that several tasks have seen link the
     contracted pieces, and that smaller graph is solved in the same way. Each pass removes a constant share of the
-    nodes on average, and nearly all of them if ordering by ``locality`` keeps neighbours together.
+    nodes on average, and nearly all of them if ordering by ``locality`` keeps neighbours together. The last pass is
+    the one whose edges are counted to be no more than one share.
     """
+    edges = materialize(edges.select(F.col(locality).alias("locality"), "node", "other_node"))
+    if edges.count() <= EDGES_AT_ONCE:
+        return edges.coalesce(1).mapInArrow(_contract_share, "node bigint, component bigint")
+
     both_ways = F.array(F.array("node", "other_node"), F.array("other_node", "node"))
-    arrows = edges.select(F.col(locality).alias("locality"), F.explode(both_ways).alias("ends"))
-    arrows = materialize(arrows.selectExpr("locality", "ends[0] AS node", "ends[1] AS other_node").distinct())
+    arrows = edges.select("locality", F.explode(both_ways).alias("ends"))
+    arrows = arrows.selectExpr("locality", "ends[0] AS node", "ends[1] AS other_node")
     order = ["node", "other_node"] if locality == "node" else ["locality", "node", "other_node"]
     roots = materialize(arrows.repartitionByRange(*order).mapInArrow(_contract_share, "node bigint, root bigint"))
     labels = roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
 
     seams = labels.select(F.explode(F.array_remove("roots", F.col("component"))), "component")
-    if seams.isEmpty():
-        return labels.drop("roots")
-    merged = connected_components(seams.toDF("node", "other_node")).toDF("component", "merged")
+    merged = connected_components(seams.distinct().toDF("node", "other_node")).toDF("component", "merged")
     relabelled = salted_join(roots.toDF("node", "component"), merged, "component", spread_by="node", how="left")
     return relabelled.select("node", F.coalesce("merged", "component").alias("component")).distinct()
 
@@ -50,7 +53,7 @@ def contract(root: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> np.n
 
 def _contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
-    for batch in batches:
+    for batch in filter(len, batches):
         held.append(np.stack([batch["node"].to_numpy(), batch["other_node"].to_numpy()], axis=1))
         if sum(map(len, held)) >= EDGES_AT_ONCE:
             yield _roots(np.concatenate(held))
