@@ -39,6 +39,8 @@ def load_latest(files: DataFrame, warehouse_root: str, load_time: datetime | Non
 def load_pending(files: DataFrame, warehouse_root: str, load_time: datetime | None = None) -> Warehouse:
     """Load every curated file that is not in the ledger yet, so that a rerun or a restart loads none twice."""
     warehouse = Warehouse.create(files.sparkSession, warehouse_root)
+    if "landed_at" not in files.columns:
+        files = files.withColumn("landed_at", clock.literal(clock.utc_now()))
     pending = pending_files(files, warehouse)
     return load(curated.deliveries_from_files(spread(pending)), warehouse, load_time, landed=pending)
 
