@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions import geo
 from dockpulse.operators.proximity import nearest
 from dockpulse.operators.series import Series, total_before
+from dockpulse.operators.skew import salted_join
 from dockpulse.session import materialize, runs_on_executors
 
 PARTNERS_PER_PASS = 32
@@ -45,7 +46,8 @@ def match_nearest_first(points: DataFrame, radius_m: int) -> DataFrame:
 def _wishes(points: DataFrame, k: int, radius_m: int) -> DataFrame:
     """Each point with its ``k`` best partners on the other side."""
     seekers = points.withColumn("kind", ~F.col("gives"))
-    return seekers.join(nearest(seekers, points.withColumn("kind", F.col("gives")), k, radius_m), ["kind", "place"])
+    partners = nearest(seekers, points.withColumn("kind", F.col("gives")), k, radius_m)
+    return salted_join(seekers, partners, ["kind", "place"], spread_by="id")
 
 
 def _without(points: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def _match_whole_places(points: DataFrame, radius_m: int) -> DataFrame:
             F.when(tied, F.max(F.when(F.col("rank") == 2, F.col("neighbour_id")))).alias("rival_id"),
         )
     )
-    members = points.withColumnRenamed("id", "member").join(places, ["gives", "place"])
+    members = salted_join(points.withColumnRenamed("id", "member"), places, ["gives", "place"], spread_by="member")
     members = materialize(members.select("id", "member"))
     turns = Series.of(members, ["id"], ["member"]).look_up(turn=total_before(F.lit(1))).join(choices).rows
 
