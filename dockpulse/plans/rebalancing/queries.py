@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.plans.kpis.queries import station_occupancy
-from dockpulse.plans.rebalancing import moves, neighbours, routes, stock
-from dockpulse.sources.tables import current_status_and_stations, status_and_stations
+from dockpulse.plans.rebalancing import fleets, moves, neighbours, routes, stock
+from dockpulse.sources.tables import Tables, current_status_and_stations, status_and_stations
 
 
 def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,10 @@ def truck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def overnight_stock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the number of bikes with which each station should start a weekday and a day of the weekend."""
     return stock.overnight_stock_targets(*status_and_stations(spark, data_dir))
+
+
+def fleet_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each network's waiting work against its usable trucks."""
+    tables = Tables(spark, data_dir)
+    networks, trucks = tables.read("station_networks"), tables.read("trucks")
+    return fleets.fleet_workload(tables.current_status, tables.stations, networks, trucks)

@@ -49,6 +49,14 @@ COLUMNS = {
         "records_inserted": "bigint",
     },
     "bot_messages": {"update_id": "bigint", "chat_id": "bigint", "sent_at": "timestamp_ntz", "message_text": "string"},
+    "station_networks": {"station_id": "bigint", "network": "string"},
+    "trucks": {
+        "truck_id": "bigint",
+        "network": "string",
+        "yard_lat": "double",
+        "yard_lon": "double",
+        **dict.fromkeys(("max_bikes", "shift_minutes", "metres_per_minute", "stop_minutes"), "int"),
+    },
 }
 
 

@@ -213,6 +213,14 @@ def messages() -> list[dict]:
     return rows + rows[::3]
 
 
+def trucks() -> list[dict]:
+    usual = {"network": "ville", "yard_lat": 48.8, "yard_lon": 2.3, "max_bikes": 20}
+    usual |= {"shift_minutes": 9, "metres_per_minute": 250, "stop_minutes": 4}
+    oddities = [{}, {"network": "VILLE"}, {"network": None}, {"network": "idle", "shift_minutes": INT_MAX}]
+    oddities += [{name: value} for name in list(usual)[1:] for value in (None, 0, -200)]
+    return [usual | {"truck_id": 2**32 + n} | oddity for n, oddity in enumerate(oddities)]
+
+
 def write_awkward_tables(folder: Path) -> str:
     return write_tables(
         folder,
@@ -222,4 +230,6 @@ def write_awkward_tables(folder: Path) -> str:
         station_status=snapshots(),
         ingestion_runs=runs(),
         bot_messages=messages(),
+        station_networks=[{"station_id": n, "network": ("ville", "VILLE", "bourg", None)[n % 4]} for n in range(9, 50)],
+        trucks=trucks(),
     )
