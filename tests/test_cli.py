@@ -1,12 +1,15 @@
 """The commands, from loose feed files to what a dispatcher reads."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from dockpulse import cli
-from dockpulse.schemas import BIKES
+from dockpulse.plans.ingest import zones
+from dockpulse.schemas import BIKES, COUNTS, DOCKS, FLAGS
 from dockpulse.sources.store import Store
+from dockpulse.sources.warehouse import Warehouse
 from dockpulse.streaming import runner
 from tests.made_up import at, poll
 from tests.support import write_rows
@@ -56,6 +59,43 @@ def test_batch_commands(spark, run, tmp_path):
     assert {"daily_reports", "map", "hourly_trend_counts"} <= set(run("show --store @outbox").split())
 
 
+def test_a_single_network_s_dated_folders_are_ingested_and_loaded(spark, run, tmp_path):
+    commune, types = "nom_arrondissement_communes", "num_bikes_available_types"
+    information = [
+        {"station_id": 1, "name": "Old", "capacity": 10},
+        {"station_id": 1, "name": "\t Alpha\u00a0", "capacity": 16, commune: "Nord", "unused": "x"},
+        {"station_id": 2, "name": "Écho", "capacity": 80, commune: None},
+        {"station_id": 3},
+        {"station_id": 5, "name": "No status", "capacity": 30},
+    ]
+    mixed = [{"mechanical": 10}, {"mechanical": 10, "ebike": 3}, {"cargo": 4}]
+    status = [
+        {"station_id": 1, BIKES: 1, DOCKS: 15, types: [{"mechanical": 1}, {"ebike": 0}], **dict(zip(FLAGS, (1, 1, 0)))},
+        {"station_id": 2, BIKES: 23, DOCKS: None, types: mixed, **dict(zip(FLAGS, (True, "0", None)))},
+        {"station_id": 3},
+        {"station_id": 19_000_000_004, BIKES: 5, "is_installed": "", "is_renting": []},
+        {"station_id": 1, BIKES: 2, DOCKS: 14},
+    ]
+    for file in poll(datetime(2024, 1, 7, 8), information, status, network="raw"):
+        (tmp_path / file["object_key"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / file["object_key"]).write_text(file["body"], encoding="utf-8")
+
+    run("cycle --feeds @raw --network ville --lake @lake --warehouse @warehouse")
+    curated = zones.curated_rows(Store(spark, str(tmp_path / "lake"))).orderBy("pos")
+    assert curated.select("station_id", "name", "capacity", "commune", *COUNTS, *FLAGS, "occupancy_pct").collect() == [
+        (1, "Alpha", 16, "Nord", 1, 15, 1, 0, True, True, False, 6.2),
+        (2, "Écho", 80, None, 23, None, 20, 3, True, True, False, 28.7),
+        (3, "", 0, "", 0, 0, 0, 0, False, False, False, 0.0),
+        (19_000_000_004, None, None, None, 5, 0, 0, 0, False, False, False, 0.0),
+        (1, "Alpha", 16, "Nord", 2, 14, 0, 0, False, False, False, 12.5),
+    ]
+    assert "loaded" in run("migrate --folders @raw --network ville --lake @lake --warehouse @warehouse")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    capacities = dict(warehouse.stations.select("station_id", "capacity").collect())
+    assert capacities == {1: 16, 2: 80, 3: 0, 19_000_000_004: 0}
+    assert warehouse.ingestion_runs.select("source", "records_inserted").collect() == [("ville", 5)]
+
+
 def test_streams_follow_the_warehouse_through_its_snapshot_feed(spark, run, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_EVERY_BATCHES", 2)
     for minute, bikes in ((0, {1: 0}), (5, {1: 10, 2: 20}), (10, {1: 10, 2: 0})):
