@@ -2,9 +2,11 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +17,11 @@ from tokenizers import Tokenizer
 from dockpulse.llm.batches import chunks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# How a byte-level tokenizer splits a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level tokenizer splits a text before it merges bytes. It also parts the last of several blanks from the
+# others. That is done beforehand, because a look-ahead in the pattern would slow the engine down.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_SEVERAL_BLANKS = re.compile(f"{_BLANK}{_BLANK}+")
 # What a document weighs in a pool besides its tokens. It bounds the number of documents in a pool.
 DOCUMENT_TOKENS = 32
 
@@ -26,7 +31,7 @@ class Encoder:
 
     The file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``, is read once and travels with the tasks. A plain
     byte-level BPE is run by tiktoken's engine, which yields the same ids several times faster. Any other tokenizer,
-    and any text that this engine cannot take, goes through ``tokenizers`` itself.
+    and any text that spells one of its special tokens, goes through ``tokenizers`` itself.
     """
 
     def __init__(self, path: str | os.PathLike | None = None):
@@ -38,13 +43,11 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text, as unsigned 32-bit integers."""
-        if self._ranks and not any(token in text for token in self._added_tokens):
-            try:
-                return self._fast.encode_to_numpy(text, disallowed_special=())
-            except ValueError:
-                # Its pattern matcher gives up on a run of about a million blanks.
-                pass
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+        if not self._ranks or any(token in text for token in self._added_tokens):
+            return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+        cuts = (run.end() - 1 for run in _SEVERAL_BLANKS.finditer(text) if run.end() < len(text))
+        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return np.concatenate([self._fast.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
