@@ -57,7 +57,8 @@ def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH} bytes")
     last_two_bytes = F.shiftright("gram", 8 * (depth - SUBTREE_DEPTH)).bitwiseAND(0xFFFF)
-    subtrees = counts.withColumn("bucket", last_two_bytes)
+    # Multiplying modulo a prime numbers the subtrees in a scrambled order, which spreads the large ones.
+    subtrees = counts.withColumn("bucket", last_two_bytes * 40503 % 65537)
     schema = "parent long, zeros double, ones double, log_weighted double"
     roots = parcels.per_bucket(subtrees, partial(_roots, depth), schema)
     crown = _crown(roots.groupBy("parent").sum("zeros", "ones", "log_weighted").toArrow())

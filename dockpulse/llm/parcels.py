@@ -42,7 +42,7 @@ def unpack(parcels: pa.Table, columns: int) -> np.ndarray:
 
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Differences between neighbours, one byte plane at a time: the planes of sorted or small columns all but vanish."""
+    """Differences between neighbours, one byte plane at a time: those of sorted or small columns all but vanish."""
     steps = np.diff(records, prepend=0).view(np.uint8).reshape(len(records), -1, 8)
     stream, parts = compressor.compressobj(steps.size), []
     for plane in steps.transpose(0, 2, 1).copy().reshape(-1, records.shape[1]):
@@ -51,8 +51,10 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 
 
 def by_bucket(rows: DataFrame) -> GroupedData:
-    """Group rows by ``bucket``. Parcels cause much work for their size, so their partitions are not merged."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket").groupBy("bucket")
+    """Group rows by ``bucket``. Buckets are about equally large, so they are dealt to the partitions in turn."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(partitions, "bucket").groupBy("bucket")
 
 
 def per_bucket(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
