@@ -33,12 +33,13 @@ def repeated_walks(texts: DataFrame, k: int, buckets: int) -> DataFrame:
     Each block of texts sends an edge once, however common it is, and notes which of its other texts have it. The
     edge's bucket names the source, and the notes pass that on to the block's other texts.
     """
-    edges = parcels.scatter(corpus.in_stable_order(texts), partial(_edges, k, buckets), 5, buckets)
-    links = parcels.per_bucket(edges, partial(_find_sources, buckets), parcels.SCHEMA)
-    return parcels.per_bucket(links, _chain, ", ".join(f"{name} long" for name in WALKS))
+    by_edge, by_document = parcels.Route(5, buckets), parcels.Route(5, buckets)
+    edges = by_edge.deliver(corpus.in_stable_order(texts).mapInArrow(partial(_edges, k, by_edge), parcels.SCHEMA))
+    links = by_document.deliver(parcels.per_bucket(edges, partial(_find_sources, by_edge, by_document), parcels.SCHEMA))
+    return parcels.per_bucket(links, partial(_chain, by_document), ", ".join(f"{name} long" for name in WALKS))
 
 
-def _edges(k: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _edges(k: int, route: parcels.Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records of hash, the block's first coordinate of an edge, and the way from there to a further one.
 
     The way is zero in the record that stands for the edge, and the hash is zero in the notes.
@@ -46,7 +47,7 @@ def _edges(k: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for rows in chunks(batches, BLOCK_BYTES):
         words = Words(rows["text"])
         starts = np.flatnonzero(words.window_fits(np.arange(len(words)), k))
-        hashes, bucket = _hash_windows(words, starts, k, buckets)
+        hashes, bucket = _hash_windows(words, starts, k, route.buckets)
         owner = words.owner[starts]
         doc, place = rows["doc_id"].to_numpy()[owner], (rows["origin"].to_numpy() - words.offsets[:-1])[owner] + starts
 
@@ -56,9 +57,9 @@ def _edges(k: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         later = np.flatnonzero((owner != owner[first]) & ((doc != doc[first]) | (place != place[first])))
         later = later[~pd.Index(owner[later] * len(first) + first[later]).duplicated()]
         zeros, first = np.zeros(is_first.sum(), np.int64), first[later]
-        yield bucket[is_first], [hashes[is_first], doc[is_first], place[is_first], zeros, zeros]
+        yield route.pack(bucket[is_first], [hashes[is_first], doc[is_first], place[is_first], zeros, zeros])
         way = [doc[later] - doc[first], place[later] - place[first]]
-        yield _home(doc[first], buckets), [np.zeros_like(first), doc[first], place[first], *way]
+        yield route.pack(_home(doc[first], route.buckets), [np.zeros_like(first), doc[first], place[first], *way])
 
 
 def _hash_windows(words: Words, starts: np.ndarray, k: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,12 +81,13 @@ def _first_equal(keys: np.ndarray) -> np.ndarray:
 
 
 def _home(doc: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which the notes on a document meet the sources of its edges."""
     return (mixed(doc.view(np.uint64)) % buckets).view(np.int64)
 
 
-def _find_sources(buckets: int, received: pa.Table) -> pa.Table:
+def _find_sources(route: parcels.Route, onward: parcels.Route, received: pa.Table) -> pa.Table:
     """Records of a block's first coordinate, a way from there, and whether that leads to the edge's source."""
-    hashes, doc, place, doc_way, place_way = parcels.unpack(received, 5)
+    hashes, doc, place, doc_way, place_way = route.unpack(received)
     is_note = (doc_way != 0) | (place_way != 0)
     shared = np.flatnonzero(pd.Index(hashes).duplicated(keep=False) & ~is_note)
     shared = shared[np.lexsort((place[shared], doc[shared]))]
@@ -93,12 +95,12 @@ def _find_sources(buckets: int, received: pa.Table) -> pa.Table:
     doc_way[shared], place_way[shared] = doc[source] - doc[shared], place[source] - place[shared]
     sent = np.concatenate([np.flatnonzero(is_note), shared[source != shared]])
     records = [doc[sent], place[sent], doc_way[sent], place_way[sent], (~is_note[sent]).astype(np.int64)]
-    return pa.table(parcels.deal(_home(doc[sent], buckets), records))
+    return pa.table(onward.pack(_home(doc[sent], onward.buckets), records))
 
 
-def _chain(received: pa.Table) -> pa.Table:
+def _chain(route: parcels.Route, received: pa.Table) -> pa.Table:
     """Give every use of an edge its source, and join uses that are consecutive on both sides into walks."""
-    doc, place, doc_way, place_way, to_source = parcels.unpack(received, 5)
+    doc, place, doc_way, place_way, to_source = route.unpack(received)
     to_source = to_source.astype(bool)
     edge = pd.factorize(pd.factorize(doc)[0] * len(doc) + pd.factorize(place)[0])[0]
     source_way = np.zeros((2, len(doc)), np.int64)

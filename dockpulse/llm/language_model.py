@@ -52,9 +52,11 @@ def score_documents(documents: DataFrame, held_out: Column, depth: int = 4, shar
     size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     # An odd number, so that the remainders of keys depend on all of their bytes.
     buckets = size // shard_bytes | 1
+    # Every record is a key with a count, a shard or a value.
+    route = parcels.Route(2, buckets)
 
-    counted = parcels.scatter(corpus.in_stable_order(texts), partial(_count, depth, buckets, shard_bytes), 2, buckets)
-    counts = materialize(parcels.per_bucket(counted, _add_up, "key long, count long"))
+    counted = corpus.in_stable_order(texts).mapInArrow(partial(_count, depth, route, shard_bytes), parcels.SCHEMA)
+    counts = materialize(parcels.per_bucket(route.deliver(counted), partial(_add_up, route), "key long, count long"))
     words, grams = counts.where("key < 0"), counts.where("key >= 0").withColumnRenamed("key", "gram")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     lengths = code_lengths(grams, depth).select("gram", F.rint(F.col("bits") * _BIT_PARTS).cast("long"))
@@ -62,10 +64,11 @@ def score_documents(documents: DataFrame, held_out: Column, depth: int = 4, shar
 
     # The two passes over the shards share one shuffle of the texts.
     shards = texts.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)))
-    questions = parcels.per_bucket(shards, partial(_ask, depth, buckets), parcels.SCHEMA)
-    answers = parcels.by_bucket(questions).cogroup(parcels.by_bucket(model)).applyInArrow(_answer, parcels.SCHEMA)
+    questions = route.deliver(parcels.per_bucket(shards, partial(_ask, depth, route), parcels.SCHEMA))
+    asked = parcels.by_bucket(questions).cogroup(parcels.by_bucket(model))
+    answers = route.deliver(asked.applyInArrow(partial(_answer, route), parcels.SCHEMA))
     answered = parcels.by_bucket(shards).cogroup(parcels.by_bucket(answers))
-    totals = answered.applyInArrow(partial(_score_shard, depth), from_arrow_schema(_TOTALS))
+    totals = answered.applyInArrow(partial(_score_shard, depth, route), from_arrow_schema(_TOTALS))
     return totals.select(
         "doc_id",
         "held_out",
@@ -94,8 +97,8 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _count(
-    depth: int, buckets: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, parcels.Records]]:
+    depth: int, route: parcels.Route, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each key with its number of uses in training rows, which is 0 if only held-out rows have it."""
     for block in chunks(batches, shard_bytes):
         parts = []
@@ -104,28 +107,28 @@ def _count(
             parts += [_sum_by_key(keys, trains.repeat(np.diff(ends))) for keys, ends in _keys(rows["text"], depth)]
         keys, counts = _sum_by_key(*map(np.concatenate, zip(*parts)))
         order = np.argsort(keys)
-        yield keys[order] % buckets, [keys[order], counts[order]]
+        yield route.pack(keys[order] % route.buckets, [keys[order], counts[order]])
 
 
-def _add_up(received: pa.Table) -> pa.Table:
-    return pa.table(_sum_by_key(*parcels.unpack(received, 2)), ["key", "count"])
+def _add_up(route: parcels.Route, received: pa.Table) -> pa.Table:
+    return pa.table(_sum_by_key(*route.unpack(received)), ["key", "count"])
 
 
-def _ask(depth: int, buckets: int, shard: pa.Table) -> pa.Table:
+def _ask(depth: int, route: parcels.Route, shard: pa.Table) -> pa.Table:
     parts = [pc.unique(keys) for rows in chunks(shard.to_batches()) for keys, _ in _keys(rows["text"], depth)]
     keys = np.sort(np.concatenate(parts))
     keys = keys[run_starts(keys)]
-    return pa.table(parcels.deal(keys % buckets, [keys, np.full(len(keys), shard["bucket"][0].as_py())]))
+    return pa.table(route.pack(keys % route.buckets, [keys, np.full(len(keys), shard["bucket"][0].as_py())]))
 
 
-def _answer(questions: pa.Table, model: pa.Table) -> pa.Table:
-    keys, shard = parcels.unpack(questions, 2)
+def _answer(route: parcels.Route, questions: pa.Table, model: pa.Table) -> pa.Table:
+    keys, shard = route.unpack(questions)
     values = model["value"].to_numpy()[pd.Index(model["key"].to_numpy()).get_indexer(keys)]
-    return pa.table(parcels.deal(shard, [keys, values]))
+    return pa.table(route.pack(shard, [keys, values]))
 
 
-def _score_shard(depth: int, shard: pa.Table, answers: pa.Table) -> pa.Table:
-    keys, values = parcels.unpack(answers, 2)
+def _score_shard(depth: int, route: parcels.Route, shard: pa.Table, answers: pa.Table) -> pa.Table:
+    keys, values = route.unpack(answers)
     index, scored = pd.Index(keys), []
     for rows in chunks(shard.to_batches()):
         (tokens, token_offsets), (grams, gram_offsets) = _keys(rows["text"], depth)

@@ -5,7 +5,7 @@ as bytes. That takes a fraction of the time and disk of a row per record. Spark
 the rows, and grouping by ``bucket`` hands a task all records of one destination.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -20,34 +20,35 @@ SCHEMA = "bucket long, parcel binary"
 # With more destinations than this, parcels would get too small, so they travel through a hub.
 MAX_FAN_OUT = 4096
 
-Records = Sequence[np.ndarray]
 
+class Route:
+    """The way of records with so many 64-bit ``columns`` to one of so many ``buckets``.
 
-def deal(bucket: np.ndarray, records: Records) -> pa.RecordBatch:
-    """One parcel for each distinct ``bucket``, with the records' 64-bit columns in their given order."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    starts, compressor = run_starts(bucket[order]), zstandard.ZstdCompressor(level=1)
-    shares = (order[first:last] for first, last in pairwise([*starts, len(order)]))
-    parcels = [_pack(np.stack([column[share].view("<i8") for column in records]), compressor) for share in shares]
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
+    Beyond ``MAX_FAN_OUT`` buckets, records first go to a hub that serves a range of buckets for some of the senders.
+    Each hub gets about as many records as a bucket does.
+    """
 
+    def __init__(self, columns: int, buckets: int):
+        self.columns, self.buckets = columns, buckets
+        self._per_hub = -(-buckets // MAX_FAN_OUT)
 
-def unpack(parcels: pa.Table, columns: int) -> np.ndarray:
-    """The records of some parcels, as a matrix of signed integers with one row per column."""
-    parts, decompressor = [np.empty((columns, 0), np.int64)], zstandard.ZstdDecompressor()
-    for parcel in parcels["parcel"]:
-        planes = np.frombuffer(decompressor.decompress(parcel.as_buffer()), np.uint8).reshape(columns, 8, -1)
-        parts.append(planes.transpose(0, 2, 1).copy().view("<i8")[..., 0].cumsum(axis=1))
-    return np.concatenate(parts, axis=1)
+    def pack(self, bucket: np.ndarray, records: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """In a task: parcels, of the ``SCHEMA``, that take each record to its ``bucket``."""
+        return _deal(bucket, records) if self._per_hub == 1 else _deal(bucket // self._per_hub, [bucket, *records])
 
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """The parcels that tasks have packed, under the ``bucket`` of their records."""
 
-def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Differences between neighbours, one byte plane at a time: those of sorted or small columns all but vanish."""
-    steps = np.diff(records, prepend=0).view(np.uint8).reshape(len(records), -1, 8)
-    stream, parts = compressor.compressobj(steps.size), []
-    for plane in steps.transpose(0, 2, 1).copy().reshape(-1, records.shape[1]):
-        parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
+        def forward(parcels: pa.Table) -> pa.Table:
+            bucket, *records = _unpack(parcels, self.columns + 1)
+            return pa.table(_deal(bucket, records))
+
+        hub = F.col("bucket") * self._per_hub + F.pmod(F.spark_partition_id(), F.lit(self._per_hub))
+        return sent if self._per_hub == 1 else per_bucket(sent.withColumn("bucket", hub), forward, SCHEMA)
+
+    def unpack(self, delivered: pa.Table) -> np.ndarray:
+        """In a task: the records of some parcels, as a matrix of signed integers with one row per column."""
+        return _unpack(delivered, self.columns)
 
 
 def by_bucket(rows: DataFrame) -> GroupedData:
@@ -58,7 +59,7 @@ def by_bucket(rows: DataFrame) -> GroupedData:
 
 
 def per_bucket(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply a function to all rows of each ``bucket``."""
+    """Apply a function, which may be a partial one, to all rows of each ``bucket``."""
 
     def apply(table: pa.Table) -> pa.Table:
         return function(table)
@@ -66,29 +67,26 @@ def per_bucket(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema
     return by_bucket(rows).applyInArrow(apply, schema)
 
 
-def scatter(
-    rows: DataFrame,
-    address: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, Records]]],
-    columns: int,
-    buckets: int,
-) -> DataFrame:
-    """Parcels of the records that ``address`` makes of each partition, together with their buckets.
+def _deal(bucket: np.ndarray, records: Sequence[np.ndarray]) -> pa.RecordBatch:
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    starts, compressor = run_starts(bucket[order]), zstandard.ZstdCompressor(level=1)
+    shares = (order[first:last] for first, last in pairwise([*starts, len(order)]))
+    parcels = [_pack(np.stack([column[share].view("<i8") for column in records]), compressor) for share in shares]
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
 
-    Beyond ``MAX_FAN_OUT`` buckets, records first go to a hub that serves a range of buckets for some of the senders.
-    Each hub gets about as many records as a bucket does.
-    """
-    per_hub = -(-buckets // MAX_FAN_OUT)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, records in address(batches):
-            yield deal(bucket, records) if per_hub == 1 else deal(bucket // per_hub, [bucket, *records])
+def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Differences between neighbours, one byte plane at a time: those of sorted or small columns all but vanish."""
+    steps = np.diff(records, prepend=0).view(np.uint8).reshape(len(records), -1, 8)
+    stream, parts = compressor.compressobj(steps.size), []
+    for plane in steps.transpose(0, 2, 1).copy().reshape(-1, records.shape[1]):
+        parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
 
-    def forward(parcels: pa.Table) -> pa.Table:
-        bucket, *records = unpack(parcels, columns + 1)
-        return pa.table(deal(bucket, records))
 
-    sent = rows.mapInArrow(send, SCHEMA)
-    if per_hub == 1:
-        return sent
-    hub = F.col("bucket") * per_hub + F.pmod(F.xxhash64("parcel"), F.lit(per_hub))
-    return per_bucket(sent.withColumn("bucket", hub), forward, SCHEMA)
+def _unpack(parcels: pa.Table, columns: int) -> np.ndarray:
+    parts, decompressor = [np.empty((columns, 0), np.int64)], zstandard.ZstdDecompressor()
+    for parcel in parcels["parcel"]:
+        planes = np.frombuffer(decompressor.decompress(parcel.as_buffer()), np.uint8).reshape(columns, 8, -1)
+        parts.append(planes.transpose(0, 2, 1).copy().view("<i8")[..., 0].cumsum(axis=1))
+    return np.concatenate(parts, axis=1)

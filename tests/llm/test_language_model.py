@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from dockpulse.llm import context_tree, language_model, queries
+from dockpulse.llm import context_tree, language_model, parcels, queries
 from tests.llm.corpora import corpus_of, executed_plan, odd_rows, prose
 
 
@@ -33,8 +33,9 @@ def log_weighted(grams: list[bytes], depth: int) -> float:
     return below["all"]
 
 
-@pytest.mark.parametrize("depth", [2, 4])
-def test_each_byte_costs_what_it_would_add_to_the_block_probability(spark, depth):
+@pytest.mark.parametrize(("depth", "fan_out"), [(2, 2), (4, 4096)])
+def test_each_byte_costs_what_it_would_add_to_the_block_probability(spark, monkeypatch, depth, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     rows = [(0, "abab abab Abab"), (1, "bé bé  abba"), (2, None), (3, "abab abab"), (4, "ab xyz é"), (5, "")]
     learnt = [gram for doc_id, text in rows if doc_id < 4 for gram in grams_of(text, depth)]
     before = log_weighted(learnt, depth)
