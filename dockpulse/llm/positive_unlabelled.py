@@ -37,22 +37,24 @@ def fit_weights(
     bias: float,
     steps: int = 300,
     learning_rate: float = 0.2,
-    ridge: float = 2e-4,
+    ridge: float = 5e-4,
     tolerance: float = 0.25,
 ) -> np.ndarray:
     """Non-negative weights that minimise ``prior * miss + max(0, alarm)``, where ``prior`` is the share of positives.
 
     ``miss`` is the loss on the positives. ``alarm``, the loss on negatives, cannot be observed: it is the loss on the
-    unlabelled examples less the part that the positives among them cause. An estimate below zero counts as zero. If it
-    is lower than an error of ``tolerance`` times the prior explains, the weights have memorised the positives, and the
-    step goes up that estimate instead of down the risk.
+    unlabelled examples less the part that the positives among them cause. It counts as zero up to what the bias alone
+    and two standard errors of the sample explain, for pressing it lower would only teach the weights to miss hidden
+    positives. If it is below zero by more than ``tolerance`` times the prior, the weights have memorised the positives,
+    and the step goes up that estimate instead of down the risk.
     """
+    explained = (1 - prior) * sigmoid(bias) + 2 * np.sqrt(prior * (1 - prior) / unlabelled.size)
     weights = np.zeros(features)
     for _ in range(steps):
         hit, hit_gradient = positives.mean_loss(weights, bias)
         flagged, flagged_gradient = unlabelled.mean_loss(weights, bias)
         alarm, alarm_gradient = flagged - prior * hit, flagged_gradient - prior * hit_gradient
-        risk_gradient = (alarm > 0) * alarm_gradient - prior * hit_gradient
+        risk_gradient = (alarm > explained) * alarm_gradient - prior * hit_gradient
         gradient = (risk_gradient if alarm >= -tolerance * prior else -alarm_gradient) + ridge * weights
         gradient[(weights == 0) & (gradient > 0)] = 0
         weights = np.maximum(weights - learning_rate * gradient / np.abs(gradient).max(initial=1e-12), 0)
