@@ -96,17 +96,18 @@ def _vote(documents: DataFrame, templates: DataFrame) -> DataFrame:
     )
     hits = grams.join(F.broadcast(wanted), "gram", "left").where(F.col("template").isNotNull() | (slot < 0))
 
-    # Comparing the words themselves rules out hash collisions, and credits those between two nearby edits.
+    # Comparing the words themselves rules out hash collisions, and credits those between two nearby edits. A
+    # higher-order function would end the generated code here, and all words of the text would be copied for each hit.
     diagonal = position - at
-    around = F.sequence(at - GRAM_WORDS, at + 2 * GRAM_WORDS - 1)
-    agreeing = F.filter(around, lambda index: F.get("wording", index) == F.get("words", index + diagonal))
+    around = (at + offset for offset in range(-GRAM_WORDS, 2 * GRAM_WORDS))
+    equal = [F.when(F.get("wording", near) == F.get("words", near + diagonal), near).otherwise(-1) for near in around]
     checked = hits.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
         "template",
         "is_exact",
         diagonal.cast("long").alias("diagonal"),
-        agreeing.alias("agreeing"),
+        F.array_remove(F.array(*equal), -1).alias("agreeing"),
     )
     return checked.groupBy("row", "n_words", "template", "is_exact", "diagonal").agg(
         F.count("*").alias("votes"), _union("agreeing")

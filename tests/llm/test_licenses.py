@@ -58,3 +58,8 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
         3: [],
         4: [(0, 19, 1.0), (25, 44, 1.0)],
     }
+
+
+def test_a_very_long_text_full_of_hits(spark):
+    scanned = licenses.scan_licenses(corpus_of(spark, [(1, "CC BY and so on, and so forth. " * 60_000)]))
+    assert scanned.selectExpr("n_words", "size(spans)").collect() == [(480_000, 60_000)]
