@@ -23,11 +23,13 @@ _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Each ``row`` key and ``item_id`` that overlap, the ``first_word`` and ``last_word`` hit, and the ``similarity``.
+    """Each ``row`` key and ``item_id`` that overlap, with the ``first_hit`` and ``last_hit`` and the ``similarity``.
 
-    That is the share of equal words in the best window. Words are runs of letters and digits, in any case. An item of
-    six to ten words must stand whole and unchanged; a shorter or null one is no evidence and matches nothing. A passage
-    that several items share is reported under the smallest of their ids.
+    Hits are word positions, and the similarity is the share of equal words in the best window.
+
+    Words are runs of letters and digits, in any case. An item of six to ten words must stand whole and unchanged; a
+    shorter or null one is no evidence and matches nothing. A passage that several items share is reported under the
+    smallest of their ids.
 
     The benchmark is not broadcast, only a Bloom filter of its seeds whose size is fixed. The few seeds of the corpus
     that pass it are shuffled with the words around them, and adaptive execution splits those of much-copied items.
@@ -46,8 +48,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     verified = hits.withColumn("equal_words", _most_equal_words()).where(F.col("equal_words") >= F.col("needed"))
     compared = F.when(F.col("needed") < WINDOW - MAX_SUBSTITUTIONS, F.col("needed")).otherwise(WINDOW)
     return verified.groupBy("row", "item_id").agg(
-        F.min("position").cast("long").alias("first_word"),
-        F.max("position").cast("long").alias("last_word"),
+        F.min("position").cast("long").alias("first_hit"),
+        F.max("position").cast("long").alias("last_hit"),
         F.max(F.col("equal_words") / compared).alias("similarity"),
     )
 

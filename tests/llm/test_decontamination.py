@@ -54,3 +54,9 @@ def test_odd_rows_and_odd_items_without_python(spark, folder_of):
     kept = decontamination.remove_contaminated(documents, benchmark)
     assert kept.columns == documents.columns
     assert bag(kept.select("doc_id", "text")) == bag(clean)
+
+
+def test_a_very_long_text_full_of_hits(spark):
+    documents = corpus_of(spark, [(1, f"{prose(2, 80)} {prose(1, 20)} " * 3000)])
+    found = decontamination.find_overlaps(documents, spark.createDataFrame([(7, prose(1, 20))], ["item_id", "text"]))
+    assert found.drop("row").collect() == [(7, 80, 300_000 - 6, 1.0)]
