@@ -16,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockpulse.llm import corpus
 from dockpulse.llm.tokens import Encoder, Pool, pools
-from dockpulse.sources.filesystem import Folder, arrow_filesystem
+from dockpulse.sources.filesystem import DRAFT_PREFIX, Folder, arrow_filesystem
 
 MANIFEST = pa.schema(
     [
@@ -74,8 +75,8 @@ def write_token_shards(
     so a null or empty text is one token. Repeated rows are written as often as they occur, and equal lengths go by
     ``doc_id``. An empty corpus gives an empty manifest and no shard.
 
-    Each task packs what it reads into shards of about ``shard_tokens``, without a shuffle. Every attempt of a task
-    writes under new names and Spark commits the manifest, so read only the shards that it lists.
+    Each task packs what it reads into shards of about ``shard_tokens``, without a shuffle. A shard is named by its
+    content and each file appears whole, so a task may be retried. Read only the shards that the manifest lists.
     """
     spark, encoder = documents.sparkSession, encoder or Encoder()
     root = Folder(spark, path).url
@@ -83,9 +84,10 @@ def write_token_shards(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, pool in enumerate(pools(batches, encoder, end_id, shard_tokens)):
-            name = f"{TaskContext.get().partitionId():06d}-{number:04d}-{uuid.uuid4().hex[:12]}"
             segments = best_fit_decreasing(pool.lengths, capacity)
-            _save(root, name, _lay_out(pool, segments, np.full((segments[-1].row + 1, capacity), pad_id, dtype)))
+            shard = _lay_out(pool, segments, np.full((segments[-1].row + 1, capacity), pad_id, dtype))
+            name = f"{TaskContext.get().partitionId():06d}-{number:04d}-{xxhash.xxh3_64_hexdigest(shard.input_ids)}"
+            _save(root, name, shard)
             yield _describe(pool, segments, name)
 
     schema = from_arrow_schema(MANIFEST)
@@ -168,8 +170,10 @@ def _save(path: str, name: str, shard: Shard) -> None:
     filesystem, root = arrow_filesystem(path)
     filesystem.create_dir(f"{root}/shards")
     for part, array in shard._asdict().items():
-        with filesystem.open_output_stream(f"{root}/shards/{name}.{part}.npy") as file:
+        draft = f"{root}/shards/{DRAFT_PREFIX}{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(draft) as file:
             np.save(file, array)
+        filesystem.move(draft, f"{root}/shards/{name}.{part}.npy")
 
 
 def _describe(pool: Pool, segments: list[Segment], name: str) -> pa.RecordBatch:
