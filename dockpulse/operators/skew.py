@@ -51,6 +51,17 @@ def salted_join(
     keys = [key] if isinstance(key, str) else list(key)
     is_busy, drawn = draw_busy_keys(rows, keys)
     salts = F.when(is_busy, max(Counter(value for value, _ in drawn).values(), default=1)).otherwise(1)
+    return _join_with_salts(rows, per_key, keys, spread_by, salts, how)
+
+
+def spread_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, salts: int = 32) -> DataFrame:
+    """An inner join that deals every key out over ``salts`` tasks. It needs no draw, but copies all of ``per_key``."""
+    return _join_with_salts(rows, per_key, [key], spread_by, F.lit(salts), "inner")
+
+
+def _join_with_salts(
+    rows: DataFrame, per_key: DataFrame, keys: list[str], spread_by: str, salts: Column, how: str
+) -> DataFrame:
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

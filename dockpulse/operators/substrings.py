@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.operators.skew import across_cores, salted_join
+from dockpulse.operators.skew import across_cores, spread_join
 
 ANCHOR_LENGTH = 4
 
@@ -24,7 +24,7 @@ def best_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
 
     # The texts stay behind, or a long one would be copied for each of its anchors.
     offered = texts.select("rank", F.explode(_pieces(F.lit(ANCHOR_LENGTH))).alias("anchor"))
-    fitting = salted_join(offered, anchors, "anchor", spread_by="rank").withColumn("size", F.explode("lengths"))
+    fitting = spread_join(offered, anchors, "anchor", spread_by="rank").withColumn("size", F.explode("lengths"))
     sizes = fitting.groupBy("rank").agg(F.collect_set("size").alias("sizes"))
 
     short_sizes = F.sequence(F.lit(1), F.lit(ANCHOR_LENGTH))
