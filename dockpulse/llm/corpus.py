@@ -23,8 +23,12 @@ def texts(documents: DataFrame) -> DataFrame:
 
 
 def row_key() -> Column:
-    """What tells documents apart even if their ids are null or clash. Only repeated rows share it."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    """What tells documents apart even if their ids are null or clash. Only repeated rows share it.
+
+    It has the same type as when it is read back from a table, so a join on it needs no cast, and a step that follows
+    can use the join's partitioning.
+    """
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast("struct<doc_id: long, text_hash: long>")
 
 
 def unused_name() -> str:

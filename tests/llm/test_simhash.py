@@ -9,7 +9,8 @@ import pytest
 import xxhash
 
 from dockpulse.llm import queries, simhash
-from tests.llm.corpora import bag, corpus_of, odd_rows, prose, windows_of
+from tests.llm.corpora import bag, corpus_of, executed_plan, odd_rows, prose, windows_of
+from tests.support import settings
 
 
 def fingerprint_of(text: str | None) -> int:
@@ -76,3 +77,9 @@ def test_exactly_one_row_of_each_class_stays(spark):
     kept = simhash.remove_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 5, 6, 8, 8, None, 9, 10, 11, 12, -(2**63)])
+
+
+def test_removing_shuffles_the_texts_once(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(simhash.remove_near_duplicates(queries.read_table(spark, sample_dir, "documents")))
+    assert plan.partition("FileScan parquet [doc_id")[0].count("Exchange") == 1
