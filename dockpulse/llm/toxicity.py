@@ -134,15 +134,17 @@ def _examples(texts: pa.Array, features: np.ndarray) -> Examples:
 
 
 def _sum_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in chunks(batches, 8 << 20):
+    def summed(stem: np.ndarray, *sides: np.ndarray) -> list[np.ndarray]:
+        number, distinct = pd.factorize(stem, size_hint=1 << 16)
+        return [distinct, *(np.bincount(number, side).astype(float) for side in sides)]
+
+    for block in chunks(batches, 4 << 20):
         parts = []
-        for rows in chunks([block]):
+        for rows in chunks([block], 1 << 19):
             stem, row, value = _stems(rows["text"])
-            parts.append((stem, value, rows["confirmed"].to_numpy(zero_copy_only=False)[row]))
-        stem, value, confirmed = map(np.concatenate, zip(*parts))
-        number, distinct = pd.factorize(stem)
-        sums = [np.bincount(number, value * side).astype(float) for side in (confirmed, ~confirmed)]
-        yield pa.record_batch([distinct, *sums], ["stem", "in_positives", "in_unlabelled"])
+            confirmed = rows["confirmed"].to_numpy(zero_copy_only=False)[row]
+            parts.append(summed(stem, value * confirmed, value * ~confirmed))
+        yield pa.record_batch(summed(*map(np.concatenate, zip(*parts))), ["stem", "in_positives", "in_unlabelled"])
 
 
 def _sparse_rows(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
