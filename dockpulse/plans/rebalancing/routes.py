@@ -1,7 +1,7 @@
 """Truck tours that relieve the critical stations.
 
 Tours grow by being joined end to end, shortest hop first. Spark cuts the stops into compact districts of bounded size,
-and one task joins what it can within each. Then the ends of all tours are matched across districts, in rounds, until no
+and one task joins what it can within each. Then the ends of all tours are matched across districts, in passes, until no
 two tours can be joined within the truck's limits. So districts decide only where work runs, not what can be joined.
 """
 
