@@ -27,7 +27,8 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int, radius_m: int) -> Da
     """For each ``kind`` and ``place`` among the seekers, the ``k`` nearest targets within the radius.
 
     Returns those two columns with ``neighbour_id``, ``distance_m`` and ``rank``; equal distances go by id. The
-    targets are read several times, so they should be materialized.
+    targets are read several times, so they should be materialized. The seekers of a crowded cell are dealt out over
+    many tasks.
     """
     at_place = F.row_number().over(Window.partitionBy("kind", "place").orderBy("id"))
     targets = targets.select("kind", "id", "place", at_place.alias("nth")).where(F.col("nth") <= k)
@@ -39,7 +40,8 @@ def nearest(seekers: DataFrame, targets: DataFrame, k: int, radius_m: int) -> Da
     up_to_row = closest_first.rowsBetween(Window.unboundedPreceding, 0)
 
     def measured(cells: DataFrame) -> DataFrame:
-        pairs = candidates.join(cells, ["kind", "cell"]).withColumn("arc", geo.arc_m("place", "point.place"))
+        pairs = salted_join(materialize(candidates), cells, ["kind", "cell"], spread_by="place")
+        pairs = pairs.withColumn("arc", geo.arc_m("place", "point.place"))
         return pairs.withColumns({"distance_m": geo.whole_m("arc"), "neighbour_id": F.col("point.id")})
 
     for side, cells in _refinements(targets, side):

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.catalog import QUERIES
+from dockpulse.functions import geo
+from dockpulse.operators.proximity import nearest
 from dockpulse.operators.skew import salted_join
 from dockpulse.plans.alerts import bot
 from dockpulse.plans.ingest import curate, feeds
 from dockpulse.plans.load import curated
+from dockpulse.session import materialize
 from dockpulse.sources.tables import Tables
 from dockpulse.sources.warehouse import Warehouse
 from tests.made_up import at, snapshot, station
@@ -111,3 +114,9 @@ def test_a_popular_search_and_a_giant_cluster_keep_tasks_even(spark, tmp_path):
     asked = bot.commands(Tables(spark, folder).read("bot_messages"))
     assert worst_shuffle_share(bot.replies(asked, QUERIES["station_occupancy"](spark, folder))) < 0.22
     assert worst_shuffle_share(QUERIES["critical_clusters"](spark, folder)) < 0.22
+
+
+def test_a_crowd_of_seekers_in_one_cell_keeps_tasks_even(spark):
+    crowd = spark.range(20_000).withColumns({"lat": 48 + F.col("id") / 1e8, "lon": F.lit(2.0)})
+    seekers = materialize(crowd.select("id", geo.place(), F.lit(True).alias("kind")))
+    assert worst_shuffle_share(nearest(seekers, seekers.where("id < 5"), 1, 1000)) < 0.17
