@@ -14,8 +14,8 @@ from dockpulse.llm.pii_parsers import Parser, Span, anchors
 
 # Kinds that stand by themselves: leftmost and without overlap within a kind.
 STRICT_KINDS = ("email", "ip", "card", "phone")
-# The others need a cue, or are cut out of a longer run of numbers.
-KINDS = (*STRICT_KINDS, "other_card", "other_phone", "account", "address", "secret")
+# The others need a cue or a checksum, are cut out of a longer run of numbers, or are IPv6 addresses.
+KINDS = (*STRICT_KINDS, "other_ip", "other_card", "other_phone", "account", "address", "secret")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

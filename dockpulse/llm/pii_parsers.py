@@ -4,6 +4,7 @@ A parser gets the text, its anchor's start and end, and the ``floor`` up to whic
 returns its new floor and the spans that it found. No parser consumes a character twice, so a scan takes linear time.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator
@@ -16,23 +17,46 @@ Parser = Callable[[str, int, int, int], Parsed]
 SECRET_CUES = ("password", "passwd", "passphrase", "secret", "token", "api_key", "apikey", "access_key", "secret_key")
 ACCOUNT_CUES = ("account", "acct", "ssn", "passport")
 STREET_CUES = ("Street", "Avenue", "Road", "Boulevard", "Lane", "Drive")
+# French streets follow their house number. Spanish ones precede it, as do German ones, whose cue ends the name.
+FRENCH_STREET_CUES = ("rue", "avenue", "boulevard", "impasse", "chemin", "quai")
+SPANISH_STREET_CUES = ("calle", "avenida", "paseo", "plaza")
+GERMAN_STREET_CUES = ("straße", "strasse", "gasse", "allee", "platz", "weg")
+# How the access tokens of common services begin.
+TOKEN_PREFIXES = ("ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "AIza", "Bearer ")
+# The lengths of the IBANs that are recognised without a cue, by country.
+IBAN_LENGTHS = {"AT": 20, "BE": 16, "CH": 21, "DE": 22, "ES": 24, "FR": 27, "GB": 22, "IE": 22, "IT": 27, "NL": 18}
 SCHEMES = ("http", "https", "ftp", "ssh", "postgres", "postgresql", "mysql", "mongodb", "redis")
 
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DIGITS = frozenset(string.digits)
+_HEX_DIGITS = frozenset(string.hexdigits)
 # What follows an anchor. These patterns are only ever matched in place.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _THREE_OCTETS = re.compile(r"(?:\.[0-9]++){3}")
+_HEX_GROUPS = re.compile(r"(?:::?[0-9A-Fa-f]++)++(?:(?:\.[0-9]++){3})?")
 _DIGIT_GROUPS = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NATIONAL_PHONE = re.compile(r"[.: ]{1,3}(\(?[0-9][ ().0-9-]{5,22}[0-9])(?![0-9])")
 _LOGIN = re.compile(r"[^\s/@:]*+:[^\s/@]++(?=@)")
 _ASSIGNED_VALUE = re.compile(r"""["']? ?[=:] ?["']?([^\s"',;]{6,}+)""")
 _KEY_ID = re.compile(r"[A-Z0-9]{16}\b")
+_TOKEN = re.compile(r"[A-Za-z0-9_+/=-]{20,}+(?:\.[A-Za-z0-9_-]++)*+")
+_KEY_BLOCK = re.compile(r"\s++([A-Za-z0-9+/=]{32,}+(?:\s++[A-Za-z0-9+/=]++)*+)\s++-----END")
 _IBAN = re.compile(r"[: ]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_NATIONAL_IBANS = {
+    country: re.compile(rf"{country}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}\b")
+    for country, length in IBAN_LENGTHS.items()
+}
 _ACCOUNT_NUMBER = re.compile(r"(?i:[ _](?:number|no\.?))?[ :#=]{1,4}([A-Z]{0,2}[0-9](?:[ -]?[0-9]){5,19})\b")
+_STREET_NAME = r"(?:[ -](?:(?:de|du|des|del|la|las|los) ){0,2}(?:[dl]['’])?[A-ZÀ-Ý][a-zß-ÿ]++){1,4}"
+_HOUSE_NUMBER = r"[0-9]{1,4}[a-z]?\b(?![.,-]?[0-9])"
+_NAME_AFTER = re.compile(_STREET_NAME)
+_NAME_AND_HOUSE_AFTER = re.compile(rf"{_STREET_NAME},? {_HOUSE_NUMBER}")
+_HOUSE_AFTER = re.compile(rf" {_HOUSE_NUMBER}")
 # What precedes a street cue, within _ADDRESS_REACH characters.
 _HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][a-z]+\.?){1,3} \Z")
+_HOUSE_BEFORE = re.compile(r"\b[0-9]{1,4}(?: bis| ter)?,? \Z")
+_NAME_BEFORE = re.compile(r"\b(?:[A-ZÄÖÜ][a-zäöüß]+-)*[A-ZÄÖÜ][a-zäöüß]+(?:-|er )?\Z")
 _ADDRESS_REACH = 64
 _GROUP = re.compile(r"[0-9]+")
 
@@ -42,15 +66,22 @@ def anchors() -> Iterator[tuple[str, Parser]]:
     for parser, cues in (
         (_email, ["@"]),
         (_ip, [f".{digit}" for digit in string.digits]),
+        (_ipv6, [colons + digit for colons in (":", "::") for digit in string.hexdigits]),
         (_card, string.digits),
         (_phone, [f"+{digit}" for digit in string.digits]),
         (_national_phone, _any_case(["tel", "phone", "mobile", "fax"])),
         (_login, _any_case(f"{scheme}://" for scheme in SCHEMES)),
         (_secret, _any_case(SECRET_CUES)),
         (_key_id, ["AKIA"]),
+        (_token, TOKEN_PREFIXES),
+        (_private_key, ["PRIVATE KEY-----"]),
         (_iban, _any_case(["iban"])),
+        (_bare_iban, [country + digit for country in IBAN_LENGTHS for digit in string.digits]),
         (_account, _any_case(ACCOUNT_CUES)),
         (_street_address, STREET_CUES),
+        (_french_address, _any_case(FRENCH_STREET_CUES)),
+        (_spanish_address, _any_case(SPANISH_STREET_CUES)),
+        (_german_address, _any_case(GERMAN_STREET_CUES)),
     ):
         for cue in cues:
             yield cue, parser
@@ -88,6 +119,23 @@ def _ip(text: str, start: int, end: int, floor: int) -> Parsed:
     return rest.end(), [("ip", first, rest.end())] if is_valid else []
 
 
+def _ipv6(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A valid address of three or more groups that holds a digit, which tells it from a scoped name in program code."""
+    first, end = _expand_left(text, start, floor, _HEX_DIGITS), _HEX_GROUPS.match(text, start).end()
+    address = text[first:end]
+    stands_alone = _starts_word(text, first) and not text[end : end + 1].isalnum()
+    is_likely = stands_alone and len(address.replace(":", " ").split()) >= 3 and _GROUP.search(address)
+    return end, [("other_ip", first, end)] if is_likely and _is_ipv6(address) else []
+
+
+def _is_ipv6(address: str) -> bool:
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return False
+    return True
+
+
 def _card(text: str, start: int, end: int, floor: int) -> Parsed:
     """A whole run of digit groups. Failing that, one group or four groups of four that other numbers adjoin."""
     end = _DIGIT_GROUPS.match(text, start).end()
@@ -151,17 +199,41 @@ def _key_id(text: str, start: int, end: int, floor: int) -> Parsed:
     return (rest.end(), [("secret", start, rest.end())]) if rest else (floor, [])
 
 
+def _token(text: str, start: int, end: int, floor: int) -> Parsed:
+    rest = _starts_word(text, start) and _TOKEN.match(text, end)
+    if not rest:
+        return floor, []
+    return rest.end(), [("secret", start, rest.end())] if _GROUP.search(rest[0]) else []
+
+
+def _private_key(text: str, start: int, end: int, floor: int) -> Parsed:
+    block = _KEY_BLOCK.match(text, end)
+    return (block.end(), [("secret", *block.span(1))]) if block else (floor, [])
+
+
 def _iban(text: str, start: int, end: int, floor: int) -> Parsed:
     """The longest run of whole groups that passes the ISO 7064 check."""
     number = _IBAN.match(text, end)
     candidate = number[1] if number else ""
     while len(compact := candidate.replace(" ", "")) >= 15:
-        if int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1:
+        if _passes_mod_97(compact):
             return number.start(1) + len(candidate), [("account", number.start(1), number.start(1) + len(candidate))]
         candidate = candidate.rpartition(" ")[0]
     return floor, []
 
 
+def _bare_iban(text: str, start: int, end: int, floor: int) -> Parsed:
+    """Without a cue, the number must also have its country's length."""
+    number = _starts_word(text, start) and _NATIONAL_IBANS[text[start : start + 2]].match(text, start)
+    if number and _passes_mod_97(number[0].replace(" ", "")):
+        return number.end(), [("account", *number.span())]
+    return floor, []
+
+
+def _passes_mod_97(iban: str) -> bool:
+    return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
+
+
 def _account(text: str, start: int, end: int, floor: int) -> Parsed:
     number = _starts_word(text, start) and _ACCOUNT_NUMBER.match(text, end)
     return (number.end(), [("account", *number.span(1))]) if number else (floor, [])
@@ -170,3 +242,20 @@ def _account(text: str, start: int, end: int, floor: int) -> Parsed:
 def _street_address(text: str, start: int, end: int, floor: int) -> Parsed:
     house = _HOUSE_AND_NAME.search(text, max(floor, start - _ADDRESS_REACH), start)
     return (end, [("address", house.start(), end)]) if house and not text[end : end + 1].isalnum() else (floor, [])
+
+
+def _french_address(text: str, start: int, end: int, floor: int) -> Parsed:
+    name = _NAME_AFTER.match(text, end)
+    house = name and _HOUSE_BEFORE.search(text, max(floor, start - _ADDRESS_REACH), start)
+    return (name.end(), [("address", house.start(), name.end())]) if house else (floor, [])
+
+
+def _spanish_address(text: str, start: int, end: int, floor: int) -> Parsed:
+    rest = _starts_word(text, start) and _NAME_AND_HOUSE_AFTER.match(text, end)
+    return (rest.end(), [("address", start, rest.end())]) if rest else (floor, [])
+
+
+def _german_address(text: str, start: int, end: int, floor: int) -> Parsed:
+    house = _HOUSE_AFTER.match(text, end)
+    name = house and _NAME_BEFORE.search(text, max(floor, start - _ADDRESS_REACH), start)
+    return (house.end(), [("address", name.start(), house.end())]) if name else (floor, [])
