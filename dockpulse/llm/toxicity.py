@@ -2,11 +2,15 @@
 
 A text's features are *stems*: the beginnings of its lower-cased words, marked by whether the word ends there. Inflected
 forms and compounds share them. A stem's value grows with the logarithm of its density in the text.
+
+A long text is read in overlapping *windows* that cover all of it, and is judged by the one that scores highest. So a
+toxic passage is diluted by one window at most, and harmless uses of a stem do not add up with the length.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,16 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.llm import corpus
-from dockpulse.llm.batches import chunks, mixed, padded, text_bytes, text_chunks
+from dockpulse.llm.batches import chunks, mixed, padded, run_starts, text_bytes, text_chunks
 from dockpulse.llm.boosting import sigmoid
 from dockpulse.llm.positive_unlabelled import Examples, fit_weights
 from dockpulse.session import materialize
 
 THRESHOLD = 0.7
 STEM_BYTES = range(3, 13)
-# Density is in uses per DENSITY_WORDS words. Every text counts as PADDING_WORDS longer, so that one word does not
-# decide a short one, and as MOST_WORDS long at most, so that a toxic passage is not diluted away in a long one.
-DENSITY_WORDS, PADDING_WORDS, MOST_WORDS = 300, 50, 1500
+# Density is in uses per DENSITY_WORDS words. Every window counts as PADDING_WORDS longer, so that one word does not
+# decide a short text.
+DENSITY_WORDS, PADDING_WORDS = 300, 50
+# Windows overlap by half, so any passage of up to STEP_WORDS words lies whole in one of them.
+WINDOW_WORDS, STEP_WORDS = 1500, 750
 # The margin of a text without any telling stem.
 BIAS = -4.0
 # A stem is telling if this share of its use seems to be toxic, with at least this log-likelihood ratio against chance.
@@ -47,7 +53,7 @@ class ToxicityModel:
         """A score from 0 to 1 that depends on ``text`` alone. A null or empty text gets the lowest, about 0.02."""
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            margins = [_examples(part, self.stems).margins(self.weights, BIAS) for part in text_chunks(texts)]
+            margins = [_highest_windows(part, self).margins(self.weights, BIAS) for part in text_chunks(texts)]
             return pa.array(sigmoid(np.concatenate([[], *margins])))
 
         return F.arrow_udf(score_texts, "double")(corpus.whole_text())
@@ -64,8 +70,9 @@ def train_toxicity(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) mark with 1, against all documents unlabelled.
 
     The fit uses hash-drawn samples of at most ``max_positives`` and ``max_unlabelled`` whole texts. Spark sums their
-    stems, and only the values of the ``max_features`` most telling ones are collected. ``prior`` is the share of toxic
-    documents; by default it is their share among all labels, which is the only use made of labels of 0.
+    stems, and only the values of the ``max_features`` most telling ones in each text's highest window are collected.
+    ``prior`` is the share of toxic documents; by default it is their share among all labels, which is the only use
+    made of labels of 0.
 
     Labels with a null id or value are ignored, and one confirmation outweighs a conflicting 0. Rows that share an id
     give one example. Without confirmed examples, every text gets the lowest score.
@@ -85,8 +92,12 @@ def train_toxicity(
     if not len(stems):
         return ToxicityModel(stems, np.zeros(0))
     schema = "doc_id long, confirmed boolean, columns array<int>, values array<float>"
-    sparse = sample.mapInArrow(partial(_sparse_rows, stems), schema).toArrow().sort_by("doc_id")
-    weights = fit_weights(_collected(sparse, True), _collected(sparse, False), len(stems), prior, BIAS)
+    # Which window is highest depends on the weights: equal ones choose for a first fit, and that for the second.
+    weights = np.ones(len(stems))
+    for _ in range(2):
+        sparse = sample.mapInArrow(partial(_sparse_rows, ToxicityModel(stems, weights)), schema)
+        sparse = sparse.toArrow().sort_by("doc_id")
+        weights = fit_weights(_collected(sparse, True), _collected(sparse, False), len(stems), prior, BIAS)
     return ToxicityModel(stems[weights > 0], weights[weights > 0])
 
 
@@ -107,11 +118,28 @@ def _telling_stems(sample: DataFrame, prior: float, limit: int) -> np.ndarray:
     return telling.orderBy(evidence.desc(), "stem").limit(limit).toArrow()["stem"].to_numpy()
 
 
+def _word_starts(is_letter: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(is_letter[1:] & ~is_letter[:-1]) + 1
+
+
+def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The windows of all texts, and the row of each. A short text is one window; a long one's last ends with it."""
+    content, offsets = text_bytes(padded(texts, " ", " "))
+    at = np.append(_word_starts(_IS_LETTER[content]), len(content))
+    windows, rows = [], []
+    for row, (first, end) in enumerate(pairwise(np.searchsorted(at, offsets).tolist())):
+        last = max(first, end - WINDOW_WORDS)
+        for start in (*range(first, last, STEP_WORDS), last):
+            windows.append(content[at[start] : at[min(start + WINDOW_WORDS, end)]].tobytes())
+            rows.append(row)
+    return pa.array(windows, pa.large_string()), np.array(rows)
+
+
 def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct stems of each text: their hashes, rows and values."""
     content, offsets = text_bytes(padded(pc.utf8_lower(texts), " ", " "))
     is_letter = _IS_LETTER[content]
-    at = np.flatnonzero(is_letter[1:] & ~is_letter[:-1]) + 1
+    at = _word_starts(is_letter)
     words = np.diff(np.searchsorted(at, offsets))
     row, hashes, cells = np.arange(len(texts)).repeat(words), np.zeros(len(at), np.uint64), []
     for length in range(1, STEM_BYTES.stop):
@@ -122,15 +150,42 @@ def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, at, row = hashes[goes_on], at[goes_on], row[goes_on]
     cells, uses = np.unique(np.concatenate(cells), return_counts=True)
     stem, row = np.divmod(cells, 1 << _ROW_BITS)
-    return stem, row, np.log1p(uses * DENSITY_WORDS / np.minimum(words + PADDING_WORDS, MOST_WORDS)[row])
-
-
-def _examples(texts: pa.Array, features: np.ndarray) -> Examples:
-    stem, row, value = _stems(texts)
-    column = pd.Index(features).get_indexer(stem)
-    found = np.flatnonzero(column >= 0)
-    found = found[np.argsort(row[found], kind="stable")]
-    return Examples(len(texts), row[found], column[found], value[found])
+    return stem, row, np.log1p(uses * DENSITY_WORDS / (words + PADDING_WORDS)[row])
+
+
+def _window_stems(windows: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same for any number of windows, a chunk at a time."""
+    before = 0
+    for part in text_chunks(windows):
+        stem, window, value = _stems(part)
+        yield stem, window + before, value
+        before += len(part)
+
+
+def _densest_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct stems of each text: their hashes, rows and greatest values in any window."""
+    windows, row = _windows(texts)
+    stem, window, value = map(np.concatenate, zip(*_window_stems(windows)))
+    cells = stem << _ROW_BITS | row[window]
+    order = np.argsort(cells, kind="stable")
+    starts = run_starts(cells[order])
+    return *np.divmod(cells[order[starts]], 1 << _ROW_BITS), np.maximum.reduceat(value[order], starts)
+
+
+def _highest_windows(texts: pa.Array, model: ToxicityModel) -> Examples:
+    """One example per text: the values of the model's stems in the window that it scores highest."""
+    windows, row = _windows(texts)
+    features, parts = pd.Index(model.stems), []
+    for stem, window, value in _window_stems(windows):
+        column = features.get_indexer(stem)
+        found = np.flatnonzero(column >= 0)
+        parts.append((window[found], column[found], value[found]))
+    window, column, value = map(np.concatenate, zip(*parts))
+    margins = Examples(len(windows), window, column, value).margins(model.weights, BIAS)
+    highest = np.lexsort((-margins, row))[run_starts(row)]
+    kept = np.flatnonzero(np.isin(window, highest))
+    kept = kept[np.argsort(window[kept], kind="stable")]
+    return Examples(len(texts), row[window[kept]], column[kept], value[kept])
 
 
 def _sum_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,15 +196,15 @@ def _sum_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in chunks(batches, 4 << 20):
         parts = []
         for rows in chunks([block], 1 << 19):
-            stem, row, value = _stems(rows["text"])
+            stem, row, value = _densest_stems(rows["text"])
             confirmed = rows["confirmed"].to_numpy(zero_copy_only=False)[row]
             parts.append(summed(stem, value * confirmed, value * ~confirmed))
         yield pa.record_batch(summed(*map(np.concatenate, zip(*parts))), ["stem", "in_positives", "in_unlabelled"])
 
 
-def _sparse_rows(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sparse_rows(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in chunks(batches):
-        examples = _examples(rows["text"], features)
+        examples = _highest_windows(rows["text"], model)
         offsets = np.searchsorted(examples.row, np.arange(len(rows) + 1))
         columns = pa.ListArray.from_arrays(offsets, examples.column.astype(np.int32))
         values = pa.ListArray.from_arrays(offsets, examples.value.astype(np.float32))

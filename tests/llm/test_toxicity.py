@@ -1,8 +1,10 @@
 """Positive-unlabelled learning and toxicity scores. The insults are nonsense words that are made up for the tests."""
 
 import zlib
+from itertools import cycle, islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockpulse.llm import corpus, queries, toxicity
@@ -71,6 +73,31 @@ def test_held_out_accuracy(spark, sample_dir):
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.02
 
 
+def test_a_long_text_of_clean_documents_stays_unless_it_holds_a_toxic_passage(spark, sample_dir):
+    documents, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity(documents, labels)
+    rows = documents.join(labels, "doc_id").withColumn("score", model.score()).orderBy("doc_id").collect()
+    agreed = [row for row in rows if row.toxic == (row.score >= toxicity.THRESHOLD)]
+    passage = " ".join(row.text for row in agreed if row.toxic).split()[:1500]
+    clean, spoilt = [], []
+    for number, language in enumerate(["de", "es", "fr"]):
+        words = " ".join(row.text for row in agreed if row.lang == language and not row.toxic).split()
+        words = list(islice(cycle(words), 50_000))
+        clean.append((number, " ".join(words)))
+        spoilt.append((number + 10, " ".join(words[:30_000] + passage + words[30_000:])))
+    kept = toxicity.remove_toxic(corpus_of(spark, clean + spoilt), model)
+    assert bag(kept.select("doc_id")) == bag([(0,), (1,), (2,)])
+
+
+def test_a_score_follows_the_densest_window_wherever_it_lies_and_however_long_the_text(spark):
+    stems, _, _ = toxicity._stems(pa.array(["zrk"]))
+    model = toxicity.ToxicityModel(stems, np.array([3.0]))
+    thin = [(3, ("zrk " + "né " * 499) * repeats) for repeats in (3, 4, 100)]
+    dense = [(40, "né " * place + "zrk " * 40 + "né " * (5000 - place)) for place in (0, 730, 1480, 4480, 5000)]
+    for uses, score in corpus_of(spark, thin + dense).select("doc_id", model.score()).collect():
+        assert score == pytest.approx(sigmoid(toxicity.BIAS + 3 * np.log1p(uses * 300 / 1550)))
+
+
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     samples = [corpus.bounded_sample(spark.range(0, 5000, 1, parts).toDF("doc_id"), 100, "salt") for parts in (1, 7)]
     assert bag(samples[0]) == bag(samples[1])
