@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.llm import corpus
+from dockpulse.operators.skew import salted_join
 from dockpulse.session import materialize
 
 WINDOW = 13
@@ -28,29 +29,18 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Hits are word positions, and the similarity is the share of equal words in the best window.
 
     Words are runs of letters and digits, in any case. An item of six to ten words must stand whole and unchanged; a
-    shorter or null one is no evidence and matches nothing. A passage that several items share is reported under the
-    smallest of their ids.
+    shorter or null one is no evidence and matches nothing. A passage that several items share is reported under each
+    of their ids.
 
     The benchmark is not broadcast, only a Bloom filter of its seeds whose size is fixed. The few seeds of the corpus
     that pass it are shuffled with the words around them, and adaptive execution splits those of much-copied items.
     """
-    items = _seeds(benchmark.select("item_id", _words()))
-    needed = F.least(F.size("words"), F.lit(WINDOW - MAX_SUBSTITUTIONS)).alias("needed")
-    passages = items.groupBy("seed", _surroundings().alias("passage"), needed).agg(F.min("item_id").alias("item_id"))
-    passages = materialize(passages)
-
-    bloom = passages.groupBy(_slot()).agg(F.bit_or(_slot_bits()).alias("bits"))
-    seeds = _seeds(documents.select(corpus.row_key().alias("row"), _words()))
-    likely = seeds.select("*", _slot()).join(F.broadcast(bloom), "slot")
-    likely = likely.where(F.col("bits").bitwiseAND(_slot_bits()) == _slot_bits())
-    hits = likely.select("row", "position", "seed", _surroundings().alias("surroundings")).join(passages, "seed")
-
-    verified = hits.withColumn("equal_words", _most_equal_words()).where(F.col("equal_words") >= F.col("needed"))
-    compared = F.when(F.col("needed") < WINDOW - MAX_SUBSTITUTIONS, F.col("needed")).otherwise(WINDOW)
-    return verified.groupBy("row", "item_id").agg(
-        F.min("position").cast("long").alias("first_hit"),
-        F.max("position").cast("long").alias("last_hit"),
-        F.max(F.col("equal_words") / compared).alias("similarity"),
+    matches, members = _match_passages(documents, benchmark)
+    overlaps = matches.join(members, "passage_key").groupBy("row", "item_id")
+    return overlaps.agg(
+        F.min("first_hit").alias("first_hit"),
+        F.max("last_hit").alias("last_hit"),
+        F.max("similarity").alias("similarity"),
     )
 
 
@@ -58,10 +48,18 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and the best ``similarity`` (else 0).
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. Rows that share an id, or have
-    none, are each judged by their own text.
+    none, are each judged by their own text. Items are counted by their ids, and null is one such id.
     """
-    found = find_overlaps(documents, benchmark).groupBy("row")
-    found = found.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
+    matches, members = _match_passages(documents, benchmark)
+    held = F.sort_array(F.collect_list("passage_key")).alias("passages")
+    found = matches.groupBy("row").agg(held, F.max("similarity").alias("similarity"))
+    found = materialize(found.withColumn("set_key", _digest("passages")))
+
+    # Rows that hold the same passages share one count, so a common preamble does not pair each of them with each item.
+    sets = found.select("set_key", F.explode("passages").alias("passage_key")).distinct()
+    items = sets.join(members, "passage_key").select("set_key", "item_id").distinct()
+    counts = items.groupBy("set_key").agg(F.count("*").alias("n_items"))
+    found = salted_join(found.drop("passages"), counts, "set_key", spread_by="row")
     rows = documents.select(corpus.row_key().alias("row")).join(found, "row", "left").fillna(0)
     return rows.select("row.doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity")
 
@@ -69,10 +67,43 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that ``flag_contaminated`` calls clean."""
     key = corpus.unused_name()
-    contaminated = materialize(find_overlaps(documents, benchmark).select(F.col("row").alias(key)).distinct())
+    matches, _ = _match_passages(documents, benchmark)
+    contaminated = materialize(matches.select(F.col("row").alias(key)).distinct())
     return documents.withColumn(key, corpus.row_key()).join(contaminated, key, "left_anti").drop(key)
 
 
+def _match_passages(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The verified hits per ``row`` and ``passage_key``, and each ``passage_key`` with every ``item_id`` that has it.
+
+    A passage is compared once, however many items share it.
+    """
+    needed = F.least(F.size("words"), F.lit(WINDOW - MAX_SUBSTITUTIONS)).alias("needed")
+    items = _seeds(benchmark.select("item_id", _words()))
+    items = items.select("item_id", "seed", _surroundings().alias("passage"), needed)
+    passage_key = _digest("seed", "passage", "needed").alias("passage_key")
+    passages = materialize(items.drop("item_id").distinct().select("*", passage_key))
+
+    bloom = passages.groupBy(_slot()).agg(F.bit_or(_slot_bits()).alias("bits"))
+    seeds = _seeds(documents.select(corpus.row_key().alias("row"), _words()))
+    likely = seeds.select("*", _slot()).join(F.broadcast(bloom), "slot")
+    likely = likely.where(F.col("bits").bitwiseAND(_slot_bits()) == _slot_bits())
+    hits = likely.select("row", "position", "seed", _surroundings().alias("surroundings")).join(passages, "seed")
+
+    verified = hits.withColumn("equal_words", _most_equal_words()).where(F.col("equal_words") >= F.col("needed"))
+    compared = F.when(F.col("needed") < WINDOW - MAX_SUBSTITUTIONS, F.col("needed")).otherwise(WINDOW)
+    matches = verified.groupBy("row", "passage_key").agg(
+        F.min("position").cast("long").alias("first_hit"),
+        F.max("position").cast("long").alias("last_hit"),
+        F.max(F.col("equal_words") / compared).alias("similarity"),
+    )
+    return matches, items.select(passage_key, "item_id").distinct()
+
+
+def _digest(*columns: str) -> Column:
+    """A key for the columns' values. It is taken from JSON, because Spark's own hashes skip the nulls in an array."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def _words() -> Column:
     return F.array_remove(F.split(F.lower(corpus.whole_text()), _SEPARATORS), "").alias("words")
 

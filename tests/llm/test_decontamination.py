@@ -56,6 +56,19 @@ def test_odd_rows_and_odd_items_without_python(spark, folder_of):
     assert bag(kept.select("doc_id", "text")) == bag(clean)
 
 
+def test_every_item_that_shares_a_passage_is_reported_and_counted(spark):
+    items = [(item, f"{prose(1, 40)} {prose(item, 20)}") for item in (11, 12, 13)]
+    items += [(item, prose(2, 20)) for item in (21, 22, 22, None)]
+    texts = [prose(1, 20), prose(1, 20), prose(2, 20), f"{prose(1, 20)} {prose(2, 20)}", prose(12, 20), prose(3, 20)]
+    held = [(11, 12, 13), (11, 12, 13), (21, 22, None), (11, 12, 13, 21, 22, None), (12,), ()]
+    documents, benchmark = corpus_of(spark, list(enumerate(texts))), spark.createDataFrame(items, ["item_id", "text"])
+
+    found = decontamination.find_overlaps(documents, benchmark).select("row.doc_id", "item_id")
+    assert bag(found) == bag((doc_id, item) for doc_id, ids in enumerate(held) for item in ids)
+    report = decontamination.flag_contaminated(documents, benchmark)
+    assert bag(report.select("doc_id", "n_items")) == bag(enumerate(map(len, held)))
+
+
 def test_a_very_long_text_full_of_hits(spark):
     documents = corpus_of(spark, [(1, f"{prose(2, 80)} {prose(1, 20)} " * 3000)])
     found = decontamination.find_overlaps(documents, spark.createDataFrame([(7, prose(1, 20))], ["item_id", "text"]))
