@@ -20,26 +20,37 @@ def connected_components(edges: DataFrame, locality: str = "node") -> DataFrame:
 
     Every task contracts what its own share of the edges connects. Nodes that several tasks have seen link the
     contracted pieces, and that smaller graph is solved in the same way. Each pass removes a constant share of the
-    nodes on average, and nearly all of them if ordering by ``locality`` keeps neighbours together. The last pass is
-    the one whose edges are counted to be no more than one share.
+    nodes on average, and nearly all of them if ordering by ``locality`` keeps neighbours together. The first pass is
+    always spread over ranges; a single task gets only seams that are counted to be no more than one share.
     """
     edges = materialize(edges.select(F.col(locality).alias("locality"), "node", "other_node"))
-    if edges.count() <= EDGES_AT_ONCE:
-        return edges.coalesce(1).mapInArrow(_contract_share, "node bigint, component bigint")
+    return _contract_ranges(edges, edges.count(), locality)
 
+
+def _contract_ranges(edges: DataFrame, count: int, locality: str = "node") -> DataFrame:
+    """The components of ``count`` edges. Each goes both ways, in a range per share and at least one per core."""
+    ranges = max(-(-2 * count // EDGES_AT_ONCE), edges.sparkSession.sparkContext.defaultParallelism)
     both_ways = F.array(F.array("node", "other_node"), F.array("other_node", "node"))
     arrows = edges.select("locality", F.explode(both_ways).alias("ends"))
     arrows = arrows.selectExpr("locality", "ends[0] AS node", "ends[1] AS other_node")
     order = ["node", "other_node"] if locality == "node" else ["locality", "node", "other_node"]
-    roots = materialize(arrows.repartitionByRange(*order).mapInArrow(_contract_share, "node bigint, root bigint"))
+    shares = arrows.repartitionByRange(ranges, *order)
+    roots = materialize(shares.mapInArrow(_contract_share, "node bigint, root bigint"))
     labels = roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
 
     seams = labels.select(F.explode(F.array_remove("roots", F.col("component"))), "component")
-    merged = connected_components(seams.distinct().toDF("node", "other_node")).toDF("component", "merged")
+    merged = _close_seams(seams.distinct().toDF("node", "other_node")).toDF("component", "merged")
     relabelled = salted_join(roots.toDF("node", "component"), merged, "component", spread_by="node", how="left")
     return relabelled.select("node", F.coalesce("merged", "component").alias("component")).distinct()
 
 
+def _close_seams(seams: DataFrame) -> DataFrame:
+    seams = materialize(seams)
+    if (count := seams.count()) <= EDGES_AT_ONCE:
+        return seams.coalesce(1).mapInArrow(_contract_share, "node bigint, component bigint")
+    return _contract_ranges(seams.withColumn("locality", F.col("node")), count)
+
+
 @runs_on_executors
 def contract(root: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
     """Add edges between positions to a union-find, given and returned as the least position of each one's set."""

@@ -71,6 +71,22 @@ def test_components_of_long_paths_and_a_hub(spark, many_tasks, monkeypatch, shuf
     assert components(found) == components(edges) and len({label for _, label in found}) == 4
 
 
+def test_even_a_small_graph_is_contracted_in_ranges_before_one_task_gets_the_seams(spark, monkeypatch):
+    if spark.sparkContext.defaultParallelism == 1:
+        monkeypatch.setattr("dockpulse.operators.components.EDGES_AT_ONCE", 5000)
+    edges = spark.range(5000).selectExpr("id AS node", "id + 1 AS other_node")
+    coalesce, gathered = type(edges).coalesce, []
+
+    def counting_coalesce(rows, partitions: int):
+        gathered.append(rows.count())
+        return coalesce(rows, partitions)
+
+    monkeypatch.setattr(type(edges), "coalesce", counting_coalesce)
+    found = connected_components(edges).collect()
+    assert sorted(node for node, _ in found) == list(range(5001)) and len({label for _, label in found}) == 1
+    assert 0 < sum(gathered) < 500
+
+
 def test_matching(spark, points, many_tasks):
     found = matching.match_nearest_first(as_frame(spark, points, "gives"), 2000)
     assert sorted(found.collect()) == sorted(greedy_pairs(points, 2000))
