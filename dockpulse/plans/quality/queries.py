@@ -42,7 +42,7 @@ def snapshot_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the history without its duplicates."""
     compacted = snapshots.compact_history(Tables(spark, data_dir).station_status)
-    return save_by_snapshot_date(compacted, scratch_folder(spark, "export"), "compacted_history")
+    return save_by_snapshot_date(compacted, scratch_folder(spark, "export"), "compacted_history", gathered=True)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
+from dockpulse.operators.sizing import in_ranges
 from dockpulse.operators.snapshots import horizon, readings, snapshots_where
 from dockpulse.schemas import BIKES, COUNTS, DOCKS, EBIKES, FLAGS, MECHANICAL
 
@@ -41,16 +42,25 @@ def snapshot_consistency(status: DataFrame, stations: DataFrame) -> DataFrame:
 def compact_history(status: DataFrame) -> DataFrame:
     """One snapshot per station and time, the last one loaded, with its number of ``copies`` and whether they conflict.
 
-    Every aggregate here has a fixed size, which keeps this a hash aggregation that merges copies on the map side.
+    Most snapshots have no copy, so aggregating before the shuffle would only widen them. They move once, as they are,
+    into ranges of time, and can be written by date from there.
     """
-    copies = F.count("*")
-    differs = [(F.min(name) != F.max(name)) | ~F.count(name).isin(0, copies) for name in (*COUNTS, *FLAGS)]
-    return status.groupBy("station_id", "snapshot_ts").agg(
-        F.max("id").alias("id"),
-        *(F.max_by(name, "id").alias(name) for name in (*COUNTS, *FLAGS, "run_id", "ingested_at")),
-        copies.alias("copies"),
-        F.greatest(*differs, F.lit(False)).alias("conflicting"),
+    copies = Window.partitionBy("snapshot_ts", "station_id").orderBy(F.desc("id"))
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = F.struct(*COUNTS, *FLAGS)
+    ranked = in_ranges(status, "snapshot_ts", "station_id").select(
+        "station_id",
+        "snapshot_ts",
+        "id",
+        *COUNTS,
+        *FLAGS,
+        "run_id",
+        "ingested_at",
+        F.count("*").over(all_copies).alias("copies"),
+        (F.min(figures).over(all_copies) != F.max(figures).over(all_copies)).alias("conflicting"),
+        F.row_number().over(copies).alias("rank"),
     )
+    return ranked.where(F.col("rank") == 1).drop("rank")
 
 
 def reporting_gaps(status: DataFrame, longer_than: int = LONG_SILENCE) -> DataFrame:

@@ -96,10 +96,13 @@ def in_history_layout(snapshots: DataFrame, dates: int = 1) -> DataFrame:
     return gathered.sortWithinPartitions("snapshot_date", "station_id", "snapshot_ts")
 
 
-def save_by_snapshot_date(rows: DataFrame, root: str, name: str) -> DataFrame:
-    """Write snapshots as a table that is laid out by date like the history, and return them as read back."""
-    gathered = _dated(rows).hint("rebalance", "snapshot_date")
-    return save(gathered, root, Table(name, HISTORY.partition_by)).drop("snapshot_date")
+def save_by_snapshot_date(rows: DataFrame, root: str, name: str, gathered: bool = False) -> DataFrame:
+    """Write snapshots as a table that is laid out by date like the history, and return them as read back.
+
+    Rows that are ``gathered`` by date already are written from where they are, without another shuffle.
+    """
+    dated = _dated(rows) if gathered else _dated(rows).hint("rebalance", "snapshot_date")
+    return save(dated, root, Table(name, HISTORY.partition_by)).drop("snapshot_date")
 
 
 def _dated(snapshots: DataFrame) -> DataFrame:
