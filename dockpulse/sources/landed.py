@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock, object_keys
+from dockpulse.operators.sizing import task_count
 from dockpulse.session import materialize, runs_on_executors
 from dockpulse.sources.filesystem import DRAFT_PREFIX, Folder, arrow_filesystem
 from dockpulse.sources.loose_files import list_files, with_bodies
 from dockpulse.sources.parquet import read_parquet, stream_parquet
 
 FILES_PER_TASK = 2000
+BODY_BYTES_PER_TASK = 16_000_000
 MAX_BROADCAST_KEYS = 100_000
 _LISTED = "listed"
 
@@ -70,10 +72,15 @@ def files_among(files: DataFrame, wanted: DataFrame) -> DataFrame:
     return recent.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, "object_key", "left_semi")
 
 
+def parsing_tasks(files: DataFrame) -> int:
+    """How many tasks should share ``files``. This reads their bodies, whose size on disk says little about them."""
+    size = files.agg(F.sum(F.octet_length("body"))).first()[0]
+    return task_count(files.sparkSession, size or 0, BODY_BYTES_PER_TASK)
+
+
 def spread(files: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits: packed JSON is small on disk but slow to parse."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "object_key") if files.rdd.getNumPartitions() < cores else files
+    """Deal files out evenly, however they were packed: JSON is small on disk but slow to parse and large to cache."""
+    return files.repartition(parsing_tasks(files), "object_key")
 
 
 def write_landed(documents: DataFrame, path: str) -> None:

@@ -1,6 +1,10 @@
 """More data makes more tasks, not larger ones."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from types import ModuleType
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,17 +12,24 @@ from pyspark.sql import functions as F
 
 from dockpulse.catalog import QUERIES
 from dockpulse.operators import sizing
+from dockpulse.plans.ingest import zones
+from dockpulse.plans.load import loader
+from dockpulse.session import cached
+from dockpulse.sources import landed
 from dockpulse.sources.store import Store
-from tests.made_up import at, snapshot, station
-from tests.support import assert_same_rows, settings, sql_rows, write_tables
+from tests.made_up import at, curated_file, poll, snapshot, station
+from tests.support import assert_same_rows, read_rows, settings, sql_rows, write_tables
 
 ROWS_PER_TASK = 300
+BODY_BYTES_PER_TASK = 10_000
+POLLS = 400
 
 
 @pytest.fixture(autouse=True)
 def small_tasks(spark, monkeypatch):
     """Make these few rows count as many tasks' worth, with no table small enough to broadcast."""
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(landed, "BODY_BYTES_PER_TASK", BODY_BYTES_PER_TASK)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -62,3 +73,48 @@ def test_compaction_shuffles_the_history_once_into_even_tasks(spark, history_dir
     assert_same_rows(QUERIES["history_compaction"](spark, history_dir), sql_rows(history_dir, "history_compaction"))
     assert sum("Exchange" in line for line in plan_lines(written["compacted_history"])) == 1
     assert largest_task(written["compacted_history"]) < 2 * ROWS_PER_TASK
+
+
+@pytest.fixture(scope="module")
+def files_dir(tmp_path_factory) -> str:
+    """Polls of one size, as feed files and later as curated files, each kind packed in a single Parquet file."""
+    entries = [{"station_id": 1, "name": "Gare" * 100, "snapshot_ts": "2025-04-08T10:00:00"}]
+    return write_tables(
+        tmp_path_factory.mktemp("files"),
+        feed_files=[file for minute in range(POLLS) for file in poll(at(minute), entries, entries)],
+        curated_files=[curated_file(at(POLLS + minute), entries) for minute in range(POLLS)],
+    )
+
+
+@pytest.fixture
+def cached_tasks(monkeypatch) -> dict[ModuleType, list[int]]:
+    """The number of tasks that share each cache of the ingest and of the load jobs."""
+    tasks = {zones: [], loader: []}
+
+    @contextmanager
+    def cache_and_note(module: ModuleType, rows: DataFrame) -> Iterator[DataFrame]:
+        with cached(rows):
+            tasks[module].append(rows.select(F.spark_partition_id()).distinct().count())
+            yield rows
+
+    for module in tasks:
+        monkeypatch.setattr(module, "cached", partial(cache_and_note, module))
+    return tasks
+
+
+def tasks_needed(folder: str, table: str) -> float:
+    """How many tasks' worth of bodies a table of files holds."""
+    return sum(len(file["body"].encode()) for file in read_rows(folder, table)) / BODY_BYTES_PER_TASK
+
+
+def test_archiving_has_tasks_in_proportion_to_the_bodies(spark, files_dir, cached_tasks):
+    assert QUERIES["raw_zone_archive"](spark, files_dir).count() == 2 * POLLS
+    assert min(cached_tasks[zones]) >= tasks_needed(files_dir, "feed_files")
+
+
+def test_large_files_that_were_packed_together_are_dealt_out(spark):
+    splits = spark.sparkContext.defaultParallelism + 1
+    body = F.repeat(F.lit("x"), F.when(F.col("id") < 200, 1000).otherwise(1))
+    files = spark.range(0, 200 * splits, numPartitions=splits).withColumns({"object_key": F.hex("id"), "body": body})
+    sizes = landed.spread(files).groupBy(F.spark_partition_id()).agg(F.sum(F.length("body"))).collect()
+    assert max(size for _, size in sizes) < 3 * BODY_BYTES_PER_TASK
