@@ -1,8 +1,9 @@
 """The ways in which jobs reduce the snapshot history before they join or order it.
 
-Each reduction aggregates on the map side first, so a station with a large share of the rows costs a task no more than
-any other. What is left per station is bounded by the calendar or by its distinct counts, and is safe to put in a
-window or to join on ``station_id``.
+No task gets all of a station that has a large share of the rows. Most reductions aggregate on the map side first. Those
+with nearly as many groups as rows would hold a whole split in memory that way, so they first deal the rows out by their
+full key. What is left per station is bounded by the calendar or by its distinct counts, and is safe to put in a window
+or to join on ``station_id``.
 """
 
 from datetime import datetime
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions import ColumnOrName, clock
 from dockpulse.operators.series import Series
+from dockpulse.operators.sizing import in_ranges
 from dockpulse.schemas import BIKES
 
 # How long a reading is trusted to describe its station.
@@ -45,6 +47,12 @@ def bike_histogram(status: DataFrame, *per: ColumnOrName) -> DataFrame:
     return status.groupBy("station_id", *per, BIKES).agg(F.count("*").alias("snapshots"))
 
 
+def hourly_histogram(status: DataFrame, *per: ColumnOrName) -> DataFrame:
+    """The ``bike_histogram`` for groups as fine as hours, which leave nearly as many counts as there are snapshots."""
+    keyed = status.select(*per, "station_id", BIKES)
+    return bike_histogram(in_ranges(keyed, *keyed.columns), *keyed.columns[: len(per)])
+
+
 def snapshots_where(condition: Column) -> Column:
     """Count the snapshots of a ``bike_histogram`` that meet a condition."""
     return F.coalesce(F.sum(F.when(condition, F.col("snapshots"))), F.lit(0))

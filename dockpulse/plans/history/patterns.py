@@ -8,7 +8,8 @@ from dockpulse.functions.occupancy import NEARLY_EMPTY, NEARLY_FULL, exact_pct,
 from dockpulse.functions.text import commune_label
 from dockpulse.operators.quantiles import weighted_quantiles
 from dockpulse.operators.series import Series
-from dockpulse.operators.snapshots import bike_histogram, hourly_levels, readings, snapshots_where, with_docks
+from dockpulse.operators.sizing import tasks_for
+from dockpulse.operators.snapshots import hourly_histogram, hourly_levels, readings, snapshots_where, with_docks
 from dockpulse.schemas import BIKES, DOCKS, EBIKES, FLAGS
 
 OCCUPANCY_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -17,28 +18,36 @@ HOURS_PER_WEEK = 7 * 24
 
 def commune_hourly_trend(status: DataFrame, stations: DataFrame) -> DataFrame:
     """Per commune, weekday and hour: how full its docks are, and how often its stations are critical."""
-    histogram = bike_histogram(status.dropna(subset=BIKES), *clock.week_cell("snapshot_ts"))
+    histogram = hourly_histogram(status.dropna(subset=BIKES), *clock.week_cell("snapshot_ts"))
     snapshots = F.sum("snapshots")
 
     def weighted(column: str) -> Column:
         return F.sum(F.col(column) * F.col("snapshots"))
 
-    return (
-        with_docks(histogram, stations, commune_label())
-        .groupBy("commune", "day_of_week", "hour_of_day")
+    # One shuffle serves the join and the sums per station, after which stations can be counted as rows.
+    station_cells = (
+        with_docks(histogram.repartition(tasks_for(status), "station_id"), stations, commune_label())
+        .groupBy("station_id", "commune", "day_of_week", "hour_of_day")
         .agg(
-            snapshots.alias("nb_snapshots"),
-            F.count_distinct("station_id").alias("nb_stations"),
-            percent(weighted(BIKES), weighted("capacity")).alias("occupancy_pct"),
-            percent(snapshots_where(exact_state() == NEARLY_EMPTY), snapshots).alias("quasi_vide_pct"),
-            percent(snapshots_where(exact_state() == NEARLY_FULL), snapshots).alias("quasi_pleine_pct"),
+            snapshots.alias("snapshots"),
+            weighted(BIKES).alias("bikes"),
+            weighted("capacity").alias("docks"),
+            snapshots_where(exact_state() == NEARLY_EMPTY).alias("nearly_empty"),
+            snapshots_where(exact_state() == NEARLY_FULL).alias("nearly_full"),
         )
     )
+    return station_cells.groupBy("commune", "day_of_week", "hour_of_day").agg(
+        snapshots.alias("nb_snapshots"),
+        F.count("*").alias("nb_stations"),
+        percent(F.sum("bikes"), F.sum("docks")).alias("occupancy_pct"),
+        percent(F.sum("nearly_empty"), snapshots).alias("quasi_vide_pct"),
+        percent(F.sum("nearly_full"), snapshots).alias("quasi_pleine_pct"),
+    )
 
 
 def occupancy_quantiles(status: DataFrame, stations: DataFrame) -> DataFrame:
     """The low, typical and high occupancy of each commune by hour of day."""
-    histogram = bike_histogram(status.dropna(subset=BIKES), F.hour("snapshot_ts").alias("hour_of_day"))
+    histogram = hourly_histogram(status.dropna(subset=BIKES), F.hour("snapshot_ts").alias("hour_of_day"))
     levels = with_docks(histogram, stations, commune_label()).withColumn("pct", exact_pct())
     return weighted_quantiles(levels, ["commune", "hour_of_day"], "pct", "snapshots", OCCUPANCY_QUANTILES)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
-from dockpulse.operators.snapshots import bike_histogram
+from dockpulse.operators.snapshots import hourly_histogram
 from dockpulse.plans.kpis import current, trend
 from dockpulse.schemas import BIKES, COUNTS
 from dockpulse.session import cached
@@ -26,11 +26,12 @@ def refresh_dashboard(status: DataFrame, stations: DataFrame, root: str, latest:
     All cards come from one reduction of the history. It is cheaper if the ``latest`` snapshots are at hand.
     """
     cards, cell = Store(status.sparkSession, root), clock.week_cell("snapshot_ts")
-    histogram = bike_histogram(status, *cell)
     if latest is None:
         newest = F.max(F.struct("snapshot_ts", "id", *COUNTS)).alias("newest")
         histogram = status.groupBy("station_id", *cell, BIKES).agg(F.count("*").alias("snapshots"), newest)
         latest = histogram.select("station_id", "newest.*")
+    else:
+        histogram = hourly_histogram(status, *cell)
     with cached(histogram), cached(current.station_occupancy(latest, stations)) as occupancy:
         cards.commit(
             SUMMARY.replace(current.global_summary(occupancy)),

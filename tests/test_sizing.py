@@ -1,5 +1,6 @@
 """More data makes more tasks, not larger ones."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -118,3 +119,20 @@ def test_large_files_that_were_packed_together_are_dealt_out(spark):
     files = spark.range(0, 200 * splits, numPartitions=splits).withColumns({"object_key": F.hex("id"), "body": body})
     sizes = landed.spread(files).groupBy(F.spark_partition_id()).agg(F.sum(F.length("body"))).collect()
     assert max(size for _, size in sizes) < 3 * BODY_BYTES_PER_TASK
+
+
+def shuffle_widths(rows: DataFrame) -> list[int]:
+    """The number of tasks of every shuffle by station in a plan."""
+    found = (re.search(r"Exchange \w+\(.*station_id.*, (\d+)\)", line) for line in plan_lines(rows))
+    return [int(match[1]) for match in found if match]
+
+
+def history_tasks(folder: str) -> float:
+    """How many tasks' worth of snapshots a history holds."""
+    return len(read_rows(folder, "station_status")) / ROWS_PER_TASK
+
+
+def test_the_commune_trend_has_tasks_in_proportion_to_the_history(spark, history_dir):
+    trend = QUERIES["commune_hourly_trend"](spark, history_dir)
+    assert min(shuffle_widths(trend)) >= history_tasks(history_dir)
+    assert_same_rows(trend, sql_rows(history_dir, "commune_hourly_trend"))
