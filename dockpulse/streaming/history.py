@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.functions import clock
 from dockpulse.functions.occupancy import is_critical, mean_occupancy_pct
-from dockpulse.operators.snapshots import bike_histogram, snapshots_where
+from dockpulse.operators.sizing import in_ranges, tasks_for
+from dockpulse.operators.snapshots import hourly_histogram, snapshots_where
 from dockpulse.schemas import BIKES
 from dockpulse.sources.store import Change, Store, Table
 from dockpulse.streaming.runner import POLL_INTERVAL, start_committing
@@ -24,9 +25,10 @@ def start_hourly_occupancy(snapshots: DataFrame, root: str, every: str = POLL_IN
 
     def hours_of(batch: DataFrame) -> DataFrame:
         hour, day = clock.hour_start("snapshot_ts"), clock.date_of("snapshot_ts")
-        return bike_histogram(batch, hour.alias("hour_start"), day.alias("snapshot_date"))
+        return hourly_histogram(batch, hour.alias("hour_start"), day.alias("snapshot_date"))
 
     def add_up(parts: DataFrame) -> DataFrame:
+        parts = in_ranges(parts, "hour_start", "station_id")
         return parts.groupBy(parts.drop("snapshots").columns).agg(F.sum("snapshots").alias("snapshots"))
 
     def changes(hours: DataFrame, store: Store) -> list[Change]:
@@ -38,7 +40,9 @@ def start_hourly_occupancy(snapshots: DataFrame, root: str, every: str = POLL_IN
 
 def hourly_occupancy(store: Store, stations: DataFrame) -> DataFrame:
     """The figures per known station and clock hour, under the capacities of ``stations``."""
-    known = store.read(HOURLY).join(stations.select("station_id", "capacity"), "station_id")
+    counts = store.read(HOURLY)
+    by_station = counts.repartition(tasks_for(counts), "station_id")
+    known = by_station.join(stations.select("station_id", "capacity"), "station_id")
     bikes, readings = F.sum(F.col(BIKES) * F.col("snapshots")), snapshots_where(F.col(BIKES).isNotNull())
     hours = known.groupBy("station_id", "hour_start", "capacity").agg(
         F.sum("snapshots").alias("snapshots"),

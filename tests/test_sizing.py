@@ -18,6 +18,9 @@ from dockpulse.plans.load import loader
 from dockpulse.session import cached
 from dockpulse.sources import landed
 from dockpulse.sources.store import Store
+from dockpulse.sources.tables import Tables
+from dockpulse.streaming import history
+from dockpulse.streaming.runner import DRAIN
 from tests.made_up import at, curated_file, poll, snapshot, station
 from tests.support import assert_same_rows, read_rows, settings, sql_rows, write_tables
 
@@ -136,3 +139,14 @@ def test_the_commune_trend_has_tasks_in_proportion_to_the_history(spark, history
     trend = QUERIES["commune_hourly_trend"](spark, history_dir)
     assert min(shuffle_widths(trend)) >= history_tasks(history_dir)
     assert_same_rows(trend, sql_rows(history_dir, "commune_hourly_trend"))
+
+
+def test_streamed_hours_are_counted_and_summed_in_small_tasks(spark, history_dir, tmp_path):
+    tables = Tables(spark, history_dir)
+    history.start_hourly_occupancy(tables.stream("station_status"), str(tmp_path), DRAIN).awaitTermination()
+    store = Store(spark, str(tmp_path))
+    per_file = store.read(history.HOURLY).groupBy(F.input_file_name()).count().collect()
+    assert max(rows for _, rows in per_file) < 2 * ROWS_PER_TASK
+    hours = history.hourly_occupancy(store, tables.stations)
+    assert min(shuffle_widths(hours)) >= store.read(history.HOURLY).count() / ROWS_PER_TASK
+    assert_same_rows(hours, sql_rows(history_dir, "stream_hourly_occupancy"))
