@@ -150,3 +150,9 @@ def test_streamed_hours_are_counted_and_summed_in_small_tasks(spark, history_dir
     hours = history.hourly_occupancy(store, tables.stations)
     assert min(shuffle_widths(hours)) >= store.read(history.HOURLY).count() / ROWS_PER_TASK
     assert_same_rows(hours, sql_rows(history_dir, "stream_hourly_occupancy"))
+
+
+@pytest.mark.parametrize(("name", "rows"), [("load_pending_curated", POLLS)])
+def test_loading_has_tasks_in_proportion_to_the_bodies(spark, files_dir, cached_tasks, name, rows):
+    assert QUERIES[name](spark, files_dir).count() == rows
+    assert cached_tasks[loader][0] >= tasks_needed(files_dir, "curated_files")
