@@ -152,7 +152,7 @@ def test_streamed_hours_are_counted_and_summed_in_small_tasks(spark, history_dir
     assert_same_rows(hours, sql_rows(history_dir, "stream_hourly_occupancy"))
 
 
-@pytest.mark.parametrize(("name", "rows"), [("load_pending_curated", POLLS), ("status_append", POLLS)])
+@pytest.mark.parametrize(("name", "rows"), [("load_pending_curated", POLLS), ("status_append", POLLS), ("stream_load", 1)])
 def test_loading_has_tasks_in_proportion_to_the_bodies(spark, files_dir, cached_tasks, name, rows):
     assert QUERIES[name](spark, files_dir).count() == rows
     assert cached_tasks[loader][0] >= tasks_needed(files_dir, "curated_files")
