@@ -6,11 +6,14 @@ runs: every row is processed, and any draw gives the same result.
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from dockpulse.operators import sizing
+
 DRAWS_PER_PARTITION = 32
 # Drawn rows end up in plans as constants, which every task has to unpack.
 MAX_DRAWS = 20_000
@@ -41,17 +44,26 @@ def draw_busy_keys(
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    gather_by: Column | None = None,
 ) -> DataFrame:
     """An inner or left join of ``rows`` to a table with few rows per key, dealing each busy key out over many tasks.
 
     Only the rows of busy keys are copied in ``per_key``. The salt is a hash of ``spread_by``, so a retried task deals
     its rows out as before.
+
+    ``gather_by`` is an expression of ``rows`` with few values, such as a date. The join's own shuffle then brings each
+    value's rows into as few tasks as their number allows, ready to be written by it. For that, ``per_key`` is copied
+    once per value at most.
     """
     keys = [key] if isinstance(key, str) else list(key)
     is_busy, drawn = draw_busy_keys(rows, keys)
     salts = F.when(is_busy, max(Counter(value for value, _ in drawn).values(), default=1)).otherwise(1)
-    return _join_with_salts(rows, per_key, keys, spread_by, salts, how)
+    return _join_with_salts(rows, per_key, keys, spread_by, salts, how, gather_by)
 
 
 def spread_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, salts: int = 32) -> DataFrame:
@@ -60,11 +72,38 @@ def spread_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, s
 
 
 def _join_with_salts(
-    rows: DataFrame, per_key: DataFrame, keys: list[str], spread_by: str, salts: Column, how: str
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: list[str],
+    spread_by: str,
+    salts: Column,
+    how: str,
+    gather_by: Column | None = None,
 ) -> DataFrame:
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    added = ["_salt"]
+    if gather_by is not None:
+        salted, copied = _gather(salted, copied, F.hash(*keys, "_salt"), gather_by)
+        added.append("_task")
+    return salted.join(copied, [*keys, *added], how).drop(*added)
+
+
+def _gather(rows: DataFrame, per_key: DataFrame, key_hash: Column, group: Column) -> tuple[DataFrame, DataFrame]:
+    """Shuffle both sides by a new ``_task``. A large group has a span of tasks, and small groups share a task."""
+    spark, rows = rows.sparkSession, rows.withColumn("_group", F.hash(group))
+    sizes = sorted(rows.groupBy("_group").count().collect())
+    total = sum(size for _, size in sizes)
+    tasks = sizing.task_count(spark, total, sizing.ROWS_PER_TASK)
+    ends = [until * tasks // total for until in accumulate(size for _, size in sizes)]
+    spans = [(value, first, max(end - first, 1)) for (value, _), first, end in zip(sizes, [0, *ends], ends)]
+
+    placed = rows.join(F.broadcast(spark.createDataFrame(spans, "_group int, _first int, _width int")), "_group")
+    placed = placed.withColumn("_task", F.col("_first") + F.pmod(key_hash, "_width")).drop("_group", "_first", "_width")
+    distinct_spans = F.lit([list(span) for span in sorted({span[1:] for span in spans})]).cast("array<array<int>>")
+    wanted_in = F.array_distinct(F.transform(distinct_spans, lambda span: span[0] + F.pmod(key_hash, span[1])))
+    copied = per_key.withColumn("_task", F.explode(wanted_in))
+    return placed.repartitionById(tasks, "_task"), copied.repartitionById(tasks, "_task")
 
 
 def across_cores(rows: DataFrame, *columns: str) -> DataFrame:

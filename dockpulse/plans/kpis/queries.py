@@ -59,7 +59,7 @@ def critical_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history with attributes and occupancy, laid out by date."""
     rows = trend.status_history(*status_and_stations(spark, data_dir))
-    return save_by_snapshot_date(rows, scratch_folder(spark, "export"), "status_history")
+    return save_by_snapshot_date(rows, scratch_folder(spark, "export"), "status_history", gathered=True)
 
 
 def hourly_trend_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

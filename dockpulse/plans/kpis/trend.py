@@ -109,8 +109,11 @@ def critical_counts(histogram: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def status_history(status: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every snapshot of a known station, with attributes, calendar fields and occupancy, for analysts."""
-    return salted_join(status, stations, "station_id", spread_by="id").select(
+    """Every snapshot of a known station, with attributes, calendar fields and occupancy, for analysts.
+
+    The rows come gathered by date. They move only once, before the stations' texts widen them.
+    """
+    return salted_join(status, stations, "station_id", spread_by="id", gather_by=clock.date_of("snapshot_ts")).select(
         "id",
         "station_id",
         "snapshot_ts",

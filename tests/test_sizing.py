@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.catalog import QUERIES
 from dockpulse.operators import sizing
+from dockpulse.operators.skew import salted_join
 from dockpulse.plans.ingest import zones
 from dockpulse.plans.load import loader
 from dockpulse.session import cached
@@ -156,3 +157,23 @@ def test_streamed_hours_are_counted_and_summed_in_small_tasks(spark, history_dir
 def test_loading_has_tasks_in_proportion_to_the_bodies(spark, files_dir, cached_tasks, name, rows):
     assert QUERIES[name](spark, files_dir).count() == rows
     assert cached_tasks[loader][0] >= tasks_needed(files_dir, "curated_files")
+
+
+def test_the_export_joins_and_gathers_dates_in_one_shuffle_of_each_table(spark, history_dir, written):
+    assert_same_rows(QUERIES["status_history"](spark, history_dir), sql_rows(history_dir, "status_history"))
+    rows = written["status_history"]
+    assert sum(" Exchange" in line for line in plan_lines(rows)) == 2
+    assert largest_task(rows) < 3 * ROWS_PER_TASK
+    files = rows.select(F.spark_partition_id(), "snapshot_date").distinct().collect()
+    assert len(files) == len({task for task, _ in files})
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_gathering_join_keeps_small_groups_whole_and_loses_no_row(spark, how):
+    group = F.when(F.col("id") < 3000, -1).when(F.col("id") < 3900, F.col("id") % 40)
+    rows = spark.range(4000).withColumns({"key": F.nullif(F.col("id") % 50, F.lit(7)), "group": group})
+    per_key = spark.range(60).select((F.col("id") % 45).alias("key"), F.col("id").alias("value"))
+    joined = salted_join(rows, per_key, "key", spread_by="id", how=how, gather_by=F.col("group"))
+    assert_same_rows(joined, rows.join(per_key, "key", how))
+    tasks = Counter(group for group, _ in joined.select("group", F.spark_partition_id()).distinct().collect())
+    assert tasks.pop(-1) > 5 and set(tasks.values()) == {1}
