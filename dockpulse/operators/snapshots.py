@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions import ColumnOrName, clock
 from dockpulse.operators.series import Series
-from dockpulse.operators.sizing import in_ranges
+from dockpulse.operators.sizing import in_ranges, tasks_for
 from dockpulse.schemas import BIKES
 
 # How long a reading is trusted to describe its station.
@@ -76,8 +76,8 @@ def station_readings(status: DataFrame, stations: DataFrame, *columns: str) -> S
 
 def hourly_levels(status: DataFrame) -> DataFrame:
     """The bikes of each station's last reading in each clock ``hour``, which is numbered from the epoch."""
-    hour = clock.period_of("snapshot_ts", clock.HOUR).alias("hour")
-    return latest_snapshots(status.where(F.col(BIKES) >= 0), BIKES, per=(hour,))
+    believable = status.where(F.col(BIKES) >= 0).withColumn("hour", clock.period_of("snapshot_ts", clock.HOUR))
+    return latest_snapshots(believable.repartition(tasks_for(status), "station_id", "hour"), BIKES, per=("hour",))
 
 
 def with_docks(rows: DataFrame, stations: DataFrame, *columns: ColumnOrName) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
 from dockpulse.functions.occupancy import DEFAULT_THRESHOLDS, alert_type, exact_pct
+from dockpulse.operators.sizing import tasks_for
 from dockpulse.operators.snapshots import horizon, hourly_levels, with_docks
 from dockpulse.session import materialize
 from dockpulse.sources.store import Table
@@ -45,7 +46,8 @@ def critical_risk(status: DataFrame, stations: DataFrame) -> DataFrame:
     """
     error = F.col("actual_pct") - F.col("predicted_pct")
     spread = F.sqrt(_learned_mean(error * error, Window.partitionBy("station_id"), prior=F.lit(PRIOR_SPREAD_PCT**2)))
-    forecasts = forecast_occupancy(status, stations).withColumn("spread", spread)
+    forecasts = forecast_occupancy(status, stations)
+    forecasts = forecasts.repartition(tasks_for(forecasts), "station_id").withColumn("spread", spread)
     examples = materialize(forecasts.where(alert_type("previous_pct").isNull()))
 
     def margin(pct: str) -> Column:
@@ -71,7 +73,8 @@ def coming(predictions: DataFrame, column: str) -> DataFrame:
 
 def _examples(status: DataFrame, stations: DataFrame) -> DataFrame:
     """One row for the hour after each level. A station has at most one per hour, so windows by station are safe."""
-    levels = with_docks(hourly_levels(status), stations).select("station_id", "hour", exact_pct().alias("previous_pct"))
+    by_station = hourly_levels(status).repartition(tasks_for(status), "station_id")
+    levels = with_docks(by_station, stations).select("station_id", "hour", exact_pct().alias("previous_pct"))
     in_time = Window.partitionBy("station_id").orderBy("hour")
     previous, actual = F.col("previous_pct"), F.col("actual_pct")
 

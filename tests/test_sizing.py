@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from dockpulse.catalog import QUERIES
 from dockpulse.operators import sizing
 from dockpulse.operators.skew import salted_join
+from dockpulse.operators.snapshots import hourly_levels
 from dockpulse.plans.ingest import zones
 from dockpulse.plans.load import loader
-from dockpulse.session import cached
+from dockpulse.plans.models import forecast
+from dockpulse.session import cached, materialize
 from dockpulse.sources import landed
 from dockpulse.sources.store import Store
 from dockpulse.sources.tables import Tables
@@ -177,3 +179,23 @@ def test_a_gathering_join_keeps_small_groups_whole_and_loses_no_row(spark, how):
     assert_same_rows(joined, rows.join(per_key, "key", how))
     tasks = Counter(group for group, _ in joined.select("group", F.spark_partition_id()).distinct().collect())
     assert tasks.pop(-1) > 5 and set(tasks.values()) == {1}
+
+
+@pytest.mark.parametrize("name", ["critical_risk"])
+def test_forecast_features_have_tasks_in_proportion_to_their_rows(spark, history_dir, monkeypatch, name):
+    steps = []
+
+    def materialize_and_note(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        steps.append((min(shuffle_widths(rows)), stored.count()))
+        return stored
+
+    monkeypatch.setattr(forecast, "materialize", materialize_and_note)
+    assert not QUERIES[name](spark, history_dir).isEmpty()
+    assert steps and all(tasks >= rows / ROWS_PER_TASK for tasks, rows in steps)
+
+
+def test_hourly_levels_sort_no_whole_split(spark, history_dir):
+    levels = hourly_levels(Tables(spark, history_dir).station_status)
+    assert "Exchange" in [line for line in plan_lines(levels) if re.search("Exchange|Sort", line)][-1]
+    assert largest_task(levels) < 2 * ROWS_PER_TASK
