@@ -181,7 +181,7 @@ def test_a_gathering_join_keeps_small_groups_whole_and_loses_no_row(spark, how):
     assert tasks.pop(-1) > 5 and set(tasks.values()) == {1}
 
 
-@pytest.mark.parametrize("name", ["critical_risk"])
+@pytest.mark.parametrize("name", ["critical_risk", "occupancy_forecast"])
 def test_forecast_features_have_tasks_in_proportion_to_their_rows(spark, history_dir, monkeypatch, name):
     steps = []
 
