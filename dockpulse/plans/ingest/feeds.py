@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions import ColumnOrName, clock, json_fields, object_keys, text
 from dockpulse.functions.json_fields import Field
 from dockpulse.schemas import BIKES, DOCKS, EBIKES, FLAGS, MECHANICAL, POLL
+from dockpulse.sources.landed import parsing_tasks
 
 FEEDS = ("information", "status")
 
@@ -89,11 +90,11 @@ def is_well_formed(entries: ColumnOrName) -> Column:
 def pair_files(files: DataFrame) -> DataFrame:
     """One row per poll of ``poll_files``, with each feed's file as a struct that is null if the file is missing.
 
-    This is the only shuffle that ingest needs: all later steps work within a poll.
+    This is the only shuffle that ingest needs: all later steps work within a poll, in the tasks that are sized here.
     """
     file = F.struct("object_key", "landed_at", "body")
     sides = [F.first(F.when(F.col("feed") == feed, file), ignorenulls=True).alias(f"{feed}_file") for feed in FEEDS]
-    return files.repartition(*POLL).groupBy(*POLL, "poll_date").agg(*sides)
+    return files.repartition(parsing_tasks(files), *POLL).groupBy(*POLL, "poll_date").agg(*sides)
 
 
 def parse_polls(pairs: DataFrame) -> DataFrame:

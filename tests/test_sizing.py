@@ -199,3 +199,9 @@ def test_hourly_levels_sort_no_whole_split(spark, history_dir):
     levels = hourly_levels(Tables(spark, history_dir).station_status)
     assert "Exchange" in [line for line in plan_lines(levels) if re.search("Exchange|Sort", line)][-1]
     assert largest_task(levels) < 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("name", ["ingest_load_cycle"])
+def test_ingest_has_tasks_in_proportion_to_the_bodies(spark, files_dir, cached_tasks, name):
+    assert QUERIES[name](spark, files_dir).count() == (1 if name.endswith("cycle") else POLLS)
+    assert min(cached_tasks[zones]) >= tasks_needed(files_dir, "feed_files")
