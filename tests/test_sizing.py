@@ -17,6 +17,7 @@ from dockpulse.operators.skew import salted_join
 from dockpulse.operators.snapshots import hourly_levels
 from dockpulse.plans.ingest import zones
 from dockpulse.plans.load import loader
+from dockpulse.plans.load.migration import migrate
 from dockpulse.plans.models import forecast
 from dockpulse.session import cached, materialize
 from dockpulse.sources import landed
@@ -205,3 +206,11 @@ def test_hourly_levels_sort_no_whole_split(spark, history_dir):
 def test_ingest_has_tasks_in_proportion_to_the_bodies(spark, files_dir, cached_tasks, name):
     assert QUERIES[name](spark, files_dir).count() == (1 if name.endswith("cycle") else POLLS)
     assert min(cached_tasks[zones]) >= tasks_needed(files_dir, "feed_files")
+
+
+def test_migration_has_tasks_in_proportion_to_the_bodies(spark, files_dir, cached_tasks, tmp_path):
+    feed_files, curated_files = map(Tables(spark, files_dir).read, ("feed_files", "curated_files"))
+    polls = migrate(feed_files, curated_files, str(tmp_path / "zones"), str(tmp_path / "warehouse"))
+    assert polls.where("outcome = 'loaded'").count() == 2 * POLLS
+    assert min(cached_tasks[zones]) >= tasks_needed(files_dir, "feed_files")
+    assert cached_tasks[loader][0] >= tasks_needed(files_dir, "curated_files")
