@@ -202,7 +202,7 @@ def test_hourly_levels_sort_no_whole_split(spark, history_dir):
     assert largest_task(levels) < 2 * ROWS_PER_TASK
 
 
-@pytest.mark.parametrize("name", ["ingest_load_cycle", "ingest_polls", "stream_cycle"])
+@pytest.mark.parametrize("name", ["ingest_load_cycle", "ingest_polls", "stream_cycle", "stream_ingest"])
 def test_ingest_has_tasks_in_proportion_to_the_bodies(spark, files_dir, cached_tasks, name):
     assert QUERIES[name](spark, files_dir).count() == (1 if name.endswith("cycle") else POLLS)
     assert min(cached_tasks[zones]) >= tasks_needed(files_dir, "feed_files")
