@@ -7,11 +7,12 @@ its own row, without a shuffle. Deliveries come from landed curated files or fro
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions import json_fields, object_keys
 from dockpulse.functions.json_fields import Field
+from dockpulse.operators.sizing import task_count
 from dockpulse.plans.ingest.curate import ACCEPTED
 from dockpulse.schemas import ATTRIBUTES, COUNTS, FLAGS, POLL, STATION_TEXT_LIMITS
 
@@ -28,6 +29,8 @@ RECORD_FIELDS = (
     Field("snapshot_ts", "timestamp_ntz"),
 )
 WHOLE_FILE = -1
+# Records carry their station's texts, so a task takes fewer of them than of snapshots.
+RECORDS_PER_TASK = 100_000
 
 
 def require_files(files: DataFrame) -> DataFrame:
@@ -102,6 +105,11 @@ def records(deliveries: DataFrame, *columns: str) -> DataFrame:
     return numbered.select(*columns, "pos", "record.*")
 
 
+def record_tasks(spark: SparkSession, count: int) -> int:
+    """How many tasks should share so many records."""
+    return task_count(spark, count, RECORDS_PER_TASK)
+
+
 def check(deliveries: DataFrame) -> DataFrame:
     """Add each delivery's ``size``, its ``distinct_stations``, and its ``violations``: why it cannot be loaded."""
     ids = F.col("records.station_id")

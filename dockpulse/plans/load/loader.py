@@ -112,9 +112,10 @@ def load(
         if files:
             last_run_id, last_id = warehouse.notes["last_run_id"], warehouse.notes["last_id"]
             notes |= {"last_run_id": last_run_id + files, "last_id": last_id + records}
+            tasks = curated.record_tasks(warehouse.spark, records)
             with (
                 cached(steps.number_runs(loadable, last_run_id, last_id)) as runs,
-                cached(steps.station_changes(loadable)) as station_changes,
+                cached(steps.station_changes(loadable, tasks)) as station_changes,
             ):
                 snapshots = steps.new_snapshots(loadable, runs, load_time)
                 changes = _table_changes(warehouse, snapshots, runs, station_changes, load_time)

@@ -12,7 +12,7 @@ from dockpulse.plans.load import curated, loader, steps
 from dockpulse.plans.load.trial import fresh_alerts, trial_warehouse, with_snapshot_counts
 from dockpulse.schemas import POLL
 from dockpulse.session import materialize, scratch_folder
-from dockpulse.sources.landed import spread
+from dockpulse.sources.landed import parsing_tasks, spread
 from dockpulse.sources.store import save
 from dockpulse.sources.tables import Tables, status_and_stations
 from dockpulse.sources.warehouse import LEDGER, STATIONS, VIOLATIONS
@@ -59,13 +59,15 @@ def curated_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every reason for which a curated file would fail to load."""
-    return save(curated.violations(_checked(spark, data_dir)), scratch_folder(spark, "reports"), VIOLATIONS)
+    files = Tables(spark, data_dir).read("curated_files")
+    return save(curated.violations(_checked(files)), scratch_folder(spark, "reports"), VIOLATIONS)
 
 
 def station_upsert(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Merge all loadable files into the stations table alone, and return it."""
     warehouse = trial_warehouse(spark, data_dir)
-    changes = steps.station_changes(curated.loadable(_checked(spark, data_dir)))
+    files = Tables(spark, data_dir).read("curated_files")
+    changes = steps.station_changes(curated.loadable(_checked(files)), parsing_tasks(files))
     warehouse.commit(STATIONS.replace(steps.upsert_stations(warehouse.read(STATIONS), changes, load_time)))
     return warehouse.stations
 
@@ -79,9 +81,10 @@ def status_append(spark: SparkSession, data_dir: str, load_time: datetime = LOAD
 
 def capacity_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the capacities in the waiting files would rewrite past critical counts."""
-    deliveries = curated.loadable(_checked(spark, data_dir))
-    return steps.capacity_change_impact(deliveries, *status_and_stations(spark, data_dir))
+    files = Tables(spark, data_dir).read("curated_files")
+    deliveries = curated.loadable(_checked(files))
+    return steps.capacity_change_impact(deliveries, *status_and_stations(spark, data_dir), parsing_tasks(files))
 
 
-def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated.check(curated.deliveries_from_files(spread(Tables(spark, data_dir).read("curated_files"))))
+def _checked(files: DataFrame) -> DataFrame:
+    return curated.check(curated.deliveries_from_files(spread(files)))

@@ -29,19 +29,20 @@ def number_runs(deliveries: DataFrame, last_run_id: int, last_id: int) -> DataFr
     return ordered.with_columns(run_id=F.col("run_id") + last_run_id + 1, first_id=F.col("first_id") + last_id + 1).rows
 
 
-def station_changes(deliveries: DataFrame) -> DataFrame:
+def station_changes(deliveries: DataFrame, tasks: int) -> DataFrame:
     """Per delivered station: the ``incoming`` attributes with their poll, and the ``first_key`` that lists it.
 
-    Within a file a station's first record counts; across files the last file wins.
+    Within a file a station's first record counts; across files the last file wins. So many ``tasks`` share the
+    records. They reduce them per network first, so that none gets all of a station that every network lists.
     """
-    precedence = F.struct(*LOAD_ORDER, -F.col("pos"))
-    return (
-        records(deliveries, "object_key", *LOAD_ORDER)
-        .groupBy("station_id")
-        .agg(
-            F.max_by(F.struct(*ATTRIBUTES, *LOAD_ORDER), precedence).alias("incoming"),
-            F.min_by("object_key", precedence).alias("first_key"),
-        )
+    listed = records(deliveries, "object_key", *LOAD_ORDER).repartition(tasks, "station_id", "network")
+    per_network = listed.groupBy("station_id", "network").agg(
+        F.max_by(F.struct(*ATTRIBUTES, *LOAD_ORDER), F.struct("poll_ts", -F.col("pos"))).alias("incoming"),
+        F.min(F.struct(*LOAD_ORDER, "object_key")).alias("first_file"),
+    )
+    return per_network.groupBy("station_id").agg(
+        F.max_by("incoming", F.struct("incoming.poll_ts", "network")).alias("incoming"),
+        F.min("first_file")["object_key"].alias("first_key"),
     )
 
 
@@ -97,12 +98,13 @@ def ledger_rows(runs: DataFrame, changes: DataFrame, stored: DataFrame, load_tim
     )
 
 
-def capacity_change_impact(deliveries: DataFrame, status: DataFrame, stations: DataFrame) -> DataFrame:
+def capacity_change_impact(deliveries: DataFrame, status: DataFrame, stations: DataFrame, tasks: int) -> DataFrame:
     """How loading the deliveries would rewrite the past of the stations whose capacity they change.
 
     Snapshots hold no capacity, so all of a station's history is judged by the newest one.
     """
-    incoming = station_changes(deliveries).select("station_id", F.col("incoming.capacity").alias("new_capacity"))
+    changes = station_changes(deliveries, tasks)
+    incoming = changes.select("station_id", F.col("incoming.capacity").alias("new_capacity"))
     resized = stations.select("station_id", F.col("capacity").alias("old_capacity")).join(incoming, "station_id")
     resized = resized.where(~F.col("old_capacity").eqNullSafe(F.col("new_capacity")))
     return (

@@ -16,7 +16,7 @@ from dockpulse.operators import sizing
 from dockpulse.operators.skew import salted_join
 from dockpulse.operators.snapshots import hourly_levels
 from dockpulse.plans.ingest import zones
-from dockpulse.plans.load import loader
+from dockpulse.plans.load import curated, loader
 from dockpulse.plans.load.migration import migrate
 from dockpulse.plans.models import forecast
 from dockpulse.session import cached, materialize
@@ -30,6 +30,7 @@ from tests.support import assert_same_rows, read_rows, settings, sql_rows, write
 
 ROWS_PER_TASK = 300
 BODY_BYTES_PER_TASK = 10_000
+RECORDS_PER_TASK = 20
 POLLS = 400
 
 
@@ -214,3 +215,22 @@ def test_migration_has_tasks_in_proportion_to_the_bodies(spark, files_dir, cache
     assert polls.where("outcome = 'loaded'").count() == 2 * POLLS
     assert min(cached_tasks[zones]) >= tasks_needed(files_dir, "feed_files")
     assert cached_tasks[loader][0] >= tasks_needed(files_dir, "curated_files")
+
+
+@pytest.fixture
+def few_records_per_task(monkeypatch):
+    """Make the one record of each poll add up to many tasks' worth."""
+    monkeypatch.setattr(curated, "RECORDS_PER_TASK", RECORDS_PER_TASK)
+
+
+@pytest.mark.usefixtures("few_records_per_task")
+@pytest.mark.parametrize("name", ["load_pending_curated"])
+def test_merging_stations_has_tasks_in_proportion_to_the_records(spark, files_dir, written, name):
+    assert not QUERIES[name](spark, files_dir).isEmpty()
+    assert max(shuffle_widths(written["stations"])) >= POLLS / RECORDS_PER_TASK
+    assert written["stations"].select("station_id", "poll_ts").collect() == [(1, at(2 * POLLS - 1))]
+
+
+def test_merging_stations_alone_has_tasks_in_proportion_to_the_bodies(spark, files_dir, written):
+    assert QUERIES["station_upsert"](spark, files_dir).count() == 1
+    assert max(shuffle_widths(written["stations"])) >= tasks_needed(files_dir, "curated_files")
