@@ -224,7 +224,7 @@ def few_records_per_task(monkeypatch):
 
 
 @pytest.mark.usefixtures("few_records_per_task")
-@pytest.mark.parametrize("name", ["load_pending_curated", "status_append"])
+@pytest.mark.parametrize("name", ["load_pending_curated", "status_append", "stream_load"])
 def test_merging_stations_has_tasks_in_proportion_to_the_records(spark, files_dir, written, name):
     assert not QUERIES[name](spark, files_dir).isEmpty()
     assert max(shuffle_widths(written["stations"])) >= POLLS / RECORDS_PER_TASK
