@@ -63,11 +63,13 @@ def deliveries_from_files(files: DataFrame) -> DataFrame:
     return _parse(files, lambda record: [field.value(record).alias(field.name) for field in RECORD_FIELDS])
 
 
-def deliveries_from_zone(polls: DataFrame, rows: DataFrame) -> DataFrame:
+def deliveries_from_zone(polls: DataFrame, rows: DataFrame, size: int | None = None) -> DataFrame:
     """Gather the curated zone's ``rows`` for the accepted ``polls``. Rows without information take the defaults.
 
-    The job fails if a poll lacks some of its rows, since it would otherwise pass for a shorter or an empty file.
+    The job fails if a poll lacks some of its rows, since it would otherwise pass for a shorter or an empty file. A
+    rough ``size`` spares the pass that counts the rows.
     """
+    tasks = record_tasks(rows.sparkSession, rows.count() if size is None else size)
     defaults = {
         field.name: F.when(F.col("has_info"), F.col(field.name)).otherwise(field.default)
         for field in RECORD_FIELDS
@@ -76,6 +78,7 @@ def deliveries_from_zone(polls: DataFrame, rows: DataFrame) -> DataFrame:
     numbered = F.struct("pos", F.struct(*(field.name for field in RECORD_FIELDS)).alias("record"))
     gathered = (
         rows.withColumns(defaults)
+        .repartition(tasks, "network", "snapshot_ts")
         .groupBy("network", F.col("snapshot_ts").alias("poll_ts"))
         .agg(F.sort_array(F.collect_list(numbered))["record"].alias("records"))
     )

@@ -73,10 +73,13 @@ def pending_polls(zone_store: Store, warehouse: Warehouse) -> tuple[DataFrame, d
     read_until = warehouse.notes.get("zone_versions", {})
     since = read_until.get(zone_store.url, 0)
     key = object_keys.object_key(object_keys.CURATED_DATASET)
-    polls = _not_in_ledger(zone_store.read(zones.POLLS, since=since).withColumn("object_key", key), warehouse)
+    polls = zone_store.read(zones.POLLS, since=since)
+    # The rows of loaded and refused polls are read too, so they count towards the size.
+    size = polls.agg(F.sum("curated_rows")).first()[0] or 0
+    polls = _not_in_ledger(polls.withColumn("object_key", key), warehouse)
     if warehouse.has(VIOLATIONS):
         polls = polls.join(warehouse.read(VIOLATIONS), "object_key", "left_anti")
-    deliveries = curated.deliveries_from_zone(polls, zone_store.read(zones.CURATED, since=since))
+    deliveries = curated.deliveries_from_zone(polls, zone_store.read(zones.CURATED, since=since), size)
     return deliveries, {"zone_versions": read_until | {zone_store.url: zone_store.version}}
 
 

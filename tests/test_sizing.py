@@ -234,3 +234,11 @@ def test_merging_stations_has_tasks_in_proportion_to_the_records(spark, files_di
 def test_merging_stations_alone_has_tasks_in_proportion_to_the_bodies(spark, files_dir, written):
     assert QUERIES["station_upsert"](spark, files_dir).count() == 1
     assert max(shuffle_widths(written["stations"])) >= tasks_needed(files_dir, "curated_files")
+
+
+@pytest.mark.usefixtures("few_records_per_task")
+def test_zone_polls_are_gathered_in_tasks_in_proportion_to_their_rows(spark, files_dir, cached_tasks, tmp_path):
+    feed_files = Tables(spark, files_dir).read("feed_files")
+    polls = migrate(feed_files, feed_files.limit(0), str(tmp_path / "zones"), str(tmp_path / "warehouse"))
+    assert polls.where("outcome = 'loaded' AND snapshots_added = 1").count() == POLLS
+    assert cached_tasks[loader][0] >= POLLS / RECORDS_PER_TASK
