@@ -120,7 +120,7 @@ def load(
                 cached(steps.number_runs(loadable, last_run_id, last_id)) as runs,
                 cached(steps.station_changes(loadable, tasks)) as station_changes,
             ):
-                snapshots = steps.new_snapshots(loadable, runs, load_time)
+                snapshots = steps.new_snapshots(loadable, runs, load_time, tasks)
                 changes = _table_changes(warehouse, snapshots, runs, station_changes, load_time)
                 warehouse.commit(HISTORY.append(in_history_layout(snapshots, dates)), *changes, *reports, **notes)
             narrow_views(warehouse)

@@ -60,9 +60,11 @@ def upsert_stations(stored: DataFrame, changes: DataFrame, load_time: datetime)
     return stored.join(changes, "station_id", "full").withColumns(merged).select(*stored.columns)
 
 
-def new_snapshots(deliveries: DataFrame, runs: DataFrame, load_time: datetime) -> DataFrame:
-    """One history row per record, repeats included."""
-    numbered = deliveries.join(runs.select("object_key", "run_id", "first_id"), "object_key")
+def new_snapshots(deliveries: DataFrame, runs: DataFrame, load_time: datetime, tasks: int) -> DataFrame:
+    """One history row per record, repeats included. So many ``tasks`` share the records, without their attributes."""
+    narrow = F.transform("records", lambda record: record.dropFields(*ATTRIBUTES))
+    dealt = deliveries.select("object_key", narrow.alias("records")).repartition(tasks, "object_key")
+    numbered = dealt.join(runs.select("object_key", "run_id", "first_id"), "object_key")
     return records(numbered, "run_id", "first_id").select(
         (F.col("first_id") + F.col("pos")).alias("id"),
         "station_id",

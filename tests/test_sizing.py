@@ -242,3 +242,11 @@ def test_zone_polls_are_gathered_in_tasks_in_proportion_to_their_rows(spark, fil
     polls = migrate(feed_files, feed_files.limit(0), str(tmp_path / "zones"), str(tmp_path / "warehouse"))
     assert polls.where("outcome = 'loaded' AND snapshots_added = 1").count() == POLLS
     assert cached_tasks[loader][0] >= POLLS / RECORDS_PER_TASK
+
+
+@pytest.mark.usefixtures("few_records_per_task")
+def test_a_cycle_appends_snapshots_in_tasks_in_proportion_to_them(spark, files_dir, written):
+    assert QUERIES["stream_cycle"](spark, files_dir).count() == 1
+    appended = written["station_status"].select(F.spark_partition_id(), "id", "snapshot_ts").collect()
+    assert sorted(row[1:] for row in appended) == [(minute + 1, at(minute)) for minute in range(POLLS)]
+    assert len({task for task, *_ in appended}) >= POLLS / RECORDS_PER_TASK
